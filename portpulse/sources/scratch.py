@@ -32,6 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Materialized ``rows`` in at least one partition per core.
+
+    Spark sizes partitions by their bytes, which leaves cores idle when each row takes much computing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else materialize(rows.repartition(cores))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Lineage stays, so lost blocks are recomputed."""
