@@ -17,7 +17,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_micros(ts: Column) -> Column:

@@ -19,8 +19,8 @@ def exact_sum(value: Column) -> Column:
 
 
 def byte_total(column: str) -> Column:
-    """Sum a column into BIGINT. A total too large for it is null rather than wrapped or fatal."""
-    return exact_sum(F.col(column)).try_cast("long")
+    """Sum a column of rates into BIGINT. A total too large for it is null rather than wrapped or fatal."""
+    return F.try_sum(column)
 
 
 def rates_between(before: Column, after: Column) -> Column:

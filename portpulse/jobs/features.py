@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.functions.clock import clock_text
-from portpulse.operators.accounting import seq_range
-from portpulse.operators.cleaning import format_clock
+from portpulse.operators.cleaning import format_clock, parse_log
 from portpulse.operators.congestion import status_summary
-from portpulse.operators.rates import (
-    feature_table,
-    features_since,
-    log_series,
-    sample_series,
-    valid_rates,
-    with_time_index,
-)
+from portpulse.operators.rates import feature_table, log_series, sample_series, valid_rates, with_time_index
 from portpulse.operators.replies import flatten_port_stats
-from portpulse.schemas import FEATURE_ROWS, LAGS, RATES, SERIES
+from portpulse.schemas import LAGS, RATES, SERIES
 from portpulse.sources.csv_log import append_counter_log, read_counter_log
-from portpulse.sources.stored import AppendedTable, publish_table
+from portpulse.sources.filesystem import FileSystem
+from portpulse.sources.stored import publish_table
 
 # line_id only tells the copies of a redelivered reply apart.
 _REPLY_ORDER = ("reply_id", "entry_index", "line_id")
@@ -29,33 +22,26 @@ _REPLY_ORDER = ("reply_id", "entry_index", "line_id")
 def publish_log_features(log: DataFrame, path: str) -> DataFrame:
     """Clean a text log into the feature table, replace the one at ``path`` by it, and return it."""
     clock = clock_text(F.col("second_of_day")).alias("clock")
-    return publish_table(feature_table(log_series(log)).select("seq", clock, *SERIES, *RATES, *LAGS), path)
+    features = feature_table(log_series(parse_log(log)))
+    return publish_table(features.select("seq", clock, *SERIES, *RATES, *LAGS), path)
 
 
 def publish_indexed_rates(samples: DataFrame, path: str) -> DataFrame:
     """Publish the rate table with its files, and the rows in them, in ``time_index`` order."""
-    rates = with_time_index(valid_rates(sample_series(samples)))
-    return publish_table(rates.select("seq", "time_index", "ts", *SERIES, *RATES).orderBy("time_index"), path)
+    rates = valid_rates(sample_series(samples)).rows.select("seq", "ts", *SERIES, *RATES)
+    return publish_table(with_time_index(rates).select("seq", "time_index", "ts", *SERIES, *RATES), path)
 
 
-def poll_features(samples: DataFrame, path: str, first_offset: int = -1) -> DataFrame:
-    """Append and return the feature rows of the samples that arrived since the last poll.
+def replies_to_status(replies: DataFrame, log_path: str) -> DataFrame:
+    """Append the replies to a CSV log, then count each port's statuses from that log as written.
 
-    Each batch of the table is numbered by the largest raw ``seq`` its poll saw. That number is the
-    saved offset, so the rows and the offset are committed in one step, even if there are no rows.
+    Every line carries its reply's id and its place in that reply. That restores the order of the
+    lines, and lets a rerun skip the replies which an earlier run has logged.
     """
-    table = AppendedTable(samples.sparkSession, path, FEATURE_ROWS)
-    offset = max(table.batches(), default=first_offset)
-    _, newest = seq_range(samples)
-    if newest <= offset:
-        return table.read().limit(0)
-    table.append(features_since(sample_series(samples), offset), newest)
-    return table.read(newest)
-
-
-def replies_to_status(replies: DataFrame, log_path: str) -> DataFrame:
-    """Append the replies to a CSV log, then count each port's statuses from that log as written."""
+    spark = replies.sparkSession
+    if FileSystem(spark, log_path).names(log_path):
+        replies = replies.join(read_counter_log(spark, log_path, _REPLY_ORDER), "reply_id", "left_anti")
     lines = format_clock(flatten_port_stats(replies)).withColumn("line_id", F.monotonically_increasing_id())
     append_counter_log(lines, log_path, _REPLY_ORDER)
-    log = read_counter_log(replies.sparkSession, log_path, _REPLY_ORDER)
-    return status_summary(log_series(log, _REPLY_ORDER))
+    log = read_counter_log(spark, log_path, _REPLY_ORDER)
+    return status_summary(log_series(parse_log(log), _REPLY_ORDER))

@@ -11,27 +11,34 @@ from portpulse.operators.log_lines import split_fields, with_arrival_order
 from portpulse.operators.replies import flatten_port_stats
 from portpulse.schemas import COUNTERS, LOG_FIELDS, SERIES
 from portpulse.sources.csv_log import read_counter_log
-from portpulse.sources.log_files import folder_lines
-from portpulse.sources.scratch import cached, materialize
+from portpulse.sources.log_files import folder_lines, with_position
+from portpulse.sources.scratch import materialize
 from portpulse.sources.stored import AppendedTable, VersionedTable, publish_table
 
-READINGS = "reply_id BIGINT, entry_index INT, ts TIMESTAMP_NTZ, datapath BIGINT, port BIGINT, rx_bytes BIGINT, tx_bytes BIGINT"
-IMPORTED_SAMPLES = "ts TIMESTAMP_NTZ, datapath BIGINT, port BIGINT, rx_bytes BIGINT, tx_bytes BIGINT, copies BIGINT"
+_READING = "ts TIMESTAMP_NTZ, datapath BIGINT, port BIGINT, rx_bytes BIGINT, tx_bytes BIGINT"
+READINGS = f"reply_id BIGINT, entry_index INT, {_READING}"
+IMPORTED_SAMPLES = f"{_READING}, copies BIGINT"
 QUARANTINED_LINES = "file_name STRING, line STRING"
 
+_SAMPLE_KEY = ("ts", *SERIES, *COUNTERS)
 
-def open_log(spark: SparkSession, path: str, numbered: bool) -> DataFrame:
+
+def number_lines(lines: DataFrame, first: int = 0) -> DataFrame:
+    """The lines of a folder's files, as they were just read, as a log whose ``seq`` counts from ``first``."""
+    return split_fields(with_arrival_order(with_position(lines), first)).select("seq", *LOG_FIELDS)
+
+
+def open_log(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """A CSV log with ``seq``: the one it carries if it is ``numbered``, else its lines' arrival order."""
-    if numbered:
-        return read_counter_log(spark, path)
-    return split_fields(with_arrival_order(folder_lines(spark, path))).select("seq", *LOG_FIELDS)
+    return read_counter_log(spark, path) if numbered else number_lines(folder_lines(spark, path))
 
 
 def sort_out_log(log: DataFrame, samples_path: str, quarantine_path: str) -> DataFrame:
     """Publish a log's good rows typed and its bad rows as they were logged; return every row's verdict."""
     typed = ("seq", "second_of_day", *SERIES, *COUNTERS)
     is_bad = F.col("verdict").startswith("bad_")
-    validated = materialize(validate_log(log).select(*typed, "verdict", F.when(is_bad, F.col("original")).alias("original")))
+    original = F.when(is_bad, F.col("original")).alias("original")
+    validated = materialize(validate_log(log).select(*typed, "verdict", original))
     publish_table(validated.where(F.col("verdict") == "ok").select(*typed), samples_path)
     publish_table(validated.where(is_bad).select("seq", "original.*", "verdict"), quarantine_path)
     return validated.drop("original")
@@ -55,19 +62,20 @@ def import_log_files(lines: DataFrame, path: str) -> DataFrame:
     ledger = AppendedTable(spark, f"{path}/files", "file_name STRING")
     quarantine = AppendedTable(spark, f"{path}/quarantine", QUARANTINED_LINES)
     samples = VersionedTable(spark, f"{path}/samples", IMPORTED_SAMPLES, period_number(F.col("ts"), DAY))
+    rejected = F.when(~F.col("is_sample"), F.struct("file_name", "line")).alias("rejected")
 
     ledger.append(lines.select("file_name").distinct().join(ledger.read(), "file_name", "left_anti"))
     finished = samples.latest_version()
     for batch in ledger.batches():
         if finished is None or batch > finished:
-            with cached(date_log_lines(split_fields(lines.join(ledger.read(batch), "file_name", "left_semi")))) as dated:
-                quarantine.append(dated.where(~F.col("is_sample")), batch)
-                _add_samples(samples, drop_management_port(dated.where("is_sample")), batch)
+            own_lines = lines.join(ledger.read(batch), "file_name", "left_semi")
+            dated = materialize(date_log_lines(split_fields(own_lines)).select(*_SAMPLE_KEY, "is_sample", rejected))
+            quarantine.append(dated.where(~F.col("is_sample")).select("rejected.*"), batch)
+            _add_samples(samples, drop_management_port(dated.where("is_sample")), batch)
     return samples.read()
 
 
 def _add_samples(table: VersionedTable, new: DataFrame, version: int) -> None:
-    key = ("ts", *SERIES, *COUNTERS)
     days = table.partitions_of(new)
-    both = table.read(days).unionByName(new.select(*key, F.lit(1).alias("copies")))
-    table.publish(both.groupBy(*key).agg(F.sum("copies").alias("copies")), days, version)
+    both = table.read(days).unionByName(new.select(*_SAMPLE_KEY, F.lit(1).alias("copies")))
+    table.publish(both.groupBy(*_SAMPLE_KEY).agg(F.sum("copies").alias("copies")), days, version)

@@ -3,24 +3,38 @@
 from __future__ import annotations
 
 import logging
+import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from portpulse.jobs.ingest import open_log
 from portpulse.models.comparison import best_model, compare_models, comparison_table, write_comparison
-from portpulse.models.design import FEATURES, log_transform, select_features, split_train_test, target_stats
+from portpulse.models.design import (
+    FEATURES,
+    NotEnoughData,
+    log_transform,
+    select_features,
+    split_train_test,
+    target_stats,
+)
 from portpulse.models.metrics import mae_log
 from portpulse.models.scoring import predict, status_report
-from portpulse.models.store import SavedModel, load_model, save_model
-from portpulse.models.svr import DEFAULT_SETTINGS, SvrSettings, fit_svr
+from portpulse.models.store import Model, SavedModel, load_model, save_model
+from portpulse.models.svr import fit_svr
 from portpulse.operators.accounting import seq_range, stage_counts
-from portpulse.operators.cleaning import drop_incomplete
+from portpulse.operators.cleaning import drop_incomplete, parse_log
 from portpulse.operators.rates import feature_table, lag_features, log_series, valid_rates
 from portpulse.schemas import LAGS, SERIES
+from portpulse.sources.filesystem import FileSystem
 from portpulse.sources.local import local_table
 from portpulse.sources.scratch import materialize
 from portpulse.sources.stored import publish_table
 
+_LIVE_MODEL_FACTS = (
+    "feature STRING, center DOUBLE, spread DOUBLE, n_train BIGINT, raw_rows BIGINT, next_seq BIGINT, mae_log DOUBLE"
+)
+
 _log = logging.getLogger(__name__)
 
 
@@ -29,10 +43,11 @@ def train_and_compare(log: DataFrame, results_path: str) -> DataFrame:
 
     Row counts per stage, the target's statistics and the best model are logged.
     """
-    spark = log.sparkSession
-    lagged = materialize(select_features(split_train_test(lag_features(valid_rates(log_series(log))).rows), "is_test"))
+    spark, parsed = log.sparkSession, parse_log(log)
+    split = split_train_test(lag_features(valid_rates(log_series(parsed))).rows)
+    lagged = materialize(select_features(split, "is_test"))
     features = drop_incomplete(lagged, LAGS)
-    _log.info("Rows per stage: %s", dict(stage_counts(log, lagged).collect()))
+    _log.info("Rows per stage: %s", dict(stage_counts(parsed, lagged).collect()))
     for profile in target_stats(features).collect():
         _log.info("Target: %s", profile.asDict())
     scores = compare_models(log_transform(features))
@@ -41,34 +56,46 @@ def train_and_compare(log: DataFrame, results_path: str) -> DataFrame:
     return comparison_table(spark, scores)
 
 
-def fit_live_model(log: DataFrame, model_path: str, settings: SvrSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Fit the kernel regressor on all of a text log and save it with the ``seq`` at which new rows begin.
+def fit_live_model(log: DataFrame, model_path: str, fit: Callable[[DataFrame], Model] = fit_svr) -> DataFrame:
+    """Fit a model on all of a text log and save it with the ``seq`` at which new rows begin.
 
-    A DataFrame lists its files once, so both come from the same snapshot of a growing log. Returns
-    the feature rows that the model was fitted on.
+    The log is read once, so both come from the same snapshot even if it grows meanwhile. Returns a
+    description of the model as reloaded, with one row per input.
     """
-    features = materialize(select_features(feature_table(log_series(log))))
-    model = fit_svr(log_transform(features), settings=settings)
-    _, last_seq = seq_range(log)
-    save_model(log.sparkSession, SavedModel(model, last_seq + 1), model_path)
-    return features
-
+    spark, parsed = log.sparkSession, parse_log(log)
+    features = materialize(select_features(feature_table(log_series(parsed))))
+    _, last_seq = seq_range(parsed)
+    save_model(spark, SavedModel(fit(log_transform(features)), last_seq + 1), model_path)
 
-def prepare_live_model(log: DataFrame, model_path: str, settings: SvrSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Run ``fit_live_model``, reload what it saved, and describe that: one row per input."""
-    features = fit_live_model(log, model_path, settings)
-    saved = load_model(log.sparkSession, model_path)
+    saved = load_model(spark, model_path)
     scaler = saved.model.scaler
     error = predict(saved.model, features).agg(mae_log()).collect()[0][0]
-    facts = (scaler.n_train, log.count(), saved.next_seq, error)
-    return local_table(
-        log.sparkSession,
-        [(*scaling, *facts) for scaling in zip(FEATURES, scaler.center, scaler.spread, strict=True)],
-        "feature STRING, center DOUBLE, spread DOUBLE, n_train BIGINT, raw_rows BIGINT, next_seq BIGINT, mae_log DOUBLE",
-    )
+    facts = (scaler.n_train, parsed.count(), saved.next_seq, error)
+    scalings = zip(FEATURES, scaler.center, scaler.spread, strict=True)
+    return local_table(spark, [(*scaling, *facts) for scaling in scalings], _LIVE_MODEL_FACTS)
+
+
+def ensure_live_model(
+    spark: SparkSession, log_path: str, model_path: str, numbered: bool, poll_seconds: float | None
+) -> None:
+    """Unless a model is saved at ``model_path``, fit one as soon as the log exists and has rows to train on.
+
+    Without ``poll_seconds`` there is no waiting for that, but an error.
+    """
+    while not FileSystem(spark, model_path).exists(model_path):
+        try:
+            if not FileSystem(spark, log_path).names(log_path):
+                raise NotEnoughData
+            fit_live_model(open_log(spark, log_path, numbered), model_path)
+        except NotEnoughData:
+            if poll_seconds is None:
+                raise
+            _log.info("Waiting for rows to train on in %s", log_path)
+            time.sleep(poll_seconds)
 
 
 def publish_status_report(features: DataFrame, model_path: str, report_path: str) -> DataFrame:
     """Score dated feature rows with a saved model, publish the report and return it."""
     report = status_report(load_model(features.sparkSession, model_path).model, features)
-    return publish_table(report.select("seq", "ts", *SERIES, "predicted", "predicted_bytes", "actual", "status"), report_path)
+    columns = ("seq", "ts", *SERIES, "predicted", "predicted_bytes", "actual", "status")
+    return publish_table(report.select(*columns), report_path)

@@ -39,7 +39,7 @@ def merge_replies(replies: DataFrame, path: str) -> DataFrame:
     table = _dated_table(replies.sparkSession, path)
     incoming = materialize(latest_readings(replies))
     days = table.partitions_of(incoming)
-    merged = merge_readings(table.read(days), incoming)
+    merged = materialize(merge_readings(table.read(days), incoming))
     untouched = table.read(table.partitions() - days).select(*POLL_KEY, *COUNTERS, F.lit("kept").alias("action"))
     table.publish(merged.drop("action"), replacing=days)
     return merged.unionByName(untouched)

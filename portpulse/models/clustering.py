@@ -17,9 +17,9 @@ START_CENTERS = ((0.0, 0.0), (6.0, 6.0), (12.0, 12.0), (18.0, 18.0))
 
 
 def _nearest(centers: Sequence[Center]) -> Column:
-    distances = (f"pow(rx_level - {rx!r}D, 2) + pow(tx_level - {tx!r}D, 2)" for rx, tx in centers)
-    choices = (F.expr(f"struct({distance} AS distance, {number} AS number)") for number, distance in enumerate(distances))
-    return F.array_min(F.array(*choices))["number"]
+    """The number of the closest center; ties go to the lowest."""
+    distances = F.array(*(F.expr(f"pow(rx_level - {rx!r}D, 2) + pow(tx_level - {tx!r}D, 2)") for rx, tx in centers))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def cluster_ports(rates: DataFrame, start: Sequence[Center] = START_CENTERS, iterations: int = 20) -> DataFrame:
@@ -27,9 +27,8 @@ def cluster_ports(rates: DataFrame, start: Sequence[Center] = START_CENTERS, ite
 
     Fixed starting centers keep the class numbers comparable between runs; MLlib's KMeans takes none.
     """
-    ports = materialize(
-        rates.groupBy(*SERIES).agg(F.avg(F.log1p("rx_rate")).alias("rx_level"), F.avg(F.log1p("tx_rate")).alias("tx_level"))
-    )
+    levels = (F.avg(F.log1p("rx_rate")).alias("rx_level"), F.avg(F.log1p("tx_rate")).alias("tx_level"))
+    ports = materialize(rates.groupBy(*SERIES).agg(*levels))
     centers = assigned_to = list(start)
     for _ in range(iterations):
         assigned_to, centers = centers, centers.copy()
@@ -38,4 +37,5 @@ def cluster_ports(rates: DataFrame, start: Sequence[Center] = START_CENTERS, ite
         if centers == assigned_to:
             break
     center = F.get(F.lit([list(position) for position in centers]), "cluster_id")
-    return ports.withColumn("cluster_id", _nearest(assigned_to)).withColumns({"center_rx": center[0], "center_tx": center[1]})
+    assigned = ports.withColumn("cluster_id", _nearest(assigned_to))
+    return assigned.withColumns({"center_rx": center[0], "center_tx": center[1]})

@@ -49,8 +49,7 @@ def per_port_models(features: DataFrame) -> DataFrame:
 
 def _affine_row(model: LinearModel) -> list[float]:
     """The slopes of the unscaled inputs, then the constant."""
-    slopes = np.divide(model.weights, model.scaler.spread)
-    return [*slopes, model.intercept - slopes @ model.scaler.center]
+    return [*model.slopes(), model.intercept - np.dot(model.slopes(), model.scaler.center)]
 
 
 def multi_step_forecast(features: DataFrame, steps: int = 12) -> DataFrame:
@@ -103,7 +102,8 @@ def smoothed_forecast(rates: OrderedGroups, alpha: float = 0.3) -> DataFrame:
         .agg(in_order.alias("values"))
     )
     own = F.struct(block, values, F.lit(None).alias("start"))
-    handed_on = F.struct((block + 1).alias("block"), F.lit(None).alias("values"), smooth(values[0]).level.alias("start"))
+    level_at_end = smooth(values[0]).level
+    handed_on = F.struct((block + 1).alias("block"), F.lit(None).alias("values"), level_at_end.alias("start"))
     smoothed = (
         blocks.select(*SERIES, F.inline(F.array(own, handed_on)))
         .groupBy(*SERIES, "block")
@@ -136,6 +136,7 @@ def congestion_warning(features: DataFrame) -> DataFrame:
     if 0 < base_rate < 1:
         # MLlib averages the loss over the rows, so the penalty is divided by their number too.
         model = LogisticRegression(regParam=1 / n_train, standardization=False, tol=1e-10).fit(train)
-        terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients.toArray(), _LOG_LAGS, strict=True))
+        weights = model.coefficients.toArray().tolist()
+        terms = (weight * F.col(name) for weight, name in zip(weights, _LOG_LAGS, strict=True))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return held_out_rows(rows).select("seq", *SERIES, "congested", probability.alias("probability"))

@@ -31,6 +31,10 @@ class LinearModel:
     intercept: float
     weights: list[float]
 
+    def slopes(self) -> list[float]:
+        """The weights per unit of the unscaled inputs."""
+        return np.divide(self.weights, self.scaler.spread).tolist()
+
     def prediction(self) -> Column:
         """The model as a column expression."""
         terms = (weight * value for weight, value in zip(self.weights, self.scaler.scaled(), strict=True))
@@ -43,7 +47,8 @@ class LinearModel:
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """A model of the five standard inputs as rows of ``term, weight, n_train``."""
         terms = zip(("intercept", *FEATURES), (self.intercept, *self.weights), strict=True)
-        return local_table(spark, [(*term, self.scaler.n_train) for term in terms], "term STRING, weight DOUBLE, n_train BIGINT")
+        rows = [(term, weight, self.scaler.n_train) for term, weight in terms]
+        return local_table(spark, rows, "term STRING, weight DOUBLE, n_train BIGINT")
 
 
 def least_squares(moments: Moments, inputs: Sequence[str] = INPUTS, target: str = TARGET) -> LinearModel:
@@ -65,7 +70,7 @@ def fit_linear(train: DataFrame) -> LinearModel:
 def _explained_share(moments: Moments, inputs: Sequence[str]) -> float:
     model = least_squares(moments, inputs)
     *with_inputs, variance = moments.select([*inputs, TARGET]).covariance[-1]
-    return float(np.divide(model.weights, model.scaler.spread) @ with_inputs / variance) if variance else 1.0
+    return float(np.dot(model.slopes(), with_inputs) / variance) if variance else 1.0
 
 
 def forward_selection(rows: DataFrame) -> DataFrame:

@@ -6,18 +6,18 @@ and stream batches are each read once, however many models are fitted on their c
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.models.design import INPUTS, TARGET
 
-MOMENTS_SCHEMA = "count BIGINT, mean ARRAY<DOUBLE>, covariance ARRAY<DOUBLE>, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>"
-
 _COLUMNS = (*INPUTS, TARGET)
+_ARRAYS = ("mean", "covariance", "low", "high")
 
 
 def _aggregates(columns: Sequence[str]) -> list[Column]:
@@ -52,31 +52,31 @@ class Moments:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str] = _COLUMNS) -> Moments:
         """Aggregate a table."""
-        return cls.from_row(rows.agg(*_aggregates(columns)).collect()[0], columns)
+        return cls.from_dict(rows.agg(*_aggregates(columns)).collect()[0].asDict(), columns)
 
     @classmethod
     def per_group(cls, rows: DataFrame, key: str, columns: Sequence[str] = _COLUMNS) -> dict[Hashable, Moments]:
         """Aggregate a table by a ``key`` with few values, such as a fold or a date."""
-        return {row[key]: cls.from_row(row, columns) for row in rows.groupBy(key).agg(*_aggregates(columns)).collect()}
+        groups = rows.groupBy(key).agg(*_aggregates(columns)).collect()
+        return {group[key]: cls.from_dict(group.asDict(), columns) for group in groups}
 
     @classmethod
-    def from_row(cls, row: Row, columns: Sequence[str] = _COLUMNS) -> Moments:
-        """Read a row of ``MOMENTS_SCHEMA``. The ranges tell constant columns, whose moments are then made exact."""
-        mean, covariance, low, high = (
-            np.nan_to_num(np.array(row[name], dtype=float)) for name in ("mean", "covariance", "low", "high")
-        )
+    def from_dict(cls, values: Mapping[str, Any], columns: Sequence[str] = _COLUMNS) -> Moments:
+        """The inverse of ``to_dict``. The ranges tell constant columns, whose moments are then made exact."""
+        mean, covariance, low, high = (np.nan_to_num(np.array(values[name], dtype=float)) for name in _ARRAYS)
         varies = low < high
         covariance = covariance.reshape(len(columns), -1) * np.outer(varies, varies)
-        return cls(tuple(columns), row["count"], np.where(varies, mean, low), covariance, low, high)
+        return cls(tuple(columns), values["count"], np.where(varies, mean, low), covariance, low, high)
 
-    def to_row(self) -> tuple:
-        """The values of a row of ``MOMENTS_SCHEMA``."""
-        return (self.count, *(part.ravel().tolist() for part in (self.mean, self.covariance, self.low, self.high)))
+    def to_dict(self) -> dict[str, Any]:
+        """The count, and the other moments as flat lists."""
+        return {"count": self.count, **{name: getattr(self, name).ravel().tolist() for name in _ARRAYS}}
 
     def select(self, columns: Sequence[str]) -> Moments:
         """The moments of some of the columns."""
         at = [self.columns.index(name) for name in columns]
-        return Moments(tuple(columns), self.count, self.mean[at], self.covariance[np.ix_(at, at)], self.low[at], self.high[at])
+        covariance = self.covariance[np.ix_(at, at)]
+        return Moments(tuple(columns), self.count, self.mean[at], covariance, self.low[at], self.high[at])
 
     def __add__(self, other: Moments) -> Moments:
         if not self.count or not other.count:

@@ -30,7 +30,8 @@ class Scaler:
             raise NotEnoughData
         deviation = np.sqrt(np.diag(moments.covariance))
         spread = np.where(deviation > 0, deviation, 1.0)
-        return cls(list(moments.columns), moments.mean.tolist(), spread.tolist(), moments.count, int(np.count_nonzero(deviation)))
+        n_varying = int(np.count_nonzero(deviation))
+        return cls(list(moments.columns), moments.mean.tolist(), spread.tolist(), moments.count, n_varying)
 
     def scaled(self) -> list[Column]:
         """The standardized inputs."""

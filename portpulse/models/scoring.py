@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from portpulse.functions.load import load_status
 from portpulse.functions.numeric import to_bytes, whole_bytes
 from portpulse.models.design import Regressor, log_transform
-from portpulse.models.metrics import NO_ERROR, residual
+from portpulse.models.metrics import NO_ERROR, mae_bytes, r2_log, residual
 from portpulse.operators.congestion import status_matrix
+from portpulse.schemas import SERIES
+
+LIVE_REPORTS = "seq BIGINT, datapath BIGINT, port BIGINT, predicted BIGINT, actual BIGINT, status STRING"
+
+# The largest double that BIGINT holds.
+_MOST_BYTES = 2.0**63 - 1024
 
 
 def predict(model: Regressor, features: DataFrame) -> DataFrame:
@@ -28,6 +34,26 @@ def status_report(model: Regressor, features: DataFrame) -> DataFrame:
     )
 
 
+def live_report(model: Regressor, features: DataFrame) -> DataFrame:
+    """``status_report`` as the monitor shows it: ``predicted`` is a whole number, capped to fit BIGINT."""
+    predicted = whole_bytes(F.least("predicted", F.lit(_MOST_BYTES))).alias("predicted")
+    return status_report(model, features).select("seq", *SERIES, predicted, "actual", "status")
+
+
+def errors_by_switch(model: Regressor, features: DataFrame) -> DataFrame:
+    """The model's error in bytes, fit in log scale and ``bias`` on each switch; a positive bias is an underestimate."""
+    return (
+        predict(model, features)
+        .groupBy("datapath")
+        .agg(
+            F.count("*").alias("n_rows"),
+            mae_bytes().alias("mae"),
+            r2_log().alias("r2"),
+            F.avg(residual()).alias("bias"),
+        )
+    )
+
+
 def status_confusion(model: Regressor, features: DataFrame) -> DataFrame:
     """Count the rows by actual status and by the status that the model's estimate implies."""
     matrix = status_matrix(predict(model, features), F.col("rx_rate"), F.col("predicted"))

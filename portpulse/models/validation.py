@@ -10,7 +10,6 @@ from functools import reduce
 from itertools import accumulate
 from operator import add
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +52,8 @@ def best_baseline_per_port(features: DataFrame) -> DataFrame:
     return (
         features.groupBy(*SERIES)
         .agg(F.count("*").alias("n_rows"), F.least(*contenders).alias("best"))
-        .select(*SERIES, "n_rows", "best.predictor", (F.col("best.error").cast("double") / F.col("n_rows")).alias("mae"))
+        .withColumn("mae", F.col("best.error").cast("double") / F.col("n_rows"))
+        .select(*SERIES, "n_rows", "best.predictor", "mae")
     )
 
 
@@ -62,10 +62,7 @@ def _test_each_group(rows: DataFrame, key: str, training: Mapping[Hashable, Mome
     fits = {group: least_squares(moments) for group, moments in training.items()}
     models = local_table(
         rows.sparkSession,
-        [
-            (group, fit.scaler.n_train, fit.intercept, fit.scaler.center, np.divide(fit.weights, fit.scaler.spread).tolist())
-            for group, fit in fits.items()
-        ],
+        [(group, fit.scaler.n_train, fit.intercept, fit.scaler.center, fit.slopes()) for group, fit in fits.items()],
         f"{key} {dict(rows.dtypes)[key]}, n_train BIGINT, intercept DOUBLE, center ARRAY<DOUBLE>, slope ARRAY<DOUBLE>",
     )
     terms = (F.col("slope")[i] * (F.col(name) - F.col("center")[i]) for i, name in enumerate(INPUTS))

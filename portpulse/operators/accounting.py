@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portpulse.operators.cleaning import validate_log
-
 
 def seq_range(rows: DataFrame) -> tuple[int, int]:
     """The smallest and largest ``seq``; for an empty table the empty range from 0 to -1."""
@@ -18,13 +16,14 @@ def seq_midpoint(rows: DataFrame) -> int:
     return sum(seq_range(rows)) // 2
 
 
-def stage_counts(log: DataFrame, lagged: DataFrame) -> DataFrame:
-    """The number of rows at each ``stage`` from the raw ``log`` to training and testing.
+def stage_counts(parsed: DataFrame, lagged: DataFrame) -> DataFrame:
+    """The number of rows at each ``stage`` from the raw log to training and testing.
 
-    ``lagged`` is the log's rate table with lags, null where there are none, and with ``is_test``.
+    ``parsed`` has every log row's verdict. ``lagged`` is the log's rate table with lags, null where
+    there are none, and with ``is_test``.
     """
     verdict, has_lags, is_test = F.col("verdict"), F.col("rx_rate_lag1").isNotNull(), F.col("is_test")
-    parsing = validate_log(log).agg(
+    parsing = parsed.agg(
         F.count("*").alias("raw"),
         F.count_if(verdict == "management").alias("management"),
         F.count_if(verdict == "ok").alias("complete"),

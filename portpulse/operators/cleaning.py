@@ -12,6 +12,7 @@ from portpulse.functions.parsing import clock_seconds, whole_number
 from portpulse.operators.ordered import OrderedGroups, previous, running_sum
 from portpulse.operators.projection import evaluate_once
 from portpulse.schemas import COUNTERS, LOG_FIELDS, MANAGEMENT_PORT, SERIES
+from portpulse.sources.scratch import materialize
 
 _NUMBERS = (*SERIES, *COUNTERS)
 
@@ -71,6 +72,11 @@ def validate_log(log: DataFrame) -> DataFrame:
     return typed.withColumn("verdict", verdict)
 
 
+def parse_log(log: DataFrame) -> DataFrame:
+    """``validate_log`` without the text, computed once and stored: parsing costs more than all later steps."""
+    return materialize(validate_log(log).drop("original", "clock"))
+
+
 def date_log_lines(lines: DataFrame) -> DataFrame:
     """Type the lines of log files, mark the well-formed ones ``is_sample`` and give them a ``ts``.
 

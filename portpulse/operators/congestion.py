@@ -120,7 +120,8 @@ def approx_congested_ports(rates: DataFrame) -> DataFrame:
     grain = F.when(F.col("hour").isNotNull(), "hour").when(F.col("day").isNotNull(), "day").otherwise("all")
     return (
         hours.rollup("day", "hour")
-        .agg(F.sum("n_congested").alias("n_congested"), F.hll_sketch_estimate(F.hll_union_agg("ports")).alias("n_ports"))
+        .agg(F.sum("n_congested").alias("n_congested"), F.hll_union_agg("ports").alias("ports"))
+        .withColumn("n_ports", F.hll_sketch_estimate("ports"))
         .select(grain.alias("grain"), F.coalesce("hour", "day").alias("period_start"), "n_congested", "n_ports")
     )
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from portpulse.functions.clock import MINUTE
 from portpulse.operators.ordered import OrderedGroups, group_sum, recent, running_sum
+from portpulse.operators.traffic import resample
 from portpulse.schemas import RATES, SERIES
 from portpulse.sources.scratch import materialize
 
@@ -15,27 +17,53 @@ from portpulse.sources.scratch import materialize
 _SKETCH_SIZE = 4_096
 
 
+def _rank_per_port(source: OrderedGroups, rows: DataFrame, value: str, tie_break: str) -> GroupedData:
+    """Group ``rows``, made from ``source``, by port for ``_percentile``. Ranking needs no buffer of a port's values."""
+    ranked = source.regroup(rows.select(*SERIES, value, tie_break), SERIES, (value, tie_break))
+    return ranked.scan(rank=running_sum(F.lit(1)), size=group_sum(F.lit(1))).rows.groupBy(*SERIES)
+
+
+def _percentile(value: str, percent: int) -> Column:
+    """The nearest-rank percentile, as an aggregate."""
+    return F.min(F.when(100 * F.col("rank") >= percent * F.col("size"), F.col(value)))
+
+
 def port_percentiles(rates: OrderedGroups, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Each port's exact nearest-rank percentiles of ``rx_rate``, found by ranking rather than by buffering it."""
-    one, rank, size = F.lit(1), F.col("rank"), F.col("size")
-    ranked = rates.regroup(rates.rows.select(*SERIES, "rx_rate", "seq"), SERIES, ("rx_rate", "seq"))
-    percentiles = (F.min(F.when(100 * rank >= p * size, F.col("rx_rate"))).alias(f"p{p}") for p in percents)
-    return (
-        ranked.scan(rank=running_sum(one), size=group_sum(one))
-        .rows.groupBy(*SERIES)
-        .agg(F.count("*").alias("n_samples"), *percentiles, F.max("rx_rate").alias("rx_peak"))
+    """Each port's exact nearest-rank percentiles of ``rx_rate``."""
+    return _rank_per_port(rates, rates.rows, "rx_rate", "seq").agg(
+        F.count("*").alias("n_samples"),
+        *(_percentile("rx_rate", percent).alias(f"p{percent}") for percent in percents),
+        F.max("rx_rate").alias("rx_peak"),
+    )
+
+
+def burstable_rates(rates: OrderedGroups, percent: int = 95, bucket_seconds: int = 5 * MINUTE) -> DataFrame:
+    """The rate by which links are sized and billed: a percentile of each port's five-minute averages.
+
+    Each bucket counts with its busier direction, in bits per second.
+    """
+    bits_per_s = 8 * F.greatest("rx_total", "tx_total") / bucket_seconds
+    buckets = resample(rates.rows, bucket_seconds).withColumn("bits_per_s", bits_per_s)
+    return _rank_per_port(rates, buckets, "bits_per_s", "bucket_start").agg(
+        F.count("*").alias("n_buckets"),
+        F.avg("bits_per_s").alias("mean_bits_per_s"),
+        _percentile("bits_per_s", percent).alias("burstable_bits_per_s"),
+        F.max("bits_per_s").alias("peak_bits_per_s"),
     )
 
 
 def approx_quantiles(rates: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Estimated quantiles of ``rx_rate`` per switch and, with a null ``datapath``, over the network.
 
-    KLL sketches hold BIGINT values as they are, where ``percentile_approx`` would blur those beyond 2^53.
+    Rows feed one KLL sketch per switch, and the network's is merged from those. The sketches hold
+    BIGINT values as they are, where ``percentile_approx`` would blur those beyond 2^53.
     """
     estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percents]))
     return (
-        rates.rollup("datapath")
+        rates.groupBy("datapath")
         .agg(F.count("*").alias("n_samples"), F.kll_sketch_agg_bigint("rx_rate", _SKETCH_SIZE).alias("sketch"))
+        .rollup("datapath")
+        .agg(F.sum("n_samples").alias("n_samples"), F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE).alias("sketch"))
         .select("datapath", "n_samples", F.posexplode(estimates).alias("index", "estimate"))
         .select("datapath", F.get(F.lit(list(percents)), "index").alias("pct"), "n_samples", "estimate")
     )

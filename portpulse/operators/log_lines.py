@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.operators.ordered import OrderedGroups, running_sum
 from portpulse.schemas import LOG_FIELDS
-from portpulse.sources.scratch import materialize
+from portpulse.sources.scratch import broadcast_if_small, materialize
 
 _FILE_ORDER = ("modified_at", "file_name")
 
@@ -18,20 +20,28 @@ def split_fields(lines: DataFrame) -> DataFrame:
     The collector never quotes, so every comma separates, and a stray quote cannot swallow later lines.
     """
     fields = {name: F.nullif(F.get("_fields", index), F.lit("")) for index, name in enumerate(LOG_FIELDS)}
-    return lines.withColumn("_fields", F.split("line", ",")).withColumns({"n_fields": F.size("_fields"), **fields}).drop("_fields")
+    split = lines.withColumn("_fields", F.split("line", ","))
+    return split.withColumns({"n_fields": F.size("_fields"), **fields}).drop("_fields")
 
 
 def with_arrival_order(lines: DataFrame, first: int = 0) -> DataFrame:
-    """Add ``seq``, which numbers lines from ``first`` by file time, then file name, then place in the file.
+    """Add ``seq``, which numbers lines from ``first`` by file time, then file name, then ``position``.
 
-    The lines are stored first, since their positions depend on how one particular scan split the files.
+    Only the sizes of the blocks are put in one order; the lines themselves are never sorted.
     """
-    ordered = OrderedGroups.of(materialize(lines), (), (*_FILE_ORDER, "position")).scan(seq=running_sum(F.lit(1)))
-    return ordered.rows.withColumn("seq", F.col("seq") + (first - 1))
+    block = (*_FILE_ORDER, "block")
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("added"), F.min("position").alias("first_position"))
+    shift = F.col("total_rows") - F.col("added") - F.col("first_position")
+    shifts = broadcast_if_small(_with_total_rows(sizes, block, first).select(*block, shift.alias("shift")))
+    return lines.join(shifts, list(block)).withColumn("seq", F.col("position") + F.col("shift")).drop("shift")
 
 
 def arrival_counts(lines: DataFrame, earlier_rows: int = 0) -> DataFrame:
     """The lines ``added`` by each file, and the log's ``total_rows`` once that file had arrived."""
-    files = materialize(lines.groupBy(*_FILE_ORDER).agg(F.count("*").alias("added")))
-    counted = OrderedGroups.of(files, (), _FILE_ORDER).scan(so_far=running_sum(F.col("added")))
-    return counted.rows.select("file_name", "added", (F.col("so_far") + earlier_rows).alias("total_rows"))
+    sizes = lines.groupBy(*_FILE_ORDER).agg(F.count("*").alias("added"))
+    return _with_total_rows(sizes, _FILE_ORDER, earlier_rows).select("file_name", "added", "total_rows")
+
+
+def _with_total_rows(sizes: DataFrame, order: Sequence[str], earlier_rows: int) -> DataFrame:
+    summed = OrderedGroups.of(materialize(sizes), (), order).scan(so_far=running_sum(F.col("added")))
+    return summed.rows.withColumn("total_rows", F.col("so_far") + earlier_rows)

@@ -4,9 +4,6 @@ Spark runs each window partition in a single task. ``OrderedGroups`` therefore f
 groups, reading their keys only. If none is oversized, its windows are plain Spark windows. Otherwise
 it cuts the oversized groups into *slices* of consecutive rows, runs the window per slice, and mends
 the seams from a small table with one summary row per slice.
-
-The cuts come from a sample but only decide where rows are processed, never the result. They are
-stored once, so a task that is retried puts every row in the slice it had before.
 """
 
 from __future__ import annotations
@@ -17,22 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from portpulse.operators.projection import evaluate_once
+from portpulse.operators.slicing import SLICE, plan_slices
 from portpulse.sources.scratch import materialize
 
-SLICE = "_slice"
-UNSLICED = -1
-
-# Session setting: groups up to this many rows are never worth cutting.
-MIN_HOT_ROWS_SETTING = "spark.portpulse.minHotGroupRows"
-_MIN_HOT_ROWS = 2_000
-
-_ROWS_PER_TASK = 250_000
-_MIN_TASKS, _MAX_TASKS = 8, 65_536
-# With _MAX_TASKS this holds the cuts and the summaries to about 400,000 rows for any input.
-_SLICES_PER_TASK = 4
-_DRAWS_PER_SLICE = 32
-
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -126,31 +110,32 @@ class OrderedGroups:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
+    is_hot: Column | None = None
+    """Selects the rows of the groups that were cut; None if there are none."""
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
     ) -> OrderedGroups:
-        """Measure the groups and cut the oversized ones. Without keys the table is one group, always cut.
+        """Measure the groups and cut the oversized ones. Without keys the table is one group.
 
         ``like`` is measured in place of ``rows``: a table that is cheaper to read and has similarly
-        distributed key and order columns, such as the input before it is filtered.
+        distributed key and order columns of the same types, such as the input before it is filtered.
         """
         like = rows if like is None else like
-        min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
         if not keys:
-            rows, like = (table.withColumn(_WHOLE_TABLE, F.lit(0)) for table in (rows, like))
-            keys, min_rows = (_WHOLE_TABLE,), 1
-        sizes = like.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).collect()[0]
-        total, largest = (size or 0 for size in sizes)
-        tasks = _task_count(rows, total)
-        fair_share = max(total / tasks, min_rows)
-        if largest <= fair_share:
-            return cls(rows, tuple(keys), tuple(order), sliced=False)
-        cuts = _choose_cuts(like, keys, order, slice_rows=max(fair_share / _SLICES_PER_TASK, 1))
-        frame = _with_slice(rows, keys, order, cuts, max_cuts=2 * tasks * _SLICES_PER_TASK)
-        return cls(frame, tuple(keys), tuple(order), sliced=True)
+            # Always 0. Spark would drop a literal key, then warn of a window whose size is in fact checked.
+            rows, like = (table.withColumn(_WHOLE_TABLE, F.hash(*order) % 1) for table in (rows, like))
+            keys = (_WHOLE_TABLE,)
+        slicing = plan_slices(like, keys, order)
+        if slicing is None:
+            return cls(rows, tuple(keys), tuple(order))
+        return cls(slicing.with_slice(rows), tuple(keys), tuple(order), slicing.is_hot)
+
+    @property
+    def sliced(self) -> bool:
+        """Whether any group was cut; ``frame`` then has the column ``SLICE``."""
+        return self.is_hot is not None
 
     @property
     def rows(self) -> DataFrame:
@@ -177,63 +162,28 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one new column per scan."""
-        frame = self.frame.withColumns({name: scan.inside(self.window) for name, scan in scans.items()})
+        window = self.window
+        frame = self.frame.withColumns({name: scan.inside(window) for name, scan in scans.items()})
         return replace(self, frame=self._mend_seams(frame, scans) if self.sliced else frame)
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Order ``rows``, made from these, by the same keys or more; whole groups need no new shuffle."""
         if self.sliced:
             return OrderedGroups.of(materialize(rows), keys, order)
-        return OrderedGroups(rows, tuple(keys), tuple(order), sliced=False)
+        return OrderedGroups(rows, tuple(keys), tuple(order))
 
     def _mend_seams(self, frame: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = materialize(
-            frame.where(F.col(SLICE) != UNSLICED)
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        summaries = (scan.summary(F.col(name), position).alias(name) for name, scan in scans.items())
+        across = F.struct(*(scan.across(F.col(name), slices).alias(name) for name, scan in scans.items()))
+        seams = materialize(
+            frame.where(self.is_hot)
             .groupBy(*self.parts)
-            .agg(*(scan.summary(F.col(name), position).alias(name) for name, scan in scans.items()))
+            .agg(*summaries)
+            .select(F.struct(*self.parts).alias("_part"), across.alias("_seam"))
         )
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        across = (scan.across(F.col(name), slices).alias(name) for name, scan in scans.items())
-        seams = summaries.select(SLICE, F.struct(*across).alias("_seam"))
+        same_part = [F.col(name).eqNullSafe(F.col("_part")[name]) for name in self.parts]
         merged = {name: scan.merge(F.col(name), F.col("_seam")[name]) for name, scan in scans.items()}
-        return frame.join(F.broadcast(seams), SLICE, "left").withColumns(merged).select(*frame.columns)
-
-
-def _task_count(rows: DataFrame, total: int) -> int:
-    """Over how many tasks it pays to spread ``total`` rows."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(_MIN_TASKS, min(total // _ROWS_PER_TASK, partitions, _MAX_TASKS))
-
-
-def _point(keys: Sequence[str], after_start: Column, position: Column) -> Column:
-    """A place in the order of all rows. With ``after_start`` false it precedes its whole group."""
-    return F.struct(F.struct(*keys).alias("group"), after_start.alias("after_start"), position.alias("position"))
-
-
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: float) -> DataFrame:
-    """One row with the sorted points at which slices begin, for groups of more than two slices."""
-    draws = min(_DRAWS_PER_SLICE, int(slice_rows))
-    hot_groups = (
-        rows.select(*keys, F.struct(*order).alias("position"))
-        .sample(fraction=draws / slice_rows, seed=0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("position")).alias("drawn"))
-        .where(F.size("drawn") > 2 * draws)
-    )
-    evenly_spaced = F.filter("drawn", lambda _, index: index % draws == 0)
-    cuts = hot_groups.select(*keys, F.posexplode(evenly_spaced).alias("index", "position"))
-    return materialize(cuts.agg(F.sort_array(F.collect_list(_point(keys, F.col("index") > 0, F.col("position"))))))
-
-
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, max_cuts: int) -> DataFrame:
-    """Add the index of the last cut at or before each row in its group, found by binary search."""
-    point, found, all_cuts = F.col("_point"), F.col("_found"), F.col("_cuts")
-    search = rows.withColumns(
-        {"_point": _point(keys, F.lit(True), F.struct(*order)), "_cuts": cuts.scalar(), "_found": F.lit(-1)}
-    )
-    for bit in reversed(range(max_cuts.bit_length())):
-        trial = found + 2**bit
-        search = search.withColumn("_found", F.when(F.get(all_cuts, trial) <= point, trial).otherwise(found))
-    in_own_group = F.get(all_cuts, found)["group"] == point["group"]
-    return evaluate_once(search, {SLICE: F.when(in_own_group, found).otherwise(UNSLICED)}).select(*rows.columns, SLICE)
+        # One row per slice, and plan_slices bounds their number.
+        return frame.join(F.broadcast(seams), same_part, "left").withColumns(merged).drop("_part", "_seam")

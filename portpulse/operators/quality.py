@@ -1,14 +1,16 @@
-"""Audits of the feed itself: what was lost, repeated, late or reset."""
+"""Audits of the feed itself: what was lost, repeated, late or reset, and which ports went quiet."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portpulse.functions.clock import micros_between
+from portpulse.functions.clock import MINUTE, micros_between, plus_seconds
 from portpulse.operators.cleaning import is_complete
 from portpulse.operators.ordered import OrderedGroups, previous, running_max
+from portpulse.operators.rates import counter_deltas
 from portpulse.schemas import COUNTERS, SAMPLE_FIELDS, SERIES
+from portpulse.sources.scratch import materialize
 
 
 def series_quality(samples: DataFrame) -> DataFrame:
@@ -33,6 +35,24 @@ def series_quality(samples: DataFrame) -> DataFrame:
     return readings.groupBy(*SERIES).agg(*counts, F.max("late_us").alias("max_late_us"))
 
 
+def unused_ports(series: OrderedGroups, quiet_seconds: int = 10 * MINUTE) -> DataFrame:
+    """The ports that have carried nothing in the ``quiet_seconds`` up to their switch's latest poll.
+
+    ``quiet_since`` is a port's last sample whose counters had moved, or else its first sample. Its
+    ``state`` is ``missing`` if the switch has not even reported it in that time, and ``idle`` otherwise.
+    """
+    moved = F.col("since").isNull() | (F.col("rx_rate") != 0) | (F.col("tx_rate") != 0)
+    ports = materialize(
+        counter_deltas(series)
+        .rows.groupBy(*SERIES)
+        .agg(F.max(F.when(moved, F.col("ts"))).alias("quiet_since"), F.max("ts").alias("last_seen"))
+    )
+    switches = ports.groupBy("datapath").agg(F.max("last_seen").alias("last_poll"))
+    horizon = plus_seconds(F.col("last_poll"), -quiet_seconds)
+    state = F.when(F.col("last_seen") <= horizon, "missing").otherwise("idle")
+    return ports.join(switches, "datapath").where(F.col("quiet_since") <= horizon).withColumn("state", state)
+
+
 def counter_resets(series: OrderedGroups) -> DataFrame:
     """The polls at which counters fell. If most of a switch's ports fell, two at least, it restarted."""
     fell = (F.col("rx_bytes") < F.col("rx_before")) | (F.col("tx_bytes") < F.col("tx_before"))

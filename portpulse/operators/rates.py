@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.functions.load import CONGESTED_BYTES, HIGH_BYTES, load_status
-from portpulse.functions.parsing import clock_seconds, whole_number
-from portpulse.operators.cleaning import drop_incomplete, drop_management_port, usable_samples, validate_log
-from portpulse.operators.ordered import OrderedGroups, previous, running_max, running_sum
+from portpulse.operators.cleaning import drop_incomplete, drop_management_port, usable_samples
+from portpulse.operators.numbering import with_row_number
+from portpulse.operators.ordered import OrderedGroups, previous, running_max
 from portpulse.schemas import COUNTERS, LAGS, SERIES
-from portpulse.sources.scratch import materialize
 
 
 def sample_series(samples: DataFrame) -> OrderedGroups:
@@ -26,16 +25,14 @@ def sample_series(samples: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(usable_samples(samples), SERIES, ("ts", "seq"), like=keyed)
 
 
-def log_series(log: DataFrame, arrival: Sequence[str] = ("seq",)) -> OrderedGroups:
-    """The valid rows of a text log per series, by time of day and then by the ``arrival`` columns.
+def log_series(parsed: DataFrame, arrival: Sequence[str] = ("seq",)) -> OrderedGroups:
+    """The valid rows from ``parse_log`` per series, by time of day and then by the ``arrival`` columns.
 
     The log has no dates, so the rows of different days interleave.
     """
-    samples = validate_log(log).where(F.col("verdict") == "ok")
-    keys = (whole_number(F.col(name)).alias(name) for name in SERIES)
-    keyed = log.select(*keys, clock_seconds(F.col("clock")).alias("second_of_day"), *arrival)
     order = ("second_of_day", *arrival)
-    return OrderedGroups.of(samples.select(*order, *SERIES, *COUNTERS), SERIES, order, like=keyed)
+    samples = parsed.where(F.col("verdict") == "ok").select(*order, *SERIES, *COUNTERS)
+    return OrderedGroups.of(samples, SERIES, order)
 
 
 def drop_late_samples(arrivals: OrderedGroups) -> OrderedGroups:
@@ -103,18 +100,6 @@ def classify_load(
     return rows.withColumn("status", load_status(F.col(column), high=high, congested=congested))
 
 
-def with_time_index(series: OrderedGroups) -> DataFrame:
-    """Add ``time_index``, which numbers all rows from 0 by switch, port and then series order.
-
-    Only the row counts of the series are put in one order; the rows stay where they are.
-    """
-    sizes = materialize(series.frame.groupBy(*series.parts).count())
-    starts = (
-        OrderedGroups.of(sizes.withColumn("part", F.struct(*series.parts)).select("part", "count"), (), ("part",))
-        .scan(end=running_sum(F.col("count")))
-        .rows.select("part.*", (F.col("end") - F.col("count")).alias("start"))
-    )
-    numbered = series.frame.withColumn("place", F.row_number().over(series.window) - 1)
-    return numbered.join(starts, list(series.parts)).select(
-        *series.rows.columns, (F.col("start") + F.col("place")).alias("time_index")
-    )
+def with_time_index(rates: DataFrame) -> DataFrame:
+    """Sort by switch, port and time, and add ``time_index``, which numbers all rows from 0 in that order."""
+    return with_row_number(sort_series(rates), "time_index")

@@ -18,9 +18,8 @@ def flatten_port_stats(replies: DataFrame) -> DataFrame:
     ``entry_index`` is the entry's place in the reply, counting skipped entries too.
     """
     entries = replies.select("reply_id", "ts", "datapath", F.posexplode("body").alias("entry_index", "entry"))
-    readings = entries.where(F.col("entry").isNotNull()).select(
-        "reply_id", "entry_index", "ts", "datapath", F.col("entry.port_no").alias("port"), "entry.rx_bytes", "entry.tx_bytes"
-    )
+    reading = (F.col("entry.port_no").alias("port"), "entry.rx_bytes", "entry.tx_bytes")
+    readings = entries.where(F.col("entry").isNotNull()).select("reply_id", "entry_index", "ts", "datapath", *reading)
     return drop_management_port(readings)
 
 
@@ -40,7 +39,7 @@ def merge_stretches(stretches: DataFrame, silence_seconds: int) -> DataFrame:
     Input and output have ``datapath, first_ts, last_ts, n_replies, n_empty``; a lone reply is a
     stretch too, so new replies can be merged into stretches found earlier.
     """
-    totals = (F.max("last_ts").alias("last_ts"), F.sum("n_replies").alias("n_replies"), F.sum("n_empty").alias("n_empty"))
+    totals = (F.max("last_ts").alias("last_ts"), *(F.sum(name).alias(name) for name in ("n_replies", "n_empty")))
     by_start = stretches.groupBy("datapath", "first_ts").agg(*totals)
     continues = F.col("first_ts") < plus_seconds(F.col("reached_before"), silence_seconds)
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.functions.clock import micros_into_period, period_number
-from portpulse.operators.ordered import OrderedGroups, Scan, running_max, running_sum
+from portpulse.operators.ordered import OrderedGroups, running_max, running_sum
 
 
 def interleave(
@@ -32,41 +32,41 @@ def interleave(
 def trailing_window(
     groups: OrderedGroups, seconds: int, sums: Mapping[str, Column], maxima: Mapping[str, Column]
 ) -> DataFrame:
-    """Add sums and maxima over the group's rows with ``ts`` in the ``seconds`` up to each row's own.
+    """The keys, ``ts`` and ``seq`` of each row, with sums and maxima over its group's last ``seconds``.
+
+    A window excludes its start, and includes all rows with the same ``ts`` as its own.
 
     A sliding frame would re-aggregate the window for every row, which is quadratic where rows are
-    dense. With time tiled into periods as long as the window, a window is the start of one period
-    plus the end of the period before. So each instant is echoed into the next period, and one
-    running aggregate in each direction covers both pieces in linear time.
+    dense. With time tiled into periods as long as the window, a window is the *head* of one period
+    plus the *tail* of the period before. A running aggregate gives the heads. Each row is then echoed
+    into the next period, where a running aggregate in the other direction gives the tails.
     """
-    part_of_row = {f"_part_{name}": F.col(name) for name in groups.parts if name not in groups.keys}
-    instant = [*groups.keys, *part_of_row, "ts"]
-    rows = groups.with_columns(**part_of_row).rows
-    offset = micros_into_period(F.col("ts"), seconds)
-    echoed = (
-        rows.groupBy(*instant)
-        .agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(F.max(value).alias(name) for name, value in maxima.items()),
-        )
-        .withColumns({"period": period_number(F.col("ts"), seconds), "forward": offset, "backward": -offset})
-        .withColumn("echo", F.explode(F.lit([0, 1])))
-        .withColumn("period", F.col("period") + F.col("echo"))
+    running = {**dict.fromkeys(sums, running_sum), **dict.fromkeys(maxima, running_max)}
+    periods, ts, is_echo = (*groups.keys, "period"), F.col("ts"), F.col("is_echo")
+
+    tiled = groups.rows.withColumns({"period": period_number(ts, seconds), **sums, **maxima})
+    heads = groups.regroup(tiled.select(*periods, "ts", "seq", *running), periods, ("ts", "seq")).scan(
+        **{f"head_{name}": scan(F.col(name)) for name, scan in running.items()}
     )
 
-    def piece(prefix: str, echo: int) -> dict[str, Scan]:
-        running = {**dict.fromkeys(sums, running_sum), **dict.fromkeys(maxima, running_max)}
-        return {prefix + name: scan(F.when(F.col("echo") == echo, F.col(name))) for name, scan in running.items()}
-
-    periods = (*groups.keys, "period")
-    starts = groups.regroup(echoed, periods, ("forward",)).scan(**piece("start_", echo=0))
-    ends = starts.regroup(starts.rows, periods, ("backward", "echo")).scan(**piece("end_", echo=1))
-    windows = ends.rows.where(F.col("echo") == 0).select(
-        *instant,
-        *((F.col(f"start_{name}") + F.zeroifnull(f"end_{name}")).alias(name) for name in sums),
-        *(F.greatest(f"start_{name}", f"end_{name}").alias(name) for name in maxima),
+    echoed = (
+        heads.rows.withColumns({"countdown": -micros_into_period(ts, seconds), "last_first": F.bitwise_not("seq")})
+        .withColumn("is_echo", F.explode(F.lit([False, True])))
+        .withColumn("period", F.col("period") + is_echo.cast("int"))
+    )
+    # Rows that share a time all take the head of the last of them, which this order meets first.
+    head = F.when(~is_echo, F.struct("countdown", "seq", *(F.col(f"head_{name}").alias(name) for name in running)))
+    tails = heads.regroup(echoed, periods, ("countdown", "is_echo", "last_first")).scan(
+        head=running_max(head),
+        **{f"tail_{name}": scan(F.when(is_echo, F.col(name))) for name, scan in running.items()},
+    )
+    return tails.rows.where(~is_echo).select(
+        *groups.keys,
+        "ts",
+        "seq",
+        *((F.col("head")[name] + F.zeroifnull(f"tail_{name}")).alias(name) for name in sums),
+        *(F.greatest(F.col("head")[name], f"tail_{name}").alias(name) for name in maxima),
     )
-    return rows.join(windows, instant).drop(*part_of_row)
 
 
 def split_at_midnight(spans: DataFrame, start: str, end: str) -> DataFrame:

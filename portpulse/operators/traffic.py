@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portpulse.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, epoch_micros, from_epoch_micros, micros_between, period_start
+from portpulse.functions.clock import (
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    epoch_micros,
+    from_epoch_micros,
+    micros_between,
+    period_start,
+)
 from portpulse.functions.load import HIGH_BYTES, is_congested, load_status, status_counts
 from portpulse.functions.numeric import byte_total, exact_sum, widened
 from portpulse.operators.ordered import OrderedGroups, recent
@@ -40,7 +48,7 @@ def throughput(rates: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFrame:
     A missed poll doubles a rate without the port being any busier, so ``status`` may overstate its load.
     """
     elapsed = F.col("elapsed_us")
-    timed = rates.where(F.col("ts") > F.col("since")).withColumn("elapsed_us", micros_between(F.col("since"), F.col("ts")))
+    timed = rates.withColumn("elapsed_us", micros_between(F.col("since"), F.col("ts"))).where("since < ts")
     return timed.select(
         "seq",
         *SERIES,
@@ -64,12 +72,13 @@ def resample(rates: DataFrame, bucket_seconds: int = 5 * MINUTE) -> DataFrame:
         return micros - F.pmod(micros, F.lit(width))
 
     last = bucket_of(F.greatest(start, end - 1))
+    last_of_run = F.least(last, run + width * (_BUCKETS_PER_ARRAY - 1))
     overlap = F.least(end, bucket + width) - F.greatest(start, bucket)
     share = F.when(end == start, 1.0).otherwise(overlap / (end - start))
     return (
-        rates.select(*SERIES, *RATES, epoch_micros(F.col("since")).alias("start"), epoch_micros(F.col("ts")).alias("end"))
+        rates.withColumns({"start": epoch_micros(F.col("since")), "end": epoch_micros(F.col("ts"))})
         .withColumn("run", F.explode(F.sequence(bucket_of(start), last, F.lit(width * _BUCKETS_PER_ARRAY))))
-        .withColumn("bucket", F.explode(F.sequence(run, F.least(last, run + width * (_BUCKETS_PER_ARRAY - 1)), F.lit(width))))
+        .withColumn("bucket", F.explode(F.sequence(run, last_of_run, F.lit(width))))
         .groupBy(*SERIES, "bucket")
         .agg(F.sum(share * F.col("rx_rate")).alias("rx_total"), F.sum(share * F.col("tx_rate")).alias("tx_total"))
         .select(*SERIES, from_epoch_micros(bucket).alias("bucket_start"), "rx_total", "tx_total")
@@ -77,16 +86,19 @@ def resample(rates: DataFrame, bucket_seconds: int = 5 * MINUTE) -> DataFrame:
 
 
 def rolling_load(rates: OrderedGroups, seconds: int = MINUTE) -> DataFrame:
-    """Each interval's trailing mean and peak load, and the status that this mean sustains."""
+    """Each interval's trailing mean and peak load, and the status that this mean sustains.
+
+    Doubles add whole numbers exactly up to 2^53, which is far above where a window's status is decided.
+    """
     received, n_samples, total = F.col("rx_rate"), F.col("n_samples"), F.col("rx_sum")
     windows = trailing_window(
-        rates, seconds, sums={"n_samples": F.lit(1), "rx_sum": widened(received)}, maxima={"rx_peak": received}
+        rates, seconds, sums={"n_samples": F.lit(1), "rx_sum": received.cast("double")}, maxima={"rx_peak": received}
     )
     return windows.select(
         "seq",
         *SERIES,
         "n_samples",
-        (total.cast("double") / n_samples).alias("rx_mean"),
+        (total / n_samples).alias("rx_mean"),
         "rx_peak",
         load_status(total, n_samples).alias("sustained_status"),
     )

@@ -33,8 +33,10 @@ def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     both = stored.select(*POLL_KEY, F.struct(*COUNTERS).alias("old")).join(
         incoming.select(*POLL_KEY, F.struct(*COUNTERS).alias("new")), list(POLL_KEY), "full"
     )
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "confirmed").otherwise("updated")
-    return both.select(*POLL_KEY, *(F.coalesce(new, old)[name].alias(name) for name in COUNTERS), action.alias("action"))
+    on_both_sides = F.when(old == new, "confirmed").otherwise("updated")
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise(on_both_sides)
+    counters = (F.coalesce(new, old)[name].alias(name) for name in COUNTERS)
+    return both.select(*POLL_KEY, *counters, action.alias("action"))
 
 
 def trim_before(samples: DataFrame, cutoff: Column) -> DataFrame:

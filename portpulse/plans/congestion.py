@@ -48,7 +48,8 @@ TOP_CONGESTED_PORTS_SQL = f"""WITH {DATED},
 days AS (SELECT ts::DATE AS sample_date, datapath, port, count(*) AS n_samples,
                 count(*) FILTER (rx_rate >= 50000000) AS n_congested, sum(rx_rate) AS received FROM rates GROUP BY ALL)
 SELECT sample_date,
-       row_number() OVER (PARTITION BY sample_date ORDER BY n_congested DESC, received DESC, datapath, port)::INT AS place,
+       row_number() OVER (PARTITION BY sample_date ORDER BY n_congested DESC, received DESC, datapath, port)::INT
+           AS place,
        datapath, port, n_samples, n_congested, try_cast(received AS BIGINT) AS rx_total
 FROM days WHERE n_congested > 0 QUALIFY place <= 10"""
 

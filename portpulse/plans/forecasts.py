@@ -16,9 +16,11 @@ def per_port_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PER_PORT_MODELS_SQL = f"""WITH {DATED},
 points AS (SELECT datapath, port, ln(1 + rx_rate_lag1::DOUBLE) AS x, ln(1 + rx_rate::DOUBLE) AS y FROM features),
-fits AS (SELECT datapath, port, count(*) AS n_rows, if(min(x) < max(x) AND min(y) < max(y), regr_slope(y, x), 0) AS slope,
+fits AS (SELECT datapath, port, count(*) AS n_rows,
+                if(min(x) < max(x) AND min(y) < max(y), regr_slope(y, x), 0) AS slope,
                 avg(y) - slope * avg(x) AS intercept FROM points GROUP BY datapath, port)
-SELECT fits.*, sqrt(avg((y - intercept - slope * x) ** 2)) AS rmse FROM fits JOIN points USING (datapath, port) GROUP BY ALL"""
+SELECT fits.*, sqrt(avg((y - intercept - slope * x) ** 2)) AS rmse
+FROM fits JOIN points USING (datapath, port) GROUP BY ALL"""
 
 
 def smoothed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

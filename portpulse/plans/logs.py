@@ -14,6 +14,7 @@ from portpulse.plans import inputs
 from portpulse.plans.shared_sql import ENTRIES, IS_TEST, LINES, LOGGED, STATUS, TYPED_FIELDS, VALIDATED, series_sql
 from portpulse.schemas import LOG_FIELDS
 from portpulse.sources import tables
+from portpulse.sources.csv_log import PLAIN, append_counter_log, read_counter_log
 from portpulse.sources.log_files import table_lines
 from portpulse.sources.scratch import scratch_folder
 
@@ -33,7 +34,22 @@ def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 READ_LOG_FILES_SQL = f"""WITH {LINES}
-SELECT row_number() OVER (ORDER BY modified_at, file_name, place) - 1 AS seq, * EXCLUDE (modified_at, place) FROM lines"""
+SELECT row_number() OVER (ORDER BY modified_at, file_name, place) - 1 AS seq, * EXCLUDE (modified_at, place)
+FROM lines"""
+
+
+def export_counter_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the dated samples to a plain CSV log, for tools that read only that format; return it as read back."""
+    path = scratch_folder(spark, "log")
+    samples = cleaning.drop_management_port(tables.port_stats(spark, data_dir))
+    append_counter_log(cleaning.format_clock(samples), path, PLAIN)
+    return read_counter_log(spark, path, PLAIN)
+
+
+EXPORT_COUNTER_LOG_SQL = """
+SELECT strftime(ts, '%H:%M:%S') AS clock, datapath::VARCHAR AS datapath, port::VARCHAR AS port,
+       rx_bytes::VARCHAR AS rx_bytes, tx_bytes::VARCHAR AS tx_bytes
+FROM port_stats s WHERE s.port IS DISTINCT FROM 4294967294"""
 
 
 def validate_counter_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +74,8 @@ FROM features"""
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many log rows are left at each stage of cleaning, and how many train and test."""
-    log = tables.counter_log(spark, data_dir)
-    return accounting.stage_counts(log, split_train_test(lag_features(valid_rates(log_series(log))).rows))
+    parsed = cleaning.parse_log(tables.counter_log(spark, data_dir))
+    return accounting.stage_counts(parsed, split_train_test(lag_features(valid_rates(log_series(parsed))).rows))
 
 
 STAGE_COUNTS_SQL = f"""WITH {LOGGED}

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portpulse.jobs import training
-from portpulse.models import design, linear, scoring, svr, trees, validation
+from portpulse.jobs import polling, training
+from portpulse.models import design, linear, scoring, svr, trees, tuning, validation
 from portpulse.models.design import INPUTS, TARGET, held_out_rows, log_transform, select_features, training_rows
 from portpulse.models.moments import Moments
 from portpulse.models.scaling import Scaler
 from portpulse.models.store import SavedModel, save_model
+from portpulse.operators.accounting import seq_midpoint
 from portpulse.plans import inputs
 from portpulse.plans.shared_sql import DATED, IS_TEST
 from portpulse.schemas import SERIES
@@ -56,7 +57,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardized_sql(name: str) -> str:
-    low, high, mean, deviation = (f"{f}({name}) FILTER (NOT is_test) OVER ()" for f in ("min", "max", "avg", "stddev_pop"))
+    aggregates = ("min", "max", "avg", "stddev_pop")
+    low, high, mean, deviation = (f"{aggregate}({name}) FILTER (NOT is_test) OVER ()" for aggregate in aggregates)
     return f"if({low} = {high}, {name} - {low}, ({name} - {mean}) / {deviation}) AS z_{name.removeprefix('log_')}"
 
 
@@ -87,19 +89,21 @@ def best_baseline_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
 BEST_BASELINE_PER_PORT_SQL = f"""WITH {DATED},
 errors AS (SELECT datapath, port, count(*) AS n_rows, [sum(abs(rx_rate_lag1 - rx_rate)),
                   sum(abs(tx_rate_lag1 - rx_rate)), sum(abs(tx_rate - rx_rate))] AS sums FROM features GROUP BY ALL)
-SELECT datapath, port, n_rows, ['previous_rx', 'previous_tx', 'current_tx'][list_position(sums, list_min(sums))] AS predictor,
+SELECT datapath, port, n_rows,
+       ['previous_rx', 'previous_tx', 'current_tx'][list_position(sums, list_min(sums))] AS predictor,
        list_min(sums) / n_rows AS mae
 FROM errors"""
 
 
 def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: fit four regressors on one split of the CSV log, compare them and save the comparison."""
-    return training.train_and_compare(inputs.csv_log(spark, data_dir), f"{scratch_folder(spark, 'training')}/comparison.csv")
+    results_path = f"{scratch_folder(spark, 'training')}/comparison.csv"
+    return training.train_and_compare(inputs.csv_log(spark, data_dir), results_path)
 
 
 def fit_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the live monitor's model on the whole log, and describe its scaling, offset and error."""
-    return training.prepare_live_model(tables.counter_log(spark, data_dir), f"{scratch_folder(spark, 'model')}/live.json")
+    return training.fit_live_model(tables.counter_log(spark, data_dir), f"{scratch_folder(spark, 'model')}/live.json")
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +149,19 @@ def predicted_status_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.status_confusion(linear.fit_linear(training_rows(rows)), held_out_rows(rows))
 
 
+def model_errors_by_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear model's held-out error on each switch, which shows where one network-wide model does not do."""
+    rows = _stored_design(spark, data_dir)
+    return scoring.errors_by_switch(linear.fit_linear(training_rows(rows)), held_out_rows(rows))
+
+
+def report_new_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a tree fitted on the first half of the log, then report on the second half in one catch-up poll."""
+    log, folder = tables.counter_log(spark, data_dir), scratch_folder(spark, "poll")
+    training.fit_live_model(log.where(F.col("seq") <= seq_midpoint(log)), f"{folder}/tree.json", trees.fit_tree)
+    return polling.poll_reports(log, f"{folder}/tree.json", f"{folder}/reports")
+
+
 def prediction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals whose received bytes are far from what a linear model of all rows expects."""
     rows = _stored_design(spark, data_dir, "ts")
@@ -173,11 +190,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees of depth 2, 4, 6 and 8 compared by their held-out error in bytes."""
-    return trees.tune_depth(_stored_design(spark, data_dir))
+    return tuning.tune_depth(_stored_design(spark, data_dir))
 
 
 def tune_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the kernel regressor's cost, epsilon and kernel width, and save the best model."""
-    comparison, best = svr.tune_svr(_stored_design(spark, data_dir))
+    comparison, best = tuning.tune_svr(_stored_design(spark, data_dir))
     save_model(spark, SavedModel(best), f"{scratch_folder(spark, 'model')}/tuned.json")
     return comparison

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.clock import micros_between
 from portpulse.jobs import features as feature_jobs
+from portpulse.jobs import polling
 from portpulse.jobs import upkeep as upkeep_jobs
-from portpulse.operators import quality, rates, upkeep
+from portpulse.operators import quality, rates, repair, upkeep
 from portpulse.operators.accounting import seq_midpoint
 from portpulse.operators.cleaning import usable_samples
 from portpulse.plans import inputs
@@ -54,7 +55,7 @@ FROM rates"""
 def features_since_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up from an offset halfway through the arrivals: features of the newer rows, with all history as context."""
     samples = tables.port_stats(spark, data_dir)
-    return feature_jobs.poll_features(samples, scratch_folder(spark, "features"), seq_midpoint(samples))
+    return polling.poll_features(samples, scratch_folder(spark, "features"), seq_midpoint(samples))
 
 
 FEATURES_SINCE_OFFSET_SQL = f"""WITH {DATED}
@@ -91,6 +92,42 @@ SELECT datapath, ts, count(DISTINCT port) AS n_ports, count(DISTINCT port) FILTE
 FROM marked GROUP BY datapath, ts HAVING n_reset > 0"""
 
 
+def repaired_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates for accounting: traffic across 32-bit wraps and restarts is recovered, and false zeros add none."""
+    return repair.repaired_rates(inputs.series(spark, data_dir))
+
+
+def _repair_sql(own: str, other: str) -> str:
+    now, before, before_that = f"{own}_bytes", *(f"lag({own}_bytes, {back}) OVER series" for back in (1, 2))
+    return f"""
+    CASE WHEN {now} > 0 AND {now} < 2147483648 AND {before} >= 2147483648 AND max({now}) OVER series < 4294967296
+              AND {other}_bytes >= lag({other}_bytes) OVER series THEN 'wrap'
+         WHEN {now} < {before} THEN 'restart'
+         WHEN {before} = 0 AND {before_that} > 0 AND {before_that} <= {now} THEN 'rebound' END AS {own}_repair,
+    CASE {own}_repair WHEN 'wrap' THEN {now} + 4294967296 - {before} WHEN 'restart' THEN {now}
+         WHEN 'rebound' THEN {now} - {before_that} ELSE {now} - {before} END AS {own}_rate"""
+
+
+REPAIRED_RATES_SQL = f"""WITH {SAMPLES},
+repaired AS (SELECT *, {_repair_sql("rx", "tx")}, {_repair_sql("tx", "rx")}
+             FROM samples WHERE rx_bytes >= 0 AND tx_bytes >= 0
+             WINDOW series AS (PARTITION BY datapath, port ORDER BY ts, seq))
+SELECT seq, ts, datapath, port, rx_rate, tx_rate, rx_repair, tx_repair FROM repaired WHERE rx_rate IS NOT NULL"""
+
+
+def unused_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ports that were idle, or no longer reported, during the last ten minutes their switch was polled."""
+    return quality.unused_ports(inputs.series(spark, data_dir))
+
+
+UNUSED_PORTS_SQL = f"""WITH {DATED},
+ports AS (SELECT datapath, port, coalesce(max(ts) FILTER (rx_rate <> 0 OR tx_rate <> 0), min(ts)) AS quiet_since,
+                 max(ts) AS last_seen, max(max(ts)) OVER (PARTITION BY datapath) AS last_poll
+          FROM deltas GROUP BY datapath, port)
+SELECT *, if(last_seen + INTERVAL 10 MINUTE <= last_poll, 'missing', 'idle') AS state
+FROM ports WHERE quiet_since + INTERVAL 10 MINUTE <= last_poll"""
+
+
 def compact_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the samples with one row per port and poll, flagging polls whose copies disagree."""
     compacted = upkeep.compact_samples(tables.port_stats(spark, data_dir))
@@ -131,7 +168,8 @@ def refresh_rates_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_RATES_AFTER_APPEND_SQL = f"""WITH {DATED},
-earlier AS (WITH history AS (SELECT * FROM samples WHERE seq <= {MIDPOINT}), {series_sql("history")} SELECT * FROM rates)
+earlier AS (WITH history AS (SELECT * FROM samples WHERE seq <= {MIDPOINT}),
+            {series_sql("history")} SELECT * FROM rates)
 SELECT seq, datapath, port,
        CASE WHEN o.ts IS NULL THEN 'insert' WHEN n.ts IS NULL THEN 'delete' ELSE 'update' END AS action,
        o.rx_rate AS old_rx_rate, o.tx_rate AS old_tx_rate, n.rx_rate AS new_rx_rate, n.tx_rate AS new_tx_rate
@@ -149,4 +187,5 @@ def expire_old_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPIRE_OLD_SAMPLES_SQL = f"""WITH {SAMPLES},
 marked AS (SELECT *, ts < (SELECT max(ts)::DATE - 1 FROM samples) AS is_baseline FROM samples)
 SELECT * FROM marked
-QUALIFY NOT is_baseline OR row_number() OVER (PARTITION BY datapath, port, is_baseline ORDER BY ts DESC, seq DESC) = 1"""
+QUALIFY NOT is_baseline
+     OR row_number() OVER (PARTITION BY datapath, port, is_baseline ORDER BY ts DESC, seq DESC) = 1"""

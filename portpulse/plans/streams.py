@@ -9,10 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from portpulse.functions.clock import DAY, epoch_micros
 from portpulse.models.design import NotEnoughData, log_transform
 from portpulse.models.linear import fit_linear
+from portpulse.models.scoring import LIVE_REPORTS
 from portpulse.models.store import SavedModel, load_model, save_model
 from portpulse.operators.accounting import seq_midpoint
 from portpulse.operators.cleaning import coerce_numeric
@@ -26,8 +28,8 @@ from portpulse.sources.log_files import table_lines
 from portpulse.sources.scratch import scratch_folder
 from portpulse.sources.stored import AppendedTable, read_table
 from portpulse.streaming import collector, monitor, ports, replies
-from portpulse.streaming.replay import Feed, await_all, replay
-from portpulse.streaming.runner import Run
+from portpulse.streaming.replay import Feed, replay
+from portpulse.streaming.runner import Run, await_all
 
 
 def _samples(spark: SparkSession, data_dir: str) -> Feed:
@@ -44,7 +46,11 @@ def _replies(spark: SparkSession, data_dir: str) -> Feed:
 
 def collect_counter_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector: write the stream of replies to the CSV counter log while tracking the connected switches."""
-    output = replay(collector.collect, _replies(spark, data_dir), _events(spark, data_dir))
+
+    def collect(reply_stream: DataFrame, event_stream: DataFrame, output: str, run: Run) -> list[StreamingQuery]:
+        return collector.collect(reply_stream, event_stream, f"{output}/log", f"{output}/registry", run)
+
+    output = replay(collect, _replies(spark, data_dir), _events(spark, data_dir))
     return coerce_numeric(read_counter_log(spark, f"{output}/log", PLAIN))
 
 
@@ -57,10 +63,10 @@ def live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     log, folder = tables.counter_log(spark, data_dir), scratch_folder(spark, "monitor")
     is_history = F.col("seq") <= seq_midpoint(log)
     run = Run(f"{folder}/checkpoint", poll_seconds=None)
-    for rows in (log.where(is_history), *Feed(log.where(~is_history)).deliveries()):
+    for rows in (log.where(is_history), log.where(~is_history)):
         append_counter_log(rows, f"{folder}/log")
         await_all(monitor.monitor(spark, f"{folder}/log", f"{folder}/model.json", folder, run, numbered=True))
-    return AppendedTable(spark, f"{folder}/reports", monitor.REPORTS).read()
+    return AppendedTable(spark, f"{folder}/reports", LIVE_REPORTS).read()
 
 
 def stream_log_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +109,8 @@ def stream_status(spark: SparkSession, data_dir: str) -> DataFrame:
     offset = seq_midpoint(feed.rows)
     history = feature_table(streamed_series(feed.rows.where(F.col("seq") <= offset)))
     save_model(spark, SavedModel(fit_linear(log_transform(history)), offset + 1), model_path)
-    return AppendedTable(spark, replay(partial(ports.stream_status, model_path=model_path), feed), ports.STATUS_REPORTS).read()
+    output = replay(partial(ports.stream_status, model_path=model_path), feed)
+    return AppendedTable(spark, output, ports.STATUS_REPORTS).read()
 
 
 def stream_refit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +148,8 @@ FROM latest l LEFT JOIN rates USING (seq)"""
 def stream_window_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each switch's traffic and congestion in five-minute windows that slide by the minute."""
     output = replay(partial(ports.stream_window_traffic, partition_seconds=DAY), _samples(spark, data_dir))
-    return read_table(spark, output).withColumns({name: F.col(name).try_cast("long") for name in ("rx_total", "tx_total")})
+    totals = {name: F.col(name).try_cast("long") for name in ("rx_total", "tx_total")}
+    return read_table(spark, output).withColumns(totals)
 
 
 STREAM_WINDOW_TRAFFIC_SQL = f"""WITH {STREAMED}
@@ -153,7 +161,8 @@ FROM (SELECT *, unnest(range(5)) AS back FROM rates) GROUP BY ALL"""
 
 def stream_reply_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each switch kept answering polls, so that its silences stand out."""
-    return read_table(spark, replay(partial(replies.stream_stretches, partition_seconds=DAY), _replies(spark, data_dir)))
+    job = partial(replies.stream_stretches, partition_seconds=DAY)
+    return read_table(spark, replay(job, _replies(spark, data_dir)))
 
 
 STREAM_REPLY_SESSIONS_SQL = """WITH once AS (

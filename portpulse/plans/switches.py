@@ -24,7 +24,8 @@ def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return switches.poll_gaps(tables.port_stats(spark, data_dir), tables.switch_events(spark, data_dir))
 
 
-POLL_GAPS_SQL = """WITH polls AS (SELECT DISTINCT datapath, ts FROM port_stats WHERE datapath IS NOT NULL AND ts IS NOT NULL),
+POLL_GAPS_SQL = """
+WITH polls AS (SELECT DISTINCT datapath, ts FROM port_stats WHERE datapath IS NOT NULL AND ts IS NOT NULL),
 pauses AS (SELECT datapath, lag(ts) OVER (PARTITION BY datapath ORDER BY ts) AS gap_start, ts AS gap_end FROM polls),
 gaps AS (SELECT *, (epoch_us(gap_end) - epoch_us(gap_start) + 2500000) // 5000000 - 1 AS missed_polls FROM pauses)
 SELECT *, EXISTS (SELECT 1 FROM switch_events e WHERE e.datapath = gaps.datapath AND state = 'DEAD'
@@ -52,7 +53,8 @@ def switch_session_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 SWITCH_SESSION_TRAFFIC_SQL = f"""WITH {DATED}, {SESSIONS}
 SELECT s.*, count(r.seq) AS n_samples, try_cast(coalesce(sum(rx_rate), 0) AS BIGINT) AS rx_total,
        try_cast(coalesce(sum(tx_rate), 0) AS BIGINT) AS tx_total
-FROM sessions s LEFT JOIN rates r ON r.datapath = s.datapath AND r.ts >= started_at AND r.ts < coalesce(ended_at, 'infinity')
+FROM sessions s
+LEFT JOIN rates r ON r.datapath = s.datapath AND r.ts >= started_at AND r.ts < coalesce(ended_at, 'infinity')
 GROUP BY ALL"""
 
 
@@ -62,9 +64,12 @@ def switch_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SWITCH_AVAILABILITY_SQL = f"""WITH {SESSIONS},
-closed AS (SELECT datapath, started_at, coalesce(ended_at, (SELECT max(ts) FROM switch_events)) AS ended_at FROM sessions),
-days AS (SELECT *, unnest(generate_series(started_at::DATE::TIMESTAMP, ended_at, INTERVAL 1 DAY)) AS midnight FROM closed),
-pieces AS (SELECT *, epoch_us(least(ended_at, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(started_at, midnight)) AS micros
+closed AS (SELECT datapath, started_at, coalesce(ended_at, (SELECT max(ts) FROM switch_events)) AS ended_at
+           FROM sessions),
+days AS (SELECT *, unnest(generate_series(started_at::DATE::TIMESTAMP, ended_at, INTERVAL 1 DAY)) AS midnight
+         FROM closed),
+pieces AS (SELECT *, epoch_us(least(ended_at, midnight + INTERVAL 1 DAY))
+                     - epoch_us(greatest(started_at, midnight)) AS micros
            FROM days)
 SELECT datapath, midnight::DATE AS up_date, sum(micros)::BIGINT AS connected_us, count(*) AS n_sessions,
        sum(micros) / 86400e6 AS availability

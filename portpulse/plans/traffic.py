@@ -40,8 +40,8 @@ def resample_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESAMPLE_TRAFFIC_SQL = f"""WITH {DATED},
-spread AS (SELECT *, unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, since), ts, INTERVAL 5 MINUTE)) AS bucket_start
-           FROM rates),
+spread AS (SELECT *, unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, since), ts, INTERVAL 5 MINUTE))
+               AS bucket_start FROM rates),
 shares AS (SELECT *, if(ts = since, 1, (epoch_us(least(ts, bucket_start + INTERVAL 5 MINUTE))
                         - epoch_us(greatest(since, bucket_start))) / (epoch_us(ts) - epoch_us(since))) AS part
            FROM spread)
@@ -109,6 +109,18 @@ SELECT datapath, port, n AS n_samples, ranked[(50 * n + 99) // 100] AS p50, rank
 FROM (SELECT datapath, port, count(*) AS n, list(rx_rate ORDER BY rx_rate) AS ranked FROM rates GROUP BY ALL)"""
 
 
+def burstable_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port's 95th percentile of five-minute averages, the rate by which links are sized and billed."""
+    return distributions.burstable_rates(inputs.rates(spark, data_dir))
+
+
+BURSTABLE_RATES_SQL = f"""
+WITH buckets AS (SELECT *, 8 * greatest(rx_total, tx_total) / 300 AS bits FROM ({RESAMPLE_TRAFFIC_SQL}))
+SELECT datapath, port, count(*) AS n_buckets, avg(bits) AS mean_bits_per_s,
+       list(bits ORDER BY bits)[(95 * count(*) + 99) // 100] AS burstable_bits_per_s, max(bits) AS peak_bits_per_s
+FROM buckets GROUP BY datapath, port"""
+
+
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated load quantiles per switch and network-wide, to see where the status thresholds fall."""
     return distributions.approx_quantiles(inputs.rates(spark, data_dir).rows)

@@ -7,6 +7,7 @@ read as text, so that a bad one is left for validation to judge.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,17 +29,26 @@ def _schema(numbering: Sequence[str]) -> str:
 def as_log_lines(rows: DataFrame, numbering: Sequence[str] = NUMBERED) -> DataFrame:
     """``rows`` under the log's header.
 
-    A line break or NUL in a text field becomes a replacement character. The field stays invalid and
+    A line break or NUL in a text field becomes a question mark. The field stays invalid and
     the record stays on one line, so that large files can still be split among tasks.
     """
     text_fields = {name for name, kind in rows.dtypes if kind == "string"}
-    fields = (F.translate(name, "\r\n\0", "�" * 3) if name in text_fields else name for name in LOG_FIELDS)
+    fields = (F.translate(name, "\r\n\0", "???") if name in text_fields else name for name in LOG_FIELDS)
     return rows.select(*numbering, *fields).toDF(*numbering, *LOG_HEADER.split(","))
 
 
 def append_counter_log(rows: DataFrame, path: str, numbering: Sequence[str] = NUMBERED) -> None:
-    """Add ``rows`` to the log as new files, leaving earlier ones as they are."""
-    as_log_lines(rows, numbering).write.mode("append").options(**CSV_OPTIONS).csv(path)
+    """Add ``rows`` to the log as new files, leaving earlier ones as they are.
+
+    Numbered lines go to a subfolder that appears in one step, so no reader sees later lines before earlier ones.
+    """
+    writer = as_log_lines(rows, numbering).write.options(**CSV_OPTIONS)
+    if numbering:
+        name = f"lines-{uuid.uuid4().hex}"
+        writer.csv(f"{path}/_{name}")
+        FileSystem(rows.sparkSession, path).rename(f"{path}/_{name}", f"{path}/{name}")
+    else:
+        writer.mode("append").csv(path)
 
 
 def read_counter_log(spark: SparkSession, path: str, numbering: Sequence[str] = NUMBERED) -> DataFrame:

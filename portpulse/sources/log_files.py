@@ -1,7 +1,8 @@
 """Raw log files as lines, whether they lie in a folder or in a table with one file per row.
 
-Every function here that reads files gives the same columns: ``file_name``, ``modified_at``, ``line``,
-and ``position``, which sorts the lines of a file. Empty lines and headers are left out.
+Every function here that reads files gives ``file_name``, ``modified_at``, ``block`` and ``line``, and
+leaves out empty lines and headers. A *block* is a run of consecutive lines of one file; its number
+rises along the file. ``position``, where there is one, rises by 1 from line to line within a block.
 """
 
 from __future__ import annotations
@@ -11,44 +12,45 @@ from pyspark.sql import functions as F
 
 from portpulse.schemas import LOG_HEADER
 from portpulse.sources.filesystem import FileSystem
+from portpulse.sources.scratch import materialize
 
-
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(~F.col("line").isin("", LOG_HEADER))
+_LINES_PER_BLOCK = 100_000
 
 
 def table_lines(files: DataFrame) -> DataFrame:
-    """The lines of files held as rows of ``file_name, modified_at, file_text``. Works on streams as well."""
-    lines = F.posexplode(F.split("file_text", r"[\r\n]+")).alias("position", "line")
-    return _data_lines(files.select("file_name", "modified_at", lines))
+    """The lines, with ``position``, of files held as rows of ``file_name, modified_at, file_text``.
 
+    Works on streams as well.
+    """
+    pieces = F.split(F.replace("file_text", F.lit("\r"), F.lit("\n")), "\n")
+    lines = F.posexplode(F.array_remove(F.array_remove(pieces, ""), LOG_HEADER)).alias("position", "line")
+    block = F.floor(F.col("position") / _LINES_PER_BLOCK)
+    return files.select("file_name", "modified_at", lines).withColumn("block", block)
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return _data_lines(
-        text.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("line"),
-        )
-    )
 
+def folder_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files in a folder, or of one file. Large files are split among tasks."""
+    return _with_origin(spark.read.text(path))
 
-def with_position(lines: DataFrame) -> DataFrame:
-    """Add ``position`` to lines that are still in the order in which they were read from their files."""
-    position = F.struct("block_start", F.monotonically_increasing_id().alias("in_block"))
-    return lines.withColumn("position", position).drop("block_start")
 
-
-def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files in ``folder``. Large files are split among tasks."""
-    return with_position(_with_origin(spark.read.text(folder)))
+def stream_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of files as they land in ``folder``, which need not exist yet."""
+    FileSystem(spark, folder).make_folder(folder)
+    return _with_origin(spark.readStream.text(folder))
 
 
-def stream_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files as they land in ``folder``, which need not exist yet.
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add ``position`` to a folder's lines while they are still in the order in which they were read.
 
-    A stream cannot number its rows; call ``with_position`` on each batch that needs it.
+    The lines are stored, since their positions depend on how this particular scan split the files.
     """
-    FileSystem(spark, folder).make_folder(folder)
-    return _with_origin(spark.readStream.text(folder))
+    return materialize(lines.withColumn("position", F.monotonically_increasing_id()))
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.where(~F.col("value").isin("", LOG_HEADER)).select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )

@@ -8,6 +8,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A few tens of megabytes of narrow rows.
+_BROADCAST_ROWS = 500_000
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -32,6 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = _BROADCAST_ROWS) -> DataFrame:
+    """Materialize and count ``rows``. A join broadcasts them if they are few, and shuffles both sides otherwise."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Materialized ``rows`` in at least one partition per core.
 

@@ -9,30 +9,33 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Collection
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portpulse.sources.filesystem import FileSystem
+from portpulse.sources.local import local_table
+
+# A reader may be this many versions behind before a running writer removes what it is reading.
+KEEP_VERSIONS = 100
 
 _BATCH_PREFIX = "batch_id="
+_DATA_PREFIX = "data-"
 _PARTITION = "part"
 
 
-def _read_folders(spark: SparkSession, schema: StructType, folders: Collection[str]) -> DataFrame:
-    if folders:
-        return spark.read.schema(schema).parquet(*folders)
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)
+def _read_folders(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)
 
 
 class AppendedTable:
     """A table that grows by numbered batches, each added at most once. Any Parquet reader can read its folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
+        self._spark, self._path, self._schema = spark, path, schema
         self._files = FileSystem(spark, path)
 
     def batches(self) -> list[int]:
@@ -49,22 +52,63 @@ class AppendedTable:
         target = self._folder(max(self.batches(), default=-1) + 1 if batch is None else batch)
         if not self._files.exists(target):
             draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
-            rows.select(*self._schema.names).write.parquet(draft)
+            rows.select(*StructType.fromDDL(self._schema).names).write.parquet(draft)
             self._files.rename(draft, target)
 
     def _folder(self, batch: int) -> str:
         return f"{self._path}/{_BATCH_PREFIX}{batch}"
 
 
+class VersionedValue:
+    """A small JSON value, such as a running total, that is replaced in numbered versions.
+
+    Streams use their batch id as the version. A batch reads the value as it was ``before`` that
+    batch, so replaying it gives the same result, and publishing that again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int = KEEP_VERSIONS) -> None:
+        self._path, self._keep_versions = path, keep_versions
+        self._files = FileSystem(spark, path)
+        self._written: deque[str] = deque()
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest version, or the newest below ``before``; None if there is none."""
+        versions = (int(name.removesuffix(".json")) for name in self._files.names(self._path))
+        return max((version for version in versions if before is None or version < before), default=None)
+
+    def is_published(self, version: int) -> bool:
+        """Whether ``version`` is the latest already. One that is older than the latest cannot be a replay."""
+        latest = self.latest_version()
+        if latest is not None and version < latest:
+            raise ValueError(f"{self._path} is at version {latest}, past {version}: it belongs to another checkpoint.")
+        return version == latest
+
+    def read(self, before: int | None = None, default: Any = None) -> Any:
+        """The value as it is now, or as it was before a version."""
+        version = self.latest_version(before)
+        return default if version is None else json.loads(self._files.read_text(self._file(version)))
+
+    def publish(self, value: Any, version: int) -> None:
+        """Make ``value`` the content of ``version``, and remove the oldest versions that this object wrote."""
+        if not self.is_published(version):
+            self._files.write_text(self._file(version), json.dumps(value))
+            self._written.append(self._file(version))
+            while len(self._written) > self._keep_versions + 1:
+                self._files.remove(self._written.popleft())
+
+    def _file(self, version: int) -> str:
+        return f"{self._path}/{version}.json"
+
+
 class VersionedTable:
     """A table that is replaced, wholly or by partition, in numbered versions.
 
-    A version is a small JSON file that names the Parquet folder of each partition. ``partition_by`` is
-    a whole-number expression with few values, such as the day of a row. ``schema`` is needed only to
-    read the table before its first version.
+    A version names the Parquet folder of each partition. ``partition_by`` is a never-null whole-number
+    expression with few values, such as the day of a row. ``schema`` is needed only to read the table
+    before its first version.
 
     A writer that runs for long removes the folders it wrote itself once ``keep_versions`` newer
-    versions no longer need them. What earlier runs wrote is never removed.
+    versions no longer need them. What earlier runs wrote is never removed; see ``unused_folders``.
     """
 
     def __init__(
@@ -73,17 +117,17 @@ class VersionedTable:
         path: str,
         schema: str | None = None,
         partition_by: Column | None = None,
-        keep_versions: int = 100,
+        keep_versions: int = KEEP_VERSIONS,
     ) -> None:
-        self._spark, self._path, self._partition_by, self._keep_versions = spark, path, partition_by, keep_versions
-        self._schema = None if schema is None else StructType.fromDDL(schema)
+        self._spark, self._path, self._schema = spark, path, schema
+        self._partition_by, self._keep_versions = partition_by, keep_versions
         self._files = FileSystem(spark, path)
+        self._versions = VersionedValue(spark, f"{path}/versions", keep_versions)
         self._last_needed_by: dict[str, int] = {}
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        """The newest version, or the newest below ``before``; None if there is none."""
-        versions = (int(name.removesuffix(".json")) for name in self._files.names(f"{self._path}/versions"))
-        return max((version for version in versions if before is None or version < before), default=None)
+    def latest_version(self) -> int | None:
+        """The newest version; None if there is none."""
+        return self._versions.latest_version()
 
     def partitions(self, before: int | None = None) -> set[int]:
         """The partitions that hold rows."""
@@ -98,52 +142,59 @@ class VersionedTable:
         schema, folders = self._describe(before)
         if schema is None:
             raise FileNotFoundError(f"No table has been published at {self._path}.")
-        wanted = [f"{self._path}/{folder}" for key, folder in folders.items() if partitions is None or key in partitions]
-        return _read_folders(self._spark, schema, wanted)
+        wanted = (folder for key, folder in folders.items() if partitions is None or key in partitions)
+        return _read_folders(self._spark, schema, [f"{self._path}/{folder}" for folder in wanted])
 
     def publish(self, rows: DataFrame, replacing: Collection[int] | None = None, version: int | None = None) -> None:
         """Make ``rows`` the content of the table, or of the partitions in ``replacing`` and those they fall in.
 
         Streams pass their batch id as ``version``; a batch that is replayed then changes nothing.
         """
-        latest = self.latest_version()
         if version is None:
+            latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        if version == latest:
+        elif self._versions.is_published(version):
             return
-        if latest is not None and version < latest:
-            raise ValueError(f"{self._path} is at version {latest}, past {version}: it belongs to another checkpoint.")
-        rows = rows if self._schema is None else rows.select(*self._schema.names)
-        kept = {} if replacing is None else {k: f for k, f in self._describe()[1].items() if k not in replacing}
-        data, description = f"data-{version}-{uuid.uuid4().hex}", f"versions/{version}.json"
-        folders = kept | self._write(rows, data)
-        self._files.write_text(f"{self._path}/{description}", json.dumps({"schema": rows.schema.jsonValue(), "folders": folders}))
-        self._last_needed_by |= {data: version, description: version}
-        self._remove_own_leftovers(version, folders.values())
-
-    def _describe(self, before: int | None = None) -> tuple[StructType | None, dict[int, str]]:
-        version = self.latest_version(before)
-        if version is None:
-            return self._schema, {}
-        description = json.loads(self._files.read_text(f"{self._path}/versions/{version}.json"))
-        return StructType.fromJson(description["schema"]), {int(k): f for k, f in description["folders"].items()}
+        if self._schema is not None:
+            rows = rows.select(*StructType.fromDDL(self._schema).names)
+        earlier = {} if replacing is None else self._describe()[1]
+        data = f"{_DATA_PREFIX}{version}-{uuid.uuid4().hex}"
+        folders = {key: folder for key, folder in earlier.items() if key not in replacing} | self._write(rows, data)
+        self._versions.publish({"schema": rows.schema.toNullable().toDDL(), "folders": folders}, version)
+        self._last_needed_by[data] = version
+        self._remove_own_leftovers(version, _top_folders(folders.values()))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that neither of the last two versions needs; an operator may delete them between runs."""
+        latest = self.latest_version()
+        needed = _top_folders([*self._describe()[1].values(), *self._describe(before=latest)[1].values()])
+        return [f"{self._path}/{name}" for name in self._files.names(self._path, _DATA_PREFIX) if name not in needed]
+
+    def _describe(self, before: int | None = None) -> tuple[str | None, dict[int, str]]:
+        described = self._versions.read(before, default={"schema": self._schema, "folders": {}})
+        return described["schema"], {int(key): folder for key, folder in described["folders"].items()}
 
     def _write(self, rows: DataFrame, folder: str) -> dict[int, str]:
         target = f"{self._path}/{folder}"
         if self._partition_by is None:
             rows.write.parquet(target)
             return {0: folder}
-        rows.withColumn(_PARTITION, self._partition_by).write.partitionBy(_PARTITION).parquet(target)
+        # Otherwise every task writes a small file into every partition. Rebalancing splits large partitions.
+        clustered = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+        clustered.write.partitionBy(_PARTITION).parquet(target)
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in self._files.names(target)}
 
-    def _remove_own_leftovers(self, version: int, in_use: Collection[str]) -> None:
-        needed = {folder.partition("/")[0] for folder in in_use}
-        for entry, last_needed in list(self._last_needed_by.items()):
-            if entry in needed:
-                self._last_needed_by[entry] = version
+    def _remove_own_leftovers(self, version: int, needed: Collection[str]) -> None:
+        for folder, last_needed in list(self._last_needed_by.items()):
+            if folder in needed:
+                self._last_needed_by[folder] = version
             elif last_needed < version - self._keep_versions:
-                self._files.remove(f"{self._path}/{entry}")
-                del self._last_needed_by[entry]
+                self._files.remove(f"{self._path}/{folder}")
+                del self._last_needed_by[folder]
+
+
+def _top_folders(folders: Collection[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -154,5 +205,6 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a published table."""
-    return VersionedTable(spark, path).read()
+    """The current rows of any table that a job wrote, or of plain Parquet files."""
+    table = VersionedTable(spark, path)
+    return spark.read.parquet(path).drop("batch_id") if table.latest_version() is None else table.read()

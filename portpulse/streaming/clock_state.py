@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.clock import HOUR
 from portpulse.functions.numeric import rates_between
-from portpulse.operators.ordered import SLICE, UNSLICED, OrderedGroups
+from portpulse.operators.ordered import OrderedGroups
+from portpulse.operators.slicing import SLICE, UNSLICED
 from portpulse.schemas import COUNTERS, RATES, SERIES
 from portpulse.sources.scratch import cached
 from portpulse.sources.stored import VersionedTable
@@ -41,7 +42,11 @@ def _accumulate(cells: DataFrame, within: Sequence[Column | str], order: str) ->
         "inner", F.coalesce("inner", rates_between(F.col("before"), F.col("first")))
     )
     return bridged.drop("before").withColumns(
-        {"first": F.first("first").over(window), "inner": F.last("inner", True).over(window), "next_at": F.lead(order).over(window)}
+        {
+            "first": F.first("first").over(window),
+            "inner": F.last("inner", ignorenulls=True).over(window),
+            "next_at": F.lead(order).over(window),
+        }
     )
 
 
@@ -55,7 +60,8 @@ def _hand_out(versions: DataFrame, arrivals: OrderedGroups) -> DataFrame:
     if not arrivals.sliced:
         return versions.where(F.col("turn") == _STORED_TURN).select(*_CELL, F.lit(UNSLICED).alias("turn"))
     # One row per series that was cut, and there are fewer of those than cuts.
-    turns = arrivals.frame.where(F.col(SLICE) != UNSLICED).groupBy(*SERIES).agg(F.min(SLICE).alias("low"), F.max(SLICE).alias("high"))
+    busy_series = arrivals.frame.where(arrivals.is_hot).groupBy(*SERIES)
+    turns = busy_series.agg(F.min(SLICE).alias("low"), F.max(SLICE).alias("high"))
     start, end = F.greatest(F.col("turn") + 1, "low"), F.coalesce("next_at", "high", F.lit(UNSLICED))
     return (
         versions.join(F.broadcast(turns), list(SERIES), "left")
@@ -100,6 +106,7 @@ class ClockState:
 def _measure(cells: DataFrame) -> DataFrame:
     order = (*SERIES, "turn", "seq", "second_of_day")
     pairs = {"first": COUNTERS, "last": COUNTERS, "inner": RATES}
-    flat = cells.select(*order, *(F.col(pair)[name].alias(f"{pair}_{name}") for pair, names in pairs.items() for name in names))
+    fields = (F.col(pair)[name].alias(f"{pair}_{name}") for pair, names in pairs.items() for name in names)
+    flat = cells.select(*order, *fields)
     schema = ", ".join(f"{name} BIGINT" for name in MEASURED.names)
     return flat.repartition(*SERIES, "turn").sortWithinPartitions(*order).mapInArrow(measure_arrivals, schema)

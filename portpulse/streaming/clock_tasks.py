@@ -17,7 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Pair = tuple[int, int]
 
-MEASURED = pa.schema([(name, pa.int64()) for name in ("seq", "datapath", "port", "rx_rate", "tx_rate", "rx_rate_lag1", "tx_rate_lag1")])
+_COLUMNS = ("seq", "datapath", "port", "rx_rate", "tx_rate", "rx_rate_lag1", "tx_rate_lag1")
+MEASURED = pa.schema([(name, pa.int64()) for name in _COLUMNS])
 
 
 def _rates(before: Pair, after: Pair) -> Pair | None:
@@ -79,6 +80,7 @@ def measure_arrivals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 current, clock = (datapath, port, turn), _Clock()
             if seq is not None and (features := clock.measure(second, (last_rx, last_tx))):
                 measured.append((seq, datapath, port, *features))
-            clock.add(second, (first_rx, first_tx), (last_rx, last_tx), None if inner_rx is None else (inner_rx, inner_tx))
+            inner = None if inner_rx is None else (inner_rx, inner_tx)
+            clock.add(second, (first_rx, first_tx), (last_rx, last_tx), inner)
         if measured:
             yield pa.record_batch(list(zip(*measured, strict=True)), schema=MEASURED)

@@ -13,7 +13,7 @@ from portpulse.operators.replies import flatten_port_stats
 from portpulse.operators.switches import SWITCH, connection_events, keep_state_changes, latest_events
 from portpulse.sources.csv_log import CSV_OPTIONS, PLAIN, as_log_lines
 from portpulse.sources.scratch import cached
-from portpulse.sources.stored import AppendedTable, VersionedTable
+from portpulse.sources.stored import AppendedTable, VersionedTable, VersionedValue
 from portpulse.streaming.runner import Run
 
 REGISTRY = "datapath BIGINT"
@@ -21,14 +21,14 @@ REGISTRY_CHANGES = "seq BIGINT, ts TIMESTAMP_NTZ, datapath BIGINT, action STRING
 ARRIVALS = "file_name STRING, added BIGINT, total_rows BIGINT"
 
 
-def collect(replies: DataFrame, events: DataFrame, output: str, run: Run) -> list[StreamingQuery]:
-    """Append every reading to the CSV log in ``output/log``, and list the connected switches in ``output/registry``.
+def collect(replies: DataFrame, events: DataFrame, log_path: str, registry_path: str, run: Run) -> list[StreamingQuery]:
+    """Append every reading to a plain CSV log, and keep a table of the connected switches.
 
     Spark's file sink commits each batch once, so a restart neither loses nor repeats a line.
     """
     lines = as_log_lines(format_clock(flatten_port_stats(replies)), PLAIN)
-    log_writer = lines.writeStream.format("csv").options(path=f"{output}/log", **CSV_OPTIONS)
-    registry = VersionedTable(events.sparkSession, f"{output}/registry", REGISTRY)
+    log_writer = lines.writeStream.format("csv").options(path=log_path, **CSV_OPTIONS)
+    registry = VersionedTable(events.sparkSession, registry_path, REGISTRY)
     registry_writer = (
         latest_events(events)
         .writeStream.outputMode("complete")
@@ -38,21 +38,21 @@ def collect(replies: DataFrame, events: DataFrame, output: str, run: Run) -> lis
 
 
 def track_registry(events: DataFrame, output: str, run: Run) -> StreamingQuery:
-    """Keep the connected switches in ``output/registry`` and append each change, with its new size, to ``output/changes``."""
+    """Keep the connected switches in ``output/registry``; append each change and the new size to ``output/changes``."""
     registry = VersionedTable(events.sparkSession, f"{output}/registry", REGISTRY)
     changes = AppendedTable(events.sparkSession, f"{output}/changes", REGISTRY_CHANGES)
-    connected = F.col("connected")
+    step = F.when(F.col("connected"), 1).otherwise(-1)
+    action = F.when(F.col("connected"), "added").otherwise("removed")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = registry.read(before=batch_id)
         # Known switches have no seq, which sorts them before the batch's events.
-        timeline = connection_events(batch).unionByName(known.withColumn("connected", F.lit(True)), allowMissingColumns=True)
+        known = registry.read(before=batch_id).withColumn("connected", F.lit(True))
+        timeline = connection_events(batch).unionByName(known, allowMissingColumns=True)
         with cached(keep_state_changes(OrderedGroups.of(timeline, SWITCH, ("seq",))).rows) as flips:
-            counted = OrderedGroups.of(flips, (), ("seq", *SWITCH)).scan(n_connected=running_sum(F.when(connected, 1).otherwise(-1)))
-            action = F.when(connected, "added").otherwise("removed")
+            counted = OrderedGroups.of(flips, (), ("seq", *SWITCH)).scan(n_connected=running_sum(step))
             changes.append(counted.rows.where(F.col("seq").isNotNull()).withColumn("action", action), batch_id)
-            # A switch's changes alternate and begin with a connection, so an odd number leaves it connected.
-            registry.publish(flips.groupBy(*SWITCH).count().where(F.col("count") % 2 == 1), version=batch_id)
+            balance = flips.groupBy(*SWITCH).agg(F.sum(step).alias("steps"))
+            registry.publish(balance.where(F.col("steps") > 0), version=batch_id)
 
     return run.each_batch(events, handle)
 
@@ -60,12 +60,12 @@ def track_registry(events: DataFrame, output: str, run: Run) -> StreamingQuery:
 def count_arrivals(lines: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Append to ``output`` how many raw rows each log file adds, and the running total."""
     arrivals = AppendedTable(lines.sparkSession, output, ARRIVALS)
-    total = VersionedTable(lines.sparkSession, run.state_path("total"), "total_rows BIGINT")
+    total = VersionedValue(lines.sparkSession, run.state_path("total"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier_rows = sum(row.total_rows for row in total.read(before=batch_id).collect())
+        earlier_rows = total.read(before=batch_id, default=0)
         arrivals.append(arrival_counts(batch, earlier_rows), batch_id)
-        reached = F.coalesce(F.max("total_rows"), F.lit(earlier_rows)).alias("total_rows")
-        total.publish(arrivals.read(batch_id).agg(reached), version=batch_id)
+        reached = arrivals.read(batch_id).agg(F.max("total_rows")).collect()[0][0]
+        total.publish(reached or earlier_rows, batch_id)
 
     return run.each_batch(lines, handle)

@@ -2,76 +2,53 @@
 
 from __future__ import annotations
 
-import logging
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from portpulse.jobs.ingest import open_log
-from portpulse.jobs.training import fit_live_model
-from portpulse.models.design import NotEnoughData
-from portpulse.models.scoring import status_report
-from portpulse.models.store import SavedModel, load_model
+from portpulse.jobs.ingest import number_lines
+from portpulse.jobs.training import ensure_live_model
+from portpulse.models.scoring import LIVE_REPORTS, live_report
+from portpulse.models.store import load_model
 from portpulse.operators.cleaning import validate_log
-from portpulse.operators.log_lines import split_fields, with_arrival_order
 from portpulse.schemas import COUNTERS, SERIES
 from portpulse.sources.csv_log import stream_counter_log
-from portpulse.sources.filesystem import FileSystem
 from portpulse.sources.local import local_table
-from portpulse.sources.log_files import stream_folder_lines, with_position
+from portpulse.sources.log_files import stream_folder_lines
 from portpulse.sources.scratch import cached
-from portpulse.sources.stored import AppendedTable
+from portpulse.sources.stored import AppendedTable, VersionedValue
 from portpulse.streaming.clock_state import ClockState
 from portpulse.streaming.runner import Run
 
-REPORTS = "seq BIGINT, datapath BIGINT, port BIGINT, predicted BIGINT, actual BIGINT, status STRING"
 POLLS = "added BIGINT, next_seq BIGINT"
 
-_log = logging.getLogger(__name__)
-
-
-def _trained_model(spark: SparkSession, log_path: str, numbered: bool, model_path: str, run: Run) -> SavedModel:
-    """The saved model; if there is none, fit it as soon as the log exists and has rows to train on."""
-    while not FileSystem(spark, model_path).exists(model_path):
-        try:
-            if not FileSystem(spark, log_path).names(log_path):
-                raise NotEnoughData
-            fit_live_model(open_log(spark, log_path, numbered), model_path)
-        except NotEnoughData:
-            if run.poll_seconds is None:
-                raise
-            _log.info("Waiting for rows to train on in %s", log_path)
-            time.sleep(run.poll_seconds)
-    return load_model(spark, model_path)
 
-
-def monitor(spark: SparkSession, log_path: str, model_path: str, output: str, run: Run, numbered: bool = False) -> StreamingQuery:
+def monitor(
+    spark: SparkSession, log_path: str, model_path: str, output: str, run: Run, numbered: bool = False
+) -> StreamingQuery:
     """Append predicted bytes, actual bytes and status of each new log row to ``output/reports``.
 
-    The rows present at the first start are history: they train the model and give later rows their
-    context. ``output/polls`` records how many raw rows each later poll added, if any.
+    Unless a model has been saved already, the rows present at the first start train one. A model's
+    history is not reported, but gives later rows their context. ``output/polls`` records how many
+    raw rows each poll added beyond it, if any.
     """
-    saved = _trained_model(spark, log_path, numbered, model_path, run)
-    reports, polls = AppendedTable(spark, f"{output}/reports", REPORTS), AppendedTable(spark, f"{output}/polls", POLLS)
-    state = ClockState(spark, run)
+    ensure_live_model(spark, log_path, model_path, numbered, run.poll_seconds)
+    saved = load_model(spark, model_path)
+    reports = AppendedTable(spark, f"{output}/reports", LIVE_REPORTS)
+    polls = AppendedTable(spark, f"{output}/polls", POLLS)
+    state, next_seq = ClockState(spark, run), VersionedValue(spark, run.state_path("next_seq"))
     is_news = F.col("seq") >= saved.next_seq
 
-    def number(lines: DataFrame, batch_id: int) -> DataFrame:
-        last_poll = max((poll for poll in polls.batches() if poll < batch_id), default=None)
-        lines_so_far = saved.next_seq if last_poll is None else polls.read(last_poll).collect()[0].next_seq
-        return split_fields(with_arrival_order(with_position(lines), first=lines_so_far if batch_id else 0))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_log(batch if numbered else number(batch, batch_id))
+        first = next_seq.read(before=batch_id, default=0)
+        validated = validate_log(batch if numbered else number_lines(batch, first))
         with cached(validated.select("seq", "second_of_day", *SERIES, *COUNTERS, "verdict")) as rows:
-            poll = rows.where(is_news).agg(F.count("*").alias("added"), F.max("seq") + 1).collect()[0]
-            if poll.added:
-                polls.append(local_table(spark, [poll], POLLS), batch_id)
+            added, reached = rows.agg(F.count_if(is_news), F.coalesce(F.max("seq") + 1, F.lit(first))).collect()[0]
             with state.advance(rows.where(F.col("verdict") == "ok"), batch_id) as features:
-                if poll.added:
-                    report = status_report(saved.model, features.where(is_news))
-                    reports.append(report.withColumn("predicted", F.col("predicted_bytes")), batch_id)
+                if added:
+                    reports.append(live_report(saved.model, features.where(is_news)), batch_id)
+                    polls.append(local_table(spark, [(added, reached)], POLLS), batch_id)
+        next_seq.publish(reached, batch_id)
 
-    return run.each_batch(stream_counter_log(spark, log_path) if numbered else stream_folder_lines(spark, log_path), handle)
+    stream = stream_counter_log(spark, log_path) if numbered else stream_folder_lines(spark, log_path)
+    return run.each_batch(stream, handle)

@@ -12,25 +12,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from portpulse.functions.clock import HOUR, period_number
 from portpulse.functions.load import HIGH_BYTES, is_congested, load_status
-from portpulse.functions.numeric import exact_sum
+from portpulse.functions.numeric import exact_sum, rates_between
 from portpulse.models.design import log_transform
 from portpulse.models.linear import least_squares
-from portpulse.models.moments import MOMENTS_SCHEMA, Moments
+from portpulse.models.moments import Moments
 from portpulse.models.scoring import status_report
 from portpulse.models.store import SavedModel, load_model, save_model
 from portpulse.operators.cleaning import usable_samples
-from portpulse.operators.ordered import previous
-from portpulse.operators.rates import has_valid_rates
-from portpulse.schemas import COUNTERS, FEATURE_ROWS, PORT_STATS, RATES, SERIES
-from portpulse.sources.local import local_table
-from portpulse.sources.scratch import cached
-from portpulse.sources.stored import AppendedTable, VersionedTable
+from portpulse.operators.ordered import OrderedGroups, previous
+from portpulse.schemas import COUNTERS, FEATURE_ROWS, PORT_STATS, SERIES
+from portpulse.sources.stored import AppendedTable, VersionedTable, VersionedValue
 from portpulse.streaming.runner import Run
-from portpulse.streaming.series_state import SeriesState, is_new_feature_row, is_new_rate
+from portpulse.streaming.series_state import SeriesState, is_new, is_new_feature_row, is_new_rate
 
 STATUS_REPORTS = "seq BIGINT, datapath BIGINT, port BIGINT, predicted DOUBLE, actual BIGINT, status STRING"
 ALERTS = "seq BIGINT, ts TIMESTAMP_NTZ, datapath BIGINT, port BIGINT, rx_rate BIGINT, action STRING"
-BOARD = "datapath BIGINT, port BIGINT, last_seq BIGINT, last_ts TIMESTAMP_NTZ, rx_rate BIGINT, tx_rate BIGINT, status STRING"
+BOARD = (
+    "datapath BIGINT, port BIGINT, last_seq BIGINT, last_ts TIMESTAMP_NTZ, "
+    "rx_rate BIGINT, tx_rate BIGINT, status STRING"
+)
 WINDOWS = (
     "datapath BIGINT, window_start TIMESTAMP_NTZ, n_samples BIGINT, "
     "rx_total DECIMAL(38,0), tx_total DECIMAL(38,0), n_congested BIGINT"
@@ -39,52 +39,57 @@ WINDOWS = (
 
 def stream_features(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Append the feature row of every new sample that has one."""
-    state, features = SeriesState(samples.sparkSession, run), AppendedTable(samples.sparkSession, output, FEATURE_ROWS)
+    spark = samples.sparkSession
+    state, features = SeriesState(spark, run), AppendedTable(spark, output, FEATURE_ROWS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(state.resume(batch, batch_id).rows) as rows:
+        with state.advance(batch, batch_id) as rows:
             features.append(rows.where(is_new_feature_row()), batch_id)
-            state.save(rows, batch_id)
 
     return run.each_batch(samples, handle)
 
 
 def stream_status(samples: DataFrame, output: str, run: Run, model_path: str) -> StreamingQuery:
     """Append a status report per new feature row, using a saved model. Its history is context and is not reported."""
-    state, reports = SeriesState(samples.sparkSession, run), AppendedTable(samples.sparkSession, output, STATUS_REPORTS)
-    saved = load_model(samples.sparkSession, model_path)
-    is_news = F.lit(True) if saved.next_seq is None else F.col("seq") >= saved.next_seq
+    spark = samples.sparkSession
+    state, reports = SeriesState(spark, run), AppendedTable(spark, output, STATUS_REPORTS)
+    saved = load_model(spark, model_path)
+    is_reported = is_new_feature_row() & (F.col("seq") >= saved.next_seq)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(state.resume(batch, batch_id).rows) as rows:
-            reports.append(status_report(saved.model, rows.where(is_new_feature_row() & is_news)), batch_id)
-            state.save(rows, batch_id)
+        with state.advance(batch, batch_id) as rows:
+            reports.append(status_report(saved.model, rows.where(is_reported)), batch_id)
 
     return run.each_batch(samples, handle)
 
 
+def _track_alerts(series: OrderedGroups) -> OrderedGroups:
+    """Set ``alerting`` on the rows that raise or clear an alert, and ``was_alerting`` to its last value before each."""
+    twice = is_congested() & F.coalesce(is_congested("rx_rate_lag1"), F.lit(False))
+    alerting = (
+        F.when(~is_new(), F.col("alerting"))
+        .when(is_congested() & F.col("twice_before"), True)
+        .when(F.col("rx_rate") < HIGH_BYTES, False)
+    )
+    return (
+        series.with_columns(congested_twice=F.when(~is_new(), F.col("congested_twice")).when(is_new_rate(), twice))
+        .scan(twice_before=previous(F.col("congested_twice")))
+        .with_columns(alerting=alerting)
+        .scan(was_alerting=previous(F.col("alerting")))
+    )
+
+
 def stream_alerts(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Append an alert when a port is congested three intervals running, and a clearing once it is Normal again."""
-    state = SeriesState(samples.sparkSession, run, flags=("congested_twice", "alerting"))
-    alerts = AppendedTable(samples.sparkSession, output, ALERTS)
-    is_state, alerting = ~F.col("is_new"), F.col("alerting")
-    twice = is_congested() & F.coalesce(is_congested("rx_rate_lag1"), F.lit(False))
-    congested_twice = F.when(is_state, F.col("congested_twice")).when(is_new_rate(), twice)
-    # Null where a row neither raises nor clears, so the port keeps what it had.
-    verdict = F.when(is_state, alerting).when(is_congested() & F.col("twice_before"), True).when(F.col("rx_rate") < HIGH_BYTES, False)
-    flipped = F.col("is_new") & (alerting != F.coalesce("was_alerting", F.lit(False)))
+    spark = samples.sparkSession
+    state = SeriesState(spark, run, ("congested_twice", "alerting"), _track_alerts)
+    alerts = AppendedTable(spark, output, ALERTS)
+    flipped = is_new() & (F.col("alerting") != F.coalesce("was_alerting", F.lit(False)))
+    action = F.when(F.col("alerting"), "raised").otherwise("cleared")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        series = (
-            state.resume(batch, batch_id)
-            .with_columns(congested_twice=congested_twice)
-            .scan(twice_before=previous(F.col("congested_twice")))
-            .with_columns(alerting=verdict)
-            .scan(was_alerting=previous(alerting))
-        )
-        with cached(series.rows) as rows:
-            alerts.append(rows.where(flipped).withColumn("action", F.when(alerting, "raised").otherwise("cleared")), batch_id)
-            state.save(rows, batch_id)
+        with state.advance(batch, batch_id) as rows:
+            alerts.append(rows.where(flipped).withColumn("action", action), batch_id)
 
     return run.each_batch(samples, handle)
 
@@ -95,8 +100,9 @@ def stream_window_traffic(samples: DataFrame, output: str, run: Run, partition_s
     There is no watermark: a port may trail the others by days and still counts. The table is
     partitioned by time instead, and a batch rewrites only the partitions it adds to.
     """
-    state = SeriesState(samples.sparkSession, run)
-    windows = VersionedTable(samples.sparkSession, output, WINDOWS, period_number(F.col("window_start"), partition_seconds))
+    spark = samples.sparkSession
+    state = SeriesState(spark, run)
+    windows = VersionedTable(spark, output, WINDOWS, period_number(F.col("window_start"), partition_seconds))
     totals = {
         "n_samples": F.count("*"),
         "rx_total": exact_sum(F.col("rx_rate")),
@@ -105,7 +111,7 @@ def stream_window_traffic(samples: DataFrame, output: str, run: Run, partition_s
     }
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(state.resume(batch, batch_id).rows) as rows:
+        with state.advance(batch, batch_id) as rows:
             added = (
                 rows.where(is_new_rate())
                 .groupBy("datapath", F.window("ts", "1 minute").start.alias("minute"))
@@ -114,8 +120,8 @@ def stream_window_traffic(samples: DataFrame, output: str, run: Run, partition_s
             )
             touched = windows.partitions_of(added)
             both = added.unionByName(windows.read(touched, before=batch_id))
-            windows.publish(both.groupBy("datapath", "window_start").agg(*(F.sum(name).alias(name) for name in totals)), touched, batch_id)
-            state.save(rows, batch_id)
+            summed = both.groupBy("datapath", "window_start").agg(*(F.sum(name).alias(name) for name in totals))
+            windows.publish(summed, touched, batch_id)
 
     return run.each_batch(samples, handle)
 
@@ -123,27 +129,26 @@ def stream_window_traffic(samples: DataFrame, output: str, run: Run, partition_s
 def stream_refit(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
     """After each batch, save to the file ``output`` the least-squares model of all feature rows so far."""
     spark = samples.sparkSession
-    state, learned = SeriesState(spark, run), VersionedTable(spark, run.state_path("moments"), MOMENTS_SCHEMA)
+    state, learned = SeriesState(spark, run), VersionedValue(spark, run.state_path("moments"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(state.resume(batch, batch_id).rows) as rows:
-            earlier = map(Moments.from_row, learned.read(before=batch_id).collect())
-            moments = sum(earlier, Moments.of(log_transform(rows.where(is_new_feature_row()))))
+        with state.advance(batch, batch_id) as rows:
+            moments = Moments.of(log_transform(rows.where(is_new_feature_row())))
+            if earlier := learned.read(before=batch_id):
+                moments += Moments.from_dict(earlier)
             if moments.count:
                 save_model(spark, SavedModel(least_squares(moments)), output)
-            learned.publish(local_table(spark, [moments.to_row()], MOMENTS_SCHEMA), version=batch_id)
-            state.save(rows, batch_id)
+            learned.publish(moments.to_dict(), batch_id)
 
     return run.each_batch(samples, handle)
 
 
 def stream_port_board(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
-    """Keep every port's latest rates and status. Its two newest samples are the state, so late ones still correct it."""
-    board = VersionedTable(samples.sparkSession, output, BOARD)
-    newest = VersionedTable(samples.sparkSession, run.state_path("newest"), PORT_STATS)
+    """Keep every port's latest rates and status. Its two newest samples are the state, so late ones correct it."""
+    spark = samples.sparkSession
+    board, newest = VersionedTable(spark, output, BOARD), VersionedTable(spark, run.state_path("newest"), PORT_STATS)
     latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("ts"), F.desc("seq"))
-    age = F.row_number().over(latest_first)
-    deltas = {rate: F.try_subtract(name, F.lead(name).over(latest_first)) for rate, name in zip(RATES, COUNTERS, strict=True)}
+    age, counters = F.row_number().over(latest_first), F.struct(*COUNTERS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         candidates = usable_samples(batch).unionByName(newest.read(before=batch_id))
@@ -151,11 +156,11 @@ def stream_port_board(samples: DataFrame, output: str, run: Run) -> StreamingQue
         newest.publish(candidates.withColumn("age", age).where(F.col("age") <= 2), version=batch_id)
         ports = (
             newest.read()
-            .withColumns({"age": age, **deltas})
+            .withColumns({"age": age, "before": F.lead(counters).over(latest_first)})
             .where(F.col("age") == 1)
-            .withColumns({rate: F.when(has_valid_rates(), F.col(rate)) for rate in RATES})
-            .withColumns({"last_seq": F.col("seq"), "last_ts": F.col("ts"), "status": load_status(F.col("rx_rate"))})
+            .withColumn("rates", rates_between(F.col("before"), counters))
+            .select(*SERIES, F.col("seq").alias("last_seq"), F.col("ts").alias("last_ts"), "rates.*")
         )
-        board.publish(ports, version=batch_id)
+        board.publish(ports.withColumn("status", load_status(F.col("rx_rate"))), version=batch_id)
 
     return run.each_batch(samples, handle)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from portpulse.operators.accounting import seq_range
 from portpulse.sources.scratch import scratch_folder
-from portpulse.streaming.runner import Run, stream_parquet
+from portpulse.streaming.runner import Run, await_all, stream_parquet
 
 # Session setting: into how many deliveries a replay cuts each table.
 DELIVERIES_SETTING = "spark.portpulse.replayDeliveries"
@@ -39,23 +39,13 @@ class Feed:
         return [self.rows.where(arrival <= ends[0]), *later]
 
 
-def await_all(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
-    """Wait until all of a job's queries have ended. If one fails, stop the others and raise its error."""
-    running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
-
-
 def replay(job: Callable[..., StreamingQuery | Iterable[StreamingQuery]], *feeds: Feed) -> str:
     """Run ``job(*streams, output, run)`` over the feeds and return ``output``, a new scratch path."""
     spark = feeds[0].rows.sparkSession
     scratch = scratch_folder(spark, "replay")
     landings = [f"{scratch}/landing-{number}" for number in range(len(feeds))]
-    streams = [stream_parquet(spark, folder, feed.rows.schema.toDDL()) for folder, feed in zip(landings, feeds, strict=True)]
+    schemas = [feed.rows.schema.toDDL() for feed in feeds]
+    streams = [stream_parquet(spark, folder, schema) for folder, schema in zip(landings, schemas, strict=True)]
     for delivery in zip(*(feed.deliveries() for feed in feeds), strict=True):
         for folder, rows in zip(landings, delivery, strict=True):
             rows.write.mode("append").parquet(folder)

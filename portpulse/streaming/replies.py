@@ -6,6 +6,8 @@ time instead, and a batch reads and rewrites only the partitions near its own ro
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,9 +40,9 @@ def stream_stretches(
         known = seen.read(touched, before=batch_id)
         with cached(batch.distinct().join(known, "reply_id", "left_anti")) as fresh:
             # A reply can only affect stretches that end later than one silence before it.
-            starts = {(period * partition_seconds - silence_seconds) // partition_seconds for period in touched}
-            within_reach = {period for period in stretches.partitions(before=batch_id) if starts and period >= min(starts)}
-            lone = fresh.select("datapath", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"), F.lit(1).alias("n_replies"), "n_empty")
+            reach = min(touched, default=math.inf) - math.ceil(silence_seconds / partition_seconds)
+            within_reach = {period for period in stretches.partitions(before=batch_id) if period >= reach}
+            lone = fresh.selectExpr("datapath", "ts AS first_ts", "ts AS last_ts", "1 AS n_replies", "n_empty")
             merged = merge_stretches(lone.unionByName(stretches.read(within_reach, before=batch_id)), silence_seconds)
             stretches.publish(merged, within_reach, batch_id)
             seen.publish(fresh.drop("n_empty").unionByName(known), touched, batch_id)
@@ -62,7 +64,7 @@ def stream_first_replies(
     matches = VersionedTable(events.sparkSession, output, FIRST_REPLIES, period)
     connections = connection_events(events).where("connected").select("seq", "datapath", "ts")
     arrivals = connections.unionByName(replies.select("reply_id", "ts", "datapath"), allowMissingColumns=True)
-    steps = range(-(-patience_seconds // partition_seconds) + 1)
+    steps = range(math.ceil(patience_seconds / partition_seconds) + 1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = seen.partitions_of(batch)

@@ -8,7 +8,7 @@ last, so a batch that is replayed after a stop computes the same rows and adds n
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +35,28 @@ class Run:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query, or resume it."""
-        trigger = {"availableNow": True} if self.poll_seconds is None else {"processingTime": f"{self.poll_seconds} seconds"}
-        return writer.option("checkpointLocation", f"{self.checkpoint}/progress").trigger(**trigger).start()
+        if self.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a query that passes every batch and its id to ``handle``."""
         return self.start(stream.writeStream.foreachBatch(handle))
 
 
+def await_all(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
+    """Wait until all of a job's queries have ended. If one fails, stop the others and raise its error."""
+    running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def stream_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows of Parquet files as they land in ``folder``, which need not exist yet."""
     FileSystem(spark, folder).make_folder(folder)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,46 +12,70 @@ from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.ordered import OrderedGroups
 from portpulse.operators.rates import counter_deltas, drop_late_samples, has_valid_rates, lag_features
 from portpulse.schemas import COUNTERS, RATES, SERIES
+from portpulse.sources.scratch import cached
 from portpulse.sources.stored import VersionedTable
 from portpulse.streaming.runner import Run
 
-_ORDER = ("is_new", "seq")
-_STATE = "datapath BIGINT, port BIGINT, ts TIMESTAMP_NTZ, rx_bytes BIGINT, tx_bytes BIGINT, last_rx_rate BIGINT, last_tx_rate BIGINT"
+_STATE = (
+    "datapath BIGINT, port BIGINT, ts TIMESTAMP_NTZ, "
+    "rx_bytes BIGINT, tx_bytes BIGINT, last_rx_rate BIGINT, last_tx_rate BIGINT"
+)
+
+
+def is_new() -> Column:
+    """Whether a row of ``SeriesState.advance`` belongs to the batch. State rows have no ``seq``, so they sort first."""
+    return F.col("seq").isNotNull()
 
 
 def is_new_rate() -> Column:
-    """Whether a row of ``SeriesState.resume`` belongs to the batch and has valid rates."""
-    return F.col("is_new") & F.col("rx_rate").isNotNull()
+    """Whether such a row belongs to the batch and has valid rates."""
+    return is_new() & F.col("rx_rate").isNotNull()
 
 
 def is_new_feature_row() -> Column:
-    """Whether a row of ``SeriesState.resume`` belongs to the batch and has valid rates and lags."""
+    """Whether such a row belongs to the batch and has valid rates and lags."""
     return is_new_rate() & F.col("rx_rate_lag1").isNotNull()
 
 
 class SeriesState:
     """One row per series: its last accepted sample, its last valid rates and a job's own boolean ``flags``.
 
-    A series is never forgotten, however long it stays silent.
+    ``set_flags`` works the flags out for a batch's rows. A series is never forgotten, however long it
+    stays silent.
     """
 
-    def __init__(self, spark: SparkSession, run: Run, flags: tuple[str, ...] = ()) -> None:
-        self._flags = flags
-        self._table = VersionedTable(spark, run.state_path("series"), _STATE + "".join(f", {flag} BOOLEAN" for flag in flags))
+    def __init__(
+        self,
+        spark: SparkSession,
+        run: Run,
+        flags: Sequence[str] = (),
+        set_flags: Callable[[OrderedGroups], OrderedGroups] = lambda series: series,
+    ) -> None:
+        self._flags, self._set_flags = flags, set_flags
+        schema = ", ".join([_STATE, *(f"{flag} BOOLEAN" for flag in flags)])
+        self._table = VersionedTable(spark, run.state_path("series"), schema)
 
-    def resume(self, batch: DataFrame, batch_id: int) -> OrderedGroups:
-        """Each series' state row, then its accepted samples (``is_new``) with rates and lags.
+    @contextmanager
+    def advance(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Yield each series' state row and accepted samples; once the block has ended well, store the new state.
 
-        Rates are null where they are not valid, so that scans pass over them.
+        The samples have rates and lags. Rates are null where they are not valid, so that scans pass over them.
         """
-        known = self._table.read(before=batch_id).withColumn("is_new", F.lit(False))
-        arrived = batch.withColumn("is_new", F.lit(True))
-        series = OrderedGroups.of(usable_samples(arrived).unionByName(known, allowMissingColumns=True), SERIES, _ORDER, like=arrived)
+        known = self._table.read(before=batch_id)
+        both = usable_samples(batch).unionByName(known, allowMissingColumns=True)
+        accepted = drop_late_samples(OrderedGroups.of(both, SERIES, ("seq",), like=batch))
         valid = {rate: F.when(has_valid_rates(), F.col(rate)).otherwise(F.col(f"last_{rate}")) for rate in RATES}
-        return lag_features(counter_deltas(drop_late_samples(series), "ts").with_columns(**valid))
+        with cached(self._set_flags(lag_features(counter_deltas(accepted, "ts").with_columns(**valid))).rows) as rows:
+            yield rows
+            self._table.publish(self._latest_values(rows), version=batch_id)
+
+    def _latest_values(self, rows: DataFrame) -> DataFrame:
+        arrival = F.coalesce("seq", F.lit(-(2**63)))
+
+        def latest(name: str) -> Column:
+            return F.max_by(name, F.when(F.col(name).isNotNull(), arrival))
 
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Keep each series' latest non-null values among the resumed ``rows``. Call it after writing all outputs."""
-        sources = {name: name for name in ("ts", *COUNTERS, *self._flags)} | {f"last_{rate}": rate for rate in RATES}
-        latest = (F.max_by(source, F.when(F.col(source).isNotNull(), F.struct(*_ORDER))).alias(name) for name, source in sources.items())
-        self._table.publish(rows.groupBy(*SERIES).agg(*latest), version=batch_id)
+        return rows.groupBy(*SERIES).agg(
+            *(latest(name).alias(name) for name in ("ts", *COUNTERS, *self._flags)),
+            *(latest(rate).alias(f"last_{rate}") for rate in RATES),
+        )
