@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,7 +91,7 @@ def ensure_live_model(
             if poll_seconds is None:
                 raise
             _log.info("Waiting for rows to train on in %s", log_path)
-            time.sleep(poll_seconds)
+            sleep(poll_seconds)
 
 
 def publish_status_report(features: DataFrame, model_path: str, report_path: str) -> DataFrame:

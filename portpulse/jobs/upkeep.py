@@ -1,4 +1,4 @@
-"""Keeping stored sample and rate tables current. They are partitioned by date, and only touched dates are rewritten."""
+"""Keeping stored sample and rate tables current. They are partitioned by date; only touched dates are rewritten."""
 
 from __future__ import annotations
 
@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portpulse.functions.clock import DAY, MICROS_PER_SECOND, from_epoch_micros, period_number
+from portpulse.operators.accounting import seq_range
 from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.rates import sample_series, valid_rates
 from portpulse.operators.replies import latest_readings
-from portpulse.operators.upkeep import POLL_KEY, apply_rate_changes, merge_readings, rate_changes, trim_before
+from portpulse.operators.upkeep import (
+    POLL_KEY,
+    apply_rate_changes,
+    compact_samples,
+    merge_readings,
+    rate_changes,
+    trim_before,
+)
 from portpulse.schemas import COUNTERS, RATES, SERIES
 from portpulse.sources.scratch import materialize
 from portpulse.sources.stored import VersionedTable
 
+_POLL_FIELDS = (*POLL_KEY, *COUNTERS)
+
 
 def _dated_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, partition_by=period_number(F.col("ts"), DAY))
@@ -26,31 +36,42 @@ def store_by_date(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def store_rates(samples: DataFrame, path: str) -> DataFrame:
-    """Build from scratch the rate table that ``refresh_rates`` then keeps up to date."""
-    return store_by_date(valid_rates(sample_series(samples)).rows.select("seq", "ts", *SERIES, *RATES), path)
+def store_polls(samples: DataFrame, path: str) -> DataFrame:
+    """Build the table that ``merge_replies`` upserts into: the last counters to arrive for each port and poll."""
+    return store_by_date(compact_samples(samples).select(*_POLL_FIELDS), path)
 
 
 def merge_replies(replies: DataFrame, path: str) -> DataFrame:
-    """Upsert the replies into a table of ``datapath, port, ts`` and counters, one row per port and poll.
-
-    Returns the whole table with what the merge did to each row.
-    """
+    """Upsert the replies into a table from ``store_polls``; return all of it, with what the merge did to each row."""
     table = _dated_table(replies.sparkSession, path)
+    if table.read(partitions=()).columns != list(_POLL_FIELDS):
+        raise ValueError(f"{path} must have exactly the columns {', '.join(_POLL_FIELDS)}.")
     incoming = materialize(latest_readings(replies))
     days = table.partitions_of(incoming)
     merged = materialize(merge_readings(table.read(days), incoming))
-    untouched = table.read(table.partitions() - days).select(*POLL_KEY, *COUNTERS, F.lit("kept").alias("action"))
+    untouched = table.read(table.partitions() - days).withColumn("action", F.lit("kept"))
     table.publish(merged.drop("action"), replacing=days)
     return merged.unionByName(untouched)
 
 
-def refresh_rates(samples: DataFrame, offset: int, path: str) -> DataFrame:
-    """Bring the rate table made from the samples up to ``offset`` in line with all of them; return the changes."""
+def store_rates(samples: DataFrame, path: str) -> DataFrame:
+    """Start the rate table that ``refresh_rates`` keeps up to date. Its version is the largest ``seq`` it covers."""
+    table = _dated_table(samples.sparkSession, path)
+    _, newest = seq_range(samples)
+    table.publish(valid_rates(sample_series(samples)).rows.select("seq", "ts", *SERIES, *RATES), version=newest)
+    return table.read()
+
+
+def refresh_rates(samples: DataFrame, path: str) -> DataFrame:
+    """Work the samples that arrived since its last version into the rate table, and return the changes."""
     table = _dated_table(samples.sparkSession, path)
+    offset = table.latest_version()
+    if offset is None:
+        raise FileNotFoundError(f"No rate table has been stored at {path}.")
+    _, newest = seq_range(samples)
     changes = materialize(rate_changes(samples, offset))
     days = table.partitions_of(changes)
-    table.publish(apply_rate_changes(table.read(days), changes), replacing=days)
+    table.publish(apply_rate_changes(table.read(days), changes), days, version=max(newest, offset))
     return changes.drop("ts")
 
 

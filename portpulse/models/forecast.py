@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from portpulse.functions.load import is_congested, load_status
 from portpulse.functions.numeric import to_bytes
 from portpulse.models.design import TARGET, NotEnoughData, design_table, held_out_rows, log_transform, training_rows
-from portpulse.models.linear import LinearModel, least_squares
+from portpulse.models.linear import least_squares
 from portpulse.models.moments import Moments
 from portpulse.operators.ordered import OrderedGroups, running_sum
 from portpulse.schemas import SERIES
@@ -47,11 +47,6 @@ def per_port_models(features: DataFrame) -> DataFrame:
     )
 
 
-def _affine_row(model: LinearModel) -> list[float]:
-    """The slopes of the unscaled inputs, then the constant."""
-    return [*model.slopes(), model.intercept - np.dot(model.slopes(), model.scaler.center)]
-
-
 def multi_step_forecast(features: DataFrame, steps: int = 12) -> DataFrame:
     """Forecast both rates of every port by feeding one network-wide linear model its own output.
 
@@ -61,7 +56,8 @@ def multi_step_forecast(features: DataFrame, steps: int = 12) -> DataFrame:
     moments = Moments.of(rows, (*_LOG_LAGS, *_LOG_RATES))
     one_step = np.eye(3)
     if moments.count:
-        one_step[:2] = [_affine_row(least_squares(moments, _LOG_LAGS, rate)) for rate in _LOG_RATES]
+        models = (least_squares(moments, _LOG_LAGS, rate) for rate in _LOG_RATES)
+        one_step[:2] = [[*model.slopes(), model.value_at([0.0, 0.0])] for model in models]
     powers = [np.linalg.matrix_power(one_step, step + 1)[:2].tolist() for step in range(steps)]
 
     def forecast(index: int) -> Column:

@@ -35,6 +35,10 @@ class LinearModel:
         """The weights per unit of the unscaled inputs."""
         return np.divide(self.weights, self.scaler.spread).tolist()
 
+    def value_at(self, point: Sequence[float]) -> float:
+        """The prediction for one row of unscaled inputs."""
+        return self.intercept + float(np.dot(self.slopes(), np.subtract(point, self.scaler.low) - self.scaler.excess))
+
     def prediction(self) -> Column:
         """The model as a column expression."""
         terms = (weight * value for weight, value in zip(self.weights, self.scaler.scaled(), strict=True))
@@ -59,7 +63,7 @@ def least_squares(moments: Moments, inputs: Sequence[str] = INPUTS, target: str
     standardized = joint.covariance / np.outer(scales, scales)
     weights = np.linalg.pinv(standardized[:-1, :-1], rcond=_COLLINEAR, hermitian=True) @ standardized[:-1, -1]
     varies = np.diag(standardized)[:-1] > 0
-    return LinearModel(scaler, float(joint.mean[-1]), np.where(varies, weights, 0.0).tolist())
+    return LinearModel(scaler, float(joint.low[-1] + joint.excess[-1]), np.where(varies, weights, 0.0).tolist())
 
 
 def fit_linear(train: DataFrame) -> LinearModel:

@@ -2,6 +2,9 @@
 
 One aggregation yields them, and those of two tables merge into those of their union. So folds, days
 and stream batches are each read once, however many models are fitted on their combinations.
+
+Switch ids are often consecutive hardware addresses: huge numbers that differ in their last digits,
+which a double holding their mean would lose. A mean is therefore kept as its ``excess`` over the minimum.
 """
 
 from __future__ import annotations
@@ -17,73 +20,97 @@ from pyspark.sql import functions as F
 from portpulse.models.design import INPUTS, TARGET
 
 _COLUMNS = (*INPUTS, TARGET)
-_ARRAYS = ("mean", "covariance", "low", "high")
-
-
-def _aggregates(columns: Sequence[str]) -> list[Column]:
-    values = [F.col(name).cast("double") for name in columns]
-    indexes = range(len(values))
-    upper = {
-        (i, j): F.var_pop(values[i]) if i == j else F.covar_pop(values[i], values[j])
-        for i in indexes
-        for j in indexes[i:]
-    }
-    count = F.count("*")
-    return [
-        count.alias("count"),
-        F.array(*(F.try_divide(F.sum(value), count) for value in values)).alias("mean"),
-        F.array(*(upper[min(i, j), max(i, j)] for i in indexes for j in indexes)).alias("covariance"),
-        F.array(*map(F.min, values)).alias("low"),
-        F.array(*map(F.max, values)).alias("high"),
-    ]
+_ARRAYS = ("low", "high", "excess", "covariance")
+# A column whose deviation is below this share of its size loses too many digits when aggregated as it is.
+_NARROW = 1e-5
 
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """Row count, means, population covariances and ranges of some never-null columns."""
+    """Row count, ranges, means and population covariances of some never-null columns."""
 
     columns: tuple[str, ...]
     count: int
-    mean: np.ndarray
-    covariance: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    excess: np.ndarray
+    covariance: np.ndarray
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str] = _COLUMNS) -> Moments:
         """Aggregate a table."""
-        return cls.from_dict(rows.agg(*_aggregates(columns)).collect()[0].asDict(), columns)
+        return _measure(rows, (), columns)[()]
 
     @classmethod
     def per_group(cls, rows: DataFrame, key: str, columns: Sequence[str] = _COLUMNS) -> dict[Hashable, Moments]:
         """Aggregate a table by a ``key`` with few values, such as a fold or a date."""
-        groups = rows.groupBy(key).agg(*_aggregates(columns)).collect()
-        return {group[key]: cls.from_dict(group.asDict(), columns) for group in groups}
+        return {group: moments for (group,), moments in _measure(rows, (key,), columns).items()}
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any], columns: Sequence[str] = _COLUMNS) -> Moments:
         """The inverse of ``to_dict``. The ranges tell constant columns, whose moments are then made exact."""
-        mean, covariance, low, high = (np.nan_to_num(np.array(values[name], dtype=float)) for name in _ARRAYS)
+        low, high, excess, covariance = (np.nan_to_num(np.array(values[name], dtype=float)) for name in _ARRAYS)
         varies = low < high
         covariance = covariance.reshape(len(columns), -1) * np.outer(varies, varies)
-        return cls(tuple(columns), values["count"], np.where(varies, mean, low), covariance, low, high)
+        return cls(tuple(columns), values["count"], low, high, excess * varies, covariance)
 
     def to_dict(self) -> dict[str, Any]:
         """The count, and the other moments as flat lists."""
         return {"count": self.count, **{name: getattr(self, name).ravel().tolist() for name in _ARRAYS}}
 
+    @property
+    def deviation(self) -> np.ndarray:
+        """The population standard deviations."""
+        return np.sqrt(np.diag(self.covariance))
+
     def select(self, columns: Sequence[str]) -> Moments:
         """The moments of some of the columns."""
         at = [self.columns.index(name) for name in columns]
         covariance = self.covariance[np.ix_(at, at)]
-        return Moments(tuple(columns), self.count, self.mean[at], covariance, self.low[at], self.high[at])
+        return Moments(tuple(columns), self.count, self.low[at], self.high[at], self.excess[at], covariance)
 
     def __add__(self, other: Moments) -> Moments:
         if not self.count or not other.count:
             return self if self.count else other
         count = self.count + other.count
-        own_share, other_share, shift = self.count / count, other.count / count, other.mean - self.mean
+        own_share, other_share = self.count / count, other.count / count
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        shift = (other.low - self.low) + (other.excess - self.excess)
+        excess = (self.low - low) + self.excess + other_share * shift
         within = own_share * self.covariance + other_share * other.covariance
         between = own_share * other_share * np.outer(shift, shift)
-        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
-        return Moments(self.columns, count, self.mean + other_share * shift, within + between, low, high)
+        return Moments(self.columns, count, low, high, excess, within + between)
+
+
+def _measure(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> dict[tuple, Moments]:
+    """Each group's moments. If a column proves narrow, all are aggregated again as distances from their minimum."""
+
+    def measure_from(origin: np.ndarray) -> dict[tuple, Moments]:
+        groups = rows.groupBy(*keys).agg(*_aggregates(columns, origin.tolist())).collect()
+        return {group[: len(keys)]: Moments.from_dict(group.asDict(), columns) for group in groups}
+
+    def has_narrow_column(moments: Moments) -> bool:
+        return np.any((moments.low < moments.high) & (moments.deviation < _NARROW * np.abs(moments.low)))
+
+    measured = measure_from(np.zeros(len(columns)))
+    if any(map(has_narrow_column, measured.values())):
+        return measure_from(np.min([moments.low for moments in measured.values()], axis=0))
+    return measured
+
+
+def _aggregates(columns: Sequence[str], origin: Sequence[float]) -> list[Column]:
+    values = [F.col(name).cast("double") for name in columns]
+    distances = [value - start for value, start in zip(values, origin, strict=True)]
+    indexes = range(len(columns))
+    upper = {
+        (i, j): F.var_pop(distances[i]) if i == j else F.covar_pop(distances[i], distances[j])
+        for i in indexes
+        for j in indexes[i:]
+    }
+    return [
+        F.count("*").alias("count"),
+        F.array(*map(F.min, values)).alias("low"),
+        F.array(*map(F.max, values)).alias("high"),
+        F.array(*(F.avg(distance) - F.min(distance) for distance in distances)).alias("excess"),
+        F.array(*(upper[min(i, j), max(i, j)] for i in indexes for j in indexes)).alias("covariance"),
+    ]

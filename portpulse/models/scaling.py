@@ -15,10 +15,14 @@ from portpulse.models.moments import Moments
 
 @dataclass(frozen=True)
 class Scaler:
-    """Each input's training mean and population standard deviation; the spread of a constant input is 1."""
+    """Each input's training mean, as its ``excess`` over ``low``, and its population standard deviation.
+
+    The ``spread`` of a constant input is 1.
+    """
 
     inputs: list[str]
-    center: list[float]
+    low: list[float]
+    excess: list[float]
     spread: list[float]
     n_train: int
     n_varying: int
@@ -28,16 +32,25 @@ class Scaler:
         """The scaler of all columns of ``moments``."""
         if not moments.count and not allow_empty:
             raise NotEnoughData
-        deviation = np.sqrt(np.diag(moments.covariance))
-        spread = np.where(deviation > 0, deviation, 1.0)
-        n_varying = int(np.count_nonzero(deviation))
-        return cls(list(moments.columns), moments.mean.tolist(), spread.tolist(), moments.count, n_varying)
+        return cls(
+            inputs=list(moments.columns),
+            low=moments.low.tolist(),
+            excess=moments.excess.tolist(),
+            spread=np.where(moments.deviation > 0, moments.deviation, 1.0).tolist(),
+            n_train=moments.count,
+            n_varying=int(np.count_nonzero(moments.deviation)),
+        )
+
+    @property
+    def center(self) -> list[float]:
+        """The training means."""
+        return np.add(self.low, self.excess).tolist()
 
     def scaled(self) -> list[Column]:
         """The standardized inputs."""
         return [
-            ((F.col(name) - center) / spread).alias(f"z_{name.removeprefix('log_')}")
-            for name, center, spread in zip(self.inputs, self.center, self.spread, strict=True)
+            ((F.col(name) - low - excess) / spread).alias(f"z_{name.removeprefix('log_')}")
+            for name, low, excess, spread in zip(self.inputs, self.low, self.excess, self.spread, strict=True)
         ]
 
 

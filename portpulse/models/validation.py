@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.numeric import exact_sum, hash_bucket
 from portpulse.models.design import INPUTS, SEED, TARGET, log_transform, select_features
-from portpulse.models.linear import least_squares
+from portpulse.models.linear import LinearModel, least_squares
 from portpulse.models.metrics import mae_bytes, r2_log
 from portpulse.models.moments import Moments
 from portpulse.schemas import SERIES
@@ -59,16 +59,19 @@ def best_baseline_per_port(features: DataFrame) -> DataFrame:
 
 def _test_each_group(rows: DataFrame, key: str, training: Mapping[Hashable, Moments]) -> DataFrame:
     """Measure, in one pass, the linear model of each group's ``training`` moments on that group's rows."""
-    fits = {group: least_squares(moments) for group, moments in training.items()}
+
+    def describe(model: LinearModel) -> tuple:
+        return model.scaler.n_train, model.scaler.low, model.value_at(model.scaler.low), model.slopes()
+
     models = local_table(
         rows.sparkSession,
-        [(group, fit.scaler.n_train, fit.intercept, fit.scaler.center, fit.slopes()) for group, fit in fits.items()],
-        f"{key} {dict(rows.dtypes)[key]}, n_train BIGINT, intercept DOUBLE, center ARRAY<DOUBLE>, slope ARRAY<DOUBLE>",
+        [(group, *describe(least_squares(moments))) for group, moments in training.items()],
+        f"{key} {dict(rows.dtypes)[key]}, n_train BIGINT, low ARRAY<DOUBLE>, at_low DOUBLE, slope ARRAY<DOUBLE>",
     )
-    terms = (F.col("slope")[i] * (F.col(name) - F.col("center")[i]) for i, name in enumerate(INPUTS))
+    terms = (F.col("slope")[i] * (F.col(name) - F.col("low")[i]) for i, name in enumerate(INPUTS))
     return (
         rows.join(models, key)
-        .withColumn("prediction", sum(terms, F.col("intercept")))
+        .withColumn("prediction", sum(terms, F.col("at_low")))
         .groupBy(key, "n_train")
         .agg(F.count("*").alias("n_test"), mae_bytes().alias("mae"), r2_log().alias("r2"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portpulse.functions.numeric import rates_between
 from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.ordered import OrderedGroups, previous
-from portpulse.schemas import COUNTERS, RATES, SAMPLE_FIELDS, SERIES
+from portpulse.schemas import COUNTERS, RATES, SERIES
 
 POLL_KEY = (*SERIES, "ts")
 
@@ -44,11 +44,13 @@ def trim_before(samples: DataFrame, cutoff: Column) -> DataFrame:
 
     That is all the history which the rates from ``cutoff`` on depend on.
     """
-    usable = usable_samples(samples).select(*SAMPLE_FIELDS)
+    usable = usable_samples(samples)
+    order = [name for name in ("ts", "seq") if name in samples.columns]
+    rest = [name for name in samples.columns if name not in (*SERIES, *order)]
     baselines = (
         usable.where(F.col("ts") < cutoff)
         .groupBy(*SERIES)
-        .agg(F.max(F.struct("ts", "seq", *COUNTERS)).alias("last"))
+        .agg(F.max(F.struct(*order, *rest)).alias("last"))
         .select(*SERIES, "last.*", F.lit(True).alias("is_baseline"))
     )
     return usable.where(F.col("ts") >= cutoff).withColumn("is_baseline", F.lit(False)).unionByName(baselines)

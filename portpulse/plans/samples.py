@@ -14,7 +14,7 @@ from portpulse.operators.accounting import seq_midpoint
 from portpulse.operators.cleaning import usable_samples
 from portpulse.plans import inputs
 from portpulse.plans.shared_sql import DATED, ENTRIES, MIDPOINT, SAMPLES, STATUS, series_sql
-from portpulse.schemas import COUNTERS, LAGS, RATES, SERIES
+from portpulse.schemas import LAGS, RATES, SERIES
 from portpulse.sources import tables
 from portpulse.sources.scratch import scratch_folder
 
@@ -144,8 +144,7 @@ FROM samples s GROUP BY datapath, port, ts"""
 def merge_replies_into_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the compacted samples, upsert the recent replies into them, and show what became of each row."""
     path = scratch_folder(spark, "samples")
-    stored = upkeep.compact_samples(tables.port_stats(spark, data_dir)).select(*upkeep.POLL_KEY, *COUNTERS)
-    upkeep_jobs.store_by_date(stored, path)
+    upkeep_jobs.store_polls(tables.port_stats(spark, data_dir), path)
     return upkeep_jobs.merge_replies(tables.port_replies(spark, data_dir), path)
 
 
@@ -162,9 +161,8 @@ FROM kept k FULL JOIN incoming i USING (datapath, port, ts)"""
 def refresh_rates_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rates of the first half of the arrivals, work the second half into them, and list the changes."""
     samples, path = tables.port_stats(spark, data_dir), scratch_folder(spark, "rates")
-    offset = seq_midpoint(samples)
-    upkeep_jobs.store_rates(samples.where(F.col("seq") <= offset), path)
-    return upkeep_jobs.refresh_rates(samples, offset, path)
+    upkeep_jobs.store_rates(samples.where(F.col("seq") <= seq_midpoint(samples)), path)
+    return upkeep_jobs.refresh_rates(samples, path)
 
 
 REFRESH_RATES_AFTER_APPEND_SQL = f"""WITH {DATED},
