@@ -35,6 +35,8 @@ def status(received: np.ndarray) -> list[str]:
 
 
 def r2(y: np.ndarray, predicted: np.ndarray) -> float:
+    if y.min() == y.max():
+        return float(np.allclose(y, predicted))
     return 1 - np.mean((y - predicted) ** 2) / y.var()
 
 

@@ -32,4 +32,10 @@ def assert_same_table(actual: DataFrame, expected: pa.Table, absolute: float = 1
             np.testing.assert_allclose(own.to_numpy(), other.to_numpy(), rtol=1e-9, atol=absolute, err_msg=field.name)
         elif not own.equals(other):
             row = next(i for i in range(len(own)) if own[i].as_py() != other[i].as_py())
-            raise AssertionError(f"{field.name}: {found.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+            raise AssertionError(f"{found.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls first."""
+    rows = map(tuple, (table.select(*columns) if columns else table).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -1,0 +1,25 @@
+"""Stopping a job just before one of its commits, as a crash would."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+
+from portpulse.sources.filesystem import FileSystem
+
+
+@contextmanager
+def stopped_before(path_part: str) -> Iterator[None]:
+    """Expect the block to fail at its first attempt to commit a file whose path contains ``path_part``."""
+    write_text = FileSystem.write_text
+
+    def write_or_stop(files: FileSystem, path: str, text: str) -> None:
+        if path_part in path:
+            raise OSError("stopped on purpose")
+        write_text(files, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(FileSystem, "write_text", write_or_stop)
+        yield
