@@ -9,13 +9,20 @@ from portpulse.schemas import COUNTERS
 
 
 def widened(value: Column) -> Column:
-    """A BIGINT in a type whose sums and small multiples cannot overflow."""
+    """A BIGINT in a type whose small sums and multiples cannot overflow."""
     return value.cast("decimal(28,0)")
 
 
 def exact_sum(value: Column) -> Column:
-    """Sum whole numbers into DECIMAL(38,0)."""
-    return F.sum(widened(value))
+    """Sum BIGINT values into DECIMAL(38,0).
+
+    Adding wide decimals row by row is slow, so the values' four 16-bit digits are summed as plain
+    BIGINTs, which takes 2^47 rows to overflow.
+    """
+    total = widened(F.sum(F.shiftright(value, 48)))
+    for shift in (32, 16, 0):
+        total = total * 2**16 + F.sum(F.shiftright(value, shift).bitwiseAND(2**16 - 1))
+    return total
 
 
 def byte_total(column: str) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portpulse.jobs.ingest import open_log
 from portpulse.models.comparison import best_model, compare_models, comparison_table, write_comparison
@@ -22,19 +23,14 @@ from portpulse.models.metrics import mae_log
 from portpulse.models.scoring import predict, status_report
 from portpulse.models.store import Model, SavedModel, load_model, save_model
 from portpulse.models.svr import fit_svr
-from portpulse.operators.accounting import seq_range, stage_counts
+from portpulse.operators.accounting import stage_counts
 from portpulse.operators.cleaning import drop_incomplete, parse_log
 from portpulse.operators.rates import feature_table, lag_features, log_series, valid_rates
 from portpulse.schemas import LAGS, SERIES
 from portpulse.sources.filesystem import FileSystem
-from portpulse.sources.local import local_table
 from portpulse.sources.scratch import materialize
 from portpulse.sources.stored import publish_table
 
-_LIVE_MODEL_FACTS = (
-    "feature STRING, center DOUBLE, spread DOUBLE, n_train BIGINT, raw_rows BIGINT, next_seq BIGINT, mae_log DOUBLE"
-)
-
 _log = logging.getLogger(__name__)
 
 
@@ -60,19 +56,24 @@ def fit_live_model(log: DataFrame, model_path: str, fit: Callable[[DataFrame], M
     """Fit a model on all of a text log and save it with the ``seq`` at which new rows begin.
 
     The log is read once, so both come from the same snapshot even if it grows meanwhile. Returns a
-    description of the model as reloaded, with one row per input.
+    description of the model as reloaded, with one row per input; its error is measured only if that is read.
     """
     spark, parsed = log.sparkSession, parse_log(log)
     features = materialize(select_features(feature_table(log_series(parsed))))
-    _, last_seq = seq_range(parsed)
-    save_model(spark, SavedModel(fit(log_transform(features)), last_seq + 1), model_path)
+    model = fit(log_transform(features))
+    raw_rows, last_seq = parsed.agg(F.count("*"), F.max("seq")).collect()[0]
+    save_model(spark, SavedModel(model, last_seq + 1), model_path)
 
     saved = load_model(spark, model_path)
     scaler = saved.model.scaler
-    error = predict(saved.model, features).agg(mae_log()).collect()[0][0]
-    facts = (scaler.n_train, parsed.count(), saved.next_seq, error)
-    scalings = zip(FEATURES, scaler.center, scaler.spread, strict=True)
-    return local_table(spark, [(*scaling, *facts) for scaling in scalings], _LIVE_MODEL_FACTS)
+    scaling = {"feature": list(FEATURES), "center": scaler.center, "spread": scaler.spread}
+    counts = {"n_train": scaler.n_train, "raw_rows": raw_rows, "next_seq": saved.next_seq}
+    error = predict(saved.model, features).agg(mae_log().alias("mae_log"))
+    return error.select(
+        F.inline(F.arrays_zip(*map(F.lit, scaling.values()))).alias(*scaling),
+        *(F.lit(count).cast("long").alias(name) for name, count in counts.items()),
+        "mae_log",
+    )
 
 
 def ensure_live_model(

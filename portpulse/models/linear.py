@@ -19,7 +19,7 @@ from portpulse.models.scaling import Scaler
 from portpulse.sources.local import local_table
 
 # Directions with less than this share of the largest variance are floating-point noise.
-_COLLINEAR = 1e-12
+_COLLINEAR = 1e-10
 _R2_TIE = 1e-12
 
 
@@ -63,7 +63,7 @@ def least_squares(moments: Moments, inputs: Sequence[str] = INPUTS, target: str
     standardized = joint.covariance / np.outer(scales, scales)
     weights = np.linalg.pinv(standardized[:-1, :-1], rcond=_COLLINEAR, hermitian=True) @ standardized[:-1, -1]
     varies = np.diag(standardized)[:-1] > 0
-    return LinearModel(scaler, float(joint.low[-1] + joint.excess[-1]), np.where(varies, weights, 0.0).tolist())
+    return LinearModel(scaler, float(joint.mean[-1]), np.where(varies, weights, 0.0).tolist())
 
 
 def fit_linear(train: DataFrame) -> LinearModel:

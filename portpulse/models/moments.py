@@ -14,15 +14,15 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from portpulse.models.design import INPUTS, TARGET
 
 _COLUMNS = (*INPUTS, TARGET)
 _ARRAYS = ("low", "high", "excess", "covariance")
-# A column whose deviation is below this share of its size loses too many digits when aggregated as it is.
-_NARROW = 1e-5
+# Sums of products lose too many digits of a column whose deviation is below this share of its mean.
+_NARROW = 0.03
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,10 +58,15 @@ class Moments:
         """The count, and the other moments as flat lists."""
         return {"count": self.count, **{name: getattr(self, name).ravel().tolist() for name in _ARRAYS}}
 
+    @property
+    def mean(self) -> np.ndarray:
+        """The means, as nearly as doubles hold them."""
+        return self.low + self.excess
+
     @property
     def deviation(self) -> np.ndarray:
         """The population standard deviations."""
-        return np.sqrt(np.diag(self.covariance))
+        return np.sqrt(np.maximum(np.diag(self.covariance), 0))
 
     def select(self, columns: Sequence[str]) -> Moments:
         """The moments of some of the columns."""
@@ -83,34 +88,35 @@ class Moments:
 
 
 def _measure(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> dict[tuple, Moments]:
-    """Each group's moments. If a column proves narrow, all are aggregated again as distances from their minimum."""
+    """Each group's moments. If a column proves narrow, all are summed again as distances from a rough mean."""
 
     def measure_from(origin: np.ndarray) -> dict[tuple, Moments]:
-        groups = rows.groupBy(*keys).agg(*_aggregates(columns, origin.tolist())).collect()
-        return {group[: len(keys)]: Moments.from_dict(group.asDict(), columns) for group in groups}
-
-    def has_narrow_column(moments: Moments) -> bool:
-        return np.any((moments.low < moments.high) & (moments.deviation < _NARROW * np.abs(moments.low)))
+        groups = rows.groupBy(*keys).agg(*_sums(columns, origin)).collect()
+        return {group[: len(keys)]: _from_sums(group, columns, origin) for group in groups}
 
     measured = measure_from(np.zeros(len(columns)))
-    if any(map(has_narrow_column, measured.values())):
-        return measure_from(np.min([moments.low for moments in measured.values()], axis=0))
-    return measured
-
-
-def _aggregates(columns: Sequence[str], origin: Sequence[float]) -> list[Column]:
-    values = [F.col(name).cast("double") for name in columns]
-    distances = [value - start for value, start in zip(values, origin, strict=True)]
-    indexes = range(len(columns))
-    upper = {
-        (i, j): F.var_pop(distances[i]) if i == j else F.covar_pop(distances[i], distances[j])
-        for i in indexes
-        for j in indexes[i:]
-    }
-    return [
-        F.count("*").alias("count"),
-        F.array(*map(F.min, values)).alias("low"),
-        F.array(*map(F.max, values)).alias("high"),
-        F.array(*(F.avg(distance) - F.min(distance) for distance in distances)).alias("excess"),
-        F.array(*(upper[min(i, j), max(i, j)] for i in indexes for j in indexes)).alias("covariance"),
+    narrow = [
+        moments
+        for moments in measured.values()
+        if np.any((moments.low < moments.high) & (moments.deviation < _NARROW * np.abs(moments.mean)))
     ]
+    return measure_from(max(narrow, key=lambda moments: moments.count).mean) if narrow else measured
+
+
+def _sums(columns: Sequence[str], origin: np.ndarray) -> list[Column]:
+    """Plain sums, which Spark compiles with the rest of the stage; as many ``covar_pop`` would be too wide for that."""
+    distances = [f"(`{name}` - {start!r}D)" for name, start in zip(columns, origin.tolist(), strict=True)]
+    parts = {
+        "low": [f"double(min(`{name}`))" for name in columns],
+        "high": [f"double(max(`{name}`))" for name in columns],
+        "sums": [f"sum({distance})" for distance in distances],
+        "products": [f"sum({min(a, b)} * {max(a, b)})" for a in distances for b in distances],
+    }
+    return [F.count("*").alias("count"), *(F.expr(f"array({', '.join(sql)}) AS {name}") for name, sql in parts.items())]
+
+
+def _from_sums(group: Row, columns: Sequence[str], origin: np.ndarray) -> Moments:
+    low, sums, products = (np.array(group[name], dtype=float) for name in ("low", "sums", "products"))
+    distance = sums / group["count"]
+    covariance = products / group["count"] - np.outer(distance, distance).ravel()
+    return Moments.from_dict({**group.asDict(), "excess": (origin - low) + distance, "covariance": covariance}, columns)

@@ -70,7 +70,8 @@ def _test_each_group(rows: DataFrame, key: str, training: Mapping[Hashable, Mome
     )
     terms = (F.col("slope")[i] * (F.col(name) - F.col("low")[i]) for i, name in enumerate(INPUTS))
     return (
-        rows.join(models, key)
+        # One row per fold or calendar date.
+        rows.join(F.broadcast(models), key)
         .withColumn("prediction", sum(terms, F.col("at_low")))
         .groupBy(key, "n_train")
         .agg(F.count("*").alias("n_test"), mae_bytes().alias("mae"), r2_log().alias("r2"))

@@ -100,11 +100,11 @@ def unwrap_days(log: DataFrame) -> DataFrame:
     by more than 12 hours is a late row from before it. Rows without a valid clock are left out.
     """
     seconds = F.col("second_of_day")
-    timed = parse_clock(log).where(seconds.isNotNull()).select("seq", "second_of_day")
+    timed = materialize(parse_clock(log).where(seconds.isNotNull()).select("seq", "second_of_day"))
     jump = seconds - F.col("previous_second")
     day_change = F.when(jump < -12 * HOUR, 1).when(jump > 12 * HOUR, -1).otherwise(0)
     return (
-        OrderedGroups.of(timed, (), ("seq",), like=log)
+        OrderedGroups.of(timed, (), ("seq",))
         .scan(previous_second=previous(seconds))
         .scan(day_index=running_sum(day_change))
         .rows.select("seq", "day_index", (F.col("day_index") * DAY + seconds).alias("log_second"))

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from portpulse.functions.clock import MINUTE
 from portpulse.operators.ordered import OrderedGroups, group_sum, recent, running_sum
 from portpulse.operators.traffic import resample
 from portpulse.schemas import RATES, SERIES
+from portpulse.sources.local import local_table
 from portpulse.sources.scratch import materialize
 
 # A KLL sketch of this size is off by less than 0.1% of the ranks, 99 times in 100.
 _SKETCH_SIZE = 4_096
+# All of BIGINT then falls into some 2,800 bands.
+_BANDS_PER_LOG_UNIT = 64
 
 
 def _rank_per_port(source: OrderedGroups, rows: DataFrame, value: str, tie_break: str) -> GroupedData:
@@ -70,33 +73,54 @@ def approx_quantiles(rates: DataFrame, percents: Sequence[int] = (50, 90, 95, 99
 
 
 def drift_from_first_day(rates: DataFrame) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each later date's rates from those of the first date.
+    """The exact Kolmogorov-Smirnov distance of each later date's rates from those of the first date, the *base*.
 
-    The gap between two distribution functions is widest at, or just before, a value of the later
-    date. One running count of the first date's values serves all dates, so these are never copied.
+    Values are ordered only within narrow bands. What lies below a band shifts all of its gaps alike,
+    so that is added afterwards, from a table with one row per date and band.
     """
     counts = materialize(
         rates.unpivot(F.to_date("ts").alias("sample_date"), list(RATES), "measure", "value")
         .groupBy("measure", "sample_date", "value")
         .count()
     )
-    is_base = F.col("sample_date") == counts.agg(F.min("sample_date")).collect()[0][0]
-    count, in_base = F.col("count"), F.when(is_base, F.col("count")).otherwise(0)
-    by_value = OrderedGroups.of(counts, ("measure",), ("value",)).scan(
-        base_upto=running_sum(in_base), n_base=group_sum(in_base)
-    )
-    later = by_value.with_columns(base_at=F.sum(in_base).over(by_value.window.rangeBetween(0, 0))).where(~is_base)
-    by_date = later.regroup(later.rows, ("measure", "sample_date"), ("value",)).scan(
-        upto=running_sum(count), n_rows=group_sum(count)
+    dates = counts.where(F.col("measure") == RATES[0]).groupBy("sample_date").sum("count").collect()
+    base_date, n_base = min(dates, default=(None, None))
+    # One row per calendar date.
+    sizes = F.broadcast(local_table(rates.sparkSession, dates, "sample_date DATE, n_rows BIGINT"))
+    is_base = F.col("sample_date") == base_date
+    shares = counts.join(sizes, "sample_date").withColumn("share", F.col("count") / F.col("n_rows"))
+    bands = _gaps_within_bands(shares.withColumn("base_share", F.when(is_base, F.col("share")).otherwise(0.0)))
+
+    def below_band(share: str, *keys: str) -> Column:
+        lower_bands = Window.partitionBy("measure", *keys).orderBy("band").rangeBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(share).over(lower_bands))
+
+    lead = F.col("lead")
+    return (
+        bands.withColumn("lead", below_band("share", "sample_date") - below_band("base_share"))
+        .where(~is_base)
+        .groupBy("sample_date", "measure", F.lit(n_base).cast("long").alias("n_base"), "n_rows")
+        .agg(F.least(F.max(F.greatest(F.col("ahead") + lead, F.col("behind") - lead)), F.lit(1.0)).alias("distance"))
     )
 
-    def gap(own: Column, base: Column) -> Column:
-        return F.abs(own / F.col("n_rows") - base / F.col("n_base"))
 
-    at_value = gap(F.col("upto"), F.col("base_upto"))
-    just_before = gap(F.col("upto") - count, F.col("base_upto") - F.col("base_at"))
-    return by_date.rows.groupBy("sample_date", "measure", "n_base", "n_rows").agg(
-        F.max(F.greatest(at_value, just_before)).alias("distance")
+def _gaps_within_bands(shares: DataFrame) -> DataFrame:
+    """How far each date's running share gets ``ahead`` of the base's, and falls ``behind`` it, within each band.
+
+    It is furthest ahead at one of its own values, and furthest behind just before one. One running
+    share of the base serves all dates, so its values are never copied.
+    """
+    share, base_share = F.col("share"), F.col("base_share")
+    banded = shares.withColumn("band", F.floor(F.log1p("value") * _BANDS_PER_LOG_UNIT))
+    by_value = OrderedGroups.of(banded, ("measure", "band"), ("value",)).scan(base_upto=running_sum(base_share))
+    compared = by_value.with_columns(base_at=F.sum(base_share).over(by_value.window.rangeBetween(0, 0))).rows
+    by_date = by_value.regroup(compared, ("measure", "band", "sample_date"), ("value",)).scan(upto=running_sum(share))
+    ahead = F.col("upto") - F.col("base_upto")
+    return by_date.rows.groupBy(*by_date.keys, "n_rows").agg(
+        F.sum(share).alias("share"),
+        F.sum(base_share).alias("base_share"),
+        F.max(ahead).alias("ahead"),
+        F.max(share - F.col("base_at") - ahead).alias("behind"),
     )
 
 

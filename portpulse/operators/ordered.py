@@ -56,7 +56,8 @@ def recent(value: Column, count: int) -> Scan:
     """The never-null ``value`` of the ``count`` rows before this one, nearest first, padded with nulls."""
 
     def fill_up(own: Column, older: Column) -> Column:
-        padded = F.concat(F.array_compact(own), older, F.array_repeat(F.lit(None), count))
+        n_own = sum(own[step].isNotNull().cast("int") for step in range(count))
+        padded = F.concat(F.slice(own, 1, n_own), older, F.array_repeat(F.lit(None), count))
         return F.when(own[count - 1].isNull() & older.isNotNull(), F.slice(padded, 1, count)).otherwise(own)
 
     return Scan(

@@ -10,7 +10,7 @@ from portpulse.operators.cleaning import is_complete
 from portpulse.operators.ordered import OrderedGroups, previous, running_max
 from portpulse.operators.rates import counter_deltas
 from portpulse.schemas import COUNTERS, SAMPLE_FIELDS, SERIES
-from portpulse.sources.scratch import materialize
+from portpulse.sources.scratch import broadcast_if_small, materialize
 
 
 def series_quality(samples: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def unused_ports(series: OrderedGroups, quiet_seconds: int = 10 * MINUTE) -> Dat
         .rows.groupBy(*SERIES)
         .agg(F.max(F.when(moved, F.col("ts"))).alias("quiet_since"), F.max("ts").alias("last_seen"))
     )
-    switches = ports.groupBy("datapath").agg(F.max("last_seen").alias("last_poll"))
+    switches = broadcast_if_small(ports.groupBy("datapath").agg(F.max("last_seen").alias("last_poll")))
     horizon = plus_seconds(F.col("last_poll"), -quiet_seconds)
     state = F.when(F.col("last_seen") <= horizon, "missing").otherwise("idle")
     return ports.join(switches, "datapath").where(F.col("quiet_since") <= horizon).withColumn("state", state)

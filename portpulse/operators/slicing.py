@@ -23,7 +23,7 @@ _MIN_HOT_ROWS = 5_000
 
 _ROWS_PER_TASK = 250_000
 _MIN_TASKS, _MAX_TASKS = 8, 16_384
-# With _MAX_TASKS this holds the size counters and the cuts to about 130,000 each, whatever the input.
+# Whatever the input, that makes at most about 130,000 size counters and cuts, and 2,000,000 sampled points.
 _SLICES_PER_TASK = 8
 _DRAWS_PER_SLICE = 16
 

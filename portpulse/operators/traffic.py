@@ -18,7 +18,7 @@ from portpulse.functions.load import HIGH_BYTES, is_congested, load_status, stat
 from portpulse.functions.numeric import byte_total, exact_sum, widened
 from portpulse.operators.ordered import OrderedGroups, recent
 from portpulse.operators.timeline import trailing_window
-from portpulse.schemas import POLL_SECONDS, RATES, SERIES
+from portpulse.schemas import POLL_SECONDS, SERIES
 
 _BUCKETS_PER_ARRAY = 1_024
 

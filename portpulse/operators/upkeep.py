@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portpulse.functions.numeric import rates_between
 from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.ordered import OrderedGroups, previous
 from portpulse.schemas import COUNTERS, RATES, SERIES
@@ -65,20 +64,22 @@ def rate_changes(samples: DataFrame, offset: int) -> DataFrame:
     is_old = F.col("seq") <= offset
     earliest = usable_samples(samples).where(~is_old).agg(F.min("ts").cast("string")).collect()[0][0]
     cutoff = F.lit(earliest).cast("timestamp_ntz")
-    counters = F.struct(*COUNTERS)
-    series = OrderedGroups.of(
+    affected = OrderedGroups.of(
         trim_before(samples, cutoff), SERIES, ("ts", "seq"), like=samples.where(F.col("ts") >= cutoff)
-    ).scan(old_baseline=previous(F.when(is_old, counters)), new_baseline=previous(counters))
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    sides = (F.col(f"{side}.{rate}").alias(f"{side}_{rate}") for side in ("old", "new") for rate in RATES)
+    )
+    sides = {"old": is_old, "new": F.lit(True)}
+    baselines, rates = {}, {}
+    for side, is_member in sides.items():
+        baselines |= {f"{side}_{name}": previous(F.when(is_member, F.col(name))) for name in COUNTERS}
+        received, sent = (F.try_subtract(name, f"{side}_{name}") for name in COUNTERS)
+        is_valid = is_member & (received >= 0) & (sent >= 0)
+        rates |= {f"{side}_rx_rate": F.when(is_valid, received), f"{side}_tx_rate": F.when(is_valid, sent)}
+    action = F.when(F.isnull("old_rx_rate"), "insert").when(F.isnull("new_rx_rate"), "delete").otherwise("update")
     return (
-        series.with_columns(
-            old=F.when(is_old, rates_between(F.col("old_baseline"), counters)),
-            new=rates_between(F.col("new_baseline"), counters),
-        )
-        .rows.where(~old.eqNullSafe(new))
-        .select("seq", "ts", *SERIES, action.alias("action"), *sides)
+        affected.scan(**baselines)
+        .rows.withColumns(rates)
+        .where("NOT (old_rx_rate <=> new_rx_rate AND old_tx_rate <=> new_tx_rate)")
+        .select("seq", "ts", *SERIES, action.alias("action"), *rates)
     )
 
 

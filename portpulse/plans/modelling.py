@@ -194,7 +194,9 @@ def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_svr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the kernel regressor's cost, epsilon and kernel width, and save the best model."""
-    comparison, best = tuning.tune_svr(_stored_design(spark, data_dir))
-    save_model(spark, SavedModel(best), f"{scratch_folder(spark, 'model')}/tuned.json")
+    """Search the kernel regressor's cost, epsilon and kernel width, and save a full fit with the best setting."""
+    rows = _stored_design(spark, data_dir)
+    comparison, best = tuning.tune_svr(rows)
+    model = svr.fit_svr(training_rows(rows), settings=best)
+    save_model(spark, SavedModel(model), f"{scratch_folder(spark, 'model')}/tuned.json")
     return comparison

@@ -62,10 +62,10 @@ def live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monitor: train on the first half of the log, then report on each row of the second as it arrives."""
     log, folder = tables.counter_log(spark, data_dir), scratch_folder(spark, "monitor")
     is_history = F.col("seq") <= seq_midpoint(log)
-    run = Run(f"{folder}/checkpoint", poll_seconds=None)
+    log_path, model_path, run = f"{folder}/log", f"{folder}/model.json", Run(f"{folder}/checkpoint", poll_seconds=None)
     for rows in (log.where(is_history), log.where(~is_history)):
-        append_counter_log(rows, f"{folder}/log")
-        await_all(monitor.monitor(spark, f"{folder}/log", f"{folder}/model.json", folder, run, numbered=True))
+        append_counter_log(rows, log_path)
+        await_all(monitor.monitor(spark, log_path, model_path, folder, run, numbered=True, partition_seconds=DAY))
     return AppendedTable(spark, f"{folder}/reports", LIVE_REPORTS).read()
 
 

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams cut lineage in every batch; without this the files would pile up for as long as they run.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams build their plans anew in every batch, and noting each column's call site is most of that work in Python.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

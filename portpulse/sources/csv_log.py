@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portpulse.schemas import LOG_FIELDS, LOG_HEADER
@@ -26,14 +26,17 @@ def _schema(numbering: Sequence[str]) -> str:
     return ", ".join([*(f"{name} BIGINT" for name in numbering), *(f"{name} STRING" for name in LOG_HEADER.split(","))])
 
 
-def as_log_lines(rows: DataFrame, numbering: Sequence[str] = NUMBERED) -> DataFrame:
-    """``rows`` under the log's header.
+def _on_one_line(text: Column) -> Column:
+    """Replace line breaks and NULs. The field stays invalid, and large files can still be split among tasks."""
+    for character in "\r\n\0":
+        text = F.replace(text, F.lit(character), F.lit("?"))
+    return text
 
-    A line break or NUL in a text field becomes a question mark. The field stays invalid and
-    the record stays on one line, so that large files can still be split among tasks.
-    """
-    text_fields = {name for name, kind in rows.dtypes if kind == "string"}
-    fields = (F.translate(name, "\r\n\0", "???") if name in text_fields else name for name in LOG_FIELDS)
+
+def as_log_lines(rows: DataFrame, numbering: Sequence[str] = NUMBERED) -> DataFrame:
+    """``rows`` under the log's header, each fit to be written as one line."""
+    kinds = dict(rows.dtypes)
+    fields = (_on_one_line(F.col(name)) if kinds[name] == "string" else name for name in LOG_FIELDS)
     return rows.select(*numbering, *fields).toDF(*numbering, *LOG_HEADER.split(","))
 
 

@@ -43,12 +43,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = _BROADCAST_ROWS) -> Data
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Materialized ``rows`` in at least one partition per core.
+    """``rows``, which are materialized already, in at least one partition per core.
 
     Spark sizes partitions by their bytes, which leaves cores idle when each row takes much computing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else materialize(rows.repartition(cores))
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 @contextmanager

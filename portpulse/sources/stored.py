@@ -14,6 +14,7 @@ from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portpulse.sources.filesystem import FileSystem
@@ -25,6 +26,8 @@ KEEP_VERSIONS = 100
 _BATCH_PREFIX = "batch_id="
 _DATA_PREFIX = "data-"
 _PARTITION = "part"
+# The tasks that share the writing of a partition. Spark merges them if it is small, and adds more if it is large.
+_SALTS = 16
 
 
 def _read_folders(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFrame:
@@ -49,7 +52,11 @@ class AppendedTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add the table's columns of ``rows`` as ``batch`` (default: the next), unless that batch is there."""
-        target = self._folder(max(self.batches(), default=-1) + 1 if batch is None else batch)
+        if batch is None:
+            batch = max(self.batches(), default=-1) + 1
+        elif self._files.exists(self._folder(batch + 1)):
+            raise ValueError(f"{self._path} is past batch {batch}: it belongs to another checkpoint.")
+        target = self._folder(batch)
         if not self._files.exists(target):
             draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
             rows.select(*StructType.fromDDL(self._schema).names).write.parquet(draft)
@@ -179,9 +186,9 @@ class VersionedTable:
         if self._partition_by is None:
             rows.write.parquet(target)
             return {0: folder}
-        # Otherwise every task writes a small file into every partition. Rebalancing splits large partitions.
-        clustered = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
-        clustered.write.partitionBy(_PARTITION).parquet(target)
+        # Without a shuffle, every task of a large job would write a small file into every partition.
+        salted = rows.withColumns({_PARTITION: self._partition_by, "_salt": F.pmod(F.hash(*rows.columns), _SALTS)})
+        salted.hint("rebalance", _PARTITION, "_salt").drop("_salt").write.partitionBy(_PARTITION).parquet(target)
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in self._files.names(target)}
 
     def _remove_own_leftovers(self, version: int, needed: Collection[str]) -> None:
@@ -206,5 +213,7 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job wrote, or of plain Parquet files."""
+    if not FileSystem(spark, path).names(path):
+        raise FileNotFoundError(f"Nothing has been written to {path}.")
     table = VersionedTable(spark, path)
     return spark.read.parquet(path).drop("batch_id") if table.latest_version() is None else table.read()

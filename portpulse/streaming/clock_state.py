@@ -4,8 +4,11 @@ That log has no dates, so any row may sort before rows that are already there. I
 that cleaning the whole log would have given it at the moment it arrived. This does not take the whole
 log: a run of rows that are consecutive by clock matters to its neighbours only through its ``first``
 and ``last`` counters and its last valid ``inner`` rates. Such a summary is a *cell*. The state holds
-one cell per series and second, and one per series and hour, so it stops growing once the clock is
-covered. A batch reads seconds only for the hours it touches.
+one cell per series and second, and one that sums up each *period* of the day, so it stops growing once
+the clock is covered. A batch reads and rewrites seconds only for the periods it touches.
+
+The arrivals of a busy series are cut into *turns*, which are measured side by side. Each turn is given
+the cells as the turns before it will have left them.
 """
 
 from __future__ import annotations
@@ -16,25 +19,77 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portpulse.functions.clock import HOUR
 from portpulse.functions.numeric import rates_between
 from portpulse.operators.ordered import OrderedGroups
 from portpulse.operators.slicing import SLICE, UNSLICED
 from portpulse.schemas import COUNTERS, RATES, SERIES
-from portpulse.sources.scratch import cached
+from portpulse.sources.scratch import materialize
 from portpulse.sources.stored import VersionedTable
 from portpulse.streaming.clock_tasks import MEASURED, measure_arrivals
 from portpulse.streaming.runner import Run
 
 _CELL = (*SERIES, "second_of_day", "first", "last", "inner")
+_COUNTER_PAIR, _RATE_PAIR = "STRUCT<rx_bytes: BIGINT, tx_bytes: BIGINT>", "STRUCT<rx_rate: BIGINT, tx_rate: BIGINT>"
 _STATE = (
-    "datapath BIGINT, port BIGINT, second_of_day INT, first STRUCT<rx_bytes: BIGINT, tx_bytes: BIGINT>, "
-    "last STRUCT<rx_bytes: BIGINT, tx_bytes: BIGINT>, inner STRUCT<rx_rate: BIGINT, tx_rate: BIGINT>, is_hour BOOLEAN"
+    "datapath BIGINT, port BIGINT, second_of_day INT, "
+    f"first {_COUNTER_PAIR}, last {_COUNTER_PAIR}, inner {_RATE_PAIR}, is_summary BOOLEAN"
 )
-# A busy series' arrivals are measured in several turns at once. Stored cells precede them all.
+# Stored cells precede every turn.
 _STORED_TURN = UNSLICED - 1
 
 
+class ClockState:
+    """The cells of every series, partitioned by period. A checkpoint must keep the period it began with."""
+
+    def __init__(self, spark: SparkSession, run: Run, period_seconds: int) -> None:
+        self._period = F.floor(F.col("second_of_day") / period_seconds)
+        self._table = VersionedTable(spark, run.state_path("clock"), _STATE, self._period)
+
+    @contextmanager
+    def advance(self, samples: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Yield the feature rows of a batch's valid ``samples``; once the block has ended well, store their cells."""
+        touched = self._table.partitions_of(samples)
+        seconds = self._table.read(touched, before=batch_id).where(~F.col("is_summary")).select(*_CELL)
+        earlier = set(range(max(touched, default=0))) - touched
+        summaries = self._table.read(earlier, before=batch_id).where("is_summary").select(*_CELL)
+
+        counters = F.struct(*COUNTERS)
+        cells = samples.withColumns({"first": counters, "last": counters, "inner": F.lit(None).cast(_RATE_PAIR)})
+        arrivals = OrderedGroups.of(cells.select(*_CELL, "seq"), SERIES, ("seq",))
+        turns, new_seconds = (_in_turns if arrivals.sliced else _in_one_turn)(arrivals, seconds, summaries)
+        yield _measure(turns)
+
+        new_summaries = _merge(new_seconds, (self._period,), "second_of_day").withColumn("is_summary", F.lit(True))
+        new_cells = new_seconds.withColumn("is_summary", F.lit(False)).unionByName(new_summaries)
+        self._table.publish(new_cells, touched, batch_id)
+
+
+def _in_one_turn(arrivals: OrderedGroups, seconds: DataFrame, summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The input of ``_measure``, and the cells of the touched periods' seconds after the batch."""
+    touched = arrivals.rows.unionByName(seconds, allowMissingColumns=True)
+    turns = touched.unionByName(summaries, allowMissingColumns=True).withColumn("turn", F.lit(UNSLICED))
+    return turns, _merge(touched, ("second_of_day",), "seq").select(*_CELL)
+
+
+def _in_turns(arrivals: OrderedGroups, seconds: DataFrame, summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same where a series is busy. A cell gets a new version with each turn that adds to it."""
+    arriving = arrivals.frame.withColumnRenamed(SLICE, "turn")
+    seconds, summaries = (cells.withColumn("turn", F.lit(_STORED_TURN)) for cells in (seconds, summaries))
+    added = _merge(arriving, ("second_of_day", "turn"), "seq").drop("seq")
+    versions = materialize(_accumulate(added.unionByName(seconds), ("second_of_day",), "turn"))
+
+    # One row per series that was cut, and there are fewer of those than cuts.
+    busy = arriving.where(arrivals.is_hot).groupBy(*SERIES).agg(F.min("turn").alias("low"), F.max("turn").alias("high"))
+    valid_from, valid_to = F.greatest(F.col("turn") + 1, "low"), F.coalesce("next_at", "high", F.lit(UNSLICED))
+    known = (
+        versions.unionByName(summaries, allowMissingColumns=True)
+        .join(F.broadcast(busy), list(SERIES), "left")
+        .where(valid_from <= valid_to)
+        .select(*_CELL, F.explode(F.sequence(valid_from, valid_to)).alias("turn"))
+    )
+    return arriving.unionByName(known, allowMissingColumns=True), versions.where(F.isnull("next_at")).select(*_CELL)
+
+
 def _accumulate(cells: DataFrame, within: Sequence[Column | str], order: str) -> DataFrame:
     """Extend each cell by those before it in its group; ``next_at`` is the ``order`` of the one after it."""
     window = Window.partitionBy(*SERIES, *within).orderBy(order)
@@ -52,61 +107,14 @@ def _accumulate(cells: DataFrame, within: Sequence[Column | str], order: str) ->
 
 def _merge(cells: DataFrame, within: Sequence[Column | str], order: str) -> DataFrame:
     """One cell per group."""
-    return _accumulate(cells, within, order).where(F.col("next_at").isNull()).drop("next_at")
-
-
-def _hand_out(versions: DataFrame, arrivals: OrderedGroups) -> DataFrame:
-    """Give every turn of a series the version of each cell that held when the turn began."""
-    if not arrivals.sliced:
-        return versions.where(F.col("turn") == _STORED_TURN).select(*_CELL, F.lit(UNSLICED).alias("turn"))
-    # One row per series that was cut, and there are fewer of those than cuts.
-    busy_series = arrivals.frame.where(arrivals.is_hot).groupBy(*SERIES)
-    turns = busy_series.agg(F.min(SLICE).alias("low"), F.max(SLICE).alias("high"))
-    start, end = F.greatest(F.col("turn") + 1, "low"), F.coalesce("next_at", "high", F.lit(UNSLICED))
-    return (
-        versions.join(F.broadcast(turns), list(SERIES), "left")
-        .where(start <= end)
-        .select(*_CELL, F.explode(F.sequence(start, end)).alias("turn"))
-    )
-
-
-class ClockState:
-    """The cells of every series, partitioned by hour of the day."""
-
-    def __init__(self, spark: SparkSession, run: Run) -> None:
-        self._hour = F.floor(F.col("second_of_day") / HOUR)
-        self._table = VersionedTable(spark, run.state_path("clock"), _STATE, self._hour)
-
-    @contextmanager
-    def advance(self, samples: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Yield the feature rows of a batch's valid ``samples``; once the block has ended well, store their cells."""
-        hours = self._table.partitions_of(samples)
-        seconds = self._table.read(hours, before=batch_id).where(~F.col("is_hour"))
-        other_hours = self._table.read(set(range(max(hours, default=0))) - hours, before=batch_id).where("is_hour")
-
-        def stored(cells: DataFrame) -> DataFrame:
-            return cells.select(*_CELL, F.lit(_STORED_TURN).alias("turn"))
-
-        arrivals = OrderedGroups.of(samples, SERIES, ("seq",))
-        counters = F.struct(*COUNTERS)
-        turn = F.col(SLICE) if arrivals.sliced else F.lit(UNSLICED)
-        no_rates = F.lit(None).cast(seconds.schema["inner"].dataType)
-        arriving = arrivals.frame.withColumns({"first": counters, "last": counters, "inner": no_rates, "turn": turn})
-        arriving = arriving.select(*_CELL, "turn", "seq")
-        added = _merge(arriving, ("second_of_day", "turn"), "seq").drop("seq")
-
-        with cached(_accumulate(added.unionByName(stored(seconds)), ("second_of_day",), "turn")) as versions:
-            known = _hand_out(versions.unionByName(stored(other_hours), allowMissingColumns=True), arrivals)
-            yield _measure(arriving.unionByName(known, allowMissingColumns=True))
-            final = versions.where(F.col("next_at").isNull()).select(*_CELL)
-            summaries = _merge(final, (self._hour,), "second_of_day").withColumn("is_hour", F.lit(True))
-            self._table.publish(final.withColumn("is_hour", F.lit(False)).unionByName(summaries), hours, batch_id)
+    return _accumulate(cells, within, order).where(F.isnull("next_at")).drop("next_at")
 
 
-def _measure(cells: DataFrame) -> DataFrame:
+def _measure(turns: DataFrame) -> DataFrame:
+    """The feature rows of each turn's samples. Its known cells have no ``seq``, so they sort before them."""
     order = (*SERIES, "turn", "seq", "second_of_day")
     pairs = {"first": COUNTERS, "last": COUNTERS, "inner": RATES}
     fields = (F.col(pair)[name].alias(f"{pair}_{name}") for pair, names in pairs.items() for name in names)
-    flat = cells.select(*order, *fields)
+    flat = turns.select(*order, *fields)
     schema = ", ".join(f"{name} BIGINT" for name in MEASURED.names)
     return flat.repartition(*SERIES, "turn").sortWithinPartitions(*order).mapInArrow(measure_arrivals, schema)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from portpulse.functions.clock import MINUTE
 from portpulse.jobs.ingest import number_lines
 from portpulse.jobs.training import ensure_live_model
 from portpulse.models.scoring import LIVE_REPORTS, live_report
@@ -22,9 +25,17 @@ from portpulse.streaming.runner import Run
 
 POLLS = "added BIGINT, next_seq BIGINT"
 
+_log = logging.getLogger(__name__)
+
 
 def monitor(
-    spark: SparkSession, log_path: str, model_path: str, output: str, run: Run, numbered: bool = False
+    spark: SparkSession,
+    log_path: str,
+    model_path: str,
+    output: str,
+    run: Run,
+    numbered: bool = False,
+    partition_seconds: int = 15 * MINUTE,
 ) -> StreamingQuery:
     """Append predicted bytes, actual bytes and status of each new log row to ``output/reports``.
 
@@ -36,7 +47,8 @@ def monitor(
     saved = load_model(spark, model_path)
     reports = AppendedTable(spark, f"{output}/reports", LIVE_REPORTS)
     polls = AppendedTable(spark, f"{output}/polls", POLLS)
-    state, next_seq = ClockState(spark, run), VersionedValue(spark, run.state_path("next_seq"))
+    state = ClockState(spark, run, partition_seconds)
+    next_seq = VersionedValue(spark, run.state_path("next_seq"))
     is_news = F.col("seq") >= saved.next_seq
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -48,6 +60,7 @@ def monitor(
                 if added:
                     reports.append(live_report(saved.model, features.where(is_news)), batch_id)
                     polls.append(local_table(spark, [(added, reached)], POLLS), batch_id)
+                    _log.info("Reported on %d new log rows", added)
         next_seq.publish(reached, batch_id)
 
     stream = stream_counter_log(spark, log_path) if numbered else stream_folder_lines(spark, log_path)

@@ -43,7 +43,13 @@ class Run:
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a query that passes every batch and its id to ``handle``."""
-        return self.start(stream.writeStream.foreachBatch(handle))
+
+        def handle_sized(batch: DataFrame, batch_id: int) -> None:
+            # In the stream's own session only: a small cached batch then takes few tasks and writes few files.
+            batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+            handle(batch, batch_id)
+
+        return self.start(stream.writeStream.foreachBatch(handle_sized))
 
 
 def await_all(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:

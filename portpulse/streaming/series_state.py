@@ -65,7 +65,8 @@ class SeriesState:
         both = usable_samples(batch).unionByName(known, allowMissingColumns=True)
         accepted = drop_late_samples(OrderedGroups.of(both, SERIES, ("seq",), like=batch))
         valid = {rate: F.when(has_valid_rates(), F.col(rate)).otherwise(F.col(f"last_{rate}")) for rate in RATES}
-        with cached(self._set_flags(lag_features(counter_deltas(accepted, "ts").with_columns(**valid))).rows) as rows:
+        series = self._set_flags(lag_features(counter_deltas(accepted, "ts").with_columns(**valid)))
+        with cached(series.rows.drop("newest_ts", "since", "last_rx_rate", "last_tx_rate")) as rows:
             yield rows
             self._table.publish(self._latest_values(rows), version=batch_id)
 

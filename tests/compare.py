@@ -18,9 +18,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, absolute: float = 1e-9) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table, absolute: float = 1e-9) -> None:
     """Same columns, types and rows in any order. Only doubles may differ, and only by their last digits."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     order = [(f.name, "ascending") for f in sorted(found.schema, key=lambda f: pa.types.is_floating(f.type))]

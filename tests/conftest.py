@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from portpulse.operators.slicing import MIN_HOT_ROWS_SETTING
 from portpulse.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.running import EAGER_SLICING, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,9 +17,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # This zone skips an hour within the tables' dates, so any result that depends on the zone shows.
             "spark.sql.session.timeZone": "Europe/Berlin",
         },
@@ -49,7 +49,5 @@ def either_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def eager_slicing(spark: SparkSession) -> Iterator[None]:
-    """Treat even small groups as oversized, so that tests cross the seams between slices."""
-    spark.conf.set(MIN_HOT_ROWS_SETTING, "8")
-    yield
-    spark.conf.unset(MIN_HOT_ROWS_SETTING)
+    with settings(spark, EAGER_SLICING):
+        yield

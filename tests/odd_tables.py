@@ -34,6 +34,8 @@ _SERIES_SIZES = {
     (6, 1): 60,
 }
 _IDLE_SERIES = (6, 1)
+# The oldest events arrive last, and leave these switches connected.
+_LAST_EVENTS = [(_START, BUSY_SWITCH, "MAIN"), (_START, 2, "MAIN"), (_START, 2, "CONFIG")]
 _PAUSES = [0, 1e-6, 2.5, 5, 5, 5, 5, 5, 5, 5, 7.5, 10, 15, 55, 60, 300, 600]
 _LOADS = [(0, 0, 1, 60, 4_000, 499_999), (500_000, 3_000_000, 49_999_999), (50_000_000, 70_000_000, 900_000_000)]
 _JUNK = [None, "", " ", "NaN", "inf", "12.5", "0x1F", "12d", "١٢", str(2**63), "1e999999999", 'a"b', "a\\", "x" * 300]
@@ -66,7 +68,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
     tables = {
         "port_stats": _numbered(random, [_with_nulls(random, sample) for sample in _as_delivered(random, samples)]),
         "port_replies": replies + random.choices(replies, k=20) + [replies[5]] * 60,
-        "switch_events": _numbered(random, _as_delivered(random, _events(random, samples))),
+        "switch_events": _numbered(random, _as_delivered(random, _events(random, samples)) + _LAST_EVENTS),
         "counter_log": _numbered(random, [_as_text(random, sample) for sample in _as_delivered(random, samples)]),
         "log_files": list(_files(random, _as_delivered(random, samples))),
     }
@@ -144,8 +146,8 @@ def _files(random: Random, samples: list[tuple]) -> Iterator[tuple]:
     names = ["b.csv", "B.csv", "é.csv", "a 1+2.csv", "z.csv", "10.csv", "9.csv"]
     ends = [500, 501, 700, 900, 1_000, 1_100, len(samples)]
     for name, start, end in zip(names, [0, *ends], ends, strict=False):
-        lines = [",".join(field or "" for field in _as_text(random, sample)) for sample in samples[start:end]]
-        damaged = (random.choice([line] * 40 + ["", " ", LOG_HEADER, line[:12], line * 2, line + ","]) for line in lines)
+        rows = [",".join(field or "" for field in _as_text(random, sample)) for sample in samples[start:end]]
+        damaged = (random.choice([row] * 40 + ["", " ", LOG_HEADER, row[:12], row * 2, row + ","]) for row in rows)
         text = random.choice(["\r\n", "\n", "\r"]).join([*random.choice([[LOG_HEADER], []]), *damaged])
         modified_at = samples[end - 1][0].replace(microsecond=0)
         yield name, modified_at, text + random.choice(["", "\n"])

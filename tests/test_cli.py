@@ -58,7 +58,8 @@ def test_watching_one_file_that_grows_in_place(spark, tmp_path):
             file.write(log_lines(seconds))
         portpulse("watch", "--once", log=log, model=model, output=output)
     reports = read_table(spark, str(output))
-    assert rows_of(reports, "seq", "actual", "status") == [(24, 47e6, "High"), (25, 49e6, "High"), (26, 51e6, "Congested")]
+    expected = [(24, 47_000_000, "High"), (25, 49_000_000, "High"), (26, 51_000_000, "Congested")]
+    assert rows_of(reports, "seq", "actual", "status") == expected
     assert all(row.predicted == pytest.approx(row.actual, rel=0.02) for row in reports.collect())
 
 

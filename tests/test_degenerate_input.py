@@ -8,11 +8,10 @@ import pytest
 
 from portpulse.models.design import NotEnoughData
 from portpulse.plans import forecasts, modelling
-from portpulse.plans.catalog import named_queries
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.odd_tables import write_tables
+from tests.running import QUERIES, run_selected_queries
 
-QUERIES = named_queries()
 # Of the queries without SQL, these return no rows for empty tables; the others have no model to show.
 EMPTY_WITHOUT_ROWS = {
     "approx_rate_quantiles",
@@ -35,16 +34,20 @@ def idle_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("idle"), port_stats=samples)
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected_queries(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    query = QUERIES[name]
-    if query.sql:
-        assert_same_table(query.run(spark, empty_dir), run_sql(empty_dir, query.sql))
+def test_empty_tables(empty_results, empty_dir, name):
+    if sql := QUERIES[name].sql:
+        assert_same_table(empty_results[name].result(), run_sql(empty_dir, sql))
     elif name in EMPTY_WITHOUT_ROWS:
-        assert query.run(spark, empty_dir).collect() == []
+        assert empty_results[name].result().num_rows == 0
     else:
         with pytest.raises(NotEnoughData, match="No training rows"):
-            query.run(spark, empty_dir)
+            empty_results[name].result()
 
 
 @pytest.mark.parametrize(

@@ -19,7 +19,7 @@ from portpulse.sources.csv_log import NUMBERED, PLAIN, append_counter_log, read_
 from portpulse.sources.log_files import table_lines
 from portpulse.sources.stored import read_table
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.stops import stopped_before
+from tests.running import settings, stopped_before
 
 
 @pytest.fixture
@@ -53,7 +53,8 @@ def test_appending_to_a_log_keeps_earlier_lines_and_no_header_reads_back(spark,
 def test_bad_log_rows_are_quarantined_as_they_were_logged(spark, odd_dir, log, path):
     ingest.sort_out_log(log, f"{path}/good", f"{path}/bad")
     good = f"WITH {VALIDATED} SELECT * EXCLUDE verdict FROM validated WHERE verdict = 'ok'"
-    bad = f"WITH {VALIDATED} SELECT l.*, verdict FROM counter_log l JOIN validated USING (seq) WHERE verdict LIKE 'bad%'"
+    bad = f"""WITH {VALIDATED}
+    SELECT l.*, verdict FROM counter_log l JOIN validated USING (seq) WHERE verdict LIKE 'bad%'"""
     assert_same_table(read_table(spark, f"{path}/good"), run_sql(odd_dir, good))
     assert_same_table(read_table(spark, f"{path}/bad"), run_sql(odd_dir, bad))
 
@@ -87,11 +88,8 @@ def test_an_import_counts_each_file_once_across_stops_and_reruns(spark, odd_dir,
 
 
 def test_the_rate_table_is_stored_in_index_order(spark, samples, path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         files = sorted(features.publish_indexed_rates(samples, path).inputFiles())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     indexes = [index for file in files for index in pq.read_table(urlparse(file).path)["time_index"].to_pylist()]
     assert len(files) > 1
     assert indexes == list(range(len(indexes)))

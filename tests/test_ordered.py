@@ -26,7 +26,7 @@ def rows(spark):
 
 def all_scans(groups):
     value = F.col("value")
-    first = groups.scan(before=previous(value), total=running_sum(value), top=running_max(value), whole=group_sum(value))
+    first = groups.scan(last=previous(value), total=running_sum(value), top=running_max(value), all=group_sum(value))
     return first.where(F.col("total") % 3 != 0).scan(history=recent(F.col("id"), 40)).rows
 
 

@@ -148,7 +148,8 @@ def test_training_compares_four_models_and_replaces_the_results_file(spark, data
     assert scores.is_best.tolist() == (scores.mae == scores.mae.min()).tolist()
 
     saved = pd.read_csv(results)
-    assert (saved.columns.tolist(), saved.Model.tolist()) == (["Model", "MAE", "R2", "TrainTime"], scores.model.tolist())
+    assert saved.columns.tolist() == ["Model", "MAE", "R2", "TrainTime"]
+    assert saved.Model.tolist() == scores.model.tolist()
     assert_allclose(saved[["MAE", "R2", "TrainTime"]], scores[["mae", "r2", "train_time"]])
     assert all(text in caplog.text for text in (f"'train': {len(train)}", "Target:", "Best model:"))
 

@@ -29,6 +29,7 @@ from portpulse.schemas import LAGS, LOG_HEADER, RATES
 from portpulse.sources import tables
 from portpulse.sources.local import local_table
 from tests.compare import rows_of
+from tests.running import settings
 
 WORKED_LOG = f"""{LOG_HEADER}
 10:00:00,1,1,1000,100
@@ -137,11 +138,8 @@ def test_lines_are_numbered_by_file_time_and_name_even_when_a_file_is_split(spar
         lines = [LOG_HEADER, "", *(f'1:2:3,"1,1,{number},0' for number in numbers), LOG_HEADER]
         (tmp_path / name).write_bytes(ending.join(lines).encode())
         os.utime(tmp_path / name, (written, written))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         numbered = rows_of(open_log(spark, str(tmp_path)), "seq", "rx_bytes")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert numbered == [(number, str(number)) for number in range(905)]
 
 

@@ -8,7 +8,10 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from portpulse.operators.rates import feature_table, sample_series
 from portpulse.plans import congestion, forecasts, logs, modelling, samples, switches, traffic
+from portpulse.schemas import SERIES
+from portpulse.sources import tables
 
 
 def plan_of(table):
@@ -55,7 +58,14 @@ def test_slicing_a_busy_port_adds_no_shuffle_or_sort_of_the_table(spark, odd_dir
     assert [steps.count(step) for step in ("Exchange", "Sort", "BroadcastHashJoin")] == [1, 1, 2]
 
 
-@pytest.mark.parametrize("query", [switches.poll_gaps, switches.samples_by_switch_state, switches.switch_session_traffic])
+def test_samples_bucketed_by_series_need_no_shuffle_at_all(spark, data_dir):
+    tables.port_stats(spark, data_dir).write.bucketBy(4, *SERIES).saveAsTable("bucketed_samples")
+    assert "Exchange" not in steps_of(feature_table(sample_series(spark.table("bucketed_samples"))))
+
+
+@pytest.mark.parametrize(
+    "query", [switches.poll_gaps, switches.samples_by_switch_state, switches.switch_session_traffic]
+)
 def test_samples_meet_events_without_a_join(spark, data_dir, query):
     assert not [step for step in steps_of(query(spark, data_dir)) if re.search("Join|Cartesian", step)]
 

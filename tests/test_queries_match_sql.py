@@ -4,26 +4,36 @@ from __future__ import annotations
 
 import pytest
 
-from portpulse.plans.catalog import named_queries
 from tests.compare import assert_same_table, run_sql
+from tests.running import EAGER_SLICING, QUERIES, run_selected_queries, settings
 
-QUERIES = {name: query for name, query in named_queries().items() if query.sql}
+WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 
 # Its error is the root of a difference of moments, which keeps half of a double's digits near zero.
 ABSOLUTE_ERRORS = {"per_port_models": 1e-6}
 
 
-def assert_matches_sql(spark, folder, name):
-    query = QUERIES[name]
-    assert_same_table(query.run(spark, folder), run_sql(folder, query.sql), ABSOLUTE_ERRORS.get(name, 1e-9))
+@pytest.fixture(scope="module")
+def realistic_results(request, spark, data_dir):
+    return run_selected_queries(request, spark, data_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_realistic_tables(spark, data_dir, name):
-    assert_matches_sql(spark, data_dir, name)
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with settings(spark, EAGER_SLICING):
+        return run_selected_queries(request, spark, odd_dir)
 
 
-@pytest.mark.usefixtures("eager_slicing")
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_with_a_sliced_busy_key(spark, odd_dir, name):
-    assert_matches_sql(spark, odd_dir, name)
+def assert_matches_sql(results, folder, name):
+    assert_same_table(results[name].result(), run_sql(folder, QUERIES[name].sql), ABSOLUTE_ERRORS.get(name, 1e-9))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_realistic_tables(realistic_results, data_dir, name):
+    assert_matches_sql(realistic_results, data_dir, name)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_odd_tables_with_a_sliced_busy_key(odd_results, odd_dir, name):
+    assert_matches_sql(odd_results, odd_dir, name)
+    assert odd_results[name].result().num_rows > 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from portpulse.sources.scratch import materialize, scratch_folder
 from portpulse.sources.stored import AppendedTable, VersionedTable, VersionedValue, publish_table, read_table
-from tests.stops import stopped_before
+from tests.running import stopped_before
 
 
 def ids(table):
@@ -26,6 +26,8 @@ def test_a_batch_is_appended_once_and_a_failed_one_leaves_no_rows(spark, tmp_pat
     table.append(spark.range(7, 8))
     assert table.batches() == [0, 1]
     assert ids(table.read()) == ids(read_table(spark, str(tmp_path))) == [0, 1, 7]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.append(spark.range(1), 0)
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from portpulse.functions.clock import DAY
+from portpulse.functions.clock import HOUR
 from portpulse.jobs import training
 from portpulse.models.store import load_model
 from portpulse.operators.cleaning import parse_log
@@ -28,7 +28,7 @@ from portpulse.streaming.monitor import monitor
 from portpulse.streaming.runner import Run, await_all, stream_parquet
 from tests import brute_force
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.stops import stopped_before
+from tests.running import stopped_before
 
 EVENT_CUTS = (500, 1_000)
 
@@ -116,7 +116,7 @@ def test_late_and_redelivered_replies_make_the_same_stretches(spark, odd_dir, wi
 def test_first_replies_match_whichever_side_arrives_first(spark, odd_dir, with_a_crash):
     latest_first = in_thirds(tables.switch_events(spark, odd_dir), EVENT_CUTS)[::-1]
     answers = shuffled_and_overlapping(tables.port_replies(spark, odd_dir))
-    output = with_a_crash(partial(replies.stream_first_replies, partition_seconds=DAY // 48), latest_first, answers)
+    output = with_a_crash(partial(replies.stream_first_replies, partition_seconds=HOUR // 2), latest_first, answers)
     assert_same_table(read_table(spark, output), run_sql(odd_dir, streams.STREAM_FIRST_REPLY_SQL))
 
 
@@ -143,14 +143,15 @@ def test_each_log_row_is_measured_against_the_log_as_it_was_on_arrival(spark, od
         request.getfixturevalue("eager_slicing")
     samples, found = parse_log(tables.counter_log(spark, odd_dir)).where("verdict = 'ok'"), []
     for batch_id, batch in enumerate(in_thirds(samples)):
-        with ClockState(spark, run).advance(batch, batch_id) as features:
+        with ClockState(spark, run, HOUR).advance(batch, batch_id) as features:
             found += rows_of(features)
     assert found == [(seq, *values) for seq, values in brute_force.features_on_arrival(odd_dir).items()]
 
 
 def test_the_monitor_reports_the_second_half_of_the_log(spark, data_dir):
     midpoint = run_sql(data_dir, "SELECT (min(seq) + max(seq)) // 2 FROM counter_log")[0][0].as_py()
-    expected = [(seq, *values[:3]) for seq, values in brute_force.features_on_arrival(data_dir).items() if seq > midpoint]
+    on_arrival = brute_force.features_on_arrival(data_dir)
+    expected = [(seq, *values[:3]) for seq, values in on_arrival.items() if seq > midpoint]
     reports = streams.live_monitor(spark, data_dir)
     assert rows_of(reports, "seq", "datapath", "port", "actual") == expected
     found = reports.toPandas()
