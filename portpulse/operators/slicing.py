@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from portpulse.session import shuffle_tasks
+
 # The column that numbers the slices of a group in rising order, and its value in groups that are left whole.
 SLICE, UNSLICED = "_slice", -1
 
@@ -72,19 +74,13 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     return Slicing(group.isin(list(cuts_by_group)), point, levels)
 
 
-def _most_tasks(spark: SparkSession) -> int:
-    """Over how many tasks the session spreads a large shuffle."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(_MIN_TASKS, min(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS))
-
-
 def _measure(rows: DataFrame, group: Column) -> tuple[float, int]:
     """One task's fair share of the rows, and an upper bound on the largest group.
 
     Groups are counted by hash bucket, so the counters stay few however many groups there are.
     """
     spark = rows.sparkSession
-    most_tasks = _most_tasks(spark)
+    most_tasks = max(_MIN_TASKS, min(shuffle_tasks(spark), _MAX_TASKS))
     sizes = [size for _, size in rows.groupBy(F.pmod(group, most_tasks * _SLICES_PER_TASK)).count().collect()]
     tasks = max(_MIN_TASKS, min(sum(sizes) // _ROWS_PER_TASK, most_tasks))
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))

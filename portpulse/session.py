@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and what jobs need to know of any session."""
 
 from __future__ import annotations
 
@@ -19,3 +19,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session. Sizing, and the master unless one is given, are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("portpulse").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a large shuffle."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

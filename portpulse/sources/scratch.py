@@ -19,7 +19,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and context.master.partition("[")[0] != "local":
+        if shared is None and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="portpulse-"))
     return context.getCheckpointDir()

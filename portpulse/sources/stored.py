@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from portpulse.session import shuffle_tasks
 from portpulse.sources.filesystem import FileSystem
 from portpulse.sources.local import local_table
 
@@ -27,7 +28,7 @@ _BATCH_PREFIX = "batch_id="
 _DATA_PREFIX = "data-"
 _PARTITION = "part"
 # The tasks that share the writing of a partition. Spark merges them if it is small, and adds more if it is large.
-_SALTS = 16
+_SALTS = 32
 
 
 def _read_folders(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFrame:
@@ -186,9 +187,12 @@ class VersionedTable:
         if self._partition_by is None:
             rows.write.parquet(target)
             return {0: folder}
-        # Without a shuffle, every task of a large job would write a small file into every partition.
-        salted = rows.withColumns({_PARTITION: self._partition_by, "_salt": F.pmod(F.hash(*rows.columns), _SALTS)})
-        salted.hint("rebalance", _PARTITION, "_salt").drop("_salt").write.partitionBy(_PARTITION).parquet(target)
+        placed = rows.withColumn(_PARTITION, self._partition_by)
+        if shuffle_tasks(self._spark) > _SALTS:
+            # Otherwise each of these many tasks would write a small file into every partition.
+            salted = placed.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
+            placed = salted.hint("rebalance", _PARTITION, "_salt").drop("_salt")
+        placed.write.partitionBy(_PARTITION).parquet(target)
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in self._files.names(target)}
 
     def _remove_own_leftovers(self, version: int, needed: Collection[str]) -> None:
