@@ -16,11 +16,11 @@ from portpulse.models.store import load_model
 from portpulse.operators.accounting import seq_range
 from portpulse.operators.cleaning import parse_log
 from portpulse.operators.rates import features_since, log_series, sample_series
-from portpulse.schemas import FEATURE_ROWS
+from portpulse.schemas import BEFORE_FIRST_SEQ, FEATURE_ROWS
 from portpulse.sources.stored import AppendedTable
 
 
-def poll_features(samples: DataFrame, path: str, first_offset: int = -1) -> DataFrame:
+def poll_features(samples: DataFrame, path: str, first_offset: int = BEFORE_FIRST_SEQ) -> DataFrame:
     """Append and return the feature rows of the dated samples that arrived since the last poll."""
     table = AppendedTable(samples.sparkSession, path, FEATURE_ROWS)
     return _poll(samples, table, first_offset, lambda offset: features_since(sample_series(samples), offset))

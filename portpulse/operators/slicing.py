@@ -47,6 +47,7 @@ class Slicing:
         """Add ``SLICE``, the number of cuts at or before each row of a hot group."""
         point, node = F.col("_point"), F.col(SLICE)
         search = rows.withColumns({"_point": F.when(self.is_hot, self.point), SLICE: F.when(self.is_hot, 0)})
+        # One projection per level keeps the search in compiled code, which a lambda would leave.
         for level in self.levels:
             search = search.withColumn(SLICE, 2 * node + F.when(F.get(level, node) <= point, 1).otherwise(0))
         return search.withColumn(SLICE, F.coalesce(node, F.lit(UNSLICED))).drop("_point")
@@ -67,6 +68,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
         return None
 
     def level(stride: int) -> Column:
+        # Spark folds this into one array literal; F.lit takes no structs, and would make a call per element.
         text = ",".join(cuts[stride - 1 :: 2 * stride])
         return F.from_json(F.lit(f"[{text}]"), ArrayType(points.schema["point"].dataType), _JSON_OPTIONS)
 

@@ -10,6 +10,8 @@ LAGS = ("rx_rate_lag1", "tx_rate_lag1")
 MANAGEMENT_PORT = 4294967294
 # Seconds between two polls of a switch.
 POLL_SECONDS = 5
+# Below the seq of any row.
+BEFORE_FIRST_SEQ = -(2**63)
 # The two connection states that matter: a switch is ready to be polled, or it is gone.
 CONNECTED, DISCONNECTED = "MAIN", "DEAD"
 

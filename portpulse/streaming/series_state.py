@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.ordered import OrderedGroups
 from portpulse.operators.rates import counter_deltas, drop_late_samples, has_valid_rates, lag_features
-from portpulse.schemas import COUNTERS, RATES, SERIES
+from portpulse.schemas import BEFORE_FIRST_SEQ, COUNTERS, RATES, SERIES
 from portpulse.sources.scratch import cached
 from portpulse.sources.stored import VersionedTable
 from portpulse.streaming.runner import Run
@@ -71,7 +71,7 @@ class SeriesState:
             self._table.publish(self._latest_values(rows), version=batch_id)
 
     def _latest_values(self, rows: DataFrame) -> DataFrame:
-        arrival = F.coalesce("seq", F.lit(-(2**63)))
+        arrival = F.coalesce("seq", F.lit(BEFORE_FIRST_SEQ))
 
         def latest(name: str) -> Column:
             return F.max_by(name, F.when(F.col(name).isNotNull(), arrival))

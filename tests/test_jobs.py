@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from portpulse.jobs import features, ingest, polling, upkeep
@@ -95,6 +96,19 @@ def test_the_rate_table_is_stored_in_index_order(spark, samples, path):
     assert indexes == list(range(len(indexes)))
 
 
+@pytest.mark.usefixtures("eager_slicing")
+def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, odd_dir, samples, path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    samples.repartition(3).write.parquet(f"{path}/samples")
+    unreliable = spark.read.parquet(f"{path}/samples").mapInArrow(fail_at_first, samples.schema)
+    indexed = features.publish_indexed_rates(unreliable, f"{path}/rates")
+    assert_same_table(indexed, run_sql(odd_dir, sample_queries.INDEXED_RATES_SQL))
+
+
 def test_the_offset_advances_even_if_no_new_row_survives(spark, samples, path):
     early = samples.where("seq < 1000")
     first = rows_of(polling.poll_features(early, path))
