@@ -20,6 +20,7 @@ from portpulse.models.scoring import status_report
 from portpulse.models.store import SavedModel, load_model, save_model
 from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.ordered import OrderedGroups, previous
+from portpulse.operators.rates import lag_features
 from portpulse.schemas import COUNTERS, FEATURE_ROWS, PORT_STATS, SERIES
 from portpulse.sources.stored import AppendedTable, VersionedTable, VersionedValue
 from portpulse.streaming.runner import Run
@@ -40,7 +41,7 @@ WINDOWS = (
 def stream_features(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Append the feature row of every new sample that has one."""
     spark = samples.sparkSession
-    state, features = SeriesState(spark, run), AppendedTable(spark, output, FEATURE_ROWS)
+    state, features = SeriesState(spark, run, extend=lag_features), AppendedTable(spark, output, FEATURE_ROWS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with state.advance(batch, batch_id) as rows:
@@ -52,7 +53,7 @@ def stream_features(samples: DataFrame, output: str, run: Run) -> StreamingQuery
 def stream_status(samples: DataFrame, output: str, run: Run, model_path: str) -> StreamingQuery:
     """Append a status report per new feature row, using a saved model. Its history is context and is not reported."""
     spark = samples.sparkSession
-    state, reports = SeriesState(spark, run), AppendedTable(spark, output, STATUS_REPORTS)
+    state, reports = SeriesState(spark, run, extend=lag_features), AppendedTable(spark, output, STATUS_REPORTS)
     saved = load_model(spark, model_path)
     is_reported = is_new_feature_row() & (F.col("seq") >= saved.next_seq)
 
@@ -72,7 +73,8 @@ def _track_alerts(series: OrderedGroups) -> OrderedGroups:
         .when(F.col("rx_rate") < HIGH_BYTES, False)
     )
     return (
-        series.with_columns(congested_twice=F.when(~is_new(), F.col("congested_twice")).when(is_new_rate(), twice))
+        lag_features(series)
+        .with_columns(congested_twice=F.when(~is_new(), F.col("congested_twice")).when(is_new_rate(), twice))
         .scan(twice_before=previous(F.col("congested_twice")))
         .with_columns(alerting=alerting)
         .scan(was_alerting=previous(F.col("alerting")))
@@ -129,7 +131,7 @@ def stream_window_traffic(samples: DataFrame, output: str, run: Run, partition_s
 def stream_refit(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
     """After each batch, save to the file ``output`` the least-squares model of all feature rows so far."""
     spark = samples.sparkSession
-    state, learned = SeriesState(spark, run), VersionedValue(spark, run.state_path("moments"))
+    state, learned = SeriesState(spark, run, extend=lag_features), VersionedValue(spark, run.state_path("moments"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with state.advance(batch, batch_id) as rows:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.ordered import OrderedGroups
-from portpulse.operators.rates import counter_deltas, drop_late_samples, has_valid_rates, lag_features
+from portpulse.operators.rates import counter_deltas, drop_late_samples, has_valid_rates
 from portpulse.schemas import BEFORE_FIRST_SEQ, COUNTERS, RATES, SERIES
 from portpulse.sources.scratch import cached
 from portpulse.sources.stored import VersionedTable
@@ -40,8 +40,8 @@ def is_new_feature_row() -> Column:
 class SeriesState:
     """One row per series: its last accepted sample, its last valid rates and a job's own boolean ``flags``.
 
-    ``set_flags`` works the flags out for a batch's rows. A series is never forgotten, however long it
-    stays silent.
+    ``extend`` adds what the job needs to a batch's rates, such as lags or the flags. A series is never
+    forgotten, however long it stays silent.
     """
 
     def __init__(
@@ -49,9 +49,9 @@ class SeriesState:
         spark: SparkSession,
         run: Run,
         flags: Sequence[str] = (),
-        set_flags: Callable[[OrderedGroups], OrderedGroups] = lambda series: series,
+        extend: Callable[[OrderedGroups], OrderedGroups] = lambda series: series,
     ) -> None:
-        self._flags, self._set_flags = flags, set_flags
+        self._flags, self._extend = flags, extend
         schema = ", ".join([_STATE, *(f"{flag} BOOLEAN" for flag in flags)])
         self._table = VersionedTable(spark, run.state_path("series"), schema)
 
@@ -59,13 +59,13 @@ class SeriesState:
     def advance(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Yield each series' state row and accepted samples; once the block has ended well, store the new state.
 
-        The samples have rates and lags. Rates are null where they are not valid, so that scans pass over them.
+        The samples' rates are null where they are not valid, so that scans pass over them.
         """
         known = self._table.read(before=batch_id)
         both = usable_samples(batch).unionByName(known, allowMissingColumns=True)
         accepted = drop_late_samples(OrderedGroups.of(both, SERIES, ("seq",), like=batch))
         valid = {rate: F.when(has_valid_rates(), F.col(rate)).otherwise(F.col(f"last_{rate}")) for rate in RATES}
-        series = self._set_flags(lag_features(counter_deltas(accepted, "ts").with_columns(**valid)))
+        series = self._extend(counter_deltas(accepted, "ts").with_columns(**valid))
         with cached(series.rows.drop("newest_ts", "since", "last_rx_rate", "last_tx_rate")) as rows:
             yield rows
             self._table.publish(self._latest_values(rows), version=batch_id)

@@ -72,6 +72,49 @@ def test_keeping_tables_current(spark, odd_dir, tmp_path, capsys):
     assert 0 < read_table(spark, str(polls)).count() < merged
 
 
+@pytest.fixture(scope="module")
+def places(spark, odd_dir, tmp_path_factory):
+    """One input of every kind."""
+    folder = tmp_path_factory.mktemp("inputs")
+    readers = {"samples": tables.port_stats, "replies": tables.port_replies, "events": tables.switch_events}
+    for name, read in readers.items():
+        read(spark, odd_dir).write.parquet(str(folder / name))
+    (folder / "log").mkdir()
+    (folder / "log" / "counters.csv").write_text(log_lines(range(9)))
+    portpulse("fit", log=folder / "log", model=folder / "model", estimator="linear")
+    return {name: folder / name for name in (*readers, "log", "model")}
+
+
+@pytest.mark.parametrize(
+    ("line", "written"),
+    [
+        ("features --log={log} --output={out}/a", "a"),
+        ("validate --log={log} --output={out}/a --quarantine={out}/b", "a"),
+        ("import-logs --log={log} --output={out}", "samples"),
+        ("status --replies={replies} --log={out}/log --save={out}/a", "a"),
+        ("load-replies --replies={replies} --output={out}/a", "a"),
+        ("compact --samples={samples} --output={out}/a", "a"),
+        ("refresh-rates --samples={samples} --output={out}/a", "a"),
+        ("index-rates --samples={samples} --output={out}/a", "a"),
+        ("poll-features --samples={samples} --output={out}/a", "a"),
+        ("score --samples={samples} --model={model} --output={out}/a", "a"),
+        ("stream-status --samples={samples} --model={model} --output={out}/a --checkpoint={out}/b --once", "a"),
+        ("stream-first-replies --events={events} --replies={replies} --output={out}/a --checkpoint={out} --once", "a"),
+        ("stream-arrivals --log={log} --output={out}/a --checkpoint={out}/b --once", "a"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_a_command_writes_a_table_that_can_be_shown(spark, places, tmp_path, capsys, line, written):
+    main([word.format(**places, out=tmp_path) for word in line.split()])
+    table = read_table(spark, str(tmp_path / written))
+    assert not table.isEmpty()
+    capsys.readouterr()
+    portpulse("unused-folders", table=tmp_path / written)
+    assert capsys.readouterr().out == ""
+    portpulse("show", table=tmp_path / written)
+    assert table.columns[-1] in capsys.readouterr().out
+
+
 def test_a_streaming_job_by_name(spark, odd_dir, tmp_path):
     tables.port_stats(spark, odd_dir).write.parquet(f"{tmp_path}/source")
     portpulse("stream", "--once", job="board", **{name: tmp_path / name for name in ("source", "output", "checkpoint")})
