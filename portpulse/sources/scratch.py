@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portpulse.sources.filesystem import FileSystem
+
+Store = Callable[[DataFrame], DataFrame]
+
 # A few tens of megabytes of narrow rows.
-_BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 500_000
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -36,10 +42,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = _BROADCAST_ROWS) -> DataFrame:
-    """Materialize and count ``rows``. A join broadcasts them if they are few, and shuffles both sides otherwise."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: later reads prune its columns and count it from its footers.
+
+    The shuffle files that led to the table are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = folder or scratch_folder(spark, "table")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A ``store`` for the steps inside one operator, whose tables are removed at the end of the block."""
+    root = scratch_folder(spark, "work")
+    try:
+        yield lambda rows: store(rows, f"{root}/{uuid.uuid4().hex}")
+    finally:
+        FileSystem(spark, root).remove(root)
+
+
+def sized_for_join(stored: DataFrame, max_rows: int = BROADCAST_ROWS, like: DataFrame | None = None) -> DataFrame:
+    """Count rows that are cheap to read again. A join broadcasts them if they are few, and else shuffles both sides.
+
+    Where the rows hold lists, ``like`` is counted in their place: a table with at least one row per element.
+    """
+    return stored.hint("broadcast" if (stored if like is None else like).count() <= max_rows else "merge")
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``sized_for_join`` for rows that are yet to be computed."""
+    return sized_for_join(materialize(rows), max_rows)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
