@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.clock import MINUTE
 from portpulse.operators.ordered import OrderedGroups, group_sum, recent, running_sum
+from portpulse.operators.repair import as_intervals, repaired_rates
 from portpulse.operators.traffic import resample
 from portpulse.schemas import RATES, SERIES
 from portpulse.sources.local import local_table
@@ -40,14 +41,15 @@ def port_percentiles(rates: OrderedGroups, percents: Sequence[int] = (50, 95, 99
     )
 
 
-def burstable_rates(rates: OrderedGroups, percent: int = 95, bucket_seconds: int = 5 * MINUTE) -> DataFrame:
+def burstable_rates(series: OrderedGroups, percent: int = 95, bucket_seconds: int = 5 * MINUTE) -> DataFrame:
     """The rate by which links are sized and billed: a percentile of each port's five-minute averages.
 
-    Each bucket counts with its busier direction, in bits per second.
+    Each bucket counts with its busier direction, in bits per second. The bytes are the repaired ones, so that
+    no misread counter is billed. With under 20 ``n_buckets``, the 95th percentile is the peak.
     """
     bits_per_s = 8 * F.greatest("rx_total", "tx_total") / bucket_seconds
-    buckets = resample(rates.rows, bucket_seconds).withColumn("bits_per_s", bits_per_s)
-    return _rank_per_port(rates, buckets, "bits_per_s", "bucket_start").agg(
+    buckets = resample(as_intervals(repaired_rates(series)), bucket_seconds).withColumn("bits_per_s", bits_per_s)
+    return _rank_per_port(series, buckets, "bits_per_s", "bucket_start").agg(
         F.count("*").alias("n_buckets"),
         F.avg("bits_per_s").alias("mean_bits_per_s"),
         _percentile("bits_per_s", percent).alias("burstable_bits_per_s"),

@@ -1,7 +1,10 @@
 """Recovering the traffic that the plain rate table loses or invents where a counter fell.
 
 The rate table drops every interval in which a counter fell, and it takes the jump back from a false
-zero for real traffic. That suits training, but it distorts byte totals.
+zero or a stale reading for real traffic. That suits training, but it distorts byte totals.
+
+Here a reading is *trusted* if the counter rose or wrapped to reach it. A reading that fell is not, so
+the trusted one before it stays the baseline until the counter rises again.
 """
 
 from __future__ import annotations
@@ -9,44 +12,119 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portpulse.operators.ordered import OrderedGroups, recent, running_max
-from portpulse.schemas import SERIES
+from portpulse.functions.clock import MICROS_PER_SECOND, micros_between
+from portpulse.operators.ordered import OrderedGroups, Scan, previous, running_max
+from portpulse.schemas import POLL_SECONDS, SERIES
 
 _WRAP = 2**32
+# In bytes per second: any port is believed to reach 1 Gbit/s, and none to exceed 800 Gbit/s.
+_ORDINARY_SPEED, _IMPOSSIBLE_SPEED = 125e6, 100e9
+# A port is also believed to reach this multiple of the fastest that it has been seen to run.
+_HEADROOM = 4
+
+
+def _seconds_since(ts: Column) -> Column:
+    """At least one poll, as times of receipt may lie closer together than the readings did."""
+    return F.greatest(micros_between(ts, F.col("ts")) / MICROS_PER_SECOND, F.lit(POLL_SECONDS))
+
+
+class _Direction:
+    """The scans and rules for one of a port's two counters, in the order in which they build on each other."""
+
+    def __init__(self, name: str, other: str) -> None:
+        self._name, self._now = name, F.col(f"{name}_bytes")
+        self._before, self._trusted = self._own("before")["bytes"], self._own("trusted")
+        self._elapsed = _seconds_since(F.coalesce(self._own("before")["ts"], "since"))
+        self._wrapped = (
+            (self._own("highest") < _WRAP)
+            & (self._before >= _WRAP // 2)
+            & self._now.between(1, _WRAP // 2 - 1)
+            & (self._now < self._before / 2)
+            & (F.col(f"{other}_bytes") >= F.col(f"{other}_last"))
+        )
+        self._rose = (self._now > F.zeroifnull(self._before)) | self._wrapped
+
+    def _own(self, name: str) -> Column:
+        return F.col(f"{self._name}_{name}")
+
+    def _named(self, **values: Scan | Column) -> dict[str, Scan | Column]:
+        return {f"{self._name}_{name}": value for name, value in values.items()}
+
+    def readings(self) -> dict[str, Scan]:
+        """The ``last`` reading, the one ``before`` that was not 0, and the ``highest`` so far."""
+        reading = F.when(self._now > 0, F.struct(self._now.alias("bytes"), "ts"))
+        return self._named(last=previous(self._now), before=previous(reading), highest=running_max(self._now))
+
+    def baseline(self) -> dict[str, Scan]:
+        """The last ``trusted`` reading."""
+        return self._named(trusted=previous(F.when(self._rose, self._now)))
+
+    def experience(self) -> dict[str, Scan]:
+        """When the trusted value was last ``seen``, and the ``fastest`` believable rise from one."""
+        is_trusted = self._rose | (self._now == self._trusted)
+        speed = F.when(self._before == self._trusted, (self._now - self._before) / self._elapsed)
+        return self._named(
+            seen=previous(F.when(is_trusted, F.col("ts"))),
+            fastest=running_max(F.when(speed < _IMPOSSIBLE_SPEED, speed)),
+        )
+
+    def repair(self) -> dict[str, Column]:
+        """What had to be assumed, if anything."""
+        now, before, trusted, last = self._now, self._before, self._trusted, self._own("last")
+        reachable = now <= self._elapsed * F.greatest(_HEADROOM * self._own("fastest"), F.lit(_ORDINARY_SPEED))
+        baseline = F.when(now >= trusted, trusted).otherwise(before)
+        return self._named(
+            repair=F.when(now == 0, F.when(before > 0, "zero"))
+            .when(before.isNull(), F.when(~reachable, "jump"))
+            .when(self._wrapped, "wrap")
+            .when((now < before) & reachable & ((now < before / 2) | (last == 0)), "restart")
+            .when(now < before, "dip")
+            .when(now - baseline >= self._elapsed * _IMPOSSIBLE_SPEED, "jump")
+            .when((now >= trusted) & (last < trusted), "rebound")
+        )
+
+    def rate(self) -> dict[str, Column]:
+        """The bytes counted, and ``since`` when."""
+        repair = self._own("repair")
+        baseline = (
+            F.when(repair.isNull(), F.zeroifnull(self._before))
+            .when(repair == "wrap", self._before - _WRAP)
+            .when(repair == "restart", 0)
+            .when(repair == "rebound", self._trusted)
+            .otherwise(self._now)
+        )
+        since = F.when(repair == "rebound", self._own("seen")).otherwise(F.col("since"))
+        return self._named(rate=self._now - baseline, since=since)
 
 
 def repaired_rates(series: OrderedGroups) -> DataFrame:
-    """Rates for every interval, with ``rx_repair`` and ``tx_repair`` naming what was assumed, if anything.
+    """Per interval and direction: the ``rate``, ``since`` when it was counted, and the ``repair`` made, if any.
 
-    - ``wrap``: a counter that has never left 32 bits fell from the upper half of that range into the
-      lower, while the other direction ran on. The rate is taken across the wrap.
-    - ``restart``: any other fall. The rate is the bytes counted since.
-    - ``rebound``: the counter read 0 once and is back at or above its earlier value. The rate is
-      taken against that value.
+    - ``zero``: the counter reads 0 after it has counted. The rate is 0, however long that lasts.
+    - ``wrap``: a counter that has never left 32 bits fell from the upper half of that range by more than
+      half, while the other direction ran on. The rate is taken across the wrap.
+    - ``restart``: the counter fell by more than half, or by way of 0, to a value that the port can have
+      counted in the time. That value is the rate.
+    - ``dip``: any other fall, such as a stale reading. The rate is 0.
+    - ``rebound``: the counter is back at or above its trusted value, against which the rate is taken.
+    - ``jump``: a rise that no port could carry, or an unreachable first value after zeros. The rate is 0.
 
     Samples with a negative counter, which stands for "not supported", are skipped.
     """
+    rx, tx = _Direction("rx", other="tx"), _Direction("tx", other="rx")
     readable = series.where((F.col("rx_bytes") >= 0) & (F.col("tx_bytes") >= 0))
-    with_history = readable.scan(
-        rx_before=recent(F.col("rx_bytes"), 2),
-        tx_before=recent(F.col("tx_bytes"), 2),
-        rx_highest=running_max(F.col("rx_bytes")),
-        tx_highest=running_max(F.col("tx_bytes")),
+    scanned = (
+        readable.scan(since=previous(F.col("ts")), **rx.readings(), **tx.readings())
+        .scan(**rx.baseline(), **tx.baseline())
+        .scan(**rx.experience(), **tx.experience())
     )
-    (rx_rate, rx_repair), (tx_rate, tx_repair) = _repair("rx", other="tx"), _repair("tx", other="rx")
-    intervals = with_history.rows.where(F.col("rx_before")[0].isNotNull())
-    return intervals.select("seq", "ts", *SERIES, rx_rate, tx_rate, rx_repair, tx_repair)
-
-
-def _repair(direction: str, other: str) -> tuple[Column, Column]:
-    """The rate and the repair of one direction."""
-    now, history = F.col(f"{direction}_bytes"), F.col(f"{direction}_before")
-    before, before_that = history[0], history[1]
-    other_ran_on = F.col(f"{other}_bytes") >= F.col(f"{other}_before")[0]
-    fits_32_bits = F.col(f"{direction}_highest") < _WRAP
-    wrapped = fits_32_bits & (before >= _WRAP // 2) & now.between(1, _WRAP // 2 - 1) & other_ran_on
-    restarted = now < before
-    rebounded = (before == 0) & before_that.between(1, now)
-    baseline = F.when(wrapped, before - _WRAP).when(restarted, 0).when(rebounded, before_that).otherwise(before)
-    repair = F.when(wrapped, "wrap").when(restarted, "restart").when(rebounded, "rebound")
-    return (now - baseline).alias(f"{direction}_rate"), repair.alias(f"{direction}_repair")
+    intervals = scanned.rows.where(F.col("since").isNotNull())
+    repaired = intervals.withColumns(rx.repair() | tx.repair()).withColumns(rx.rate() | tx.rate())
+    outcomes = (f"{direction}_{name}" for name in ("rate", "repair", "since") for direction in ("rx", "tx"))
+    return repaired.select("seq", "ts", *SERIES, *outcomes)
+
+
+def as_intervals(repaired: DataFrame) -> DataFrame:
+    """Repaired rates with one ``since``, like the rate table: one row per direction, in which the other counts 0."""
+    directions = "stack(2, rx_since, rx_rate, 0L, tx_since, 0L, tx_rate) AS (since, rx_rate, tx_rate)"
+    return repaired.selectExpr(*SERIES, "ts", directions)

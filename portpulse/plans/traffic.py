@@ -111,14 +111,7 @@ FROM (SELECT datapath, port, count(*) AS n, list(rx_rate ORDER BY rx_rate) AS ra
 
 def burstable_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's 95th percentile of five-minute averages, the rate by which links are sized and billed."""
-    return distributions.burstable_rates(inputs.rates(spark, data_dir))
-
-
-BURSTABLE_RATES_SQL = f"""
-WITH buckets AS (SELECT *, 8 * greatest(rx_total, tx_total) / 300 AS bits FROM ({RESAMPLE_TRAFFIC_SQL}))
-SELECT datapath, port, count(*) AS n_buckets, avg(bits) AS mean_bits_per_s,
-       list(bits ORDER BY bits)[(95 * count(*) + 99) // 100] AS burstable_bits_per_s, max(bits) AS peak_bits_per_s
-FROM buckets GROUP BY datapath, port"""
+    return distributions.burstable_rates(inputs.series(spark, data_dir))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from portpulse.operators.distributions import burstable_rates
 from portpulse.operators.quality import unused_ports
-from portpulse.operators.rates import sample_series, valid_rates
+from portpulse.operators.rates import counter_deltas, sample_series
 from portpulse.operators.repair import repaired_rates
 from portpulse.schemas import PORT_STATS
+from portpulse.sources import tables
 from portpulse.sources.local import local_table
 from tests.compare import rows_of
+from tests.running import EAGER_SLICING, settings
+
+GB = 10**9
 
 
 def minute(number):
@@ -32,13 +38,55 @@ def test_wraps_restarts_and_false_zeros_are_told_apart(spark):
     found = repaired_rates(polled_every_five_minutes(spark, readings))
     assert [row[1:] for row in rows_of(found, "seq", "rx_rate", "rx_repair", "tx_rate", "tx_repair")] == [
         (15, "wrap", 100, None),
-        (0, "restart", 100, None),
+        (0, "zero", 100, None),
         (20, "rebound", 100, None),
         (5, None, 100, None),
         (7, "restart", 3, "restart"),
     ]
 
 
+REPAIRS = {
+    "a dip of one byte beyond 2^53": ([2**55, 2**55 + 1, 2**55, 2**55, 2**55 + 9], [1, (0, "dip"), 0, (8, "rebound")]),
+    "a stale reading": ([70 * GB, 74 * GB, 70 * GB, 78 * GB], [4 * GB, (0, "dip"), (4 * GB, "rebound")]),
+    "two zeros in a row": ([GB, 0, 0, GB + 30, GB + 40], [(0, "zero"), (0, "zero"), (30, "rebound"), 10]),
+    "a true restart": ([GB, GB + 10, 7, 7, 20], [10, (7, "restart"), 0, 13]),
+    "a restart seen at zero": ([900, 0, 600, 700], [(0, "zero"), (600, "restart"), 100]),
+    "a fast port's restart": ([5_000 * GB, 5_300 * GB, 200 * GB], [300 * GB, (200 * GB, "restart")]),
+    "a fall to a value out of reach": ([5_000 * GB, 5_000 * GB + 5, 200 * GB, 200 * GB + 5], [5, (0, "dip"), 5]),
+    "two wraps": ([2**32 - 1, 9, 2**32 - 5, 1], [(10, "wrap"), 2**32 - 14, (6, "wrap")]),
+    "a false zero at the start": ([0, 2**55, 2**55 + 3], [(0, "jump"), 3]),
+    "a misread high bit": ([2**50, 2**62, 2**50 + 4, 2**50 + 9], [(0, "jump"), (0, "dip"), 5]),
+}
+
+
+def test_misread_counters_are_not_billed(spark):
+    ports = [[(received, poll) for poll, received in enumerate(readings)] for readings, _ in REPAIRS.values()]
+    found = {case: [] for case in REPAIRS}
+    for row in repaired_rates(polled_every_five_minutes(spark, *ports)).orderBy("seq").collect():
+        found[list(REPAIRS)[row.port - 1]].append((row.rx_rate, row.rx_repair) if row.rx_repair else row.rx_rate)
+    assert found == {case: expected for case, (_, expected) in REPAIRS.items()}
+
+
+def test_repairs_leave_ordinary_intervals_alone_and_never_exceed_a_line_rate(spark, either_dir):
+    samples = tables.port_stats(spark, either_dir).where("rx_bytes >= 0 AND tx_bytes >= 0")
+    deltas = counter_deltas(sample_series(samples)).rows
+    plain = dict(deltas.where("since IS NOT NULL").select("seq", "rx_rate").collect())
+    repaired = repaired_rates(sample_series(samples)).collect()
+    assert sorted(row.seq for row in repaired) == sorted(plain)
+    assert all(row.rx_rate <= plain[row.seq] for row in repaired if plain[row.seq] >= 0)
+    assert sum(row.rx_rate == plain[row.seq] for row in repaired) > 0.9 * len(plain)
+    assert all(0 <= row.rx_rate < 100 * GB * max((row.ts - row.rx_since).total_seconds(), 5) for row in repaired)
+    with settings(spark, EAGER_SLICING):
+        assert sorted(repaired_rates(sample_series(samples)).collect()) == sorted(repaired)
+
+
+def test_a_false_zero_leaves_a_steady_ports_bill_unchanged(spark):
+    steady = [(GB + 30_000 * poll, 0) for poll in range(10)]
+    misread = [(0, 0) if poll in (4, 5) else counters for poll, counters in enumerate(steady)]
+    for port in burstable_rates(polled_every_five_minutes(spark, steady, misread)).collect():
+        assert port[2:] == pytest.approx((9, 800, 800, 800))
+
+
 def test_idle_and_missing_ports_are_told_apart_from_busy_ones(spark):
     busy, idle, missing = [(0, 0), (0, 0), (0, 1), (0, 1)], [(0, 0), (9, 0), (9, 0), (9, 0)], [(0, 0), (9, 9)]
     found = unused_ports(polled_every_five_minutes(spark, busy, idle, missing))
@@ -47,5 +95,5 @@ def test_idle_and_missing_ports_are_told_apart_from_busy_ones(spark):
 
 def test_the_burstable_rate_forgives_the_busiest_twentieth(spark):
     readings = [(300 * poll, 0) for poll in range(20)] + [(6_000, 3_000_000)]
-    (port,) = burstable_rates(valid_rates(polled_every_five_minutes(spark, readings))).collect()
+    (port,) = burstable_rates(polled_every_five_minutes(spark, readings)).collect()
     assert (port.n_buckets, port.burstable_bits_per_s, port.peak_bits_per_s) == (20, 8, 80_000)
