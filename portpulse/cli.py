@@ -6,34 +6,71 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from typing import get_args, get_type_hints
+from types import UnionType
+from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from portpulse.commands import COMMANDS
+from portpulse.functions.load import CONGESTED_BYTES, HIGH_BYTES, Thresholds
 from portpulse.models.design import NotEnoughData
+from portpulse.models.svr import DEFAULT_SETTINGS, NotSettled, SvrSettings
 from portpulse.schemas import POLL_SECONDS
 from portpulse.session import build_session
 from portpulse.streaming.runner import Run
 
+Command = Callable[..., DataFrame | None]
+
+# Parameters of these types get one option per field. If none is given, the command's own default holds.
+_FIELD_OPTIONS = {
+    SvrSettings: {
+        "cost": (float, f"the kernel regressor's C (default: {DEFAULT_SETTINGS.cost})"),
+        "epsilon": (float, f"the error in log scale that it ignores (default: {DEFAULT_SETTINGS.epsilon})"),
+        "gamma": (float, "its kernel's gamma (default: 1 / the number of inputs that vary)"),
+    },
+    Thresholds: {
+        "high_bytes": (int, f"bytes per interval from which a port is High (default: {HIGH_BYTES})"),
+        "congested_bytes": (int, f"bytes per interval from which it is Congested (default: {CONGESTED_BYTES})"),
+    },
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the table it returns."""
-    options = vars(_parser().parse_args(arguments))
-    command, save, rows = options.pop("command"), options.pop("save", None), options.pop("rows", None)
-    if "checkpoint" in options:
-        checkpoint, poll_seconds, once = (options.pop(name) for name in ("checkpoint", "poll_seconds", "once"))
-        options["run"] = Run(checkpoint, None if once else poll_seconds)
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    try:
+        parameters = _parameters(options["command"], options)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("portpulse").setLevel(logging.INFO)
     try:
-        result = command(build_session(), **options)
-    except (NotEnoughData, FileNotFoundError) as error:
+        result = options["command"](build_session(), **parameters)
+    except (NotEnoughData, NotSettled, FileNotFoundError) as error:
         raise SystemExit(f"portpulse: {error}") from error
-    if save:
-        result.write.parquet(save)
+    if options.get("save"):
+        result.write.parquet(options["save"])
     elif result is not None:
-        result.show(rows, truncate=False)
+        result.show(options["rows"], truncate=False)
+
+
+def _kinds(command: Command) -> dict[str, Any]:
+    """The type of each of the command's parameters after the session; of an optional one, that of its values."""
+    hints, names = get_type_hints(command), list(inspect.signature(command).parameters)[1:]
+    return {name: get_args(hints[name])[0] if isinstance(hints[name], UnionType) else hints[name] for name in names}
+
+
+def _parameters(command: Command, options: dict[str, Any]) -> dict[str, Any]:
+    parameters = {}
+    for name, kind in _kinds(command).items():
+        if kind is Run:
+            parameters[name] = Run(options["checkpoint"], None if options["once"] else options["poll_seconds"])
+        elif kind not in _FIELD_OPTIONS:
+            parameters[name] = options[name]
+        elif given := {field: options[field] for field in _FIELD_OPTIONS[kind] if options[field] is not None}:
+            parameters[name] = kind(**given)
+    return parameters
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,16 +82,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFrame | None]) -> None:
+def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     """One option for each of the command's parameters after the session."""
     parser.set_defaults(command=command)
-    hints = get_type_hints(command)
-    for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-        flag, kind = f"--{name.replace('_', '-')}", hints[name]
+    for name, kind in _kinds(command).items():
+        flag, parameter = f"--{name.replace('_', '-')}", inspect.signature(command).parameters[name]
         if kind is Run:
             parser.add_argument("--checkpoint", required=True, help="folder to resume from after a stop")
             parser.add_argument("--poll-seconds", type=float, default=POLL_SECONDS, help="default: %(default)s")
             parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+        elif kind in _FIELD_OPTIONS:
+            for field, (field_type, text) in _FIELD_OPTIONS[kind].items():
+                parser.add_argument(f"--{field.replace('_', '-')}", type=field_type, help=text)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         else:
@@ -63,6 +102,6 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFra
                 parser.add_argument(flag, required=True, **values)
             else:
                 parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **values)
-    if hints["return"] is DataFrame:
+    if get_type_hints(command)["return"] is DataFrame:
         parser.add_argument("--rows", type=int, default=20, help="rows of the result to show (default: %(default)s)")
         parser.add_argument("--save", help="write the whole result to this new Parquet folder instead")

@@ -8,16 +8,19 @@ is a stream, which resumes from its checkpoint.
 from __future__ import annotations
 
 import time
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from portpulse import schemas
+from portpulse.functions.load import DEFAULT_THRESHOLDS, Thresholds
 from portpulse.jobs import features as feature_jobs
-from portpulse.jobs import ingest, polling, training, upkeep
+from portpulse.jobs import ingest, polling, releases, training, upkeep
+from portpulse.models.comparison import standard_estimators
 from portpulse.models.linear import fit_linear
-from portpulse.models.svr import fit_svr
-from portpulse.models.trees import fit_forest, fit_tree
+from portpulse.models.svr import DEFAULT_SETTINGS, SvrSettings, fit_svr
+from portpulse.models.trees import MAX_DEPTH, fit_forest, fit_tree
 from portpulse.operators.rates import feature_table, sample_series
 from portpulse.operators.upkeep import compact_samples
 from portpulse.plans.catalog import named_queries
@@ -28,8 +31,6 @@ from portpulse.streaming import monitor as live
 from portpulse.streaming import replies as reply_jobs
 from portpulse.streaming.runner import Run, await_all, stream_parquet
 
-_ESTIMATORS = {"svr": fit_svr, "linear": fit_linear, "tree": fit_tree, "forest": fit_forest}
-
 # The streaming jobs that need one input and one output, each with the schema of that input.
 _STREAMS = {
     "features": (ports.stream_features, schemas.PORT_STATS),
@@ -40,6 +41,11 @@ _STREAMS = {
     "registry": (collector.track_registry, schemas.SWITCH_EVENTS),
     "stretches": (reply_jobs.stream_stretches, schemas.PORT_REPLIES),
 }
+_TAKE_ANY_ORDER = ("board", "stretches")
+
+
+def _dated_features(spark: SparkSession, samples: str) -> DataFrame:
+    return feature_table(sample_series(read_table(spark, samples)))
 
 
 def collect(spark: SparkSession, replies: str, events: str, log: str, registry: str, run: Run) -> None:
@@ -49,21 +55,77 @@ def collect(spark: SparkSession, replies: str, events: str, log: str, registry:
     await_all(collector.collect(reply_stream, event_stream, log, registry, run))
 
 
-def train(spark: SparkSession, log: str, results: str, numbered: bool = False) -> DataFrame:
+def train(
+    spark: SparkSession,
+    log: str,
+    results: str,
+    numbered: bool = False,
+    settings: SvrSettings = DEFAULT_SETTINGS,
+    max_depth: int = MAX_DEPTH,
+) -> DataFrame:
     """Fit and compare the four regressors on a log, and save the comparison as one CSV file."""
-    return training.train_and_compare(ingest.open_log(spark, log, numbered), results)
+    estimators = standard_estimators(settings, max_depth)
+    return training.train_and_compare(ingest.open_log(spark, log, numbered), results, estimators)
 
 
 def fit(
-    spark: SparkSession, log: str, model: str, estimator: Literal[*_ESTIMATORS] = "svr", numbered: bool = False
+    spark: SparkSession,
+    log: str,
+    model: str,
+    estimator: Literal["svr", "linear", "tree", "forest"] = "svr",
+    numbered: bool = False,
+    settings: SvrSettings = DEFAULT_SETTINGS,
+    max_depth: int = MAX_DEPTH,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Fit one regressor on a whole log, and save it for the monitor."""
-    return training.fit_live_model(ingest.open_log(spark, log, numbered), model, _ESTIMATORS[estimator])
+    estimators = {
+        "svr": partial(fit_svr, settings=settings),
+        "linear": fit_linear,
+        "tree": partial(fit_tree, max_depth=max_depth),
+        "forest": partial(fit_forest, max_depth=max_depth),
+    }
+    rows = ingest.open_growing_log(spark, log, numbered)
+    return training.fit_live_model(rows, model, estimators[estimator], thresholds)
+
+
+def tune(spark: SparkSession, samples: str, model: str) -> DataFrame:
+    """Search cost, epsilon and gamma on dated samples, and save the kernel regressor with the best setting."""
+    return releases.tune_and_save(_dated_features(spark, samples), model)
+
+
+def promote(
+    spark: SparkSession,
+    samples: str,
+    release: str,
+    settings: SvrSettings | None = None,
+    max_depth: int | None = None,
+    tuned_model: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Test a kernel setting, a tree depth or what tune kept against the default model, and release the winner."""
+    challengers = {"svr": settings} if settings else {}
+    if max_depth is not None:
+        challengers["tree"] = releases.TreeSettings(max_depth)
+    if tuned_model:
+        challengers["tuned"] = releases.saved_settings(spark, tuned_model)
+    return releases.promote(_dated_features(spark, samples), release, challengers, thresholds)
 
 
-def monitor(spark: SparkSession, log: str, model: str, output: str, run: Run, numbered: bool = False) -> None:
+def monitor(
+    spark: SparkSession,
+    log: str,
+    model: str,
+    output: str,
+    run: Run,
+    numbered: bool = False,
+    settings: SvrSettings = DEFAULT_SETTINGS,
+    thresholds: Thresholds | None = None,
+    max_files: int | None = None,
+) -> None:
     """Report predicted bytes, actual bytes and status for the rows of log files as they land in a folder."""
-    await_all(live.monitor(spark, log, model, output, run, numbered))
+    options = {"settings": settings, "thresholds": thresholds, "max_files": max_files}
+    await_all(live.monitor(spark, log, model, output, run, numbered, **options))
 
 
 def watch(
@@ -74,11 +136,13 @@ def watch(
     poll_seconds: float = schemas.POLL_SECONDS,
     once: bool = False,
     numbered: bool = False,
+    settings: SvrSettings = DEFAULT_SETTINGS,
+    thresholds: Thresholds | None = None,
 ) -> None:
     """Like monitor, for one log file that grows in place. Every poll reads the whole file."""
-    training.ensure_live_model(spark, log, model, numbered, None if once else poll_seconds)
+    training.ensure_live_model(spark, log, model, numbered, None if once else poll_seconds, settings)
     while True:
-        reports = polling.poll_reports(ingest.open_log(spark, log, numbered), model, output)
+        reports = polling.poll_reports(ingest.open_growing_log(spark, log, numbered), model, output, thresholds)
         if not reports.isEmpty():
             reports.show()
         if once:
@@ -111,9 +175,14 @@ def load_replies(spark: SparkSession, replies: str, output: str) -> DataFrame:
     return ingest.load_readings(read_table(spark, replies), output)
 
 
-def compact(spark: SparkSession, samples: str, output: str) -> DataFrame:
-    """Store dated samples with one row per port and poll."""
-    return upkeep.store_by_date(compact_samples(read_table(spark, samples)), output)
+def compact(
+    spark: SparkSession, samples: str, output: str, keep_days: int | None = None, reclaim: bool = False
+) -> DataFrame:
+    """Store dated samples with one row per port and poll; optionally expire old dates and reclaim their space."""
+    compacted = compact_samples(read_table(spark, samples))
+    if keep_days is None:
+        return upkeep.store_by_date(compacted, output)
+    return upkeep.store_and_expire(compacted, output, keep_days, reclaim)
 
 
 def merge_replies(spark: SparkSession, replies: str, samples: str, output: str) -> DataFrame:
@@ -146,13 +215,17 @@ def expire(spark: SparkSession, table: str, keep_days: int = 2) -> DataFrame:
 
 def score(spark: SparkSession, samples: str, model: str, output: str) -> DataFrame:
     """Store the status report of all dated samples under a saved model."""
-    return training.publish_status_report(feature_table(sample_series(read_table(spark, samples))), model, output)
+    return training.publish_status_report(_dated_features(spark, samples), model, output)
 
 
-def stream(spark: SparkSession, job: Literal[*_STREAMS], source: str, output: str, run: Run) -> None:
+def stream(
+    spark: SparkSession, job: Literal[*_STREAMS], source: str, output: str, run: Run, max_files: int | None = None
+) -> None:
     """Run a job on Parquet files as they land: events for registry, replies for stretches, else dated samples."""
+    if max_files and job not in _TAKE_ANY_ORDER:
+        raise ValueError(f"Only {' and '.join(_TAKE_ANY_ORDER)} take rows in any order, as limited batches require.")
     start, schema = _STREAMS[job]
-    await_all(start(stream_parquet(spark, source, schema), output, run))
+    await_all(start(stream_parquet(spark, source, schema, max_files), output, run))
 
 
 def stream_status(spark: SparkSession, samples: str, model: str, output: str, run: Run) -> None:
@@ -160,16 +233,18 @@ def stream_status(spark: SparkSession, samples: str, model: str, output: str, ru
     await_all(ports.stream_status(stream_parquet(spark, samples, schemas.PORT_STATS), output, run, model))
 
 
-def stream_first_replies(spark: SparkSession, events: str, replies: str, output: str, run: Run) -> None:
+def stream_first_replies(
+    spark: SparkSession, events: str, replies: str, output: str, run: Run, max_files: int | None = None
+) -> None:
     """Keep every connection matched with its switch's first reply."""
-    event_stream = stream_parquet(spark, events, schemas.SWITCH_EVENTS)
-    reply_stream = stream_parquet(spark, replies, schemas.PORT_REPLIES)
+    event_stream = stream_parquet(spark, events, schemas.SWITCH_EVENTS, max_files)
+    reply_stream = stream_parquet(spark, replies, schemas.PORT_REPLIES, max_files)
     await_all(reply_jobs.stream_first_replies(event_stream, reply_stream, output, run))
 
 
-def stream_arrivals(spark: SparkSession, log: str, output: str, run: Run) -> None:
+def stream_arrivals(spark: SparkSession, log: str, output: str, run: Run, max_files: int | None = None) -> None:
     """Record how many raw rows each log file adds as it lands."""
-    await_all(collector.count_arrivals(stream_folder_lines(spark, log), output, run))
+    await_all(collector.count_arrivals(stream_folder_lines(spark, log, max_files), output, run))
 
 
 def query(spark: SparkSession, name: Literal[*named_queries()], data: str) -> DataFrame:
@@ -182,9 +257,14 @@ def show(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table)
 
 
-def unused_folders(spark: SparkSession, table: str) -> None:
-    """List the folders of a table's old versions, which may be deleted while no job writes to it."""
-    for folder in VersionedTable(spark, table).unused_folders():
+def export(spark: SparkSession, table: str, output: str) -> None:
+    """Copy the current rows of a table to a new folder of well-sized, plain Parquet files, for other tools."""
+    read_table(spark, table).hint("rebalance").write.parquet(output)
+
+
+def unused_folders(spark: SparkSession, table: str, no_stream: bool = False) -> None:
+    """List the folders that may be deleted while no job writes to a table; more of them if no stream ever does."""
+    for folder in VersionedTable(spark, table).unused_folders(keep_previous=not no_stream):
         print(folder)
 
 
@@ -192,6 +272,8 @@ COMMANDS = (
     collect,
     train,
     fit,
+    tune,
+    promote,
     monitor,
     watch,
     status,
@@ -212,5 +294,6 @@ COMMANDS = (
     stream_arrivals,
     query,
     show,
+    export,
     unused_folders,
 )

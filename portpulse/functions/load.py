@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,25 @@ def load_status(
     )
 
 
+@dataclass(frozen=True)
+class Thresholds:
+    """The bytes per interval at which High and Congested begin."""
+
+    high_bytes: int = HIGH_BYTES
+    congested_bytes: int = CONGESTED_BYTES
+
+    def __post_init__(self) -> None:
+        if not 0 < self.high_bytes < self.congested_bytes < 2**63:
+            raise ValueError(f"Thresholds must be positive, rise and fit BIGINT: {self}.")
+
+    def status(self, received: Column) -> Column:
+        """The label of ``received`` bytes."""
+        return load_status(received, high=self.high_bytes, congested=self.congested_bytes)
+
+
+DEFAULT_THRESHOLDS = Thresholds()
+
+
 def is_congested(column: str = "rx_rate") -> Column:
     """Whether the bytes in ``column`` amount to congestion."""
     return F.col(column) >= CONGESTED_BYTES

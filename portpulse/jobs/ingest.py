@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portpulse.functions.clock import DAY, period_number
+from portpulse.operators.accounting import seq_range
 from portpulse.operators.cleaning import date_log_lines, drop_management_port, validate_log
 from portpulse.operators.log_lines import split_fields, with_arrival_order
 from portpulse.operators.replies import flatten_port_stats
 from portpulse.schemas import COUNTERS, LOG_FIELDS, SERIES
 from portpulse.sources.csv_log import read_counter_log
+from portpulse.sources.filesystem import FileSystem
 from portpulse.sources.log_files import folder_lines, with_position
 from portpulse.sources.scratch import materialize
 from portpulse.sources.stored import AppendedTable, VersionedTable, publish_table
@@ -33,6 +35,21 @@ def open_log(spark: SparkSession, path: str, numbered: bool = False) -> DataFram
     return read_counter_log(spark, path) if numbered else number_lines(folder_lines(spark, path))
 
 
+def open_growing_log(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """``open_log`` where ``path`` may be one file that is being appended to.
+
+    Its last line is left for a later read unless the file ended in a line break and did not grow while it was read.
+    """
+    files = FileSystem(spark, path)
+    if not files.is_file(path):
+        return open_log(spark, path, numbered)
+    size = files.size(path)
+    log = materialize(open_log(spark, path, numbered))
+    if files.size(path) == size and (size == 0 or files.byte_at(path, size - 1) in b"\r\n"):
+        return log
+    return log.where(F.col("seq") < seq_range(log)[1])
+
+
 def sort_out_log(log: DataFrame, samples_path: str, quarantine_path: str) -> DataFrame:
     """Publish a log's good rows typed and its bad rows as they were logged; return every row's verdict."""
     typed = ("seq", "second_of_day", *SERIES, *COUNTERS)

@@ -2,7 +2,7 @@
 
 A poll appends one batch to its output and numbers it by the largest raw ``seq`` it saw. That number
 is the saved offset, so the rows and the offset are committed in one step, even if there are no rows.
-New rows are measured against the whole history, re-sorted, so late ones count too.
+New rows are measured against the whole history of their series, re-sorted, so late ones count too.
 """
 
 from __future__ import annotations
@@ -10,34 +10,48 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from portpulse.functions.load import Thresholds
 from portpulse.models.scoring import LIVE_REPORTS, live_report
 from portpulse.models.store import load_model
 from portpulse.operators.accounting import seq_range
 from portpulse.operators.cleaning import parse_log
 from portpulse.operators.rates import features_since, log_series, sample_series
-from portpulse.schemas import BEFORE_FIRST_SEQ, FEATURE_ROWS
+from portpulse.schemas import BEFORE_FIRST_SEQ, FEATURE_ROWS, SERIES
+from portpulse.sources.scratch import broadcast_if_small
 from portpulse.sources.stored import AppendedTable
 
 
+def _of_series_with_news(rows: DataFrame, offset: int) -> DataFrame:
+    """The rows, old and new, of the series that have a row after ``offset``."""
+    active = rows.where(F.col("seq") > offset).select(*SERIES).distinct()
+    return rows.join(broadcast_if_small(active), list(SERIES), "left_semi")
+
+
 def poll_features(samples: DataFrame, path: str, first_offset: int = BEFORE_FIRST_SEQ) -> DataFrame:
     """Append and return the feature rows of the dated samples that arrived since the last poll."""
     table = AppendedTable(samples.sparkSession, path, FEATURE_ROWS)
-    return _poll(samples, table, first_offset, lambda offset: features_since(sample_series(samples), offset))
+
+    def rows_since(offset: int) -> DataFrame:
+        return features_since(sample_series(_of_series_with_news(samples, offset)), offset)
+
+    return _poll(samples, table, first_offset, rows_since)
 
 
-def poll_reports(log: DataFrame, model_path: str, path: str) -> DataFrame:
+def poll_reports(log: DataFrame, model_path: str, path: str, thresholds: Thresholds | None = None) -> DataFrame:
     """Append and return reports on the log rows that arrived since the last poll, or since the model was fitted."""
     saved = load_model(log.sparkSession, model_path)
 
     def reports_since(offset: int) -> DataFrame:
-        return live_report(saved.model, features_since(log_series(parse_log(log)), offset))
+        series = log_series(_of_series_with_news(parse_log(log), offset))
+        return live_report(saved.model, features_since(series, offset), thresholds or saved.thresholds)
 
     return _poll(log, AppendedTable(log.sparkSession, path, LIVE_REPORTS), saved.next_seq - 1, reports_since)
 
 
 def _poll(raw: DataFrame, table: AppendedTable, first_offset: int, rows_since: Callable[[int], DataFrame]) -> DataFrame:
-    offset = max(table.batches(), default=first_offset)
+    offset = table.latest_batch(default=first_offset)
     _, newest = seq_range(raw)
     if newest <= offset:
         return table.read().limit(0)

@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from time import sleep
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from portpulse.jobs.ingest import open_log
-from portpulse.models.comparison import best_model, compare_models, comparison_table, write_comparison
+from portpulse.functions.load import DEFAULT_THRESHOLDS, Thresholds
+from portpulse.jobs.ingest import open_growing_log
+from portpulse.models.comparison import (
+    ESTIMATORS,
+    Estimator,
+    best_model,
+    compare_models,
+    comparison_table,
+    write_comparison,
+)
 from portpulse.models.design import (
     FEATURES,
     NotEnoughData,
     log_transform,
     select_features,
     split_train_test,
-    target_stats,
+    target_profiles,
 )
 from portpulse.models.metrics import mae_log
 from portpulse.models.scoring import predict, status_report
 from portpulse.models.store import Model, SavedModel, load_model, save_model
-from portpulse.models.svr import fit_svr
-from portpulse.operators.accounting import stage_counts
-from portpulse.operators.cleaning import drop_incomplete, parse_log
+from portpulse.models.svr import DEFAULT_SETTINGS, SvrSettings, fit_svr
+from portpulse.operators.accounting import differencing_counts, parsing_counts
+from portpulse.operators.cleaning import drop_incomplete, is_complete, parse_log, validate_log
 from portpulse.operators.rates import feature_table, lag_features, log_series, valid_rates
 from portpulse.schemas import LAGS, SERIES
 from portpulse.sources.filesystem import FileSystem
@@ -34,25 +43,35 @@ from portpulse.sources.stored import publish_table
 _log = logging.getLogger(__name__)
 
 
-def train_and_compare(log: DataFrame, results_path: str) -> DataFrame:
-    """Fit the four regressors on one split of a text log, save the comparison as CSV and return it.
+def train_and_compare(log: DataFrame, results_path: str, estimators: Mapping[str, Estimator] = ESTIMATORS) -> DataFrame:
+    """Fit the regressors on one split of a text log, save the comparison as CSV and return it.
 
-    Row counts per stage, the target's statistics and the best model are logged.
+    Row counts per stage, the target's statistics and the best model are logged. The first two are observed while the
+    tables are stored, so they cost no pass and rejected rows need not be kept.
     """
-    spark, parsed = log.sparkSession, parse_log(log)
-    split = split_train_test(lag_features(valid_rates(log_series(parsed))).rows)
-    lagged = materialize(select_features(split, "is_test"))
-    features = drop_incomplete(lagged, LAGS)
-    _log.info("Rows per stage: %s", dict(stage_counts(parsed, lagged).collect()))
-    for profile in target_stats(features).collect():
-        _log.info("Target: %s", profile.asDict())
-    scores = compare_models(log_transform(features))
+    spark, parsing, differencing = log.sparkSession, Observation(), Observation()
+    valid = validate_log(log).observe(parsing, *parsing_counts()).where(F.col("verdict") == "ok")
+    split = split_train_test(lag_features(valid_rates(log_series(materialize(valid.drop("original", "clock"))))).rows)
+    target = F.when(is_complete(LAGS), F.col("rx_rate"))
+    lagged = split.observe(differencing, *differencing_counts(), F.to_json(target_profiles(target)).alias("target"))
+    features = materialize(select_features(drop_incomplete(lagged, LAGS), "is_test"))
+    if not differencing.get["train"]:
+        raise NotEnoughData
+    counts = parsing.get | differencing.get
+    _log.info("Target: %s", counts.pop("target"))
+    _log.info("Rows per stage: %s", counts)
+    scores = compare_models(log_transform(features), estimators)
     write_comparison(spark, scores, results_path)
     _log.info("Best model: %s", best_model(scores))
     return comparison_table(spark, scores)
 
 
-def fit_live_model(log: DataFrame, model_path: str, fit: Callable[[DataFrame], Model] = fit_svr) -> DataFrame:
+def fit_live_model(
+    log: DataFrame,
+    model_path: str,
+    fit: Callable[[DataFrame], Model] = fit_svr,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
     """Fit a model on all of a text log and save it with the ``seq`` at which new rows begin.
 
     The log is read once, so both come from the same snapshot even if it grows meanwhile. Returns a
@@ -62,7 +81,7 @@ def fit_live_model(log: DataFrame, model_path: str, fit: Callable[[DataFrame], M
     features = materialize(select_features(feature_table(log_series(parsed))))
     model = fit(log_transform(features))
     raw_rows, last_seq = parsed.agg(F.count("*"), F.max("seq")).collect()[0]
-    save_model(spark, SavedModel(model, last_seq + 1), model_path)
+    save_model(spark, SavedModel(model, last_seq + 1, thresholds), model_path)
 
     saved = load_model(spark, model_path)
     scaler = saved.model.scaler
@@ -77,7 +96,12 @@ def fit_live_model(log: DataFrame, model_path: str, fit: Callable[[DataFrame], M
 
 
 def ensure_live_model(
-    spark: SparkSession, log_path: str, model_path: str, numbered: bool, poll_seconds: float | None
+    spark: SparkSession,
+    log_path: str,
+    model_path: str,
+    numbered: bool,
+    poll_seconds: float | None,
+    settings: SvrSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Unless a model is saved at ``model_path``, fit one as soon as the log exists and has rows to train on.
 
@@ -87,7 +111,7 @@ def ensure_live_model(
         try:
             if not FileSystem(spark, log_path).names(log_path):
                 raise NotEnoughData
-            fit_live_model(open_log(spark, log_path, numbered), model_path)
+            fit_live_model(open_growing_log(spark, log_path, numbered), model_path, partial(fit_svr, settings=settings))
         except NotEnoughData:
             if poll_seconds is None:
                 raise
@@ -97,6 +121,7 @@ def ensure_live_model(
 
 def publish_status_report(features: DataFrame, model_path: str, report_path: str) -> DataFrame:
     """Score dated feature rows with a saved model, publish the report and return it."""
-    report = status_report(load_model(features.sparkSession, model_path).model, features)
+    saved = load_model(features.sparkSession, model_path)
+    report = status_report(saved.model, features, saved.thresholds)
     columns = ("seq", "ts", *SERIES, "predicted", "predicted_bytes", "actual", "status")
     return publish_table(report.select(*columns), report_path)

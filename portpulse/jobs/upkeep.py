@@ -75,15 +75,32 @@ def refresh_rates(samples: DataFrame, path: str) -> DataFrame:
     return changes.drop("ts")
 
 
-def expire_samples(spark: SparkSession, path: str, keep_days: int = 2) -> DataFrame:
-    """Trim a sample table to its last ``keep_days`` dates plus one earlier baseline row per series.
-
-    The dates that stay are not rewritten. Returns the trimmed table, with ``is_baseline``.
-    """
-    table = _dated_table(spark, path)
+def _expire(table: VersionedTable, keep_days: int) -> DataFrame:
     days = table.partitions()
     first_kept = max(days, default=0) - keep_days + 1
     cutoff = from_epoch_micros(F.lit(first_kept * DAY * MICROS_PER_SECOND))
     expired = {day for day in days if day < first_kept}
-    table.publish(trim_before(table.read(expired), cutoff).drop("is_baseline"), replacing=expired)
+    old = table.read(expired)
+    baselines = materialize(trim_before(old, cutoff).drop("is_baseline"))
+    if baselines.count() < old.count():
+        table.publish(baselines, replacing=expired)
     return usable_samples(table.read()).withColumn("is_baseline", F.col("ts") < cutoff)
+
+
+def expire_samples(spark: SparkSession, path: str, keep_days: int = 2) -> DataFrame:
+    """Trim a sample table to its last ``keep_days`` dates plus one earlier baseline row per series.
+
+    The dates that stay are not rewritten, and nothing is written if no row goes. The files of expired dates stem from
+    earlier runs, so they are left to ``unused_folders``. Returns the trimmed table, with ``is_baseline``.
+    """
+    return _expire(_dated_table(spark, path), keep_days)
+
+
+def store_and_expire(samples: DataFrame, path: str, keep_days: int = 2, reclaim: bool = False) -> DataFrame:
+    """``store_by_date`` and ``expire_samples`` in one run, which can therefore ``reclaim`` the expired dates' files."""
+    table = _dated_table(samples.sparkSession, path)
+    table.publish(samples)
+    trimmed = _expire(table, keep_days)
+    if reclaim:
+        table.reclaim()
+    return trimmed

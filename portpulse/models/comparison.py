@@ -4,31 +4,39 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portpulse.models.design import NotEnoughData, Regressor, held_out_rows, training_rows
 from portpulse.models.linear import fit_linear
 from portpulse.models.metrics import mae_bytes, r2_log
 from portpulse.models.scaling import Scaler, standardize
-from portpulse.models.svr import fit_svr
-from portpulse.models.trees import fit_forest, fit_tree
+from portpulse.models.svr import DEFAULT_SETTINGS, SvrSettings, fit_svr
+from portpulse.models.trees import MAX_DEPTH, fit_forest, fit_tree
 from portpulse.sources.filesystem import FileSystem
 from portpulse.sources.local import local_table
 
 Estimator = Callable[[DataFrame, Scaler], Regressor]
 
-# The models that are compared, under the names and in the order of the comparison file, and its header.
-ESTIMATORS: Mapping[str, Estimator] = {
-    "LinearRegression": lambda train, _: fit_linear(train),
-    "DecisionTree": fit_tree,
-    "RandomForest": fit_forest,
-    "SVR": fit_svr,
-}
 COMPARISON_HEADER = "Model,MAE,R2,TrainTime"
 
 
+def standard_estimators(settings: SvrSettings = DEFAULT_SETTINGS, max_depth: int = MAX_DEPTH) -> dict[str, Estimator]:
+    """The models that are compared, under the names and in the order of the comparison file."""
+    return {
+        "LinearRegression": lambda train, _: fit_linear(train),
+        "DecisionTree": partial(fit_tree, max_depth=max_depth),
+        "RandomForest": partial(fit_forest, max_depth=max_depth),
+        "SVR": partial(fit_svr, settings=settings),
+    }
+
+
+ESTIMATORS: Mapping[str, Estimator] = standard_estimators()
+
+
 class Score(NamedTuple):
     """``mae`` is in bytes and ``r2`` in log scale, so they may rank models differently."""
 
@@ -43,13 +51,12 @@ class Score(NamedTuple):
 def compare_models(design: DataFrame, estimators: Mapping[str, Estimator] = ESTIMATORS) -> list[Score]:
     """Fit and test each estimator in turn, timing both. ``design`` is read many times, so materialize it."""
     train, test = training_rows(design), held_out_rows(design)
-    scaler, n_test = standardize(train), test.count()
-    if not n_test:
-        raise NotEnoughData("test")
-    scores = []
+    scaler, scores = standardize(train), []
     for name, fit in estimators.items():
         started = time.perf_counter()
-        mae, r2 = fit(train, scaler).transform(test).agg(mae_bytes(), r2_log()).collect()[0]
+        n_test, mae, r2 = fit(train, scaler).transform(test).agg(F.count("*"), mae_bytes(), r2_log()).collect()[0]
+        if not n_test:
+            raise NotEnoughData("test")
         scores.append(Score(name, scaler.n_train, n_test, mae, r2, time.perf_counter() - started))
     return scores
 

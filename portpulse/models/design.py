@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.functions.numeric import hash_bucket
+from portpulse.sources.scratch import materialize
 
 # The feature table's columns that serve as inputs, in order, and their names in the form models take.
 FEATURES = ("rx_rate_lag1", "tx_rate_lag1", "tx_rate", "port", "datapath")
@@ -57,6 +58,11 @@ def design_table(features: DataFrame) -> DataFrame:
     return split_train_test(log_transform(features))
 
 
+def stored_design(features: DataFrame, *also: str) -> DataFrame:
+    """``design_table`` for a job that reads it several times. Only the inputs, ``seq`` and ``also`` are kept."""
+    return log_transform(materialize(select_features(split_train_test(features), "seq", "is_test", *also)))
+
+
 def training_rows(design: DataFrame) -> DataFrame:
     """The rows to fit on."""
     return design.where(~F.col("is_test"))
@@ -67,17 +73,22 @@ def held_out_rows(design: DataFrame) -> DataFrame:
     return design.where("is_test")
 
 
-def target_stats(features: DataFrame) -> DataFrame:
-    """Count, mean, maximum and sample standard deviation of the target, in bytes and in log scale."""
-    scales = {"bytes": F.col("rx_rate").cast("double"), "log": F.log1p("rx_rate")}
+def target_profiles(received: Column) -> Column:
+    """The rows of ``target_stats`` as one aggregate over the bytes ``received`` that are not null."""
+    scales = {"bytes": received.cast("double"), "log": F.log1p(received)}
     profiles = (
         F.struct(
             F.lit(scale).alias("scale"),
-            F.count("*").alias("n_rows"),
+            F.count(value).alias("n_rows"),
             F.avg(value).alias("mean_value"),
             F.max(value).alias("max_value"),
             F.stddev_samp(value).alias("std_value"),
         )
         for scale, value in scales.items()
     )
-    return features.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return F.array(*profiles).alias("profiles")
+
+
+def target_stats(features: DataFrame) -> DataFrame:
+    """Count, mean, maximum and sample standard deviation of the target, in bytes and in log scale."""
+    return features.agg(target_profiles(F.col("rx_rate"))).select(F.inline("profiles"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portpulse.functions.load import load_status
+from portpulse.functions.load import DEFAULT_THRESHOLDS, Thresholds
 from portpulse.functions.numeric import to_bytes, whole_bytes
 from portpulse.models.design import Regressor, log_transform
 from portpulse.models.metrics import NO_ERROR, mae_bytes, r2_log, residual
@@ -23,21 +23,21 @@ def predict(model: Regressor, features: DataFrame) -> DataFrame:
     return model.transform(log_transform(features)).withColumn("predicted", to_bytes(F.col("prediction")))
 
 
-def status_report(model: Regressor, features: DataFrame) -> DataFrame:
+def status_report(model: Regressor, features: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Add ``predicted``, its whole number ``predicted_bytes``, the ``actual`` bytes and their ``status``.
 
     The status always follows the measurement; the prediction is there to compare with.
     """
     received = F.col("rx_rate")
     return predict(model, features).withColumns(
-        {"predicted_bytes": whole_bytes(F.col("predicted")), "actual": received, "status": load_status(received)}
+        {"predicted_bytes": whole_bytes(F.col("predicted")), "actual": received, "status": thresholds.status(received)}
     )
 
 
-def live_report(model: Regressor, features: DataFrame) -> DataFrame:
+def live_report(model: Regressor, features: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """``status_report`` as the monitor shows it: ``predicted`` is a whole number, capped to fit BIGINT."""
     predicted = whole_bytes(F.least("predicted", F.lit(_MOST_BYTES))).alias("predicted")
-    return status_report(model, features).select("seq", *SERIES, predicted, "actual", "status")
+    return status_report(model, features, thresholds).select("seq", *SERIES, predicted, "actual", "status")
 
 
 def errors_by_switch(model: Regressor, features: DataFrame) -> DataFrame:

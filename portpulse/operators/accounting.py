@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,23 +16,33 @@ def seq_midpoint(rows: DataFrame) -> int:
     return sum(seq_range(rows)) // 2
 
 
-def stage_counts(parsed: DataFrame, lagged: DataFrame) -> DataFrame:
-    """The number of rows at each ``stage`` from the raw log to training and testing.
-
-    ``parsed`` has every log row's verdict. ``lagged`` is the log's rate table with lags, null where
-    there are none, and with ``is_test``.
-    """
-    verdict, has_lags, is_test = F.col("verdict"), F.col("rx_rate_lag1").isNotNull(), F.col("is_test")
-    parsing = parsed.agg(
+def parsing_counts() -> list[Column]:
+    """The aggregates that count the first stages, over log rows with their verdict."""
+    verdict = F.col("verdict")
+    return [
         F.count("*").alias("raw"),
         F.count_if(verdict == "management").alias("management"),
         F.count_if(verdict == "ok").alias("complete"),
-    )
-    differencing = lagged.agg(
+    ]
+
+
+def differencing_counts() -> list[Column]:
+    """The aggregates that count the later stages, over the rate table with lags and ``is_test``."""
+    has_lags, is_test = F.col("rx_rate_lag1").isNotNull(), F.col("is_test")
+    return [
         F.count("*").alias("cleaned"),
         F.count_if(has_lags).alias("features"),
         F.count_if(has_lags & ~is_test).alias("train"),
         F.count_if(has_lags & is_test).alias("test"),
-    )
-    first, second = (counts.unpivot([], None, "stage", "n_rows") for counts in (parsing, differencing))
+    ]
+
+
+def stage_counts(parsed: DataFrame, lagged: DataFrame) -> DataFrame:
+    """The number of rows at each ``stage`` from the raw log to training and testing.
+
+    ``parsed`` has every log row's verdict. ``lagged`` is the log's rate table with lags, null where
+    there are none, and with ``is_test``.
+    """
+    tables = (parsed.agg(*parsing_counts()), lagged.agg(*differencing_counts()))
+    first, second = (counts.unpivot([], None, "stage", "n_rows") for counts in tables)
     return first.unionByName(second)

@@ -22,6 +22,9 @@ SLICE, UNSLICED = "_slice", -1
 # Session setting: groups up to this many rows are never worth cutting.
 MIN_HOT_ROWS_SETTING = "spark.portpulse.minHotGroupRows"
 _MIN_HOT_ROWS = 5_000
+# Session setting: a table that Spark estimates at under this many bytes fits one task, so it is not even measured.
+MIN_MEASURED_BYTES_SETTING = "spark.portpulse.minMeasuredBytes"
+_MIN_MEASURED_BYTES = 8 << 20
 
 _ROWS_PER_TASK = 250_000
 _MIN_TASKS, _MAX_TASKS = 8, 16_384
@@ -55,6 +58,8 @@ class Slicing:
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
     """How to cut the groups that exceed one task's fair share of ``rows``; None if no group does."""
+    if _estimated_bytes(rows) < int(rows.sparkSession.conf.get(MIN_MEASURED_BYTES_SETTING, str(_MIN_MEASURED_BYTES))):
+        return None
     group = F.xxhash64(*keys)
     fair_share, largest = _measure(rows, group)
     if largest <= fair_share:
@@ -76,6 +81,11 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     return Slicing(group.isin(list(cuts_by_group)), point, levels)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate from the sizes of the input files, which runs no job. It is huge where it is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _measure(rows: DataFrame, group: Column) -> tuple[float, int]:
     """One task's fair share of the rows, and an upper bound on the largest group.
 

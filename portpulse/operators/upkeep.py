@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.ordered import OrderedGroups, previous
 from portpulse.schemas import COUNTERS, RATES, SERIES
+from portpulse.sources.scratch import broadcast_if_small
 
 POLL_KEY = (*SERIES, "ts")
 
@@ -55,18 +56,21 @@ def trim_before(samples: DataFrame, cutoff: Column) -> DataFrame:
     return usable.where(F.col("ts") >= cutoff).withColumn("is_baseline", F.lit(False)).unionByName(baselines)
 
 
+def affected_samples(samples: DataFrame, offset: int) -> DataFrame:
+    """Of each series with samples that arrived after ``offset``, those from its earliest new one on, and a baseline."""
+    news = usable_samples(samples).where(F.col("seq") > offset)
+    cutoffs = broadcast_if_small(news.groupBy(*SERIES).agg(F.min("ts").alias("cutoff")))
+    return trim_before(samples.join(cutoffs, list(SERIES)), F.col("cutoff")).drop("cutoff")
+
+
 def rate_changes(samples: DataFrame, offset: int) -> DataFrame:
     """How the samples that arrived after ``offset`` change the rate table made from those up to it.
 
-    A late sample changes or removes the rates of its successor. Every row is differenced twice in the
-    same pass, against the old rows and against all, and only from the earliest new sample's time on.
+    A late sample changes or removes the rates of its successor. Rows are differenced twice in the
+    same pass, against the old rows and against all. Only ``affected_samples`` are shuffled.
     """
     is_old = F.col("seq") <= offset
-    earliest = usable_samples(samples).where(~is_old).agg(F.min("ts").cast("string")).collect()[0][0]
-    cutoff = F.lit(earliest).cast("timestamp_ntz")
-    affected = OrderedGroups.of(
-        trim_before(samples, cutoff), SERIES, ("ts", "seq"), like=samples.where(F.col("ts") >= cutoff)
-    )
+    affected = OrderedGroups.of(affected_samples(samples, offset), SERIES, ("ts", "seq"))
     sides = {"old": is_old, "new": F.lit(True)}
     baselines, rates = {}, {}
     for side, is_member in sides.items():

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portpulse.jobs import polling, training
+from portpulse.functions.load import Thresholds
+from portpulse.jobs import polling, releases, training
 from portpulse.models import design, linear, scoring, svr, trees, tuning, validation
-from portpulse.models.design import INPUTS, TARGET, held_out_rows, log_transform, select_features, training_rows
+from portpulse.models.design import INPUTS, TARGET, held_out_rows, log_transform, training_rows
 from portpulse.models.moments import Moments
 from portpulse.models.scaling import Scaler
 from portpulse.models.store import SavedModel, save_model
@@ -16,7 +17,7 @@ from portpulse.plans import inputs
 from portpulse.plans.shared_sql import DATED, IS_TEST
 from portpulse.schemas import SERIES
 from portpulse.sources import tables
-from portpulse.sources.scratch import materialize, scratch_folder
+from portpulse.sources.scratch import scratch_folder
 
 _DESIGN = f"""{DATED},
 design AS (SELECT seq, ln(1 + rx_rate_lag1::DOUBLE) AS log_rx_lag, ln(1 + tx_rate_lag1::DOUBLE) AS log_tx_lag,
@@ -26,8 +27,7 @@ design AS (SELECT seq, ln(1 + rx_rate_lag1::DOUBLE) AS log_rx_lag, ln(1 + tx_rat
 
 def _stored_design(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The split, log-scaled feature table, computed once for a query that reads it several times."""
-    split = design.split_train_test(inputs.features(spark, data_dir))
-    return log_transform(materialize(select_features(split, "seq", "is_test", *also)))
+    return design.stored_design(inputs.features(spark, data_dir), *also)
 
 
 def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +195,14 @@ def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the kernel regressor's cost, epsilon and kernel width, and save a full fit with the best setting."""
-    rows = _stored_design(spark, data_dir)
-    comparison, best = tuning.tune_svr(rows)
-    model = svr.fit_svr(training_rows(rows), settings=best)
-    save_model(spark, SavedModel(model), f"{scratch_folder(spark, 'model')}/tuned.json")
-    return comparison
+    return releases.tune_and_save(inputs.features(spark, data_dir), f"{scratch_folder(spark, 'model')}/tuned.json")
+
+
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a smoother kernel regressor and a depth-5 tree challenge the default model, and release the winner.
+
+    The release calls a port High from 5 Mbit/s and Congested from 500 Mbit/s.
+    """
+    challengers = {"svr": svr.SvrSettings(cost=10.0, epsilon=0.1, gamma=0.1), "tree": releases.TreeSettings(5)}
+    path = f"{scratch_folder(spark, 'model')}/release.json"
+    return releases.promote(inputs.features(spark, data_dir), path, challengers, Thresholds(3_125_000, 312_500_000))

@@ -93,28 +93,10 @@ FROM marked GROUP BY datapath, ts HAVING n_reset > 0"""
 
 
 def repaired_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rates for accounting: traffic across 32-bit wraps and restarts is recovered, and false zeros add none."""
+    """Rates for accounting: traffic across 32-bit wraps and restarts is recovered, and misread counters add none."""
     return repair.repaired_rates(inputs.series(spark, data_dir))
 
 
-def _repair_sql(own: str, other: str) -> str:
-    now, before, before_that = f"{own}_bytes", *(f"lag({own}_bytes, {back}) OVER series" for back in (1, 2))
-    return f"""
-    CASE WHEN {now} > 0 AND {now} < 2147483648 AND {before} >= 2147483648 AND max({now}) OVER series < 4294967296
-              AND {other}_bytes >= lag({other}_bytes) OVER series THEN 'wrap'
-         WHEN {now} < {before} THEN 'restart'
-         WHEN {before} = 0 AND {before_that} > 0 AND {before_that} <= {now} THEN 'rebound' END AS {own}_repair,
-    CASE {own}_repair WHEN 'wrap' THEN {now} + 4294967296 - {before} WHEN 'restart' THEN {now}
-         WHEN 'rebound' THEN {now} - {before_that} ELSE {now} - {before} END AS {own}_rate"""
-
-
-REPAIRED_RATES_SQL = f"""WITH {SAMPLES},
-repaired AS (SELECT *, {_repair_sql("rx", "tx")}, {_repair_sql("tx", "rx")}
-             FROM samples WHERE rx_bytes >= 0 AND tx_bytes >= 0
-             WINDOW series AS (PARTITION BY datapath, port ORDER BY ts, seq))
-SELECT seq, ts, datapath, port, rx_rate, tx_rate, rx_repair, tx_repair FROM repaired WHERE rx_rate IS NOT NULL"""
-
-
 def unused_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ports that were idle, or no longer reported, during the last ten minutes their switch was polled."""
     return quality.unused_ports(inputs.series(spark, data_dir))
@@ -177,9 +159,8 @@ WHERE o.rx_rate IS DISTINCT FROM n.rx_rate OR o.tx_rate IS DISTINCT FROM n.tx_ra
 
 def expire_old_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the samples, then trim them to their last two dates without losing a rate on those dates."""
-    path = scratch_folder(spark, "samples")
-    upkeep_jobs.store_by_date(usable_samples(tables.port_stats(spark, data_dir)), path)
-    return upkeep_jobs.expire_samples(spark, path)
+    samples = usable_samples(tables.port_stats(spark, data_dir))
+    return upkeep_jobs.store_and_expire(samples, scratch_folder(spark, "samples"), reclaim=True)
 
 
 EXPIRE_OLD_SAMPLES_SQL = f"""WITH {SAMPLES},

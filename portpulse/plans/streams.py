@@ -65,7 +65,7 @@ def live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     log_path, model_path, run = f"{folder}/log", f"{folder}/model.json", Run(f"{folder}/checkpoint", poll_seconds=None)
     for rows in (log.where(is_history), log.where(~is_history)):
         append_counter_log(rows, log_path)
-        await_all(monitor.monitor(spark, log_path, model_path, folder, run, numbered=True, partition_seconds=DAY))
+        await_all(monitor.monitor(spark, log_path, model_path, folder, run, numbered=True))
     return AppendedTable(spark, f"{folder}/reports", LIVE_REPORTS).read()
 
 

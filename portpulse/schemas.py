@@ -26,6 +26,7 @@ PORT_REPLIES = (
     "reply_id BIGINT, ts TIMESTAMP_NTZ, datapath BIGINT, "
     "body ARRAY<STRUCT<port_no: BIGINT, rx_bytes: BIGINT, tx_bytes: BIGINT>>"
 )
+PORT_SPEEDS = "seq BIGINT, ts TIMESTAMP_NTZ, datapath BIGINT, port BIGINT, speed_bps BIGINT"
 SWITCH_EVENTS = "seq BIGINT, ts TIMESTAMP_NTZ, datapath BIGINT, state STRING"
 COUNTER_LOG = "seq BIGINT, clock STRING, datapath STRING, port STRING, rx_bytes STRING, tx_bytes STRING"
 LOG_FILES = "file_name STRING, modified_at TIMESTAMP_NTZ, file_text STRING"

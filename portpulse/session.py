@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from portpulse.sources.scratch import checkpoint_root
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams cut lineage in every batch; without this the files would pile up for as long as they run.
@@ -18,7 +20,10 @@ _SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Sizing, and the master unless one is given, are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("portpulse").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Some jobs need this folder only once a key turns hot, which is too late to learn that a cluster has none.
+    checkpoint_root(spark)
+    return spark
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -20,6 +20,8 @@ NUMBERED, PLAIN = ("seq",), ()
 
 # Spaces are kept because they decide whether a clock is valid.
 CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spark's parser fails the job at 20,480 fields in a line, so lines are cut before they reach it.
+_MAX_FIELDS = 20_000
 
 
 def _schema(numbering: Sequence[str]) -> str:
@@ -54,14 +56,20 @@ def append_counter_log(rows: DataFrame, path: str, numbering: Sequence[str] = NU
         writer.mode("append").csv(path)
 
 
+def _parsed(lines: DataFrame, numbering: Sequence[str]) -> DataFrame:
+    """The fields of each line that is neither blank nor a header. Fields beyond the log's own are ignored."""
+    line, header = F.col("value"), ",".join([*numbering, LOG_HEADER])
+    fields = F.from_csv(F.substring_index(line, ",", _MAX_FIELDS), _schema(numbering), CSV_OPTIONS)
+    rows = lines.where((F.trim(line) != "") & (line != header)).select(F.inline(F.array(fields)))
+    return rows.toDF(*numbering, *LOG_FIELDS)
+
+
 def read_counter_log(spark: SparkSession, path: str, numbering: Sequence[str] = NUMBERED) -> DataFrame:
     """The log's rows, without the files' headers."""
-    log = spark.read.schema(_schema(numbering)).options(**CSV_OPTIONS, recursiveFileLookup="true").csv(path)
-    return log.toDF(*numbering, *LOG_FIELDS)
+    return _parsed(spark.read.text(path, recursiveFileLookup=True), numbering)
 
 
 def stream_counter_log(spark: SparkSession, path: str, numbering: Sequence[str] = NUMBERED) -> DataFrame:
     """The log's rows as a stream of the files that land in it. The folder need not exist yet."""
     FileSystem(spark, path).make_folder(path)
-    log = spark.readStream.schema(_schema(numbering)).options(**CSV_OPTIONS, recursiveFileLookup="true").csv(path)
-    return log.toDF(*numbering, *LOG_FIELDS)
+    return _parsed(spark.readStream.text(path, recursiveFileLookup=True), numbering)

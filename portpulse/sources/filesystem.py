@@ -9,6 +9,12 @@ import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog ``max_files`` at a time, oldest first; by default all at once."""
+    return spark.readStream if max_files is None else spark.readStream.option("maxFilesPerTrigger", max_files)
 
 
 class FileSystem:
@@ -48,6 +54,23 @@ class FileSystem:
         finally:
             stream.close()
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file, as opposed to a folder or nothing, is at ``path``."""
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
+
+    def size(self, path: str) -> int:
+        """The bytes in a file."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
+    def byte_at(self, path: str, offset: int) -> int:
+        """One byte of a file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            stream.seek(offset)
+            return stream.read()
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small file so that readers see the old content or the new, never a part."""
         target = self._path(path)

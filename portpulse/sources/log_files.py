@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portpulse.schemas import LOG_HEADER
-from portpulse.sources.filesystem import FileSystem
+from portpulse.sources.filesystem import FileSystem, file_stream
 from portpulse.sources.scratch import materialize
 
 _LINES_PER_BLOCK = 100_000
@@ -33,10 +33,10 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(spark.read.text(path))
 
 
-def stream_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files as they land in ``folder``, which need not exist yet."""
+def stream_folder_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The lines of files as they land in ``folder``, which need not exist yet; at most ``max_files`` per batch."""
     FileSystem(spark, folder).make_folder(folder)
-    return _with_origin(spark.readStream.text(folder))
+    return _with_origin(file_stream(spark, max_files).text(folder))
 
 
 def with_position(lines: DataFrame) -> DataFrame:

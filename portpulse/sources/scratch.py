@@ -20,7 +20,7 @@ BROADCAST_ROWS = 500_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``; only a local session may go without."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -33,12 +33,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared checkpoint folder."""
-    return f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, keeping them in the shared checkpoint folder."""
-    _checkpoint_root(rows.sparkSession)
+    checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 

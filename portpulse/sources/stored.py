@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections import deque
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,12 @@ from portpulse.sources.local import local_table
 # A reader may be this many versions behind before a running writer removes what it is reading.
 KEEP_VERSIONS = 100
 
-_BATCH_PREFIX = "batch_id="
+# An hour of polls.
+BLOCK_BATCHES = 720
+# A partition that has been appended to this often is rewritten as one folder.
+MAX_APPENDS = 16
+
+_BLOCK_PREFIX, _BATCH_PREFIX = "batch_block=", "batch_id="
 _DATA_PREFIX = "data-"
 _PARTITION = "part"
 # The tasks that share the writing of a partition. Spark merges them if it is small, and adds more if it is large.
@@ -36,35 +42,77 @@ def _read_folders(spark: SparkSession, schema: str, folders: Collection[str]) ->
 
 
 class AppendedTable:
-    """A table that grows by numbered batches, each added at most once. Any Parquet reader can read its folder."""
+    """A table that grows by numbered batches, each added at most once. Any Parquet reader can read its folder.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark, self._path, self._schema = spark, path, schema
+    Batches lie in one folder per block of numbers. When a writer moves on from a block that it filled alone, it merges
+    that block's batches into the last of them, so a stream leaves a few files per hour and not per poll.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, block_batches: int = BLOCK_BATCHES) -> None:
+        self._spark, self._path, self._schema, self._block_batches = spark, path, schema, block_batches
         self._files = FileSystem(spark, path)
+        self._columns = StructType.fromDDL(schema).names
+        self._own_batches: list[int] = []
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches so far, ascending."""
-        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in self._files.names(self._path, _BATCH_PREFIX))
+    def latest_batch(self, default: int = -1) -> int:
+        """The number of the last batch so far."""
+        blocks = reversed(self._numbers(self._path, _BLOCK_PREFIX))
+        return next((batches[-1] for block in blocks if (batches := self._batches_in(block))), default)
 
     def read(self, batch: int | None = None) -> DataFrame:
-        """The rows of one batch, or of all."""
-        numbers = self.batches() if batch is None else [batch]
-        return _read_folders(self._spark, self._schema, [self._folder(number) for number in numbers])
+        """All rows, or those of one batch that has not been merged yet."""
+        if not self._files.names(self._path):
+            return _read_folders(self._spark, self._schema, [])
+        folder = self._path if batch is None else self._folder(batch)
+        return _read_folders(self._spark, self._schema, [folder]).select(*self._columns)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add the table's columns of ``rows`` as ``batch`` (default: the next), unless that batch is there."""
+        self._finish_merge()
         if batch is None:
-            batch = max(self.batches(), default=-1) + 1
-        elif self._files.exists(self._folder(batch + 1)):
+            batch = self.latest_batch() + 1
+        elif self.latest_batch(default=batch) > batch:
             raise ValueError(f"{self._path} is past batch {batch}: it belongs to another checkpoint.")
-        target = self._folder(batch)
-        if not self._files.exists(target):
-            draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
-            rows.select(*StructType.fromDDL(self._schema).names).write.parquet(draft)
-            self._files.rename(draft, target)
+        if self._files.exists(self._folder(batch)):
+            return
+        draft, block = f"{self._path}/_draft-{uuid.uuid4().hex}", batch // self._block_batches
+        rows.select(*self._columns).write.parquet(draft)
+        self._files.make_folder(self._block(block))
+        self._files.rename(draft, self._folder(batch))
+        if self._own_batches and self._own_batches[0] // self._block_batches < block:
+            self._merge(self._own_batches)
+            self._own_batches = []
+        self._own_batches.append(batch)
+
+    def _merge(self, batches: list[int]) -> None:
+        block = batches[0] // self._block_batches
+        if len(batches) > 1 and batches == self._batches_in(block):
+            work = f"{self._path}/_draft-{uuid.uuid4().hex}"
+            rows = _read_folders(self._spark, self._schema, [self._block(block)]).select(*self._columns)
+            rows.hint("rebalance").write.parquet(f"{work}/new/{_BATCH_PREFIX}{batches[-1]}")
+            self._files.make_folder(f"{self._path}/_merged")
+            self._files.rename(f"{work}/new", f"{self._path}/_merged/{_BLOCK_PREFIX}{block}")
+            self._files.rename(self._block(block), f"{work}/old")
+            self._finish_merge()
+            self._files.remove(work)
+
+    def _finish_merge(self) -> None:
+        """Put a merged block in the original's place. After a stop between the two renames, the next batch does."""
+        for name in self._files.names(f"{self._path}/_merged"):
+            if not self._files.exists(f"{self._path}/{name}"):
+                self._files.rename(f"{self._path}/_merged/{name}", f"{self._path}/{name}")
+
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        return sorted(int(name.removeprefix(prefix)) for name in self._files.names(folder, prefix))
+
+    def _batches_in(self, block: int) -> list[int]:
+        return self._numbers(self._block(block), _BATCH_PREFIX)
+
+    def _block(self, block: int) -> str:
+        return f"{self._path}/{_BLOCK_PREFIX}{block}"
 
     def _folder(self, batch: int) -> str:
-        return f"{self._path}/{_BATCH_PREFIX}{batch}"
+        return f"{self._block(batch // self._block_batches)}/{_BATCH_PREFIX}{batch}"
 
 
 class VersionedValue:
@@ -109,9 +157,9 @@ class VersionedValue:
 
 
 class VersionedTable:
-    """A table that is replaced, wholly or by partition, in numbered versions.
+    """A table that is appended to or replaced, wholly or by partition, in numbered versions.
 
-    A version names the Parquet folder of each partition. ``partition_by`` is a never-null whole-number
+    A version names the Parquet folders of each partition. ``partition_by`` is a never-null whole-number
     expression with few values, such as the day of a row. ``schema`` is needed only to read the table
     before its first version.
 
@@ -150,7 +198,7 @@ class VersionedTable:
         schema, folders = self._describe(before)
         if schema is None:
             raise FileNotFoundError(f"No table has been published at {self._path}.")
-        wanted = (folder for key, folder in folders.items() if partitions is None or key in partitions)
+        wanted = chain(*(own for key, own in folders.items() if partitions is None or key in partitions))
         return _read_folders(self._spark, schema, [f"{self._path}/{folder}" for folder in wanted])
 
     def publish(self, rows: DataFrame, replacing: Collection[int] | None = None, version: int | None = None) -> None:
@@ -158,6 +206,49 @@ class VersionedTable:
 
         Streams pass their batch id as ``version``; a batch that is replayed then changes nothing.
         """
+        self._publish(rows, version, lambda key, written: replacing is None or key in replacing or written)
+
+    def append(
+        self,
+        rows: DataFrame,
+        partitions: Collection[int],
+        version: int,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows``, which fall in ``partitions``, and leave the files that are there.
+
+        Once a partition has many folders, they are replaced by one with ``compact`` of their rows.
+        """
+        folders = self._describe(before=version)[1]
+        crowded = {key for key in partitions if len(folders.get(key, ())) >= MAX_APPENDS}
+        if crowded:
+            merged = compact(self.read(crowded, before=version))
+            rows = rows.select(*merged.columns).unionByName(merged)
+        self._publish(rows, version, lambda key, _: key in crowded)
+
+    def reclaim(self) -> None:
+        """Remove what this object wrote and the latest version does not need. Older versions become unreadable."""
+        for folder in self._unused(chain(*self._describe()[1].values()), self._last_needed_by):
+            self._files.remove(folder)
+
+    def unused_folders(self, keep_previous: bool = True) -> list[str]:
+        """The folders that the latest version does not need; an operator may delete them between runs.
+
+        A stream may replay its last batch, so the folders of its previous version must be kept as well.
+        """
+        versions = (self._describe(before)[1].values() for before in (None, self.latest_version())[: 1 + keep_previous])
+        return self._unused(chain(*chain(*versions)), self._files.names(self._path, _DATA_PREFIX))
+
+    def _unused(self, needed: Iterable[str], data_folders: Iterable[str]) -> list[str]:
+        """Those of ``data_folders``, or of the partitions in them, that are not ``needed``."""
+        needed, unused = set(needed), []
+        for data in sorted(set(data_folders) - needed):
+            parts = {f"{data}/{name}" for name in self._files.names(f"{self._path}/{data}")}
+            unused += sorted(parts - needed) if parts & needed else [data]
+        return [f"{self._path}/{folder}" for folder in unused]
+
+    def _publish(self, rows: DataFrame, version: int | None, is_replaced: Callable[[int, bool], bool]) -> None:
+        """``is_replaced`` says, given a partition and whether it got new rows, if its earlier folders are dropped."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
@@ -165,22 +256,17 @@ class VersionedTable:
             return
         if self._schema is not None:
             rows = rows.select(*StructType.fromDDL(self._schema).names)
-        earlier = {} if replacing is None else self._describe()[1]
         data = f"{_DATA_PREFIX}{version}-{uuid.uuid4().hex}"
-        folders = {key: folder for key, folder in earlier.items() if key not in replacing} | self._write(rows, data)
+        written = self._write(rows, data)
+        folders = {key: own for key, own in self._describe()[1].items() if not is_replaced(key, key in written)}
+        folders |= {key: [*folders.get(key, ()), folder] for key, folder in written.items()}
         self._versions.publish({"schema": rows.schema.toNullable().toDDL(), "folders": folders}, version)
         self._last_needed_by[data] = version
-        self._remove_own_leftovers(version, _top_folders(folders.values()))
-
-    def unused_folders(self) -> list[str]:
-        """The data folders that neither of the last two versions needs; an operator may delete them between runs."""
-        latest = self.latest_version()
-        needed = _top_folders([*self._describe()[1].values(), *self._describe(before=latest)[1].values()])
-        return [f"{self._path}/{name}" for name in self._files.names(self._path, _DATA_PREFIX) if name not in needed]
+        self._remove_own_leftovers(version, _top_folders(chain(*folders.values())))
 
-    def _describe(self, before: int | None = None) -> tuple[str | None, dict[int, str]]:
+    def _describe(self, before: int | None = None) -> tuple[str | None, dict[int, list[str]]]:
         described = self._versions.read(before, default={"schema": self._schema, "folders": {}})
-        return described["schema"], {int(key): folder for key, folder in described["folders"].items()}
+        return described["schema"], {int(key): folders for key, folders in described["folders"].items()}
 
     def _write(self, rows: DataFrame, folder: str) -> dict[int, str]:
         target = f"{self._path}/{folder}"
@@ -204,7 +290,7 @@ class VersionedTable:
                 del self._last_needed_by[folder]
 
 
-def _top_folders(folders: Collection[str]) -> set[str]:
+def _top_folders(folders: Iterable[str]) -> set[str]:
     return {folder.partition("/")[0] for folder in folders}
 
 
@@ -220,4 +306,4 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not FileSystem(spark, path).names(path):
         raise FileNotFoundError(f"Nothing has been written to {path}.")
     table = VersionedTable(spark, path)
-    return spark.read.parquet(path).drop("batch_id") if table.latest_version() is None else table.read()
+    return spark.read.parquet(path).drop("batch_block", "batch_id") if table.latest_version() is None else table.read()

@@ -1,4 +1,4 @@
-"""The five input tables, each stored as ``NAME.parquet`` in one data folder."""
+"""The input tables, each stored as ``NAME.parquet`` in one data folder."""
 
 from __future__ import annotations
 
@@ -12,6 +12,16 @@ def port_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.PORT_STATS).parquet(f"{data_dir}/port_stats.parquet")
 
 
+def fabric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated samples like ``port_stats``, of switches that are cabled to each other."""
+    return spark.read.schema(schemas.PORT_STATS).parquet(f"{data_dir}/fabric_stats.parquet")
+
+
+def port_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line rates that switches announced for their ports, each valid from its time on."""
+    return spark.read.schema(schemas.PORT_SPEEDS).parquet(f"{data_dir}/port_speeds.parquet")
+
+
 def port_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The switches' answers to polls, each holding the counters of several ports."""
     return spark.read.schema(schemas.PORT_REPLIES).parquet(f"{data_dir}/port_replies.parquet")

@@ -5,10 +5,12 @@ that cleaning the whole log would have given it at the moment it arrived. This d
 log: a run of rows that are consecutive by clock matters to its neighbours only through its ``first``
 and ``last`` counters and its last valid ``inner`` rates. Such a summary is a *cell*. The state holds
 one cell per series and second, and one that sums up each *period* of the day, so it stops growing once
-the clock is covered. A batch reads and rewrites seconds only for the periods it touches.
+the clock is covered. A batch takes only the cells of its own series, and appends those it changed.
 
-The arrivals of a busy series are cut into *turns*, which are measured side by side. Each turn is given
-the cells as the turns before it will have left them.
+Where a series' new rows come in the order of their clocks, as those of one poll do, none sorts before
+one that arrived earlier, so a window over the series' cells measures them all. Only the other series
+are replayed row by row. Their arrivals are cut into *turns* if they are many, which are measured side
+by side; each turn is given the cells as the turns before it will have left them.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from portpulse.functions.numeric import rates_between
 from portpulse.operators.ordered import OrderedGroups
 from portpulse.operators.slicing import SLICE, UNSLICED
-from portpulse.schemas import COUNTERS, RATES, SERIES
-from portpulse.sources.scratch import materialize
+from portpulse.schemas import COUNTERS, LAGS, RATES, SERIES
+from portpulse.sources.scratch import BROADCAST_ROWS, materialize
 from portpulse.sources.stored import VersionedTable
 from portpulse.streaming.clock_tasks import MEASURED, measure_arrivals
 from portpulse.streaming.runner import Run
@@ -32,10 +34,12 @@ _CELL = (*SERIES, "second_of_day", "first", "last", "inner")
 _COUNTER_PAIR, _RATE_PAIR = "STRUCT<rx_bytes: BIGINT, tx_bytes: BIGINT>", "STRUCT<rx_rate: BIGINT, tx_rate: BIGINT>"
 _STATE = (
     "datapath BIGINT, port BIGINT, second_of_day INT, "
-    f"first {_COUNTER_PAIR}, last {_COUNTER_PAIR}, inner {_RATE_PAIR}, is_summary BOOLEAN"
+    f"first {_COUNTER_PAIR}, last {_COUNTER_PAIR}, inner {_RATE_PAIR}, is_summary BOOLEAN, batch_id BIGINT"
 )
 # Stored cells precede every turn.
 _STORED_TURN = UNSLICED - 1
+# The partition that holds the summaries of all periods.
+_SUMMARIES = -1
 
 
 class ClockState:
@@ -43,51 +47,98 @@ class ClockState:
 
     def __init__(self, spark: SparkSession, run: Run, period_seconds: int) -> None:
         self._period = F.floor(F.col("second_of_day") / period_seconds)
-        self._table = VersionedTable(spark, run.state_path("clock"), _STATE, self._period)
+        self._period_start = (self._period * period_seconds).cast("int")
+        self._partition = F.when(F.col("is_summary"), _SUMMARIES).otherwise(self._period)
+        self._table = VersionedTable(spark, run.state_path("clock"), _STATE, self._partition)
 
     @contextmanager
     def advance(self, samples: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Yield the feature rows of a batch's valid ``samples``; once the block has ended well, store their cells."""
-        touched = self._table.partitions_of(samples)
-        seconds = self._table.read(touched, before=batch_id).where(~F.col("is_summary")).select(*_CELL)
-        earlier = set(range(max(touched, default=0))) - touched
-        summaries = self._table.read(earlier, before=batch_id).where("is_summary").select(*_CELL)
+        series = materialize(self._describe_series(samples))
+        per_period = series.select(F.explode("periods").alias("period"), "in_order")
+        overview = per_period.agg(F.count("*"), F.collect_set("period"), F.every("in_order"))
+        n_series, touched, all_in_order = overview.first()
+        series = series.drop("periods").hint("broadcast" if n_series <= BROADCAST_ROWS else "merge")
+        stored = self._table.read({*touched, _SUMMARIES}, before=batch_id).join(series, list(SERIES), "left_semi")
+        known = materialize(_current(stored.where(F.col("is_summary") != self._period.isin(touched))))
 
         counters = F.struct(*COUNTERS)
         cells = samples.withColumns({"first": counters, "last": counters, "inner": F.lit(None).cast(_RATE_PAIR)})
         arrivals = OrderedGroups.of(cells.select(*_CELL, "seq"), SERIES, ("seq",))
-        turns, new_seconds = (_in_turns if arrivals.sliced else _in_one_turn)(arrivals, seconds, summaries)
-        yield _measure(turns)
-
-        new_summaries = _merge(new_seconds, (self._period,), "second_of_day").withColumn("is_summary", F.lit(True))
-        new_cells = new_seconds.withColumn("is_summary", F.lit(False)).unionByName(new_summaries)
-        self._table.publish(new_cells, touched, batch_id)
-
-
-def _in_one_turn(arrivals: OrderedGroups, seconds: DataFrame, summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The input of ``_measure``, and the cells of the touched periods' seconds after the batch."""
-    touched = arrivals.rows.unionByName(seconds, allowMissingColumns=True)
-    turns = touched.unionByName(summaries, allowMissingColumns=True).withColumn("turn", F.lit(UNSLICED))
-    return turns, _merge(touched, ("second_of_day",), "seq").select(*_CELL)
-
-
-def _in_turns(arrivals: OrderedGroups, seconds: DataFrame, summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The same where a series is busy. A cell gets a new version with each turn that adds to it."""
+        if arrivals.sliced:
+            turns, seconds = _in_turns(arrivals, known)
+            yield _replay(turns)
+        else:
+            both = arrivals.rows.withColumn("is_summary", F.lit(False)).unionByName(known, allowMissingColumns=True)
+            merged = _merge(both.where("NOT is_summary"), ("second_of_day",), "seq")
+            seconds = merged.select(*_CELL, F.col("seq").isNotNull().alias("changed"))
+            yield _in_clock_order(both) if all_in_order else _in_any_order(both.join(series, list(SERIES)))
+        self._table.append(self._changes(seconds, batch_id), {*touched, _SUMMARIES}, batch_id, _current)
+
+    def _describe_series(self, samples: DataFrame) -> DataFrame:
+        """Each series' ``periods``, and whether its samples arrived ``in_order`` of their clocks."""
+        seconds = samples.groupBy(*SERIES, "second_of_day").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+        overtaken = F.col("low") < F.lag("high").over(Window.partitionBy(*SERIES).orderBy("second_of_day"))
+        return (
+            seconds.withColumn("overtaken", overtaken)
+            .groupBy(*SERIES)
+            .agg(F.collect_set(self._period).alias("periods"), (F.count_if("overtaken") == 0).alias("in_order"))
+        )
+
+    def _changes(self, seconds: DataFrame, batch_id: int) -> DataFrame:
+        """The state rows to append, given the cells of the touched periods after the batch."""
+        summaries = _merge(seconds, (self._period,), "second_of_day").withColumns(
+            {"second_of_day": self._period_start, "is_summary": F.lit(True)}
+        )
+        changes = seconds.where("changed").withColumn("is_summary", F.lit(False)).unionByName(summaries)
+        placed = changes.withColumns({"batch_id": F.lit(batch_id).cast("long"), "partition": self._partition})
+        return placed.hint("rebalance", "partition")
+
+
+def _current(cells: DataFrame) -> DataFrame:
+    """The latest version of each stored cell."""
+    versions = Window.partitionBy(*SERIES, "second_of_day", "is_summary").orderBy(F.desc("batch_id"))
+    return cells.withColumn("age", F.row_number().over(versions)).where("age = 1").drop("age")
+
+
+def _in_clock_order(cells: DataFrame) -> DataFrame:
+    """The feature rows of samples that arrived in the order of their clocks. Known cells have no ``seq``."""
+    window = Window.partitionBy(*SERIES).orderBy("second_of_day", "seq")
+    rates = F.coalesce("inner", rates_between(F.col("before"), F.col("first")))
+    lags = F.last("rates", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    rated = cells.withColumn("before", F.lag("last").over(window)).withColumn("rates", rates).withColumn("lags", lags)
+    features = rated.dropna(subset=["seq", "rates", "lags"]).select("seq", *SERIES, "rates.*", "lags.*")
+    return features.toDF("seq", *SERIES, *RATES, *LAGS)
+
+
+def _in_any_order(cells: DataFrame) -> DataFrame:
+    """The same where only the series marked ``in_order`` did."""
+    replayed = _replay(cells.where("NOT in_order").withColumn("turn", F.lit(UNSLICED)))
+    return _in_clock_order(cells.where("in_order")).unionByName(replayed)
+
+
+def _in_turns(arrivals: OrderedGroups, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where a series is busy: the input of ``_replay``, and the cells of the touched periods after the batch.
+
+    A cell gets a new version with each turn that adds to it.
+    """
     arriving = arrivals.frame.withColumnRenamed(SLICE, "turn")
-    seconds, summaries = (cells.withColumn("turn", F.lit(_STORED_TURN)) for cells in (seconds, summaries))
+    stored = known.withColumn("turn", F.lit(_STORED_TURN))
+    seconds, summaries = (stored.where(kind).select(*_CELL, "turn") for kind in ("NOT is_summary", "is_summary"))
     added = _merge(arriving, ("second_of_day", "turn"), "seq").drop("seq")
     versions = materialize(_accumulate(added.unionByName(seconds), ("second_of_day",), "turn"))
 
     # One row per series that was cut, and there are fewer of those than cuts.
     busy = arriving.where(arrivals.is_hot).groupBy(*SERIES).agg(F.min("turn").alias("low"), F.max("turn").alias("high"))
     valid_from, valid_to = F.greatest(F.col("turn") + 1, "low"), F.coalesce("next_at", "high", F.lit(UNSLICED))
-    known = (
+    given = (
         versions.unionByName(summaries, allowMissingColumns=True)
         .join(F.broadcast(busy), list(SERIES), "left")
         .where(valid_from <= valid_to)
         .select(*_CELL, F.explode(F.sequence(valid_from, valid_to)).alias("turn"))
     )
-    return arriving.unionByName(known, allowMissingColumns=True), versions.where(F.isnull("next_at")).select(*_CELL)
+    final = versions.where(F.isnull("next_at")).select(*_CELL, (F.col("turn") != _STORED_TURN).alias("changed"))
+    return arriving.unionByName(given, allowMissingColumns=True), final
 
 
 def _accumulate(cells: DataFrame, within: Sequence[Column | str], order: str) -> DataFrame:
@@ -110,7 +161,7 @@ def _merge(cells: DataFrame, within: Sequence[Column | str], order: str) -> Data
     return _accumulate(cells, within, order).where(F.isnull("next_at")).drop("next_at")
 
 
-def _measure(turns: DataFrame) -> DataFrame:
+def _replay(turns: DataFrame) -> DataFrame:
     """The feature rows of each turn's samples. Its known cells have no ``seq``, so they sort before them."""
     order = (*SERIES, "turn", "seq", "second_of_day")
     pairs = {"first": COUNTERS, "last": COUNTERS, "inner": RATES}

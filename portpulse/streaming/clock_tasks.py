@@ -1,4 +1,4 @@
-"""The one step of the live monitor that takes rows one at a time, inside tasks.
+"""How the live monitor replays, inside tasks, a series whose new rows are out of clock order.
 
 Each arrival is measured against the rows that had arrived before it, wherever their clocks put them,
 which no window frame expresses. This module is pickled by value, so executors need only pyarrow.

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portpulse.functions.clock import MINUTE
+from portpulse.functions.load import Thresholds
 from portpulse.jobs.ingest import number_lines
 from portpulse.jobs.training import ensure_live_model
 from portpulse.models.scoring import LIVE_REPORTS, live_report
 from portpulse.models.store import load_model
+from portpulse.models.svr import DEFAULT_SETTINGS, SvrSettings
 from portpulse.operators.cleaning import validate_log
 from portpulse.schemas import COUNTERS, SERIES
 from portpulse.sources.csv_log import stream_counter_log
@@ -36,15 +38,23 @@ def monitor(
     run: Run,
     numbered: bool = False,
     partition_seconds: int = 15 * MINUTE,
+    settings: SvrSettings = DEFAULT_SETTINGS,
+    thresholds: Thresholds | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Append predicted bytes, actual bytes and status of each new log row to ``output/reports``.
 
     Unless a model has been saved already, the rows present at the first start train one. A model's
     history is not reported, but gives later rows their context. ``output/polls`` records how many
-    raw rows each poll added beyond it, if any.
+    raw rows each poll added beyond it, if any. ``settings`` apply to that first fit, and ``thresholds``
+    default to those saved with the model. A plain log is numbered in the order of its files, so a
+    backlog of it can be taken ``max_files`` at a time.
     """
-    ensure_live_model(spark, log_path, model_path, numbered, run.poll_seconds)
+    if numbered and max_files:
+        raise ValueError("The files of a numbered log may interleave, so their batches cannot be limited.")
+    ensure_live_model(spark, log_path, model_path, numbered, run.poll_seconds, settings)
     saved = load_model(spark, model_path)
+    thresholds = thresholds or saved.thresholds
     reports = AppendedTable(spark, f"{output}/reports", LIVE_REPORTS)
     polls = AppendedTable(spark, f"{output}/polls", POLLS)
     state = ClockState(spark, run, partition_seconds)
@@ -58,10 +68,10 @@ def monitor(
             added, reached = rows.agg(F.count_if(is_news), F.coalesce(F.max("seq") + 1, F.lit(first))).collect()[0]
             with state.advance(rows.where(F.col("verdict") == "ok"), batch_id) as features:
                 if added:
-                    reports.append(live_report(saved.model, features.where(is_news)), batch_id)
+                    reports.append(live_report(saved.model, features.where(is_news), thresholds), batch_id)
                     polls.append(local_table(spark, [(added, reached)], POLLS), batch_id)
                     _log.info("Reported on %d new log rows", added)
         next_seq.publish(reached, batch_id)
 
-    stream = stream_counter_log(spark, log_path) if numbered else stream_folder_lines(spark, log_path)
+    stream = stream_counter_log(spark, log_path) if numbered else stream_folder_lines(spark, log_path, max_files)
     return run.each_batch(stream, handle)

@@ -59,7 +59,7 @@ def stream_status(samples: DataFrame, output: str, run: Run, model_path: str) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with state.advance(batch, batch_id) as rows:
-            reports.append(status_report(saved.model, rows.where(is_reported)), batch_id)
+            reports.append(status_report(saved.model, rows.where(is_reported), saved.thresholds), batch_id)
 
     return run.each_batch(samples, handle)
 
@@ -145,24 +145,30 @@ def stream_refit(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
     return run.each_batch(samples, handle)
 
 
-def stream_port_board(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
-    """Keep every port's latest rates and status. Its two newest samples are the state, so late ones correct it."""
-    spark = samples.sparkSession
-    board, newest = VersionedTable(spark, output, BOARD), VersionedTable(spark, run.state_path("newest"), PORT_STATS)
+def stream_port_board(samples: DataFrame, output: str, run: Run, buckets: int = 16) -> StreamingQuery:
+    """Keep every port's latest rates and status. Its two newest samples are the state, so late ones correct it.
+
+    Switches are dealt into ``buckets``, of which a batch rewrites those that it has a sample for. A checkpoint must
+    keep the number it began with.
+    """
+    spark, bucket = samples.sparkSession, F.pmod(F.hash("datapath"), F.lit(buckets))
+    board = VersionedTable(spark, output, BOARD, bucket)
+    newest = VersionedTable(spark, run.state_path("newest"), PORT_STATS, bucket)
     latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("ts"), F.desc("seq"))
     age, counters = F.row_number().over(latest_first), F.struct(*COUNTERS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        candidates = usable_samples(batch).unionByName(newest.read(before=batch_id))
+        touched = newest.partitions_of(usable_samples(batch))
+        candidates = usable_samples(batch).unionByName(newest.read(touched, before=batch_id))
         # Spark applies this limit in every task before it shuffles, so a busy port is no bottleneck.
-        newest.publish(candidates.withColumn("age", age).where(F.col("age") <= 2), version=batch_id)
+        newest.publish(candidates.withColumn("age", age).where(F.col("age") <= 2), touched, batch_id)
         ports = (
-            newest.read()
+            newest.read(touched)
             .withColumns({"age": age, "before": F.lead(counters).over(latest_first)})
             .where(F.col("age") == 1)
             .withColumn("rates", rates_between(F.col("before"), counters))
             .select(*SERIES, F.col("seq").alias("last_seq"), F.col("ts").alias("last_ts"), "rates.*")
         )
-        board.publish(ports.withColumn("status", load_status(F.col("rx_rate"))), version=batch_id)
+        board.publish(ports.withColumn("status", load_status(F.col("rx_rate"))), touched, batch_id)
 
     return run.each_batch(samples, handle)

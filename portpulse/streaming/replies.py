@@ -1,28 +1,40 @@
 """Jobs on the stream of switch replies.
 
 No reply is ever too late for them, so they cannot use watermarks. Their tables are partitioned by
-time instead, and a batch reads and rewrites only the partitions near its own rows.
+time instead. A batch appends to the replies seen, works only on its own switches, and rewrites only
+the output partitions in which a row changes.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from portpulse.functions.clock import HOUR, period_number
+from portpulse.functions.clock import HOUR, period_number, plus_seconds
 from portpulse.operators.replies import first_replies, merge_stretches
 from portpulse.operators.switches import connection_events
 from portpulse.schemas import POLL_SECONDS
-from portpulse.sources.scratch import cached
+from portpulse.sources.scratch import broadcast_if_small, cached
 from portpulse.sources.stored import VersionedTable
 from portpulse.streaming.runner import Run
 
 STRETCHES = "datapath BIGINT, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, n_replies BIGINT, n_empty BIGINT"
 FIRST_REPLIES = "seq BIGINT, datapath BIGINT, ts TIMESTAMP_NTZ, reply_id BIGINT, wait_us BIGINT"
 _SEEN_REPLIES = "reply_id BIGINT, ts TIMESTAMP_NTZ, datapath BIGINT"
+_SWITCH_BUCKETS = 4
+
+
+def _period_and_bucket(time: str, seconds: int) -> Column:
+    """The output partition of a row. Dividing it by the number of buckets gives the period again."""
+    return period_number(F.col(time), seconds) * _SWITCH_BUCKETS + F.pmod(F.hash("datapath"), F.lit(_SWITCH_BUCKETS))
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    """The ``earliest`` and ``latest`` time of each switch in ``rows``; ready to be joined."""
+    return broadcast_if_small(rows.groupBy("datapath").agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest")))
 
 
 def stream_stretches(
@@ -31,9 +43,12 @@ def stream_stretches(
     """Keep the stretches in which each switch answers without a silence. A late reply may join two of them."""
     spark = replies.sparkSession
     seen = VersionedTable(spark, run.state_path("seen"), _SEEN_REPLIES, period_number(F.col("ts"), partition_seconds))
-    stretches = VersionedTable(spark, output, STRETCHES, period_number(F.col("last_ts"), partition_seconds))
+    stretches = VersionedTable(spark, output, STRETCHES, _period_and_bucket("last_ts", partition_seconds))
     is_empty = F.coalesce(F.array_size("body"), F.lit(0)) == 0
     arrivals = replies.select("reply_id", "ts", "datapath", is_empty.cast("long").alias("n_empty"))
+    may_grow = (plus_seconds(F.col("last_ts"), silence_seconds) > F.col("earliest")) & (
+        F.col("first_ts") < plus_seconds(F.col("latest"), silence_seconds)
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = seen.partitions_of(batch)
@@ -41,11 +56,17 @@ def stream_stretches(
         with cached(batch.distinct().join(known, "reply_id", "left_anti")) as fresh:
             # A reply can only affect stretches that end later than one silence before it.
             reach = min(touched, default=math.inf) - math.ceil(silence_seconds / partition_seconds)
-            within_reach = {period for period in stretches.partitions(before=batch_id) if period >= reach}
+            within_reach = {key for key in stretches.partitions(before=batch_id) if key // _SWITCH_BUCKETS >= reach}
+            spans = _spans(fresh)
+            growing = stretches.read(within_reach, before=batch_id).join(spans, "datapath").where(may_grow)
             lone = fresh.selectExpr("datapath", "ts AS first_ts", "ts AS last_ts", "1 AS n_replies", "n_empty")
-            merged = merge_stretches(lone.unionByName(stretches.read(within_reach, before=batch_id)), silence_seconds)
-            stretches.publish(merged, within_reach, batch_id)
-            seen.publish(fresh.drop("n_empty").unionByName(known), touched, batch_id)
+            pieces = lone.unionByName(growing.select(*lone.columns))
+            # A merged stretch ends where one of its pieces does, so it falls in one of their partitions.
+            changed = stretches.partitions_of(pieces)
+            others = stretches.read(changed, before=batch_id).join(spans, "datapath", "left")
+            others = others.where(~F.coalesce(may_grow, F.lit(False))).select(*lone.columns)
+            stretches.publish(merge_stretches(pieces, silence_seconds).unionByName(others), changed, batch_id)
+            seen.append(fresh, touched, batch_id)
 
     return run.each_batch(arrivals, handle)
 
@@ -59,22 +80,29 @@ def stream_first_replies(
     partition_seconds: int = HOUR,
 ) -> StreamingQuery:
     """Keep every connection event matched with its switch's first reply, whichever of the two arrives first."""
-    period = period_number(F.col("ts"), partition_seconds)
-    seen = VersionedTable(events.sparkSession, run.state_path("seen"), _SEEN_REPLIES, period)
-    matches = VersionedTable(events.sparkSession, output, FIRST_REPLIES, period)
+    spark = events.sparkSession
+    seen = VersionedTable(spark, run.state_path("seen"), _SEEN_REPLIES, period_number(F.col("ts"), partition_seconds))
+    matches = VersionedTable(spark, output, FIRST_REPLIES, _period_and_bucket("ts", partition_seconds))
     connections = connection_events(events).where("connected").select("seq", "datapath", "ts")
     arrivals = connections.unionByName(replies.select("reply_id", "ts", "datapath"), allowMissingColumns=True)
     steps = range(math.ceil(patience_seconds / partition_seconds) + 1)
+    may_change = F.col("ts").between(plus_seconds(F.col("earliest"), -patience_seconds), F.col("latest"))
+    may_answer = F.col("ts").between(F.col("earliest"), plus_seconds(F.col("latest"), patience_seconds))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = seen.partitions_of(batch)
-        new_replies = batch.where(F.col("reply_id").isNotNull()).drop("seq")
-        seen.publish(new_replies.unionByName(seen.read(touched, before=batch_id)).distinct(), touched, batch_id)
+        new_replies = batch.where(F.col("reply_id").isNotNull())
+        seen.append(new_replies, touched, batch_id, compact=DataFrame.distinct)
 
-        to_rematch = {period - step for period in touched for step in steps}
-        answering = {period + step for period in to_rematch for step in steps}
+        asking = {period - step for period in touched for step in steps}
+        within_reach = {key for key in matches.partitions(before=batch_id) if key // _SWITCH_BUCKETS in asking}
+        earlier = matches.read(within_reach, before=batch_id).join(_spans(new_replies), "datapath").where(may_change)
         new_events = batch.where(F.col("seq").isNotNull()).drop("reply_id")
-        waiting = new_events.unionByName(matches.read(to_rematch, before=batch_id).select(*new_events.columns))
-        matches.publish(first_replies(waiting, seen.read(answering), patience_seconds), to_rematch, batch_id)
+        with cached(new_events.unionByName(earlier.select(*new_events.columns))) as waiting:
+            answers = seen.read({period + step for period in asking for step in steps})
+            answers = answers.join(_spans(waiting), "datapath").where(may_answer).select(*answers.columns)
+            changed = matches.partitions_of(waiting)
+            others = matches.read(changed, before=batch_id).join(waiting, "seq", "left_anti")
+            matches.publish(first_replies(waiting, answers, patience_seconds).unionByName(others), changed, batch_id)
 
     return run.each_batch(arrivals, handle)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from portpulse.schemas import POLL_SECONDS
-from portpulse.sources.filesystem import FileSystem
+from portpulse.sources.filesystem import FileSystem, file_stream
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,10 @@ def await_all(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of Parquet files as they land in ``folder``, which need not exist yet."""
+def stream_parquet(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """The rows of Parquet files as they land in ``folder``, which need not exist yet.
+
+    ``max_files`` per batch may part the files of one delivery, so it suits only jobs that take rows in any order.
+    """
     FileSystem(spark, folder).make_folder(folder)
-    return spark.readStream.schema(schema).parquet(folder)
+    return file_stream(spark, max_files).schema(schema).parquet(folder)

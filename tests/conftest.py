@@ -30,9 +30,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def data_root() -> str:
+    """The folder of realistic tables. Without one, only the tests that build their own rows run."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root: str) -> str:
     """The smallest set of realistic tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")

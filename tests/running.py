@@ -10,14 +10,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from portpulse.operators.slicing import MIN_HOT_ROWS_SETTING
+from portpulse.operators.slicing import MIN_HOT_ROWS_SETTING, MIN_MEASURED_BYTES_SETTING
 from portpulse.plans.catalog import named_queries
 from portpulse.sources.filesystem import FileSystem
 
 QUERIES = named_queries()
 
 # Treats even small groups as oversized, so that tests cross the seams between slices.
-EAGER_SLICING = {MIN_HOT_ROWS_SETTING: "8"}
+EAGER_SLICING = {MIN_HOT_ROWS_SETTING: "8", MIN_MEASURED_BYTES_SETTING: "0"}
 
 
 @contextmanager

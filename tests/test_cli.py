@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from portpulse.cli import main
+from portpulse.models.store import load_model
+from portpulse.models.svr import SvrSettings
 from portpulse.operators.cleaning import coerce_numeric
 from portpulse.plans.streams import COLLECT_COUNTER_LOG_SQL, STREAM_PORT_BOARD_SQL
 from portpulse.plans.switches import ACTIVE_SWITCHES_SQL
@@ -63,13 +65,34 @@ def test_watching_one_file_that_grows_in_place(spark, tmp_path):
     assert all(row.predicted == pytest.approx(row.actual, rel=0.02) for row in reports.collect())
 
 
+def test_watching_reports_a_line_written_in_two_pieces_once_and_with_the_given_settings(spark, tmp_path):
+    log, model, output = tmp_path / "counters.csv", tmp_path / "model.json", tmp_path / "reports"
+    for piece in (log_lines(range(24)), log_lines([24])[:15], log_lines([24, 25])[15:]):
+        with log.open("a") as file:
+            file.write(piece)
+        portpulse("watch", "--once", log=log, model=model, output=output, cost=3, gamma=0.5, congested_bytes=48 * 10**6)
+    assert rows_of(read_table(spark, str(output)), "seq", "status") == [(24, "High"), (25, "Congested")]
+    assert load_model(spark, str(model)).model.settings == SvrSettings(cost=3, gamma=0.5)
+
+
+@pytest.mark.parametrize("flags", [(), ("--numbered",)])
+def test_a_line_of_21_000_fields_fails_no_job(spark, tmp_path, flags):
+    lines = [*log_lines(range(5)).splitlines(), "x," * 21_000, *log_lines([5]).splitlines()]
+    (log := tmp_path / "log").mkdir()
+    (log / "counters.csv").write_text("".join(f"{seq}," * len(flags) + f"{line}\n" for seq, line in enumerate(lines)))
+    portpulse("features", *flags, log=log, output=tmp_path / "features")
+    assert rows_of(read_table(spark, f"{tmp_path}/features"), "seq") == [(2,), (3,), (4,), (6,)]
+    portpulse("monitor", "--once", *flags, **{key: tmp_path / key for key in ("log", "model", "output", "checkpoint")})
+
+
 def test_keeping_tables_current(spark, odd_dir, tmp_path, capsys):
     samples, replies, polls = f"{odd_dir}/port_stats.parquet", f"{odd_dir}/port_replies.parquet", tmp_path / "polls"
     portpulse("merge-replies", replies=replies, samples=samples, output=polls)
     assert "inserted" in capsys.readouterr().out
     merged = read_table(spark, str(polls)).count()
     portpulse("expire", table=polls, keep_days=1)
-    assert 0 < read_table(spark, str(polls)).count() < merged
+    portpulse("export", table=polls, output=tmp_path / "plain")
+    assert 0 < spark.read.parquet(f"{tmp_path}/plain").count() == read_table(spark, str(polls)).count() < merged
 
 
 @pytest.fixture(scope="module")
@@ -115,9 +138,13 @@ def test_a_command_writes_a_table_that_can_be_shown(spark, places, tmp_path, cap
     assert table.columns[-1] in capsys.readouterr().out
 
 
-def test_a_streaming_job_by_name(spark, odd_dir, tmp_path):
-    tables.port_stats(spark, odd_dir).write.parquet(f"{tmp_path}/source")
-    portpulse("stream", "--once", job="board", **{name: tmp_path / name for name in ("source", "output", "checkpoint")})
+def test_a_streaming_job_by_name_works_off_a_backlog_in_limited_batches(spark, odd_dir, tmp_path):
+    tables.port_stats(spark, odd_dir).repartition(4).write.parquet(f"{tmp_path}/source")
+    places = {name: tmp_path / name for name in ("source", "output", "checkpoint")}
+    with pytest.raises(ValueError, match="any order"):
+        portpulse("stream", "--once", job="features", max_files=2, **places)
+    portpulse("stream", "--once", job="board", max_files=2, **places)
+    assert len(list(tmp_path.glob("output/versions/*.json"))) == 2
     assert_same_table(read_table(spark, f"{tmp_path}/output"), run_sql(odd_dir, STREAM_PORT_BOARD_SQL))
 
 

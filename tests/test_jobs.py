@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from portpulse.jobs import features, ingest, polling, upkeep
 from portpulse.operators.cleaning import usable_samples
-from portpulse.operators.upkeep import apply_rate_changes, compact_samples, rate_changes
+from portpulse.operators.upkeep import affected_samples, apply_rate_changes, compact_samples, rate_changes
 from portpulse.plans import logs as log_queries
 from portpulse.plans import samples as sample_queries
 from portpulse.plans.shared_sql import DATED, LINES, TYPED_FIELDS, VALIDATED
 from portpulse.sources import tables
 from portpulse.sources.csv_log import NUMBERED, PLAIN, append_counter_log, read_counter_log
 from portpulse.sources.log_files import table_lines
-from portpulse.sources.stored import read_table
+from portpulse.sources.stored import VersionedTable, read_table
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.running import settings, stopped_before
 
@@ -152,9 +153,35 @@ def test_refreshes_lead_to_the_rate_table_of_all_samples(spark, odd_dir, samples
     assert_same_table(apply_rate_changes(read_table(spark, path), rate_changes(samples, 999)), expected)
 
 
-def test_expiring_again_removes_nothing_more(spark, odd_dir, samples, path):
+def test_one_late_row_has_only_its_own_series_differenced_again(samples):
+    late = usable_samples(samples).where("datapath = 2 AND port = 1").orderBy(F.desc("ts")).offset(4).limit(1)
+    affected = affected_samples(samples.union(late.withColumn("seq", F.lit(10**6))), 10**6 - 1).collect()
+    assert {(row.datapath, row.port) for row in affected} == {(2, 1)} and 7 <= len(affected) < 10
+
+
+def files_under(folder):
+    return {file: file.stat().st_size for file in Path(folder).rglob("*") if file.is_file()}
+
+
+def test_expiring_again_writes_nothing_and_files_of_earlier_runs_are_only_listed(spark, odd_dir, samples, path):
     upkeep.store_by_date(usable_samples(samples), path)
-    expected = run_sql(odd_dir, sample_queries.EXPIRE_OLD_SAMPLES_SQL).drop_columns("is_baseline")
+    expected, files = run_sql(odd_dir, sample_queries.EXPIRE_OLD_SAMPLES_SQL).drop_columns("is_baseline"), []
     for _ in range(2):
+        files.append(files_under(path))
         upkeep.expire_samples(spark, path)
         assert_same_table(read_table(spark, path), expected)
+    assert files[0].keys() < files[1].keys() == files_under(path).keys()
+    unused = VersionedTable(spark, path).unused_folders(keep_previous=False)
+    needed = read_table(spark, path).inputFiles()
+    assert unused and not any(folder in file for folder in unused for file in needed)
+
+
+def test_reclaiming_frees_the_expired_dates_of_the_same_run_and_nothing_else(spark, odd_dir, samples, tmp_path):
+    sizes = {}
+    for reclaim in (False, True):
+        before = files_under(tmp_path)
+        trimmed = upkeep.store_and_expire(usable_samples(samples), f"{tmp_path}/table", reclaim=reclaim)
+        assert_same_table(trimmed, run_sql(odd_dir, sample_queries.EXPIRE_OLD_SAMPLES_SQL))
+        assert before.items() < files_under(tmp_path).items()
+        sizes[reclaim] = sum(files_under(tmp_path).values()) - sum(before.values())
+    assert sizes[True] < sizes[False] / 2

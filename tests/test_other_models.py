@@ -10,14 +10,15 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from portpulse.jobs.releases import saved_settings, tune_and_save
 from portpulse.jobs.training import train_and_compare
 from portpulse.models import svr, trees
 from portpulse.models.comparison import Score, best_model
-from portpulse.models.design import INPUTS, TARGET
+from portpulse.models.design import INPUTS, TARGET, held_out_rows, stored_design, training_rows
 from portpulse.models.linear import fit_linear
 from portpulse.models.store import SavedModel, load_model, save_model
 from portpulse.plans import forecasts, modelling
-from portpulse.plans.inputs import csv_log
+from portpulse.plans.inputs import csv_log, features
 from portpulse.plans.shared_sql import DATED, LOGGED
 from tests import brute_force
 from tests.brute_force import TERMS, greedy_tree, inputs, least_squares, linear_svr, r2, status, svr_objective, target
@@ -100,10 +101,29 @@ def test_the_linear_support_vector_fit_reaches_the_minimum(spark, either_dir, ro
     assert_allclose(found.objective, svr_objective(linear_svr(x, y)[0], x, y), rtol=0.005)
 
 
-def test_the_search_keeps_the_setting_with_the_lowest_validation_error(spark, data_dir):
-    trials = modelling.tune_svr(spark, data_dir).collect()
+def test_the_search_saves_the_setting_with_the_lowest_validation_error(spark, data_dir, tmp_path):
+    trials = tune_and_save(features(spark, data_dir), f"{tmp_path}/tuned.json").collect()
     assert len({trial[:3] for trial in trials}) == len({trial.validation_mae_log for trial in trials}) == 12
-    assert [trial for trial in trials if trial.is_best] == [min(trials, key=lambda trial: trial.validation_mae_log)]
+    best = min(trials, key=lambda trial: trial.validation_mae_log)
+    assert [trial for trial in trials if trial.is_best] == [best]
+    assert saved_settings(spark, f"{tmp_path}/tuned.json") == svr.SvrSettings(best.c, best.epsilon, gamma=best.gamma)
+
+
+def test_a_kernel_fit_depends_on_neither_partitions_nor_fellow_candidates(spark, data_dir):
+    design = stored_design(features(spark, data_dir))
+    models = [svr.fit_svr(training_rows(design).repartition(n)) for n in (1, 4)]
+    shared = [svr.SvrSettings(gamma_scale=2), svr.DEFAULT_SETTINGS]
+    models.append(svr.fit_svrs(training_rows(design).repartition(7), shared)[1])
+    first, *others = (rows_of(model.transform(held_out_rows(design)), "seq", "prediction") for model in models)
+    assert {len(model.landmarks) for model in models} == {svr.LANDMARKS}
+    for other in others:
+        assert_allclose(other, first, atol=1e-4)
+
+
+def test_an_unsettled_fit_is_an_error(wave, monkeypatch):
+    monkeypatch.setattr(svr, "MAX_PASSES", 2)
+    with pytest.raises(svr.NotSettled):
+        svr.fit_linear_svr(wave)
 
 
 @pytest.fixture(scope="module")

@@ -80,3 +80,8 @@ def test_log_lines_are_numbered_without_being_shuffled(spark, data_dir):
 
 def test_rankings_are_cut_short_before_their_shuffle(spark, data_dir):
     assert steps_of(congestion.top_congested_ports(spark, data_dir)).count("WindowGroupLimit") == 2
+
+
+def test_a_table_that_fits_one_task_is_not_searched_for_busy_keys(spark, data_dir, monkeypatch):
+    monkeypatch.delattr("portpulse.operators.slicing._measure")
+    assert not sample_series(tables.port_stats(spark, data_dir)).sliced

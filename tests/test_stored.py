@@ -7,8 +7,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from portpulse.sources.scratch import materialize, scratch_folder
-from portpulse.sources.stored import AppendedTable, VersionedTable, VersionedValue, publish_table, read_table
+from portpulse.sources.filesystem import FileSystem
+from portpulse.sources.scratch import materialize, scratch_folder, workspace
+from portpulse.sources.stored import (
+    MAX_APPENDS,
+    AppendedTable,
+    VersionedTable,
+    VersionedValue,
+    publish_table,
+    read_table,
+)
 from tests.running import stopped_before
 
 
@@ -24,12 +32,53 @@ def test_a_batch_is_appended_once_and_a_failed_one_leaves_no_rows(spark, tmp_pat
     with pytest.raises(Exception, match="broken row"):
         table.append(spark.range(9).select(F.expr("if(id = 8, raise_error('broken row'), id) AS id")))
     table.append(spark.range(7, 8))
-    assert table.batches() == [0, 1]
+    assert table.latest_batch() == 1
     assert ids(table.read()) == ids(read_table(spark, str(tmp_path))) == [0, 1, 7]
     with pytest.raises(ValueError, match="another checkpoint"):
         table.append(spark.range(1), 0)
 
 
+def test_a_writer_merges_the_blocks_that_it_filled_alone(spark, tmp_path):
+    AppendedTable(spark, str(tmp_path), "id BIGINT", block_batches=3).append(spark.range(1))
+    table = AppendedTable(spark, str(tmp_path), "id BIGINT", block_batches=3)
+    for batch in range(1, 7):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert sorted(int(folder.name.partition("=")[2]) for folder in tmp_path.glob("*/batch_id=*")) == [0, 1, 2, 5, 6]
+    assert ids(table.read()) == ids(spark.read.parquet(str(tmp_path))) == list(range(7))
+
+
+def test_a_stop_in_the_middle_of_a_merge_loses_no_batch(spark, tmp_path, monkeypatch):
+    table, rename = AppendedTable(spark, str(tmp_path), "id BIGINT", block_batches=2), FileSystem.rename
+
+    def rename_or_stop(files, source, target):
+        if "/_merged/" in source:
+            raise OSError("stopped on purpose")
+        rename(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(FileSystem, "rename", rename_or_stop)
+        for batch in range(3):
+            table.append(spark.range(batch, batch + 1), batch)
+    AppendedTable(spark, str(tmp_path), "id BIGINT", block_batches=2).append(spark.range(2, 3), 2)
+    assert ids(table.read()) == [0, 1, 2]
+
+
+def test_appending_to_a_partition_keeps_its_files_until_there_are_many(spark, tmp_path):
+    table, files = VersionedTable(spark, str(tmp_path), "id BIGINT", F.expr("id div 100")), []
+    for version in [*range(MAX_APPENDS + 1), MAX_APPENDS]:
+        table.append(spark.range(version, version + 1, numPartitions=1), {0}, version)
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[MAX_APPENDS - 1] and files[MAX_APPENDS - 1].isdisjoint(files[-1])
+    assert ids(table.read()) == list(range(MAX_APPENDS + 1))
+
+
+def test_a_workspace_removes_its_own_tables(spark):
+    with workspace(spark) as keep:
+        (file,) = keep(spark.range(3, numPartitions=1)).inputFiles()
+        assert spark.conf.get("spark.checkpoint.dir") in file and FileSystem(spark, file).exists(file)
+    assert not FileSystem(spark, file).exists(file)
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id BIGINT", F.expr("id div 2"))
     table.publish(spark.range(6))

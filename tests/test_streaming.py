@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.clock import HOUR
 from portpulse.jobs import training
-from portpulse.models.store import load_model
+from portpulse.models.design import log_transform
+from portpulse.models.linear import fit_linear
+from portpulse.models.store import SavedModel, load_model, save_model
 from portpulse.operators.cleaning import parse_log
-from portpulse.plans import streams
+from portpulse.plans import inputs, streams
 from portpulse.plans.shared_sql import STREAMED
 from portpulse.plans.switches import ACTIVE_SWITCHES_SQL
 from portpulse.schemas import LOG_HEADER
@@ -22,7 +24,7 @@ from portpulse.sources import tables
 from portpulse.sources.csv_log import append_counter_log
 from portpulse.sources.log_files import stream_folder_lines
 from portpulse.sources.stored import read_table
-from portpulse.streaming import collector, ports, replies
+from portpulse.streaming import clock_state, collector, ports, replies
 from portpulse.streaming.clock_state import ClockState
 from portpulse.streaming.monitor import monitor
 from portpulse.streaming.runner import Run, await_all, stream_parquet
@@ -87,6 +89,42 @@ def test_sample_jobs(spark, odd_dir, with_a_crash, job, sql):
     assert_same_table(read_table(spark, output), run_sql(odd_dir, sql))
 
 
+def test_the_status_stream_reports_each_row_once(spark, odd_dir, with_a_crash, tmp_path):
+    save_model(spark, SavedModel(fit_linear(log_transform(inputs.features(spark, odd_dir))), 500), f"{tmp_path}/model")
+    job = partial(ports.stream_status, model_path=f"{tmp_path}/model")
+    reports = read_table(spark, with_a_crash(job, in_thirds(tables.port_stats(spark, odd_dir))))
+    rows = brute_force.features(odd_dir, STREAMED).query("seq >= 500")
+    expected = zip(rows.seq, rows.rx_rate, brute_force.status(rows.rx_rate), strict=True)
+    assert rows_of(reports, "seq", "actual", "status") == list(expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "readers"),
+    [
+        (ports.stream_port_board, [tables.port_stats]),
+        (replies.stream_stretches, [tables.port_replies]),
+        (replies.stream_first_replies, [tables.switch_events, tables.port_replies]),
+    ],
+    ids=["board", "stretches", "first replies"],
+)
+def test_one_late_row_leaves_most_files_in_place(spark, odd_dir, tmp_path, run, job, readers):
+    feeds = {f"{tmp_path}/landing-{number}": read(spark, odd_dir) for number, read in enumerate(readers)}
+    sources = [stream_parquet(spark, folder, rows.schema.toDDL()) for folder, rows in feeds.items()]
+    for folder, rows in feeds.items():
+        rows.write.mode("append").parquet(folder)
+    await_all(job(*sources, f"{tmp_path}/output", run))
+    (state,) = tmp_path.glob("checkpoint/tables/*")
+    before = {table: set(read_table(spark, table).inputFiles()) for table in (f"{tmp_path}/output", str(state))}
+
+    late = rows.where("datapath = 3").dropna().orderBy("ts").limit(1).withColumn(rows.columns[0], F.lit(10**12))
+    late.write.mode("append").parquet(folder)
+    await_all(job(*sources, f"{tmp_path}/output", run))
+    for table, files in before.items():
+        rewritten = set(read_table(spark, table).inputFiles()) - files
+        assert not rewritten or spark.read.parquet(*rewritten).count() < read_table(spark, table).count() / 3
+    assert rewritten
+
+
 def test_windows_count_no_row_twice(spark, odd_dir, with_a_crash):
     output = with_a_crash(ports.stream_window_traffic, in_thirds(tables.port_stats(spark, odd_dir)))
     totals = {name: F.col(name).try_cast("long") for name in ("rx_total", "tx_total")}
@@ -148,6 +186,22 @@ def test_each_log_row_is_measured_against_the_log_as_it_was_on_arrival(spark, od
     assert found == [(seq, *values) for seq, values in brute_force.features_on_arrival(odd_dir).items()]
 
 
+def test_rows_in_clock_order_are_measured_in_the_jvm_against_their_own_series_only(spark, odd_dir, run, monkeypatch):
+    samples = parse_log(tables.counter_log(spark, odd_dir)).where("verdict = 'ok'")
+    expected, state, measured = brute_force.features_on_arrival(odd_dir), ClockState(spark, run, HOUR), []
+    last_few = [seq for (seq,) in rows_of(samples, "seq") if seq >= sorted(expected)[-3]]
+    with state.advance(samples.where(F.col("seq") < last_few[0]), 0):
+        pass
+    in_clock_order = clock_state._in_clock_order
+    monkeypatch.delattr(clock_state, "_replay")
+    monkeypatch.setattr(clock_state, "_in_clock_order", lambda cells: measured.append(cells) or in_clock_order(cells))
+    monkeypatch.setattr("portpulse.sources.stored.MAX_APPENDS", 2)
+    for batch_id, seq in enumerate(last_few, start=1):
+        with state.advance(row := samples.where(F.col("seq") == seq), batch_id) as features:
+            assert rows_of(features) == ([(seq, *expected[seq])] if seq in expected else [])
+        assert set(rows_of(measured[-1], "datapath", "port")) == set(rows_of(row, "datapath", "port"))
+
+
 def test_the_monitor_reports_the_second_half_of_the_log(spark, data_dir):
     midpoint = run_sql(data_dir, "SELECT (min(seq) + max(seq)) // 2 FROM counter_log")[0][0].as_py()
     on_arrival = brute_force.features_on_arrival(data_dir)
