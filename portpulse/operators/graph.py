@@ -1,4 +1,4 @@
-"""Connected components of a graph that is given as a table of edges."""
+"""Connected components and distances in a graph that is given as a table of edges."""
 
 from __future__ import annotations
 
@@ -42,3 +42,32 @@ def connected_components(edges: DataFrame, keep: Store = store) -> DataFrame:
         if n_in_stars == n_nodes:
             return nodes.select("node", "component")
         edges = keep(_contract(edges, nodes, "broadcast" if n_nodes <= BROADCAST_ROWS else "merge"))
+
+
+def _bypass_narrow_nodes(edges: DataFrame) -> DataFrame:
+    """Lead the edges that leave a node with at most two ways in from where those ways start instead."""
+    narrow = edges.groupBy("target").count().where("count <= 2")
+    ways_in = edges.join(narrow, "target").selectExpr("target AS source", "source AS start", "hops AS more")
+    longer = edges.join(ways_in, "source", "left").selectExpr(
+        "coalesce(start, source) AS source", "target", "try_add(hops, coalesce(more, 0)) AS hops"
+    )
+    return longer.where("source != target").groupBy("source", "target").agg(F.min("hops").alias("hops"))
+
+
+def hop_distances(edges: DataFrame, origins: DataFrame, keep: Store = store) -> DataFrame:
+    """``node`` and ``distance``, the fewest directed ``edges`` from any of ``origins``, for every node that they reach.
+
+    Each pass hands the known distances on along the edges, and then bypasses the nodes on chains, which doubles the
+    reach of their edges. A chain therefore takes passes logarithmic in its length, and no graph more than its depth.
+    """
+    edges = edges.toDF("source", "target").distinct().withColumn("hops", F.lit(1).cast("long"))
+    known = origins.toDF("node").withColumn("distance", F.lit(0).cast("long"))
+    while True:
+        leaving = edges.join(known, F.col("source") == F.col("node"))
+        offers = leaving.selectExpr("target AS node", "distance + hops AS offer")
+        least = known.unionByName(offers.dropna(), allowMissingColumns=True).groupBy("node")
+        reached = keep(least.agg(F.min("distance").alias("was"), F.min(F.least("distance", "offer")).alias("distance")))
+        known = reached.drop("was")
+        if reached.where("was IS NULL OR distance < was").isEmpty():
+            return known
+        edges = keep(_bypass_narrow_nodes(edges))

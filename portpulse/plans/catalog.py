@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portpulse.plans import congestion, forecasts, logs, modelling, samples, streams, switches, traffic
+from portpulse.plans import congestion, forecasts, links, logs, modelling, samples, streams, switches, traffic
 
 
 class NamedQuery(NamedTuple):
@@ -23,7 +23,7 @@ def named_queries() -> dict[str, NamedQuery]:
     """Every public function of the query modules. The SQL of ``name`` is the constant ``NAME_SQL`` beside it."""
     return {
         name: NamedQuery(function, inspect.getdoc(function), getattr(module, f"{name.upper()}_SQL", None))
-        for module in (logs, samples, traffic, congestion, switches, modelling, forecasts, streams)
+        for module in (logs, samples, traffic, congestion, switches, links, modelling, forecasts, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

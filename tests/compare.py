@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("port_stats", "port_replies", "switch_events", "counter_log", "log_files")
+TABLES = ("port_stats", "port_replies", "switch_events", "counter_log", "log_files", "port_speeds", "fabric_stats")
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -1,4 +1,4 @@
-"""The five input tables in miniature, with every oddity the real ones may have.
+"""The input tables in miniature, with every oddity the real ones may have.
 
 All of it, the corrupted text included, is made up for the tests.
 """
@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -50,6 +51,8 @@ _SCHEMAS = {
     "switch_events": {"seq": _LONG, "ts": _TIME, "datapath": _LONG, "state": _TEXT},
     "counter_log": {"seq": _LONG, **dict.fromkeys(("clock", *_NUMBERS), _TEXT)},
     "log_files": {"file_name": _TEXT, "modified_at": _TIME, "file_text": _TEXT},
+    "port_speeds": {"seq": _LONG, "ts": _TIME, **dict.fromkeys(("datapath", "port", "speed_bps"), _LONG)},
+    "fabric_stats": {"seq": _LONG, "ts": _TIME, **dict.fromkeys(_NUMBERS, _LONG)},
 }
 
 
@@ -71,6 +74,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "switch_events": _numbered(random, _as_delivered(random, _events(random, samples)) + _LAST_EVENTS),
         "counter_log": _numbered(random, [_as_text(random, sample) for sample in _as_delivered(random, samples)]),
         "log_files": list(_files(random, _as_delivered(random, samples))),
+        "port_speeds": _numbered(random, [_with_nulls(random, speed) for speed in _speeds(random, samples)]),
+        "fabric_stats": _numbered(random, [_with_nulls(random, row) for row in _as_delivered(random, _fabric(random))]),
     }
     write_tables(folder, **{name: random.sample(rows, len(rows)) for name, rows in tables.items()})
 
@@ -131,6 +136,33 @@ def _events(random: Random, samples: list[tuple]) -> list[tuple]:
     return sorted(events, key=lambda event: event[0])
 
 
+def _speeds(random: Random, samples: list[tuple]) -> Iterator[tuple]:
+    """Announcements at and around poll times, some of them at the same time."""
+    for ts, datapath, port, *_ in random.choices(samples, k=80):
+        for shift in random.choice([[0], [0, 0], [-1], [1e-6]]):
+            speed = random.choice([10**7, 10**9, 10**11] * 3 + [0, -1, None])
+            yield ts + timedelta(seconds=shift), datapath, port, speed
+
+
+def _fabric(random: Random) -> list[tuple]:
+    """A chain, a ring, a hub and two parallel cables that look alike. Some cables lose bytes and some counters fall."""
+    chain, ring = [BUSY_SWITCH, *random.sample(range(20, 40), 20)], [50, 51, 52, 53, 50]
+    cables = [*pairwise(chain), *pairwise(ring), *((BUSY_SWITCH, leaf) for leaf in range(60, 75)), (1, 2), (1, 2)]
+    samples = []
+    for number, (sender, receiver) in enumerate(cables):
+        traffic, counters = Random(100 * sender + receiver), [2**53, 0, 5, 5]
+        for poll in range(32):
+            ts = _START + timedelta(minutes=6, seconds=15 * poll)
+            if poll % 4 == 0:
+                forth, back = (int(10 ** traffic.uniform(*powers)) for powers in ((7.6, 9.9), (0, 8)))
+            arrived = forth - forth * random.choice([0] * 12 + [2, 8, 9]) // 100
+            counters = [total + more for total, more in zip(counters, (back, forth, arrived, back), strict=True)]
+            counters[2] *= random.random() > 0.02
+            delay = timedelta(seconds=random.choice([0] * 12 + [0.25, 0.250001]))
+            samples += [(ts, sender, number, *counters[:2]), (ts + delay, receiver, number, *counters[2:])]
+    return sorted(samples)
+
+
 def _as_text(random: Random, sample: tuple) -> tuple:
     ts, *numbers = sample
 

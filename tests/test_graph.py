@@ -6,6 +6,7 @@ import pytest
 
 from portpulse.operators import graph
 from portpulse.sources.local import local_table
+from portpulse.sources.scratch import store
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10_000])
@@ -21,3 +22,14 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark, monkeypatch, broa
 
 def test_a_graph_without_edges(spark):
     assert graph.connected_components(local_table(spark, [], "a INT, b INT")).count() == 0
+
+
+def test_distances_along_long_chains_take_few_passes(spark):
+    one_way = [(n, n + 1) for n in range(300)]
+    both_ways = [edge for n in range(1_000, 1_300) for edge in ((n, n + 1), (n + 1, n))]
+    others = [(10, 200), (0, 1_000), (-1, -2), (-2, -1), (-1, 5)]
+    edges = local_table(spark, [*one_way, *both_ways, *others], "a INT, b INT")
+    origins, tables = local_table(spark, [(0,)], "n INT"), []
+    found = graph.hop_distances(edges, origins, lambda rows: tables.append(rows) or store(rows))
+    expected = {n: n if n < 200 else n - 189 for n in range(301)} | {n: n - 999 for n in range(1_000, 1_301)}
+    assert dict(found.collect()) == expected and len(tables) < 30
