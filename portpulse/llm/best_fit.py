@@ -19,7 +19,7 @@ class Bins(NamedTuple):
 
 
 class Placement(NamedTuple):
-    """The items of ``length`` ranked ``first_rank`` to ``last_rank``, in consecutive bins that take ``per_bin`` each."""
+    """The items of ``length`` ranked ``first_rank`` to ``last_rank``, in consecutive bins of ``per_bin`` each."""
 
     length: int
     first_rank: int

@@ -73,7 +73,8 @@ def fingerprint_documents(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     as an empty or null one, is signed with a hash of itself, so it resembles only its exact copies. Equal texts always
     get equal fingerprints. Ids may be null or repeated, and other columns are ignored.
     """
-    known = sized_for_join(lexicon.select(F.xxhash64("term").alias("hash"), F.hash("term").alias("code")), _BROADCAST_TERMS)
+    known = lexicon.select(F.xxhash64("term").alias("hash"), F.hash("term").alias("code"))
+    known = sized_for_join(known, _BROADCAST_TERMS)
     keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
     terms = keyed.select("doc_id", "text_hash", F.posexplode_outer(_terms()).alias("number", "term"))
     # Every row keeps its first term, known or not, so that none is lost and repeated rows can be counted.
@@ -88,7 +89,8 @@ def fingerprint_documents(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     codes = F.col("codes")
     whole = F.when(F.size(codes) > 0, _signature(codes, 16)).otherwise(F.hex("text_hash"))
     fingerprint = F.lower(F.concat_ws(_SEPARATOR, whole, _signatures(codes)))
-    signed = texts.select("doc_id", F.size(codes).cast("long").alias("n_terms"), fingerprint.alias("fingerprint"), "rows")
+    n_terms = F.size(codes).cast("long")
+    signed = texts.select("doc_id", n_terms.alias("n_terms"), fingerprint.alias("fingerprint"), "rows")
     return signed.withColumn("rows", F.explode(F.array_repeat(F.lit(True), F.col("rows")))).drop("rows")
 
 

@@ -190,7 +190,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY, buckets ARRAY<BIGINT>"
     with workspace(docs.sparkSession) as keep:
-        sketches = keep(texts.mapInArrow(similarity.sketches, schema).withColumn("row", F.monotonically_increasing_id()))
+        sketches = texts.mapInArrow(similarity.sketches, schema)
+        sketches = keep(sketches.withColumn("row", F.monotonically_increasing_id()))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         sets = linkable.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row")).alias("first"))
         copies = linkable.join(sized_for_join(keep(sets.where("n > 1"))), "digest").where("row != first.row")

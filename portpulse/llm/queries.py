@@ -67,9 +67,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, and whether they are usual for its language and source."""
-    return judge_documents(read_table(spark, sf_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = judge_documents(read_table(spark, sf_dir, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ _TOLERANCE = 0.01
 # Shells per unit of log(1 + squared distance). The points of a shell join the half together.
 _SHELLS = 256
 _REWEIGHTED_SHARE = 0.975
+_POINTS_PER_TASK = 250_000
 
 
 def _chi_square_cdf(x: float, degrees: int) -> float:
@@ -119,17 +120,20 @@ class _Estimator:
             )
         )
 
-    def concentrate(self, joined: DataFrame) -> DataFrame:
-        """Estimate from each group's nearer half. Points are summed per shell of distance, so none is sorted."""
+    def concentrate(self, joined: DataFrame, tasks: int) -> DataFrame:
+        """Estimate from each group's nearer half. Points are summed per shell of distance, so none is sorted.
+
+        The sums are few, so they take at most ``tasks``, however many partitions the session gives a shuffle.
+        """
         keys = ["group", "n_points", "log_det"]
         shell = F.floor(F.log1p(squared_distance(self._size)) * _SHELLS).alias("shell")
         sums = (F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items())
-        shells = joined.groupBy(*keys, shell).agg(F.count("*").alias("n"), *sums)
+        shells = joined.groupBy(*keys, shell).agg(F.count("*").alias("n"), *sums).coalesce(tasks)
         nearer = F.sum("n").over(Window.partitionBy("group").orderBy("shell")) - F.col("n")
         missing = F.floor((F.col("n_points") + self._size + 1) / 2) - nearer
         half = shells.withColumn("weight", F.least(missing / F.col("n"), F.lit(1.0))).where("weight > 0")
         means = (F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in self._moments)
-        estimates = half.groupBy(*keys).agg(*means).select(*keys, *self._of_half)
+        estimates = half.groupBy(*keys).agg(*means).coalesce(tasks).select(*keys, *self._of_half)
         return estimates.selectExpr(
             "group", "n_points", "centre", "inverse.*", f"log_det - inverse.log_det < {_TOLERANCE} AS settled"
         )
@@ -152,10 +156,12 @@ def minimum_covariance_determinant(points: DataFrame, least_spread: Sequence[flo
     estimator = _Estimator(least_spread)
     with workspace(points.sparkSession) as keep:
         moving = keep(estimator.start(points).where(F.col("n_points") >= min_points))
-        join = "broadcast" if moving.count() * len(least_spread) ** 2 <= 4 * BROADCAST_ROWS else "merge"
+        n_groups, n_points = moving.agg(F.count("*"), F.sum("n_points")).first()
+        join = "broadcast" if n_groups * len(least_spread) ** 2 <= 4 * BROADCAST_ROWS else "merge"
         settled = [moving.where("settled")]
         while not moving.isEmpty():
-            estimates = keep(estimator.concentrate(points.join(moving.hint(join), "group")))
+            joined = points.join(moving.hint(join), "group")
+            estimates = keep(estimator.concentrate(joined, math.ceil(n_points / _POINTS_PER_TASK)))
             settled.append(estimates.where("settled"))
             moving = estimates.where("NOT settled")
         return store(estimator.reweight(points.join(reduce(DataFrame.unionByName, settled).hint(join), "group")))

@@ -50,7 +50,8 @@ class SecretLedger:
         What is due is worked out on addresses alone. One of a content's paths is then chosen to supply the text, so
         copies are neither scanned nor gathered in one task.
         """
-        rows = versions.select(_blob().alias("blob"), F.xxhash64(*path).alias("supplier"), text_or_empty().alias("text"))
+        supplier = F.xxhash64(*path).alias("supplier")
+        rows = versions.select(_blob().alias("blob"), supplier, text_or_empty().alias("text"))
         blobs = rows.groupBy("blob").agg(F.min("supplier").alias("supplier"))
         applied = (F.bool_or(F.array_contains("rules", rule.version)) for rule in self._rules)
         seen = self.entries().groupBy("blob").agg(F.array(*applied).alias("applied"))

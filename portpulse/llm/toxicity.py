@@ -107,7 +107,7 @@ def fit_severity_model(
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``expected_severity``, the median ``grade``, ``toxic_probability`` and ``toxic``.
+    """Per row of ``docs``: ``doc_id``, ``expected_severity``, median ``grade``, ``toxic_probability`` and ``toxic``.
 
     A document is toxic if its grade is more likely above 0 than not. Whole texts are read. Words are compared in lower
     case and end at any ASCII character but letters and digits. A null or empty text scores like one without a telling

@@ -52,7 +52,8 @@ def _record_id(page_id: Column, url: Column) -> Column:
 def _originals(captures: DataFrame) -> DataFrame:
     """For each ``digest`` that several pages have and that is worth a reference, the first of them as ``original``."""
     eligible = captures.where(F.col("page_id").isNotNull() & (F.length("payload") >= MIN_REVISIT_BYTES))
-    firsts = eligible.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("page_id", "url")).alias("original"))
+    original = F.min(F.struct("page_id", "url")).alias("original")
+    firsts = eligible.groupBy("digest").agg(F.count("*").alias("n"), original)
     return sized_for_join(store(firsts.where("n > 1").drop("n")), _BROADCAST_ORIGINALS)
 
 

@@ -10,9 +10,9 @@ from portpulse.llm.byte_bpe import DEFAULT_TOKENIZER
 
 
 @pytest.fixture(scope="session")
-def corpus_dir() -> str:
+def corpus_dir(data_root: str) -> str:
     """A thousand realistic documents with their labels."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

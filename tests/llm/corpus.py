@@ -50,7 +50,8 @@ def words_of(text: str | None) -> list[str]:
 def documents(spark: SparkSession, rows: Iterable[Sequence[object]]) -> DataFrame:
     """A table from (doc_id, text) or (doc_id, text, lang, source), in several partitions."""
     full = ((*row, "en", "web")[:4] + (None if row[1] is None else len(row[1]),) for row in rows)
-    return local_table(spark, full, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT").repartition(3)
+    schema = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+    return local_table(spark, full, schema).repartition(3)
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:

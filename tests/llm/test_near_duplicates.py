@@ -84,7 +84,8 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(spark, monk
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(1, prose(1)), (1, prose(1)), (2, prose(2)), (3, prose(1)), (3, prose(2)), (None, prose(1)), (4, None), (5, "")]
+    one, other = prose(1), prose(2)
+    rows = [(1, one), (1, one), (2, other), (3, one), (3, other), (None, one), (4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows))
     found = Counter((row.doc_id, row.component_id, row.kept) for row in near_duplicate_groups(docs).collect())
     singles = [(2, 1, False), (None, None, True), (4, 4, True), (5, 5, True)]

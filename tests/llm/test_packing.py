@@ -57,7 +57,7 @@ def test_placing_runs_equals_placing_items(case):
             step, slot = divmod(nth, run.per_bin)
             places.append((run.first_bin + step, run.first_offset + slot * run.length, run.length))
             ranks.append((run.length, run.first_rank + nth))
-    assert sorted(ranks) == sorted((length, rank) for length, count in Counter(lengths).items() for rank in range(count))
+    assert sorted(ranks) == sorted((length, rank) for length, n in Counter(lengths).items() for rank in range(n))
     assert fills_of(places) == item_by_item(lengths, capacity)
 
 

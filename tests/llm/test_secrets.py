@@ -91,4 +91,5 @@ def test_the_query_digests_the_base_spans(spark, corpus_dir, corpus):
     for row in rows:
         spans = spans_of(corpus[row.doc_id], BASE_RULES)
         assert row[1:4] == tuple(sum(kind == rule.kind for kind, _, _ in spans) for rule in BASE_RULES)
-        assert row.base_sha256 == hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()

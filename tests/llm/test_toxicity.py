@@ -42,8 +42,9 @@ def test_held_out_documents_get_their_grades(spark):
 
 
 def test_odd_rows_and_grades(spark):
-    rows = [*enumerate(ODD_TEXTS), *((seed, graded_text(seed)) for seed in range(20, 220)), (None, "x"), (23, graded_text(23))]
-    grades = [(i, 0) for i in range(9)] + [(i, i % 4) for i in range(20, 220)] + [(23, 0), (9, None), (None, 1), (10, 7)]
+    rows = [*enumerate(ODD_TEXTS), *((seed, graded_text(seed)) for seed in [23, *range(20, 220)]), (None, "x")]
+    grades = [(i, 0) for i in range(9)] + [(i, i % 4) for i in range(20, 220)]
+    grades += [(23, 0), (9, None), (None, 1), (10, 7)]
     docs = with_clashing_columns(documents(spark, rows))
     model = fit_severity_model(docs, with_clashing_columns(local_table(spark, grades, GRADES)), 4)
     scores = score_severity(docs, model).collect()

@@ -84,7 +84,7 @@ def test_a_file_of_a_lost_task_is_not_read_and_a_cut_file_is_noticed(spark, tmp_
 
 def test_revisits_match_the_sql(spark, tmp_path):
     htmls = [page(1), page(2), "é" * 50, "x" * 99, None, ""]
-    rows = [(i * 7 % 60, f"http://example.org/{i % 4}", htmls[i % len(htmls)]) for i in range(60)] + [(99, None, page(3))]
+    rows = [(i * 7 % 60, f"http://example.org/{i % 4}", htmls[i % 6]) for i in range(60)] + [(99, None, page(3))]
     local_table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     database = duckdb.connect()
     database.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
