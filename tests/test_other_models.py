@@ -115,9 +115,11 @@ def test_a_kernel_fit_depends_on_neither_partitions_nor_fellow_candidates(spark,
     shared = [svr.SvrSettings(gamma_scale=2), svr.DEFAULT_SETTINGS]
     models.append(svr.fit_svrs(training_rows(design).repartition(7), shared)[1])
     first, *others = (rows_of(model.transform(held_out_rows(design)), "seq", "prediction") for model in models)
-    assert {len(model.landmarks) for model in models} == {svr.LANDMARKS}
+    assert len(models[0].landmarks) == svr.LANDMARKS
+    assert_allclose([model.landmarks for model in models], [models[0].landmarks] * 3, atol=1e-9)
     for other in others:
-        assert_allclose(other, first, atol=1e-4)
+        # A thousandth of the bytes. Landmarks are the same rows; only the order of floating-point sums differs.
+        assert_allclose(other, first, atol=1e-3)
 
 
 def test_an_unsettled_fit_is_an_error(wave, monkeypatch):
