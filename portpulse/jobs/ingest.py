@@ -14,7 +14,7 @@ from portpulse.schemas import COUNTERS, LOG_FIELDS, SERIES
 from portpulse.sources.csv_log import read_counter_log
 from portpulse.sources.filesystem import FileSystem
 from portpulse.sources.log_files import folder_lines, with_position
-from portpulse.sources.scratch import materialize
+from portpulse.sources.scratch import materialize, sized_for_join
 from portpulse.sources.stored import AppendedTable, VersionedTable, publish_table
 
 _READING = "ts TIMESTAMP_NTZ, datapath BIGINT, port BIGINT, rx_bytes BIGINT, tx_bytes BIGINT"
@@ -83,12 +83,11 @@ def import_log_files(lines: DataFrame, path: str) -> DataFrame:
 
     ledger.append(lines.select("file_name").distinct().join(ledger.read(), "file_name", "left_anti"))
     finished = samples.latest_version()
-    for batch in ledger.batches():
-        if finished is None or batch > finished:
-            own_lines = lines.join(ledger.read(batch), "file_name", "left_semi")
-            dated = materialize(date_log_lines(split_fields(own_lines)).select(*_SAMPLE_KEY, "is_sample", rejected))
-            quarantine.append(dated.where(~F.col("is_sample")).select("rejected.*"), batch)
-            _add_samples(samples, drop_management_port(dated.where("is_sample")), batch)
+    for batch in range(0 if finished is None else finished + 1, ledger.latest_batch() + 1):
+        own_lines = lines.join(sized_for_join(ledger.read(batch)), "file_name", "left_semi")
+        dated = materialize(date_log_lines(split_fields(own_lines)).select(*_SAMPLE_KEY, "is_sample", rejected))
+        quarantine.append(dated.where(~F.col("is_sample")).select("rejected.*"), batch)
+        _add_samples(samples, drop_management_port(dated.where("is_sample")), batch)
     return samples.read()
 
 
