@@ -15,6 +15,7 @@ from portpulse.llm.buffers import Ragged, combine_hashes, hash_each, offsets_of,
 BUCKET_BITS, MANTISSA_BITS = 8, 10
 BUCKETS = 2**BUCKET_BITS
 REGISTER_TYPE = "<u2"
+PARITY_BITS = 4_096
 
 _WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 # As many bits of a hash as a float holds exactly, which lets numpy count the leading zeros.
@@ -54,9 +55,15 @@ def sketch(sets: Ragged) -> np.ndarray:
     return registers
 
 
-def registers_of(column: pa.Array) -> np.ndarray:
-    """The sketches in a binary column, one per row."""
-    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), REGISTER_TYPE).reshape(-1, BUCKETS)
+def parities(sets: Ragged) -> np.ndarray:
+    """One row of 64-bit words per set, in which each shingle has flipped one bit.
+
+    Two sets differ in at least as many shingles as their rows do in bits, and in hardly more if those are few.
+    """
+    bits = sets.owners() * PARITY_BITS + (sets.values % np.uint64(PARITY_BITS)).astype(np.int64)
+    words = np.zeros((len(sets.offsets) - 1, PARITY_BITS // 64), np.uint64)
+    np.bitwise_xor.at(words.ravel(), bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
+    return words
 
 
 def band_keys(registers: np.ndarray, band_width: int) -> np.ndarray:

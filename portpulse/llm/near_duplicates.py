@@ -6,8 +6,8 @@ HyperMinHash registers, in two passes so that a group of copies is never expande
 1. Each member of a bucket is compared with the bucket's first member, which connects nearly all copies.
 2. Members outside their bucket's largest component are compared with all members of other components, in tiles.
 
-So every pair that shares a bucket is either compared or known to be connected. A comparison estimates the similarity
-from the sketches, and unless that rules the pair out, measures it on the full sets.
+So every pair that shares a bucket is either compared or known to be connected. A comparison bounds the similarity from
+parity bits and estimates it from the registers, and unless either rules the pair out, measures it on the full sets.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,30 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portpulse.llm.buffers import small_slices, whole_groups
+from portpulse.llm.buffers import from_binary, small_slices, whole_groups
 from portpulse.llm.documents import nested, text_or_empty, unnested
-from portpulse.llm.hyperminhash import band_keys, estimate_jaccard, registers_of, shingle_sets, sketch
+from portpulse.llm.hyperminhash import REGISTER_TYPE, band_keys, estimate_jaccard, parities, shingle_sets, sketch
 from portpulse.operators.graph import connected_components
 from portpulse.sources.scratch import Store, sized_for_join, store, workspace
 
 _Batches = Iterator[pa.RecordBatch]
 _PAIRS = "a BIGINT, b BIGINT"
-_PAIRS_AT_ONCE = 8_192
+_PAIRS_AT_ONCE = 2_048
+
+
+class _Sketches(NamedTuple):
+    """What a task knows of some sets, one row each."""
+
+    n_shingles: np.ndarray
+    registers: np.ndarray
+    parities: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, *prefixes: str) -> _Sketches:
+        """From the columns with these prefixes, one after the other."""
+        sizes, registers, bits = (pa.concat_arrays([batch[p + name] for p in prefixes]) for name in cls._fields)
+        registers, bits = from_binary(registers, REGISTER_TYPE).values, from_binary(bits, "<u8").values
+        return cls(sizes.to_numpy(), registers.reshape(len(sizes), -1), bits.reshape(len(sizes), -1))
 
 
 @dataclass(frozen=True)
@@ -51,7 +67,7 @@ class Similarity:
     """About how many members of a bucket one task holds per side; it affects only the plan."""
 
     def sketches(self, batches: _Batches) -> _Batches:
-        """Per text, the size and a 128-bit digest of its set, its registers and its band keys."""
+        """Per text, the size and a 128-bit digest of its set, its registers, parity bits and band keys."""
         for batch in small_slices(batches, "text"):
             sets = shingle_sets(batch["text"], self.shingle_words)
             registers = sketch(sets)
@@ -61,25 +77,28 @@ class Similarity:
                     "n_shingles": np.diff(sets.offsets),
                     "digest": [xxhash.xxh3_128_digest(hashes) for hashes in sets.rows()],
                     "registers": [row.tobytes() for row in registers],
+                    "parities": [row.tobytes() for row in parities(sets)],
                     "buckets": list(band_keys(registers, self.band_width)),
                 }
             )
 
-    def _plausible(self, registers: np.ndarray, sizes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The pairs of row numbers that neither the sizes of their sets nor their estimate rule out."""
+    def _plausible(self, sketches: _Sketches, pairs: np.ndarray) -> np.ndarray:
+        """The pairs of row numbers that neither the sizes of their sets, their parities nor their estimate rule out."""
+        (sizes, registers, bits), kept = sketches, [pairs[:0]]
         pairs = pairs[100 * sizes[pairs].min(axis=1) >= self.percent * sizes[pairs].max(axis=1)]
-        estimates = np.empty(len(pairs))
         for start in range(0, len(pairs), _PAIRS_AT_ONCE):
-            a, b = pairs[start : start + _PAIRS_AT_ONCE].T
-            estimates[start : start + len(a)] = estimate_jaccard(registers[a], registers[b], sizes[a], sizes[b])
-        return pairs[estimates >= self.percent / 100 - self.slack]
+            some = pairs[start : start + _PAIRS_AT_ONCE]
+            differing = np.bitwise_count(bits[some[:, 0]] ^ bits[some[:, 1]]).sum(axis=1, dtype=np.int64)
+            some = some[(100 + self.percent) * differing <= (100 - self.percent) * sizes[some].sum(axis=1)]
+            if len(some):
+                estimates = estimate_jaccard(*registers[some.T], *sizes[some.T])
+                kept.append(some[estimates >= self.percent / 100 - self.slack])
+        return np.concatenate(kept)
 
     def plausible_pairs(self, batches: _Batches) -> _Batches:
         """Of pairs joined to their sketches, those worth measuring."""
         for batch in batches:
-            registers = registers_of(pa.concat_arrays([batch["a_registers"], batch["b_registers"]]))
-            sizes = np.concatenate([batch["a_n_shingles"], batch["b_n_shingles"]])
-            pairs = self._plausible(registers, sizes, np.arange(len(sizes)).reshape(2, -1).T)
+            pairs = self._plausible(_Sketches.of(batch, "a_", "b_"), np.arange(2 * len(batch)).reshape(2, -1).T)
             yield batch.select(["a", "b"]).take(pairs[:, 0])
 
     def plausible_in_tiles(self, batches: _Batches) -> _Batches:
@@ -88,14 +107,14 @@ class Similarity:
         A pair is given once: by the bucket of the first band that it shares, and in one direction.
         """
         for batch in whole_groups(batches, "tile"):
-            names = ("tile", "bucket", "seeks", "outside", "component", "doc_id", "n_shingles")
-            tile, bucket, seeks, outside, component, ids, sizes = (np.asarray(batch[name]) for name in names)
-            registers = registers_of(batch["registers"])
-            keys = band_keys(registers, self.band_width)
+            names = ("tile", "bucket", "seeks", "outside", "component", "doc_id")
+            tile, bucket, seeks, outside, component, ids = (np.asarray(batch[name]) for name in names)
+            sketches = _Sketches.of(batch, "")
+            keys = band_keys(sketches.registers, self.band_width)
             for start, end in pairwise([0, *np.flatnonzero(tile[1:] != tile[:-1]) + 1, len(tile)]):
                 seekers, targets = (start + np.flatnonzero(seeks[start:end] == side) for side in (True, False))
                 i, j = np.nonzero(~outside[targets] | (component[seekers, None] < component[targets]))
-                a, b = self._plausible(registers, sizes, np.column_stack([seekers[i], targets[j]])).T
+                a, b = self._plausible(sketches, np.column_stack([seekers[i], targets[j]])).T
                 for band in range(bucket[start] & 0xFF):
                     if not len(a):
                         break
@@ -162,7 +181,7 @@ def _link(
     ends = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     members = keep(members.join(sized_for_join(keep(ends.where("first < last").drop("last"))), "bucket"))
     involved = sized_for_join(keep(members.select("doc_id").distinct()))
-    sketches = keep(representatives.select("doc_id", "n_shingles", "registers").join(involved, "doc_id"))
+    sketches = keep(representatives.select("doc_id", *_Sketches._fields).join(involved, "doc_id"))
     texts = keep(texts.join(involved, "doc_id").distinct())
 
     def confirmed(candidates: DataFrame) -> DataFrame:
@@ -188,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     one node, with the links of all their texts. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY, buckets ARRAY<BIGINT>"
+    schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY, parities BINARY, buckets ARRAY<BIGINT>"
     with workspace(docs.sparkSession) as keep:
         sketches = texts.mapInArrow(similarity.sketches, schema)
         sketches = keep(sketches.withColumn("row", F.monotonically_increasing_id()))

@@ -83,6 +83,20 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(spark, monk
     assert max(compared) < 10 * 3_000
 
 
+def test_copies_that_just_miss_the_threshold_are_dismissed_without_their_texts(spark, monkeypatch):
+    generator, join, measured = random.Random(0), near_duplicates._with_both_ends, []
+
+    def counting(pairs, per_document):
+        if "text" in per_document.columns:
+            measured.append(pairs.count())
+        return join(pairs, per_document)
+
+    monkeypatch.setattr(near_duplicates, "_with_both_ends", counting)
+    texts = {i: reworded(prose(1), 3, generator) for i in range(500)}
+    assert sorted(map(tuple, near_duplicate_groups(documents(spark, texts.items())).collect())) == all_pairs(texts)
+    assert sum(measured) < 10 * len(texts)
+
+
 def test_null_and_repeated_ids(spark):
     one, other = prose(1), prose(2)
     rows = [(1, one), (1, one), (2, other), (3, one), (3, other), (None, one), (4, None), (5, "")]
