@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
+import tiktoken
 from tokenizers import Tokenizer
 
 from portpulse.llm.buffers import Ragged, from_binary, gather, offsets_of
@@ -20,26 +20,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _MAX_KNOWN_WORDS = 500_000
 _WORDS_PER_CALL = 2_000
-
-
-def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
-    """Send a tokenizer file, by default the 50k one in ``$TOKENIZER_DIR``, to the executors.
-
-    It must be lossless: byte-level BPE that neither normalizes texts nor adds a space before them.
-    """
-    text = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
-    config = json.loads(text)
-    splitting = config["pre_tokenizer"] or {}
-    lossless = (
-        config["model"]["type"] == "BPE"
-        and config["normalizer"] is None
-        and splitting.get("type") == "ByteLevel"
-        and not splitting["add_prefix_space"]
-        and not any(t["lstrip"] or t["rstrip"] or set(t["content"]) & set(" \n") for t in config["added_tokens"])
-    )
-    if not lossless:
-        raise ValueError("Only byte-level BPE without normalization, prefix space or spaced special tokens works here.")
-    return spark.sparkContext.broadcast(text)
+# The pattern by which byte-level tokenizers split a text before merging.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Short words in the Latin, Greek and Cyrillic scripts, whose character classes all Unicode versions agree on.
+_PLAIN_WORD = r"^[\x00-\x{04FF}]{1,100}$"
+_WORD_SEPARATOR = "\uffff"
 
 
 def word_ends(texts: Ragged) -> np.ndarray:
@@ -64,30 +49,74 @@ def _byte_alphabet() -> dict[int, int]:
     return dict(enumerate(unprintable, 256))
 
 
+def _check_lossless(config: dict) -> None:
+    splitting = config["pre_tokenizer"] or {}
+    if not (
+        config["model"]["type"] == "BPE"
+        and config["normalizer"] is None
+        and splitting.get("type") == "ByteLevel"
+        and not splitting["add_prefix_space"]
+        and not any(t["lstrip"] or t["rstrip"] or set(t["content"]) & set(" \n") for t in config["added_tokens"])
+    ):
+        raise ValueError("Only byte-level BPE without normalization, prefix space or spaced special tokens works here.")
+
+
 class ByteBpe:
-    """Encodes and decodes like the library. Words repeat a lot, so it hands the library each word only once."""
+    """Encodes and decodes like the library with the JSON ``config``, which must describe a lossless byte-level BPE.
+
+    Words repeat a lot, so a task encodes each only once. If the ids are the ranks of the merges, as training leaves
+    them, plain words go to ``tiktoken``, which gives the same ids ten times as fast. Both libraries are set up at
+    their first use, so an unused object can be sent to tasks.
+    """
 
     def __init__(self, config: str) -> None:
-        self._tokenizer = Tokenizer.from_str(config)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        alphabet, special = _byte_alphabet(), self._tokenizer.get_added_tokens_decoder()
-        tokens = (self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size()))
-        spelled = [t.encode() if i in special else t.translate(alphabet).encode("latin-1") for i, t in enumerate(tokens)]
-        self._token_bytes = pa.array(spelled, pa.large_binary())
+        parsed = json.loads(config)
+        _check_lossless(parsed)
+        self._config, self._splits_words = config, parsed["pre_tokenizer"].get("use_regex", True)
+        vocabulary, alphabet = parsed["model"]["vocab"], _byte_alphabet()
+        self._special = {token["id"]: token["content"] for token in parsed["added_tokens"]}
+        spelled = {i: t.translate(alphabet).encode("latin-1") for t, i in vocabulary.items() if i not in self._special}
+        spelled |= {i: token.encode() for i, token in self._special.items()}
+        self._token_bytes = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.large_binary())
         self.token_sizes = pc.binary_length(self._token_bytes).to_numpy()
+        merged = [vocabulary["".join(merge).replace(" ", "")] for merge in parsed["model"]["merges"]]
+        self._is_ranked = merged == sorted(set(merged)) and len(spelled) == 256 + len(merged) + len(self._special)
         self._forget_words()
 
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._config)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        ranks = {token: i for i, token in enumerate(self._token_bytes.to_pylist()) if token and i not in self._special}
+        separator = {_WORD_SEPARATOR: len(self._token_bytes)}
+        return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator)
+
     def _forget_words(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._word_ids = Ragged(np.empty(0, ID_TYPE), offsets_of([]))
 
-    def _learn(self, words: pa.Array) -> None:
-        strings, ids = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(strings), _WORDS_PER_CALL):
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        plain = np.array(pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD))
+        for token in self._special.values():
+            plain &= ~np.array(pc.match_substring(words, token))
+        return plain & (self._splits_words and self._is_ranked)
+
+    def _learn(self, words: pa.Array, n_plain: int) -> None:
+        """Remember the ids of new words, of which the first ``n_plain`` are plain."""
+        strings, parts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), [np.empty(0, ID_TYPE)]
+        if n_plain:
+            ids = self._fast.encode_to_numpy(_WORD_SEPARATOR.join(strings[:n_plain]), allowed_special="all")
+            parts.append(ids[ids < len(self._token_bytes)])
+        for start in range(n_plain, len(strings), _WORDS_PER_CALL):
             some = strings[start : start + _WORDS_PER_CALL]
-            ids += self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
-        ids = np.array(ids, ID_TYPE)
+            encoding = self._general.encode(some, is_pretokenized=True, add_special_tokens=False)
+            parts.append(np.array(encoding.ids, ID_TYPE))
+        ids = np.concatenate(parts)
         ends = np.searchsorted(offsets_of(self.token_sizes[ids]), from_binary(words).offsets[1:])
         known, offsets = self._word_ids
         self._words = pa.concat_arrays([self._words, words])
@@ -95,7 +124,7 @@ class ByteBpe:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text, without special tokens added."""
-        cuts = np.flatnonzero(word_ends(texts)) if self._tokenizer.pre_tokenizer.use_regex else np.unique(texts.offsets)
+        cuts = np.flatnonzero(word_ends(texts)) if self._splits_words else np.unique(texts.offsets)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
         if len(self._words) > _MAX_KNOWN_WORDS or len(self._word_ids.values) > 8 * _MAX_KNOWN_WORDS:
             self._forget_words()
@@ -103,8 +132,10 @@ class ByteBpe:
         rows = np.full(len(words.dictionary), -1)
         rows[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new = np.flatnonzero(rows < 0)
+        plain = self._are_plain(words.dictionary.take(new))
+        new = np.concatenate([new[plain], new[~plain]])
         rows[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.dictionary.take(new))
+        self._learn(words.dictionary.take(new), np.count_nonzero(plain))
         known, offsets = self._word_ids
         order = words.indices.to_numpy()
         per_word = gather(known, offsets[rows][order], offsets[rows + 1][order])
@@ -118,3 +149,8 @@ class ByteBpe:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
+def load_tokenizer(path: str | None = None) -> ByteBpe:
+    """Read a tokenizer file, by default the 50k one in ``$TOKENIZER_DIR``. Executors need not have the file."""
+    return ByteBpe(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8"))

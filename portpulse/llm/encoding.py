@@ -8,12 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.llm.buffers import Ragged, from_binary, small_slices
-from portpulse.llm.byte_bpe import ID_TYPE, ByteBpe, broadcast_tokenizer
+from portpulse.llm.byte_bpe import ID_TYPE, ByteBpe, load_tokenizer
 from portpulse.llm.chunks import chunk_digests, content_defined_chunks, repair_joins
 from portpulse.llm.documents import text_or_empty
 from portpulse.sources.scratch import sized_for_join, store, workspace
@@ -37,17 +36,16 @@ def _shared_occurrences(texts: DataFrame, chunk_bytes: int) -> DataFrame:
         return store(occurrences.join(sized_for_join(shared), "digest").distinct())
 
 
-def _encode_shared(texts: DataFrame, shared: DataFrame, tokenizer: Broadcast[str], chunk_bytes: int) -> DataFrame:
+def _encode_shared(texts: DataFrame, shared: DataFrame, bpe: ByteBpe, chunk_bytes: int) -> DataFrame:
     """``digest`` and ``ids`` of each repeated chunk, encoded where its supplier is read."""
 
     def encode(batches: _Batches) -> _Batches:
-        bpe = ByteBpe(tokenizer.value)
         for batch in small_slices(batches, "text"):
             chunks, _ = content_defined_chunks(from_binary(batch["text"]), chunk_bytes)
             wanted = set(batch["wanted"].flatten().to_pylist())
             found = {digest: i for i, digest in enumerate(chunk_digests(chunks)) if digest in wanted}
             ids = bpe.encode(from_binary(chunks.to_binary().take(np.fromiter(found.values(), np.int64))))
-            yield pa.record_batch({"digest": pa.array(found.keys(), pa.binary()), "ids": ids.to_binary().cast("binary")})
+            yield pa.record_batch([pa.array(found.keys(), "binary"), ids.to_binary().cast("binary")], ["digest", "ids"])
 
     supplied = shared.where("row = supplier")
     wanted = supplied.groupBy("row").agg(F.collect_list("digest").alias("wanted"))
@@ -85,12 +83,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, chunk_b
     documents; the others are encoded in place. Null and empty texts have no ids, and bytes that are not UTF-8 count as
     U+FFFD. Ids of documents may be null or repeated, and other columns are ignored.
     """
-    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    bpe = load_tokenizer(tokenizer_path)
 
     def encode(batches: _Batches) -> _Batches:
-        bpe, decompressor = ByteBpe(tokenizer.value), zstandard.ZstdDecompressor()
+        decompressor = zstandard.ZstdDecompressor()
         for batch in small_slices(batches, "frame"):
-            texts = pa.array([decompressor.decompress(frame) for frame in batch["frame"].to_pylist()], pa.large_binary())
+            texts = pa.array(map(decompressor.decompress, batch["frame"].to_pylist()), pa.large_binary())
             known = dict(zip(*(field.to_pylist() for field in batch["known"].flatten().flatten()), strict=True))
             yield pa.record_batch({"doc_id": batch["doc_id"], **_assemble(bpe, from_binary(texts), known, chunk_bytes)})
 
@@ -98,7 +96,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, chunk_b
     row = F.xxhash64("doc_id", "text").alias("row")
     texts = docs.select(F.col("doc_id").cast("long"), row, F.make_valid_utf8(text_or_empty()).alias("text"))
     shared = _shared_occurrences(texts, chunk_bytes)
-    encoded = shared.join(_encode_shared(texts, shared, tokenizer, chunk_bytes), "digest")
+    encoded = shared.join(_encode_shared(texts, shared, bpe, chunk_bytes), "digest")
     known = store(encoded.select("row", "digest", "ids"))
     known = known.repartition("row").groupBy("row").agg(F.collect_list(F.struct("digest", "ids")).alias("known"))
     waiting = texts.mapInArrow(_compressed, "doc_id BIGINT, row BIGINT, frame BINARY").join(known, "row", "left")
@@ -110,11 +108,10 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
 
     Null ids give an empty text, and ids that stop inside a character give U+FFFD for it.
     """
-    tokenizer = broadcast_tokenizer(encoded.sparkSession, tokenizer_path)
+    bpe = load_tokenizer(tokenizer_path)
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(tokenizer.value)
         for batch in small_slices((pa.record_batch({"ids": ids}) for ids in columns), "ids"):
             yield bpe.decode(from_binary(batch["ids"], ID_TYPE))
 

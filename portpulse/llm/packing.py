@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from portpulse.llm.best_fit import Placement, best_fit_decreasing
 from portpulse.llm.buffers import Ragged, from_binary, offsets_of, small_slices
-from portpulse.llm.byte_bpe import ByteBpe, broadcast_tokenizer
+from portpulse.llm.byte_bpe import load_tokenizer
 from portpulse.llm.documents import nested, text_or_empty, unnested
 from portpulse.sources.local import local_table
 from portpulse.sources.scratch import sized_for_join, store
@@ -40,10 +40,9 @@ def token_pieces(
     unless it exceeds ``capacity``; then all its pieces but the first are of that length. Every row is a document of its
     own, whether its id is null or repeated. Other columns are ignored.
     """
-    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    bpe = load_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(tokenizer.value)
         for batch in small_slices(batches, "text"):
             ids, offsets = bpe.encode(from_binary(batch["text"]))
             ended = Ragged(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
@@ -65,7 +64,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark, length = pieces.sparkSession, F.col("length")
     place = {"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
-    numbered = store(nested(pieces, length=F.coalesce(length, F.lit(0))).sortWithinPartitions(length).withColumns(place))
+    by_length = nested(pieces, length=F.zeroifnull(length)).sortWithinPartitions(length)
+    numbered = store(by_length.withColumns(place))
     runs = numbered.groupBy("length", "task").agg(F.count("*").alias("n"), F.min("number").alias("first"))
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
     runs = store(runs.withColumn("shift", earlier - F.col("first")))
@@ -75,17 +75,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rank = F.col("number") + F.col("shift")
     placed = numbered.join(sized_for_join(runs), ["length", "task"]).join(F.broadcast(placements), "length")
     return unnested(
-        placed.where(rank.between(F.col("first_rank"), F.col("last_rank"))).withColumn("nth", rank - F.col("first_rank")),
+        placed.withColumn("nth", rank - F.col("first_rank")).where("nth BETWEEN 0 AND last_rank - first_rank"),
         sequence_id=F.expr("first_bin + nth div per_bin"),
         offset=F.expr("first_offset + nth % per_bin * length"),
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces, for attention masks."""
+    """One row per ``sequence_id``: its ``ids`` and, for attention masks, its pieces' ``doc_ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda whole, part: F.concat(whole, part))
     sequences = packed.groupBy("sequence_id").agg(pieces)
     return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
+        "sequence_id", ids.alias("ids"), F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.length AS lengths")
     )

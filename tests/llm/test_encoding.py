@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from portpulse.llm.buffers import from_binary
-from portpulse.llm.byte_bpe import ID_TYPE, ByteBpe, broadcast_tokenizer
+from portpulse.llm.byte_bpe import ID_TYPE, ByteBpe, load_tokenizer
 from portpulse.llm.chunks import chunk_digests, content_defined_chunks, repair_joins
 from portpulse.llm.encoding import decode_documents, encode_documents
 from portpulse.sources.local import local_table
@@ -54,6 +54,13 @@ def test_repaired_chunks_equal_the_whole_text(tokenizers, texts, chunk_bytes):
     assert_repaired(tokenizers, texts, chunk_bytes)
 
 
+def test_every_token_and_every_plain_character_is_encoded_as_by_the_library(tokenizer):
+    texts = [tokenizer.decode([i]) for i in range(tokenizer.get_vocab_size())]
+    texts += [f"a{c}s {c}{c} 1{c}2 .{c}'s  {c}\n{c}\n\n{c}" for c in map(chr, [*range(0x600), 0xFFFF])]
+    expected = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in tokenizer.encode_batch(texts)]
+    assert load_tokenizer().encode(from_binary(pa.array(texts))).to_binary().to_pylist() == expected
+
+
 def test_a_repair_widens_until_it_agrees(tokenizers):
     assert_repaired(tokenizers, [prose(seed, 5) + " s" * (seed % 40) + " " + prose(seed, 9) for seed in range(400)], 16)
 
@@ -93,8 +100,8 @@ def test_ids_that_stop_inside_a_character_decode_as_in_the_library(spark, tokeni
     assert {row.n: row.text for row in decoded} == {n: tokenizer.decode(ids[:n], False) for n, _ in rows}
 
 
-def test_a_lossy_tokenizer_is_refused(spark, tokenizer, tmp_path):
+def test_a_lossy_tokenizer_is_refused(tokenizer, tmp_path):
     lossy = tmp_path / "lossy.json"
     lossy.write_text(json.dumps(json.loads(tokenizer.to_str()) | {"normalizer": {"type": "Lowercase"}}))
     with pytest.raises(ValueError, match="byte-level"):
-        broadcast_tokenizer(spark, str(lossy))
+        load_tokenizer(str(lossy))
