@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 _DRAWS = 2**62
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def text_or_empty() -> Column:
@@ -17,6 +18,18 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def texts_for_python(docs: DataFrame, *also: Column) -> DataFrame:
+    """``doc_id``, ``also`` and the ``text`` as valid UTF-8 that is never null.
+
+    Unless the session has chosen a size, this limits its Arrow batches to four megabytes. Spark's default suits short
+    rows; with documents it holds several copies of 64 MB per task outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return docs.select(F.col("doc_id").cast("long"), *also, F.make_valid_utf8(text_or_empty()).alias("text"))
+
+
 def document_key() -> Column:
     """Identifies a document in joins, even if its id is null or shared with another text. Sorts by id, nulls first."""
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))

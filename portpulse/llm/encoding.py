@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portpulse.llm.buffers import Ragged, from_binary, small_slices
 from portpulse.llm.byte_bpe import ID_TYPE, ByteBpe, load_tokenizer
 from portpulse.llm.chunks import chunk_digests, content_defined_chunks, repair_joins
-from portpulse.llm.documents import text_or_empty
+from portpulse.llm.documents import texts_for_python
 from portpulse.sources.scratch import sized_for_join, store, workspace
 
 _Batches = Iterator[pa.RecordBatch]
@@ -93,8 +93,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, chunk_b
             yield pa.record_batch({"doc_id": batch["doc_id"], **_assemble(bpe, from_binary(texts), known, chunk_bytes)})
 
     # Chunks are looked up by digest, so rows whose numbers collide merely receive some that they do not need.
-    row = F.xxhash64("doc_id", "text").alias("row")
-    texts = docs.select(F.col("doc_id").cast("long"), row, F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = texts_for_python(docs, F.xxhash64("doc_id", "text").alias("row"))
     shared = _shared_occurrences(texts, chunk_bytes)
     encoded = shared.join(_encode_shared(texts, shared, bpe, chunk_bytes), "digest")
     known = store(encoded.select("row", "digest", "ids"))

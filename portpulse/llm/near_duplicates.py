@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.llm.buffers import from_binary, small_slices, whole_groups
-from portpulse.llm.documents import nested, text_or_empty, unnested
+from portpulse.llm.documents import nested, texts_for_python, unnested
 from portpulse.llm.hyperminhash import REGISTER_TYPE, band_keys, estimate_jaccard, parities, shingle_sets, sketch
 from portpulse.operators.graph import connected_components
 from portpulse.sources.scratch import Store, sized_for_join, store, workspace
@@ -206,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     no links. A row without an id has no links either; its component is null and it is kept. Rows that share an id are
     one node, with the links of all their texts. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = texts_for_python(docs)
     schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY, parities BINARY, buckets ARRAY<BIGINT>"
     with workspace(docs.sparkSession) as keep:
         sketches = texts.mapInArrow(similarity.sketches, schema)

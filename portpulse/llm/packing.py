@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from portpulse.llm.best_fit import Placement, best_fit_decreasing
 from portpulse.llm.buffers import Ragged, from_binary, offsets_of, small_slices
 from portpulse.llm.byte_bpe import load_tokenizer
-from portpulse.llm.documents import nested, text_or_empty, unnested
+from portpulse.llm.documents import nested, texts_for_python, unnested
 from portpulse.sources.local import local_table
 from portpulse.sources.scratch import sized_for_join, store
 
@@ -49,8 +49,7 @@ def token_pieces(
             owner, pieces = _cut(ended, capacity)
             yield pa.record_batch({"doc_id": batch["doc_id"].take(owner), **pieces})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    return texts_for_python(docs).mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.llm.buffers import hash_each, small_slices, split_words
-from portpulse.llm.documents import bounded_sample, text_or_empty
+from portpulse.llm.documents import bounded_sample, texts_for_python
 from portpulse.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from portpulse.sources.scratch import workspace
 
@@ -94,7 +94,7 @@ def fit_severity_model(
     valid = grades.where(F.col("grade").between(0, n_grades - 1))
     graded = valid.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     with workspace(docs.sparkSession) as keep:
-        texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+        texts = texts_for_python(docs)
         examples = texts.join(F.broadcast(bounded_sample(graded, ["doc_id"], max_rows)), "doc_id")
         examples = keep(examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
         ids, targets = (column.to_numpy() for column in examples.drop("text").toArrow().sort_by("doc_id").columns)
@@ -126,6 +126,6 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = texts_for_python(docs)
     scores = texts.mapInArrow(score, "doc_id BIGINT, expected_severity DOUBLE, grade INT, toxic_probability DOUBLE")
     return scores.withColumn("toxic", F.col("grade") > 0)
