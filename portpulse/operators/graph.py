@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from portpulse.sources.scratch import BROADCAST_ROWS, Store, store
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Per node, the smallest of itself and its neighbours, and whether it is the centre or a leaf of a star."""
@@ -17,11 +19,11 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, nodes: DataFrame, join: str) -> DataFrame:
+def _contract(edges: DataFrame, nodes: DataFrame, join: str, tasks: int) -> DataFrame:
     """Move each edge's lower end to that end's smallest neighbour, then gather each node's lower ends at the least."""
     smallest = nodes.select(F.col("node").alias("low"), "component").hint(join)
     moved = edges.join(smallest, "low").select("high", F.col("component").alias("low"))
-    least = moved.groupBy("high").agg(F.min("low").alias("least")).hint(join)
+    least = moved.groupBy("high").agg(F.min("low").alias("least")).coalesce(tasks).hint(join)
     return moved.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
@@ -36,12 +38,15 @@ def connected_components(edges: DataFrame, keep: Store = store) -> DataFrame:
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = keep(oriented.where("high != low"))
+    # A graph is often far smaller than what the session's shuffles are sized for, and each task writes a file.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // _EDGES_PER_TASK)
     while True:
-        nodes = keep(_neighbourhoods(edges))
+        nodes = keep(_neighbourhoods(edges).coalesce(tasks))
         n_nodes, n_in_stars = nodes.agg(F.count("*"), F.count_if("in_star")).first()
         if n_in_stars == n_nodes:
             return nodes.select("node", "component")
-        edges = keep(_contract(edges, nodes, "broadcast" if n_nodes <= BROADCAST_ROWS else "merge"))
+        join = "broadcast" if n_nodes <= BROADCAST_ROWS else "merge"
+        edges = keep(_contract(edges, nodes, join, tasks).coalesce(tasks))
 
 
 def _bypass_narrow_nodes(edges: DataFrame) -> DataFrame:
