@@ -14,6 +14,8 @@ from tests.running import QUERIES, run_selected_queries
 
 # Of the queries without SQL, these return no rows for empty tables; the others have no model to show.
 EMPTY_WITHOUT_ROWS = {
+    "repaired_rates",
+    "burstable_rates",
     "approx_rate_quantiles",
     "approx_congested_ports",
     "walk_forward_backtest",
