@@ -110,7 +110,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier line of the corpus."""
+    """Every document without the lines within 5% edits, or two if that is more, of an earlier line."""
     return dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
