@@ -22,6 +22,8 @@ WIDE_SUBSETS = 3
 # Level k, from 1, holds one term in 2**k and deals them into its thin subsets.
 THIN_LEVELS, SUBSETS_PER_LEVEL = 8, 8
 N_SIGNATURES = 1 + WIDE_SUBSETS + THIN_LEVELS * SUBSETS_PER_LEVEL
+# A text with fewer lexicon terms than this, in number or as a share of its terms, is signed over all its terms.
+MIN_TERMS, MIN_SHARE = 5, 1 / 3
 
 _SEPARATOR = ":"
 # Terms are broadcast as one 64-bit hash each.
@@ -69,27 +71,34 @@ def fingerprint_documents(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_terms`` found in ``lexicon``, and ``fingerprint``.
 
     A fingerprint is one signature per subset, joined by colons; the first, over the whole lexicon, is the plain
-    I-Match hash. A subset of which the text has no term has an empty signature. A text without any lexicon term, such
-    as an empty or null one, is signed with a hash of itself, so it resembles only its exact copies. Equal texts always
-    get equal fingerprints. Ids may be null or repeated, and other columns are ignored.
+    I-Match hash. A subset of which the text has no term has an empty signature. Equal texts always get equal
+    fingerprints. Ids may be null or repeated, and other columns are ignored.
+
+    Where the lexicon covers too little of a text, its other terms serve as a secondary lexicon with the same subsets.
+    So a text stays like its near copies even if they are so many that its terms count as common. A text without any
+    term, such as an empty or null one, is signed with a hash of itself and resembles only its exact copies.
     """
-    known = lexicon.select(F.xxhash64("term").alias("hash"), F.hash("term").alias("code"))
+    known = lexicon.select(F.xxhash64("term").alias("hash"), F.lit(True).alias("known"))
     known = sized_for_join(known, _BROADCAST_TERMS)
     keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
     terms = keyed.select("doc_id", "text_hash", F.posexplode_outer(_terms()).alias("number", "term"))
-    # Every row keeps its first term, known or not, so that none is lost and repeated rows can be counted.
+    # Every row has one first term, if only a null, by which repeated rows are counted.
     first = F.coalesce("number", F.lit(0)) == 0
-    marked = terms.select("doc_id", "text_hash", first.alias("first"), F.xxhash64("term").alias("hash"))
+    code = F.when(F.col("term").isNotNull(), F.hash("term")).alias("code")
+    marked = terms.select("doc_id", "text_hash", first.alias("first"), F.xxhash64("term").alias("hash"), code)
+    primary, secondary = (F.collect_set(F.expr(f"if(known {test}, code, NULL)")) for test in ("IS TRUE", "IS NULL"))
     texts = (
         marked.join(known, "hash", "left")
-        .where("first OR code IS NOT NULL")
         .groupBy("text_hash", "doc_id")
-        .agg(F.sort_array(F.collect_set("code")).alias("codes"), F.count_if("first").cast("int").alias("rows"))
+        .agg(primary.alias("primary"), secondary.alias("secondary"), F.count_if("first").cast("int").alias("rows"))
     )
+    n_terms = F.size("primary").cast("long")
+    covered = (n_terms >= MIN_TERMS) & (n_terms >= MIN_SHARE * (n_terms + F.size("secondary")))
+    chosen = F.when(covered, F.col("primary")).otherwise(F.array_union("primary", "secondary"))
+    texts = texts.withColumn("codes", F.sort_array(chosen))
     codes = F.col("codes")
     whole = F.when(F.size(codes) > 0, _signature(codes, 16)).otherwise(F.hex("text_hash"))
     fingerprint = F.lower(F.concat_ws(_SEPARATOR, whole, _signatures(codes)))
-    n_terms = F.size(codes).cast("long")
     signed = texts.select("doc_id", n_terms.alias("n_terms"), fingerprint.alias("fingerprint"), "rows")
     return signed.withColumn("rows", F.explode(F.array_repeat(F.lit(True), F.col("rows")))).drop("rows")
 

@@ -50,6 +50,19 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     assert np.mean(edited > other) > 0.95
 
 
+def test_copies_that_hold_a_third_of_the_rows_stay_like_their_near_copies(spark):
+    copied, others = prose(1_000, 200), [prose(seed, 200) for seed in range(400)]
+    lexicon = build_lexicon(documents(spark, enumerate(200 * [copied] + others)))
+    third, in_band = len(copied) // 3, lexicon.agg(F.min("term")).first()[0]
+    # The edits are made up for the test.
+    texts = [copied, copied.upper(), f"{copied} {in_band}", copied[:-third] + others[0][:third], others[1]]
+    prints = sorted(fingerprint_documents(documents(spark, enumerate(texts)), lexicon).collect())
+    assert [row.n_terms for row in prints[:3]] == [0, 0, 1]
+    scores = (likeness(F.lit(prints[0].fingerprint), F.lit(row.fingerprint)) for row in prints[1:])
+    recased, touched, edited, other = spark.range(1).select(*scores).first()
+    assert 1 == recased > touched > edited > 0.1 > other
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS + TEXTS), (None, TEXTS[0]), (0, TEXTS[0]), (0, TEXTS[0]), (None, None)]
     docs = with_clashing_columns(documents(spark, rows))
