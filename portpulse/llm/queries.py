@@ -110,7 +110,10 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines within 5% edits, or two if that is more, of an earlier line."""
+    """Every document without the lines that are within 5% edits of an earlier line of the corpus.
+
+    Two edits are always allowed where both lines have 20 characters. Shorter ones are often that close by chance.
+    """
     return dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
