@@ -43,3 +43,9 @@ def test_a_forest_gets_more_tasks_for_more_rows(train, forest_tasks):
     scored = trees.fit_forest(train).transform(train)
     assert max(forest_tasks) <= 120
     assert scored.where(F.abs(F.col("prediction") - F.col(TARGET)) > 1e-9).isEmpty()
+
+
+def test_inputs_are_ranked_in_small_tasks_even_if_one_partition_has_all_rows(train, cores, forest_tasks):
+    ranking = trees.feature_importance(train.repartition(4 * cores, "port")).collect()
+    assert max(forest_tasks) <= 120
+    assert min(ranking) == (1, "rx_rate_lag1", pytest.approx(1))
