@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portpulse.models import trees
+from portpulse.models.comparison import ESTIMATORS, compare_models
 from portpulse.models.design import INPUTS, TARGET
 
 
@@ -49,3 +50,10 @@ def test_inputs_are_ranked_in_small_tasks_even_if_one_partition_has_all_rows(tra
     ranking = trees.feature_importance(train.repartition(4 * cores, "port")).collect()
     assert max(forest_tasks) <= 120
     assert min(ranking) == (1, "rx_rate_lag1", pytest.approx(1))
+
+
+def test_the_compared_forest_is_fitted_in_small_tasks(train, forest_tasks):
+    design = train.withColumn("is_test", F.col("log_tx_lag") == 0)
+    (score,) = compare_models(design, {"RandomForest": ESTIMATORS["RandomForest"]})
+    assert max(forest_tasks) <= 120
+    assert score.r2 == pytest.approx(1)
