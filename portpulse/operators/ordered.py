@@ -4,6 +4,8 @@ Spark runs each window partition in a single task. ``OrderedGroups`` therefore f
 groups, reading their keys only. If none is oversized, its windows are plain Spark windows. Otherwise
 it cuts the oversized groups into *slices* of consecutive rows, runs the window per slice, and mends
 the seams from a small table with one summary row per slice.
+
+The same count sets the number of tasks for a large table, so a task's memory does not grow with the table.
 """
 
 from __future__ import annotations
@@ -113,6 +115,10 @@ class OrderedGroups:
     order: tuple[str, ...]
     is_hot: Column | None = None
     """Selects the rows of the groups that were cut; None if there are none."""
+    tasks: int | None = None
+    """Over how many tasks the rows are shuffled; None leaves that to the session."""
+    shuffled: bool = False
+    """Whether ``frame`` has been dealt to those tasks, which waits for the first step that may need it."""
 
     @classmethod
     def of(
@@ -128,10 +134,10 @@ class OrderedGroups:
             # Always 0. Spark would drop a literal key, then warn of a window whose size is in fact checked.
             rows, like = (table.withColumn(_WHOLE_TABLE, F.hash(*order) % 1) for table in (rows, like))
             keys = (_WHOLE_TABLE,)
-        slicing = plan_slices(like, keys, order)
+        slicing, tasks = plan_slices(like, keys, order)
         if slicing is None:
-            return cls(rows, tuple(keys), tuple(order))
-        return cls(slicing.with_slice(rows), tuple(keys), tuple(order), slicing.is_hot)
+            return cls(rows, tuple(keys), tuple(order), tasks=tasks)
+        return cls(slicing.with_slice(rows), tuple(keys), tuple(order), slicing.is_hot, tasks)
 
     @property
     def sliced(self) -> bool:
@@ -153,25 +159,32 @@ class OrderedGroups:
         """The window over one part."""
         return Window.partitionBy(*self.parts).orderBy(*self.order)
 
+    def spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Prepare ``rows``, which are about as many as these, to be grouped by ``keys`` in equally small tasks."""
+        return rows.repartition(self.tasks, *keys) if self.tasks else rows
+
     def where(self, condition: Column) -> OrderedGroups:
         """Keep the rows that meet ``condition``; later scans do not see the others."""
         return replace(self, frame=self.frame.where(condition))
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add or replace columns other than the keys and the order."""
-        return replace(self, frame=self.frame.withColumns(columns))
+        return replace(self, frame=self._in_parts().withColumns(columns), shuffled=True)
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one new column per scan."""
         window = self.window
-        frame = self.frame.withColumns({name: scan.inside(window) for name, scan in scans.items()})
-        return replace(self, frame=self._mend_seams(frame, scans) if self.sliced else frame)
+        frame = self._in_parts().withColumns({name: scan.inside(window) for name, scan in scans.items()})
+        return replace(self, frame=self._mend_seams(frame, scans) if self.sliced else frame, shuffled=True)
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Order ``rows``, made from these, by the same keys or more; whole groups need no new shuffle."""
         if self.sliced:
             return OrderedGroups.of(materialize(rows), keys, order)
-        return OrderedGroups(rows, tuple(keys), tuple(order))
+        return replace(self, frame=rows, keys=tuple(keys), order=tuple(order))
+
+    def _in_parts(self) -> DataFrame:
+        return self.frame if self.shuffled else self.spread(self.frame, self.parts)
 
     def _mend_seams(self, frame: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from portpulse.models import trees
 from portpulse.models.comparison import ESTIMATORS, compare_models
 from portpulse.models.design import INPUTS, TARGET
+from portpulse.operators import slicing
+from portpulse.plans import samples, traffic
+from tests.compare import assert_same_table
+from tests.running import EAGER_SLICING, settings
+from tests.test_plans import steps_of
+
+MEASURED = {slicing.MIN_MEASURED_BYTES_SETTING: "0"}
 
 
 def largest_partition(rows):
@@ -57,3 +64,14 @@ def test_the_compared_forest_is_fitted_in_small_tasks(train, forest_tasks):
     (score,) = compare_models(design, {"RandomForest": ESTIMATORS["RandomForest"]})
     assert max(forest_tasks) <= 120
     assert score.r2 == pytest.approx(1)
+
+
+@pytest.mark.parametrize("values", [MEASURED, EAGER_SLICING], ids=["whole", "sliced"])
+def test_windows_get_more_tasks_for_more_rows(spark, odd_dir, cores, monkeypatch, values):
+    expected = traffic.rolling_load(spark, odd_dir).toArrow()
+    monkeypatch.setattr(slicing, "_SORTED_ROWS_PER_TASK", len(expected) // (2 * cores))
+    with settings(spark, values):
+        found = traffic.rolling_load(spark, odd_dir)
+        assert steps_of(found).count("Exchange") == 1
+        assert found.rdd.getNumPartitions() >= 2 * cores
+        assert_same_table(found, expected)
