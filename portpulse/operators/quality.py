@@ -56,12 +56,15 @@ def unused_ports(series: OrderedGroups, quiet_seconds: int = 10 * MINUTE) -> Dat
 def counter_resets(series: OrderedGroups) -> DataFrame:
     """The polls at which counters fell. If most of a switch's ports fell, two at least, it restarted."""
     fell = (F.col("rx_bytes") < F.col("rx_before")) | (F.col("tx_bytes") < F.col("tx_before"))
-    n_reset = F.col("n_reset")
-    return (
+    n_reset, poll = F.col("n_reset"), ("datapath", "ts")
+    ports = (
         series.scan(rx_before=previous(F.col("rx_bytes")), tx_before=previous(F.col("tx_bytes")))
         .rows.groupBy(*SERIES, "ts")
         .agg(F.bool_or(fell).alias("fell"))
-        .groupBy("datapath", "ts")
+    )
+    return (
+        series.spread(ports, poll)
+        .groupBy(*poll)
         .agg(F.count("*").alias("n_ports"), F.count_if("fell").alias("n_reset"))
         .where(n_reset > 0)
         .withColumn("switch_wide", (n_reset >= 2) & (2 * n_reset > F.col("n_ports")))

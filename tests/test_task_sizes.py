@@ -75,3 +75,13 @@ def test_windows_get_more_tasks_for_more_rows(spark, odd_dir, cores, monkeypatch
         assert steps_of(found).count("Exchange") == 1
         assert found.rdd.getNumPartitions() >= 2 * cores
         assert_same_table(found, expected)
+
+
+def test_polls_are_counted_in_more_tasks_for_more_rows(spark, odd_dir, cores, monkeypatch):
+    expected = samples.counter_resets(spark, odd_dir).toArrow()
+    monkeypatch.setattr(slicing, "_SORTED_ROWS_PER_TASK", samples.counter_deltas(spark, odd_dir).count() // (2 * cores))
+    with settings(spark, MEASURED):
+        found = samples.counter_resets(spark, odd_dir)
+        assert steps_of(found).count("Exchange") == 2
+        assert found.rdd.getNumPartitions() >= 2 * cores
+        assert_same_table(found, expected)
