@@ -60,7 +60,7 @@ def test_inputs_are_ranked_in_small_tasks_even_if_one_partition_has_all_rows(tra
 
 
 def test_the_compared_forest_is_fitted_in_small_tasks(train, forest_tasks):
-    design = train.withColumn("is_test", F.col("log_tx_lag") == 0)
+    design = train.withColumns({"is_test": F.col("log_tx_lag") == 0, "rx_rate": F.expm1(TARGET)})
     (score,) = compare_models(design, {"RandomForest": ESTIMATORS["RandomForest"]})
     assert max(forest_tasks) <= 120
     assert score.r2 == pytest.approx(1)
