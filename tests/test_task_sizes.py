@@ -66,6 +66,20 @@ def test_the_compared_forest_is_fitted_in_small_tasks(train, forest_tasks):
     assert score.r2 == pytest.approx(1)
 
 
+def test_inputs_are_ranked_as_with_cached_nodes_but_without_them(train, monkeypatch):
+    fit, fits = trees.RandomForestRegressor.fit, []
+
+    def comparing(forest, rows):
+        fits.append((forest.getCacheNodeIds(), fit(forest, rows, {forest.cacheNodeIds: True})))
+        return fit(forest, rows)
+
+    monkeypatch.setattr(trees.RandomForestRegressor, "fit", comparing)
+    ranking = trees.feature_importance(train.withColumn(TARGET, F.col(TARGET) * F.col("log_tx_lag"))).collect()
+    ((caches_nodes, cached),) = fits
+    assert not caches_nodes
+    assert sorted(row.importance for row in ranking) == pytest.approx(sorted(cached.featureImportances.toArray()))
+
+
 @pytest.mark.parametrize("values", [MEASURED, EAGER_SLICING], ids=["whole", "sliced"])
 def test_windows_get_more_tasks_for_more_rows(spark, odd_dir, cores, monkeypatch, values):
     expected = traffic.rolling_load(spark, odd_dir).toArrow()
