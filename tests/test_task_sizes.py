@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portpulse.models import trees
 from portpulse.models.comparison import ESTIMATORS, compare_models
 from portpulse.models.design import INPUTS, TARGET
+from portpulse.models.scaling import standardize
 from portpulse.operators import slicing
 from portpulse.plans import samples, traffic
 from tests.compare import assert_same_table
@@ -80,6 +81,11 @@ def test_inputs_are_ranked_as_with_cached_nodes_but_without_them(train, monkeypa
     assert sorted(row.importance for row in ranking) == pytest.approx(sorted(cached.featureImportances.toArray()))
 
 
+def test_the_compared_forest_is_whole_and_caches_no_nodes(train):
+    forest = ESTIMATORS["RandomForest"](train, standardize(train)).fitted
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getCacheNodeIds()) == (50, 6, False)
+
+
 @pytest.mark.parametrize("values", [MEASURED, EAGER_SLICING], ids=["whole", "sliced"])
 def test_windows_get_more_tasks_for_more_rows(spark, odd_dir, cores, monkeypatch, values):
     expected = traffic.rolling_load(spark, odd_dir).toArrow()
