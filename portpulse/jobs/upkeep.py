@@ -16,6 +16,7 @@ from portpulse.operators.upkeep import (
     compact_samples,
     merge_readings,
     rate_changes,
+    split_by_overlap,
     trim_before,
 )
 from portpulse.schemas import COUNTERS, RATES, SERIES
@@ -46,11 +47,13 @@ def merge_replies(replies: DataFrame, path: str) -> DataFrame:
     table = _dated_table(replies.sparkSession, path)
     if table.read(partitions=()).columns != list(_POLL_FIELDS):
         raise ValueError(f"{path} must have exactly the columns {', '.join(_POLL_FIELDS)}.")
-    incoming = materialize(latest_readings(replies))
+    # The readings are not materialized themselves, so that the join can use the shuffle that picks them.
+    incoming = latest_readings(materialize(replies))
     days = table.partitions_of(incoming)
-    merged = materialize(merge_readings(table.read(days), incoming))
-    untouched = table.read(table.partitions() - days).withColumn("action", F.lit("kept"))
-    table.publish(merged.drop("action"), replacing=days)
+    overlapping, others = split_by_overlap(table.read(days), incoming)
+    merged = materialize(merge_readings(overlapping, incoming))
+    untouched = others.unionByName(table.read(table.partitions() - days)).withColumn("action", F.lit("kept"))
+    table.publish(merged.drop("action"), replacing=days, carried=others)
     return merged.unionByName(untouched)
 
 

@@ -25,11 +25,11 @@ def flatten_port_stats(replies: DataFrame) -> DataFrame:
 
 def latest_readings(replies: DataFrame) -> DataFrame:
     """The complete reading that was received last for each port and poll."""
-    received = F.struct("reply_id", "entry_index")
     return (
         drop_incomplete(flatten_port_stats(replies))
         .groupBy(*SERIES, "ts")
-        .agg(*(F.max_by(name, received).alias(name) for name in COUNTERS))
+        .agg(F.max(F.struct("reply_id", "entry_index", *COUNTERS)).alias("last"))
+        .select(*SERIES, "ts", *(f"last.{name}" for name in COUNTERS))
     )
 
 

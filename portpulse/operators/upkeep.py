@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.ordered import OrderedGroups, previous
 from portpulse.schemas import COUNTERS, RATES, SERIES
-from portpulse.sources.scratch import broadcast_if_small
+from portpulse.sources.scratch import broadcast_if_small, materialize
 
 POLL_KEY = (*SERIES, "ts")
 
+# Switches share this many time spans by their hash, so the spans take a few megabytes at most for any network.
+_SPAN_BUCKETS = 65_536
+
 
 def compact_samples(samples: DataFrame) -> DataFrame:
     """The last row to arrive for each port and poll, with its number of ``copies`` and whether they disagree."""
@@ -24,6 +27,18 @@ def compact_samples(samples: DataFrame) -> DataFrame:
     )
 
 
+def split_by_overlap(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows within the time that ``incoming`` spans for their switch, and the others, which match none.
+
+    Switches that share a span only bring more rows into the first table.
+    """
+    bucket = F.pmod(F.hash(F.col("datapath").cast("long")), _SPAN_BUCKETS)
+    spans = incoming.groupBy(bucket.alias("bucket")).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    spans = F.broadcast(materialize(spans))
+    overlaps = (bucket == F.col("bucket")) & F.col("ts").between(F.col("first_ts"), F.col("last_ts"))
+    return stored.join(spans, overlaps, "left_semi"), stored.join(spans, overlaps, "left_anti")
+
+
 def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Lay ``incoming`` counters over ``stored`` ones; both have one complete row per port and poll.
 

@@ -201,12 +201,19 @@ class VersionedTable:
         wanted = chain(*(own for key, own in folders.items() if partitions is None or key in partitions))
         return _read_folders(self._spark, schema, [f"{self._path}/{folder}" for folder in wanted])
 
-    def publish(self, rows: DataFrame, replacing: Collection[int] | None = None, version: int | None = None) -> None:
+    def publish(
+        self,
+        rows: DataFrame,
+        replacing: Collection[int] | None = None,
+        version: int | None = None,
+        carried: DataFrame | None = None,
+    ) -> None:
         """Make ``rows`` the content of the table, or of the partitions in ``replacing`` and those they fall in.
 
         Streams pass their batch id as ``version``; a batch that is replayed then changes nothing.
+        ``carried`` are further rows, filtered from ``read``. They lie by partition already and are not shuffled.
         """
-        self._publish(rows, version, lambda key, written: replacing is None or key in replacing or written)
+        self._publish(rows, version, lambda key, written: replacing is None or key in replacing or written, carried)
 
     def append(
         self,
@@ -247,7 +254,13 @@ class VersionedTable:
             unused += sorted(parts - needed) if parts & needed else [data]
         return [f"{self._path}/{folder}" for folder in unused]
 
-    def _publish(self, rows: DataFrame, version: int | None, is_replaced: Callable[[int, bool], bool]) -> None:
+    def _publish(
+        self,
+        rows: DataFrame,
+        version: int | None,
+        is_replaced: Callable[[int, bool], bool],
+        carried: DataFrame | None = None,
+    ) -> None:
         """``is_replaced`` says, given a partition and whether it got new rows, if its earlier folders are dropped."""
         if version is None:
             latest = self.latest_version()
@@ -257,7 +270,7 @@ class VersionedTable:
         if self._schema is not None:
             rows = rows.select(*StructType.fromDDL(self._schema).names)
         data = f"{_DATA_PREFIX}{version}-{uuid.uuid4().hex}"
-        written = self._write(rows, data)
+        written = self._write(rows, data, carried)
         folders = {key: own for key, own in self._describe()[1].items() if not is_replaced(key, key in written)}
         folders |= {key: [*folders.get(key, ()), folder] for key, folder in written.items()}
         self._versions.publish({"schema": rows.schema.toNullable().toDDL(), "folders": folders}, version)
@@ -268,16 +281,18 @@ class VersionedTable:
         described = self._versions.read(before, default={"schema": self._schema, "folders": {}})
         return described["schema"], {int(key): folders for key, folders in described["folders"].items()}
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[int, str]:
+    def _write(self, rows: DataFrame, folder: str, carried: DataFrame | None) -> dict[int, str]:
         target = f"{self._path}/{folder}"
         if self._partition_by is None:
-            rows.write.parquet(target)
+            (rows if carried is None else rows.unionByName(carried)).write.parquet(target)
             return {0: folder}
         placed = rows.withColumn(_PARTITION, self._partition_by)
         if shuffle_tasks(self._spark) > _SALTS:
             # Otherwise each of these many tasks would write a small file into every partition.
             salted = placed.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
             placed = salted.hint("rebalance", _PARTITION, "_salt").drop("_salt")
+        if carried is not None:
+            placed = placed.unionByName(carried.withColumn(_PARTITION, self._partition_by))
         placed.write.partitionBy(_PARTITION).parquet(target)
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in self._files.names(target)}
 
