@@ -67,7 +67,7 @@ def _signatures(codes: Column) -> Column:
     return F.concat(F.array(*map(wide, range(WIDE_SUBSETS))), *map(thin, range(1, THIN_LEVELS + 1)))
 
 
-def fingerprint_documents(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, lexicon: DataFrame, unique_ids: bool = False) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_terms`` found in ``lexicon``, and ``fingerprint``.
 
     A fingerprint is one signature per subset, joined by colons; the first, over the whole lexicon, is the plain
@@ -77,6 +77,9 @@ def fingerprint_documents(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     Where the lexicon covers too little of a text, its other terms serve as a secondary lexicon with the same subsets.
     So a text stays like its near copies even if they are so many that its terms count as common. A text without any
     term, such as an empty or null one, is signed with a hash of itself and resembles only its exact copies.
+
+    ``unique_ids`` promises that no id occurs twice. The result is then partitioned by ``doc_id``, so a join on that
+    column does not shuffle the fingerprints again.
     """
     known = lexicon.select(F.xxhash64("term").alias("hash"), F.lit(True).alias("known"))
     known = sized_for_join(known, _BROADCAST_TERMS)
@@ -87,11 +90,12 @@ def fingerprint_documents(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     code = F.when(F.col("term").isNotNull(), F.hash("term")).alias("code")
     marked = terms.select("doc_id", "text_hash", first.alias("first"), F.xxhash64("term").alias("hash"), code)
     primary, secondary = (F.collect_set(F.expr(f"if(known {test}, code, NULL)")) for test in ("IS TRUE", "IS NULL"))
-    texts = (
-        marked.join(known, "hash", "left")
-        .groupBy("text_hash", "doc_id")
-        .agg(primary.alias("primary"), secondary.alias("secondary"), F.count_if("first").cast("int").alias("rows"))
-    )
+    per_text = (primary.alias("primary"), secondary.alias("secondary"), F.count_if("first").cast("int").alias("rows"))
+    looked_up = marked.join(known, "hash", "left")
+    if unique_ids:
+        texts = looked_up.groupBy("doc_id").agg(F.max("text_hash").alias("text_hash"), *per_text)
+    else:
+        texts = looked_up.groupBy("text_hash", "doc_id").agg(*per_text)
     n_terms = F.size("primary").cast("long")
     covered = (n_terms >= MIN_TERMS) & (n_terms >= MIN_SHARE * (n_terms + F.size("secondary")))
     chosen = F.when(covered, F.col("primary")).otherwise(F.array_union("primary", "secondary"))

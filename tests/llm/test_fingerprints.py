@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from portpulse.llm.fingerprints import N_SIGNATURES, build_lexicon, fingerprint_documents, likeness
 from portpulse.sources.local import local_table
+from portpulse.sources.scratch import store
+from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, with_clashing_columns
+from tests.test_plans import steps_of
 
 TEXTS = [prose(seed, 200) for seed in range(120)]
 
@@ -73,3 +76,12 @@ def test_odd_rows(spark):
     )
     assert of_text[""] != of_text["x" * 30_000]
     assert fingerprint_documents(docs.limit(0), build_lexicon(docs.limit(0))).count() == 0
+
+
+def test_unique_ids_give_the_same_fingerprints_ready_to_be_joined_by_id(spark):
+    docs = store(documents(spark, [*enumerate(ODD_TEXTS + TEXTS + TEXTS[:2]), (None, TEXTS[0])]))
+    lexicon = build_lexicon(docs)
+    prints = fingerprint_documents(docs, lexicon, unique_ids=True)
+    # One shuffle gathers the terms of each text, and one brings the ids to them.
+    assert steps_of(prints.join(docs.select("doc_id").hint("merge"), "doc_id")).count("Exchange") == 2
+    assert rows_of(prints) == rows_of(fingerprint_documents(docs, lexicon))
