stream_congestion_alerts: stop re-reading every processed row

Symptom: Each batch was cached whole after its windows and read twice more, once for the alerts and once for the ports' state.
Evidence: On 0.08 GB of input, 596 MB were read back from the cache to write 73,545 alerts and about 10,000 state rows a batch. The stages that built the cache took most of the CPU.
Fix: The window pass now keeps only the rows that raise or clear an alert and each port's last row, which carries its state. The stored state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 625 -> 397 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 2.99 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2318 -> 1542 s, shuffle 7.42 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 53.43 -> 17.99 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1072 -> 818 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 14.48 -> 8.71 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 252 -> 285 MB.

@@ -21,7 +21,7 @@ from portpulse.models.store import SavedModel, load_model, save_model
 from portpulse.operators.cleaning import usable_samples
 from portpulse.operators.ordered import OrderedGroups, previous
 from portpulse.operators.rates import lag_features
-from portpulse.schemas import COUNTERS, FEATURE_ROWS, PORT_STATS, SERIES
+from portpulse.schemas import COUNTERS, FEATURE_ROWS, LAGS, PORT_STATS, RATES, SERIES
 from portpulse.sources.stored import AppendedTable, VersionedTable, VersionedValue
 from portpulse.streaming.runner import Run
 from portpulse.streaming.series_state import SeriesState, is_new, is_new_feature_row, is_new_rate
@@ -65,19 +65,25 @@ def stream_status(samples: DataFrame, output: str, run: Run, model_path: str) ->
 
 
 def _track_alerts(series: OrderedGroups) -> OrderedGroups:
-    """Set ``alerting`` on the rows that raise or clear an alert, and ``was_alerting`` to its last value before each."""
+    """Keep the rows that raise or clear an alert, marked ``flipped``, and each series' last row, with its new state."""
     twice = is_congested() & F.coalesce(is_congested("rx_rate_lag1"), F.lit(False))
     alerting = (
         F.when(~is_new(), F.col("alerting"))
         .when(is_congested() & F.col("twice_before"), True)
         .when(F.col("rx_rate") < HIGH_BYTES, False)
     )
+    flipped = is_new() & (F.col("alerting") != F.coalesce("was_alerting", F.lit(False)))
+    earlier = {"congested_twice": "twice_before", "alerting": "was_alerting", **dict(zip(RATES, LAGS, strict=True))}
     return (
         lag_features(series)
         .with_columns(congested_twice=F.when(~is_new(), F.col("congested_twice")).when(is_new_rate(), twice))
         .scan(twice_before=previous(F.col("congested_twice")))
         .with_columns(alerting=alerting)
+        .with_columns(is_last=F.lead("ts").over(series.window).isNull())
         .scan(was_alerting=previous(F.col("alerting")))
+        .with_columns(flipped=flipped)
+        .where(F.col("flipped") | F.col("is_last"))
+        .with_columns(**{name: F.coalesce(name, before) for name, before in earlier.items()})
     )
 
 
@@ -86,12 +92,11 @@ def stream_alerts(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
     spark = samples.sparkSession
     state = SeriesState(spark, run, ("congested_twice", "alerting"), _track_alerts)
     alerts = AppendedTable(spark, output, ALERTS)
-    flipped = is_new() & (F.col("alerting") != F.coalesce("was_alerting", F.lit(False)))
     action = F.when(F.col("alerting"), "raised").otherwise("cleared")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with state.advance(batch, batch_id) as rows:
-            alerts.append(rows.where(flipped).withColumn("action", action), batch_id)
+            alerts.append(rows.where("flipped").withColumn("action", action), batch_id)
 
     return run.each_batch(samples, handle)
 
